@@ -55,7 +55,7 @@ def learn_boxes(rows: DataFrame, requests: DataFrame, max_chunks: int) -> DataFr
     schema = ", ".join([f"{SOURCE} string", *[f"{name} int" for name in (*_BINS, "chunk_no")]])
     return (
         counts.groupBy(SOURCE)
-        .applyInPandas(cutter.chunk_of_each_cell, schema)
+        .applyInPandas(lambda grid: cutter.chunk_of_each_cell(grid), schema)
         .join(cells, [SOURCE, *_BINS])
         .groupBy(SOURCE, "chunk_no")
         .agg(F.sum(NUM_ROWS).alias(NUM_ROWS), *[extreme(name).alias(name) for name, _, extreme in ends])

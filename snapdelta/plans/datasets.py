@@ -54,13 +54,12 @@ def publish_dataset(
     rows need a `source` column if the dataset has several sources.
     """
     spec = find_dataset(dataset) if isinstance(dataset, str) else dataset
-    sources = [source for table in spec.tables for source in table.sources]
-    if landed is None and (lost := [source.name for source in sources if not source.path]):
-        raise SpecError(f"the spec gives no path for the sources {lost}")
-    if landed is not None and SOURCE not in landed.columns:
-        if len(sources) > 1:
+    if landed is None:
+        spec.require_paths()
+    elif SOURCE not in landed.columns:
+        if len(spec.sources) > 1:
             raise SpecError(f"dataset {spec.name!r} has several sources, so landed files need a source column")
-        landed = landed.withColumn(SOURCE, F.lit(sources[0].name))
+        landed = landed.withColumn(SOURCE, F.lit(spec.sources[0].name))
 
     def files_of(table: Table) -> DataFrame | None:
         if landed is None or len(spec.tables) == 1:

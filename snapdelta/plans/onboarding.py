@@ -1,6 +1,7 @@
 """Publish a source of located, timed events that has no spec yet, and pin a spec for it."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdelta.columns import SOURCE
-from snapdelta.functions.csv_fields import typed_value
+from snapdelta.functions.csv_fields import has_value, typed_value
 from snapdelta.operators.projection import clean_names, to_published
 from snapdelta.plans.publish import publish_version
 from snapdelta.scratch import staged
@@ -18,7 +19,7 @@ from snapdelta.sources.csv_records import REASON, TEXTS, positional_texts, typed
 from snapdelta.sources.csv_text import FILE_ID, LINE, LINE_NO, CsvText
 from snapdelta.sources.filesystem import StoragePath
 from snapdelta.sources.store import TableStore
-from snapdelta.spec import read_spec
+from snapdelta.spec import Field, read_spec
 
 log = logging.getLogger(__name__)
 
@@ -50,15 +51,18 @@ def onboard_source(spark: SparkSession, source: NewSource, text: CsvText, store_
 
     The first load names the columns after the most common header, infers their types from all files and
     saves the result as a spec in the store. Later loads use that spec, so that types cannot drift.
-    Records with the wrong number of fields or without a valid time and position are set aside.
+    A record is set aside if it has the wrong number of fields, no valid time and position, or a value that
+    does not fit its pinned type.
     """
     spec_file = StoragePath(spark, store_root) / "specs" / source.dataset / f"{source.name}.json"
-    judged = positional_texts(text, source.width, [FILE_ID, LINE_NO, LINE]).withColumn(REASON, _fault(source))
+    table = read_spec(spec_file.read_record()).tables[0] if spec_file.exists() else None
+    fault = _fault(source, table.fields if table else ())
+    judged = positional_texts(text, source.width, [FILE_ID, LINE_NO, LINE]).withColumn(REASON, fault)
     is_skipped = F.col(REASON).isNotNull()
     with staged(judged.withColumn(LINE, F.when(is_skipped, F.col(LINE)))) as records:
-        document = spec_file.read_record() if spec_file.exists() else _infer_spec(source, text, records)
-        (table,) = read_spec(document).tables
-        if not spec_file.exists():
+        if table is None:
+            document = _infer_spec(source, text, records)
+            (table,) = read_spec(document).tables
             spec_file.write_record(document)
         store = TableStore(spark, store_root, table)
 
@@ -73,17 +77,20 @@ def onboard_source(spark: SparkSession, source: NewSource, text: CsvText, store_
     return onboarded
 
 
-def _fault(source: NewSource) -> Column:
+def _fault(source: NewSource, pinned: Sequence[Field]) -> Column:
     def value(position: int, field_type: str) -> Column:
         return typed_value(F.get(TEXTS, position - 1), field_type)
 
     latitude, longitude = value(source.latitude_position, "double"), value(source.longitude_position, "double")
     is_on_the_map = F.coalesce((F.abs(latitude) <= 90) & (F.abs(longitude) <= 180), F.lit(False))
-    return (
+    fault = (
         F.when(F.col(TEXTS).isNull(), "wrong_field_count")
         .when(value(source.time_position, "timestamp").isNull(), "bad_time")
         .when(~is_on_the_map, "bad_position")
     )
+    for position, field in enumerate(pinned, 1):
+        fault = fault.when(has_value(F.get(TEXTS, position - 1)) & value(position, field.type).isNull(), "bad_value")
+    return fault
 
 
 def _infer_spec(source: NewSource, text: CsvText, records: DataFrame) -> dict[str, Any]:

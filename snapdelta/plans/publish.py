@@ -47,14 +47,17 @@ def publish_backlog(store: TableStore, rows: DataFrame) -> list[str]:
 
 
 def archive_deliveries(store: TableStore, rows: DataFrame) -> list[str]:
-    """Store every version in `rows` exactly as delivered, without layouts or diffs; return the new stamps."""
-    stamps = unpublished(store, list_versions(rows))
+    """Store every version in `rows` exactly as delivered, and return the stamps that were new.
+
+    Such versions have no layouts and no diffs that chain them together, so they may come in any order.
+    """
+    stamps = sorted(set(map(check_stamp, list_versions(rows))) - set(store.stamps()))
     if stamps:
         folder = store.new_folder("chunks", AS_DELIVERED)
         rows.where(F.col(VERSION).isin(stamps)).write.partitionBy(VERSION).parquet(str(store.root / folder))
         parts = _parts_in(store, folder, stamps)
-        for previous, stamp in zip([store.current_stamp(), *stamps], stamps):
-            store.commit(Version(stamp, previous, rows.drop(VERSION).schema, {AS_DELIVERED: parts[stamp]}))
+        for stamp in stamps:
+            store.commit(Version(stamp, None, rows.drop(VERSION).schema, {AS_DELIVERED: parts[stamp]}))
     return stamps
 
 

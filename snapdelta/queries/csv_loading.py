@@ -167,12 +167,14 @@ def sanitize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_name_clashes(reduce(DataFrame.union, headers), ["file_table"])
 
 
+# DuckDB lowers letter by letter, whereas Unicode lowers the dotted capital I to two code points.
+_LOWERED_NAME = "lower(replace(raw_name, chr(304), 'i' || chr(775)))"
 SANITIZE_COLUMN_NAMES_SQL = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS file_table, raw_name, clean_name, count(DISTINCT file_id) AS n_files,
         count(DISTINCT file_id) FILTER (namesakes > 1) AS n_clashing_files
     FROM (
-        SELECT *, regexp_replace(replace(lower(raw_name), ' ', '_'), '[,;{{}}()=]', '', 'g') AS clean_name,
+        SELECT *, regexp_replace(replace({_LOWERED_NAME}, ' ', '_'), '[,;{{}}()=]', '', 'g') AS clean_name,
             count(*) OVER (PARTITION BY file_id, clean_name) AS namesakes
         FROM (SELECT file_id, unnest(header) AS raw_name FROM {sql.csv_files(name)}) WHERE raw_name <> '')
     GROUP BY raw_name, clean_name"""

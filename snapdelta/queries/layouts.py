@@ -86,7 +86,10 @@ results AS (
         'Longitude:lng': ({sql.MERIDIAN})::VARCHAR, 'Longitude:identity': longitude::VARCHAR,
         'Date Local:year_str': strftime(date, '%Y'), 'Date Local:month_str': strftime(date, '%m'),
         'Date Local:yyyy_mm': strftime(date, '%Y_%m'), 'Date Local:identity': date::VARCHAR}} AS result
-    FROM (SELECT nullif(latitude, 'NaN') AS latitude, nullif(longitude, 'NaN') AS longitude, date_local AS date FROM air_daily)),
+    FROM (
+        SELECT if(isnan(latitude), NULL, latitude) AS latitude, if(isnan(longitude), NULL, longitude) AS longitude,
+            date_local AS date
+        FROM air_daily)),
 sizes AS (
     SELECT source, layout_no, [result[step] FOR step IN steps] AS bucket, count(*) AS n
     FROM declared JOIN results ON list_bool_and([result[step] IS NOT NULL FOR step IN steps]) GROUP BY ALL),

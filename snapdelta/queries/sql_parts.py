@@ -17,8 +17,8 @@ def _half_even(number: str) -> str:
     return f"CASE WHEN {number} - floor({number}) = 0.5 THEN 2 * round({number} / 2) ELSE round({number}) END"
 
 
-LAT_BAND = f"({_half_even('(latitude::DECIMAL(18, 12) * 10)')})::INT / 10"
-MERIDIAN = f"({_half_even('longitude')})::INT"
+LAT_BAND = f"({_half_even('(try_cast(latitude AS DECIMAL(18, 12)) * 10)')})::INT / 10"
+MERIDIAN = f"try_cast({_half_even('longitude')} AS INT)"
 
 
 def published(table: Table) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snapdelta.functions.csv_fields import spark_type
+from snapdelta.sources.filesystem import StoragePath
 from snapdelta.spec import Field
 
 # RFC 4180 quoting: a quote is escaped by doubling it, and a backslash is an ordinary character.
@@ -64,13 +65,13 @@ def list_data_files(spark: SparkSession, folder: str, partitions: StructType | N
 
     Success markers and checksum files are left out, and no file is opened.
     """
-    reader = spark.read.format("binaryFile")
-    if partitions is None:
-        reader = reader.option("recursiveFileLookup", True)
+    own = StructType.fromDDL("path string, modificationTime timestamp, length long, content binary")
+    schema = StructType([*own, *(partitions or [])])
+    if StoragePath(spark, folder).names():
+        files = spark.read.load(folder, "binaryFile", schema, recursiveFileLookup=not partitions)
     else:
-        own = StructType.fromDDL("path string, modificationTime timestamp, length long, content binary")
-        reader = reader.schema(StructType([*own, *partitions]))
-    return reader.load(folder).select(
+        files = small_table(spark, [], schema)
+    return files.select(
         *(partitions.names if partitions else []),
         "path",
         F.substring_index("path", "/", -1).alias("filename"),

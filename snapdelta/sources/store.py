@@ -139,7 +139,7 @@ class TableStore:
 
     def commit(self, version: Version) -> None:
         """Publish a version whose parts are all written."""
-        if version.previous != self.current_stamp():
+        if version.previous and version.previous != self.current_stamp():
             raise StoreError(f"version {version.stamp} was made to follow {version.previous}, which is not current")
         record = {**asdict(version), "schema": version.schema.jsonValue()}
         (self._area("versions") / f"{check_stamp(version.stamp)}.json").write_record(record)

@@ -90,6 +90,26 @@ class Dataset:
     name: str
     tables: tuple[Table, ...]
 
+    @property
+    def sources(self) -> list[Source]:
+        return [source for table in self.tables for source in table.sources]
+
+    def with_paths(self, paths: Mapping[str, str]) -> Dataset:
+        """The same dataset with the named sources read from other paths."""
+        if unknown := sorted(set(paths) - {source.name for source in self.sources}):
+            raise SpecError(f"dataset {self.name!r} has no sources {unknown}")
+
+        def moved(table: Table) -> Table:
+            sources = (replace(source, path=paths.get(source.name, source.path)) for source in table.sources)
+            return replace(table, sources=tuple(sources))
+
+        return replace(self, tables=tuple(map(moved, self.tables)))
+
+    def require_paths(self) -> None:
+        """Raise unless every source says where its files are."""
+        if lost := [source.name for source in self.sources if not source.path]:
+            raise SpecError(f"no path is given for the sources {lost}")
+
 
 def published_names(mapping: ColumnMapping) -> list[str]:
     """All names that a mapping publishes, in order."""
