@@ -4,10 +4,18 @@ SOURCE = "source"
 VERSION = "version_ts"
 SUPERKEY = "row_sha1"
 
+# A table of landed files has one row per file.
+FILE_ID = "file_id"
+CONTENT = "content"
+
+# A manifest has one row per chunk.
 CHUNK_SEQ = "chunk_seq"
 NUM_ROWS = "num_rows"
 FIRST_LABEL = "first_label"
 LAST_LABEL = "last_label"
+TAG = "tag"
+CANON_TAG = "canon_tag"
+FILENAME = "filename"
 
 # A diff row is a table row plus one of these two action codes.
 ACTION = "action_code"

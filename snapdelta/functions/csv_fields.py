@@ -20,6 +20,11 @@ VALID_FORMS = {
 }
 FIELD_TYPES = (*VALID_FORMS, "string")
 
+# A field and its delimiter. The group takes what stands between enclosing quotes, or else the whole field.
+_ENCLOSED = '(?<=")[^"]*+(?:""[^"]*+)*+(?=")'
+_BARE = r'(?<!")(?:"[^"]*+")*+[^\QDELIMITER\E]*+'
+_FIELD = rf'"?({_ENCLOSED}|{_BARE})"?\QDELIMITER\E'
+
 
 def spark_type(field_type: str) -> str:
     """The Spark type that holds a field type. Timestamps in CSV files have no zone."""
@@ -27,16 +32,13 @@ def spark_type(field_type: str) -> str:
 
 
 def split_fields(line: Column, delimiter: Column) -> Column:
-    """Split a line at each one-character delimiter outside double quotes. The fields keep their quotes."""
-    literal = F.concat(F.lit(r"\Q"), delimiter, F.lit(r"\E"))
-    pattern = F.concat(F.lit('((?:"[^"]*+")*+[^'), literal, F.lit("]*+)"), literal)
-    return F.regexp_extract_all(F.concat(line, delimiter), pattern, 1)
-
+    """The texts of a line's fields, split at each one-character delimiter outside double quotes.
 
-def unquote(field: Column) -> Column:
-    """A field's text: without enclosing quotes, and with doubled inner quotes made single."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    Enclosing quotes are removed, and doubled inner quotes made single.
+    """
+    pattern = F.replace(F.lit(_FIELD), F.lit("DELIMITER"), delimiter)
+    fields = F.regexp_extract_all(F.concat(line, delimiter), pattern, 1)
+    return F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def has_value(text: Column) -> Column:
@@ -48,5 +50,5 @@ def typed_value(text: Column, field_type: str) -> Column:
     """Convert a field's text, giving null if it is empty or not valid. Only strings keep outer spaces."""
     if field_type == "string":
         return F.when(text != "", text)
-    valid = text.rlike(rf"^ *+(?:{VALID_FORMS[field_type]}) *+\z")
+    valid = F.rlike(text, F.lit(rf"^ *+(?:{VALID_FORMS[field_type]}) *+\z"))
     return F.when(valid, text.try_cast(spark_type(field_type)))

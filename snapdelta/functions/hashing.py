@@ -1,68 +1,80 @@
-"""Three ways to identify a row by its values.
+"""Ways to identify a row by its values.
 
 * `superkey` is the published SHA-1 identity. It joins values without a separator, so different rows
   can share one.
 * `row_key` is a SHA-256 over an unambiguous encoding and tells all different rows apart.
-* `row_hash` is a cheap 64-bit hash for fingerprints and sketches.
+* `row_hash` is a cheap 64-bit hash for sketches, and `row_fingerprint` a pair of them that stands in
+  for a row wherever rows are only compared.
+
+The expressions grow with the number of columns. They are written as SQL text, which reaches the JVM in one
+call instead of one per operator.
 """
 
-import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdelta.functions.names import exact_column
+from snapdelta.functions.names import quoted
+from snapdelta.functions.stamps import in_utc
 
-# Between these magnitudes every JVM prints a double with its shortest digits.
-_SHORTEST_FROM, _SHORTEST_TO = 1e-7, 1e16
+ROW_FINGERPRINT = ("_row_hash_0", "_row_hash_1")
 
 
-def double_text(value: Column) -> Column:
-    """The shortest digits that read back as `value`, like 100.0, 5.0E-4 or NaN.
+def double_text(value: str) -> str:
+    """SQL for the shortest digits that read back as the double `value`, like 100.0, 5.0E-4 or NaN.
 
-    Java before 19 prints surplus digits for some extreme magnitudes, which would tie hashes to the JVM.
+    Outside 1e-7 to 1e16, Java before 19 prints surplus digits for some doubles, which would tie hashes to the
+    JVM. Those try 15, 16 and 17 digits in turn. The lambdas also keep a wide row's hash out of whole-stage code
+    generation, where it would make one method too long for the JVM to compile.
     """
-    attempts = [F.format_string(f"%.{decimals}E", value) for decimals in (14, 15, 16)]
-    shortest = F.coalesce(*[F.when(text.cast("double") == value, text) for text in attempts])
-    size = F.abs(value)
-    extreme = size.between(_SHORTEST_TO, sys.float_info.max) | ((size > 0) & (size < _SHORTEST_FROM))
-    unpadded = F.regexp_replace(shortest, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
-    return F.when(extreme, unpadded).otherwise(value.cast("string"))
+    attempts = f"transform(array('%.14E', '%.15E', '%.16E'), _form -> format_string(_form, {value}))"
+    shortest = f"filter({attempts}, _text -> double(_text) = {value})[0]"
+    unpadded = f"regexp_replace({shortest}, '([.][0-9]+?)0*E[+]?(-?)0*', '$1E$2')"
+    is_ordinary = f"abs({value}) >= 1e-7 AND abs({value}) < 1e16 OR {value} = 0 OR abs({value}) >= double('inf')"
+    return f"if({is_ordinary} OR {value} IS NULL, string({value}), {unpadded})"
 
 
-def _value_text(value: Column, data_type: str) -> Column:
+def _value_text(value: str, data_type: str) -> str:
     if data_type == "double":
         return double_text(value)
-    if data_type == "timestamp":
-        # Shown in UTC rather than in the session's time zone.
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        return F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch).cast("string")
-    return value.cast("string")
+    return f"string({in_utc(value) if data_type == 'timestamp' else value})"
 
 
 def superkey(rows: DataFrame, columns: Sequence[str]) -> Column:
     """Hex SHA-1 of the columns' values as text, joined without separator and with nulls left out."""
     types = dict(rows.dtypes)
-    return F.sha1(F.concat_ws("", *[_value_text(exact_column(name), types[name]) for name in columns]))
+    texts = [_value_text(quoted(name), types[name]) for name in columns]
+    return F.expr(f"sha1(concat_ws('', {', '.join(texts)}))")
 
 
 def row_key(rows: DataFrame, columns: Sequence[str]) -> Column:
     """Hex SHA-256 that two rows share only if they are equal in all of `columns`.
 
-    Every value is preceded by its length, so that no text can imitate a null or a column boundary.
+    Every text is preceded by its length, so that none can imitate a null or a column boundary.
     """
     types = dict(rows.dtypes)
     pieces = []
     for name in columns:
-        value = exact_column(name)
-        # Minus zero equals zero, so it must not get a key of its own.
-        text = _value_text(value + 0.0 if types[name] in ("double", "float") else value, types[name])
-        pieces += [F.coalesce(F.octet_length(text), F.lit(-1)).cast("string"), text]
-    return F.sha2(F.concat_ws(":", *pieces), 256)
+        value = quoted(name)
+        if types[name] in ("string", "binary"):
+            pieces += [f"string(coalesce(octet_length({value}), -1))", f"string({value})"]
+        else:
+            # Minus zero equals zero, so it must not get a key of its own.
+            unsigned = f"({value} + 0)" if types[name] in ("double", "float") else value
+            pieces.append(f"coalesce({_value_text(unsigned, types[name])}, '')")
+    return F.expr(f"sha2(concat_ws('|', {', '.join(pieces)}), 256)")
 
 
 def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns. Plain xxhash64 skips nulls, so their places are hashed too."""
-    values = [exact_column(name) for name in columns]
-    return F.xxhash64(F.lit(seed), *values, *[value.isNull() for value in values])
+    values = [quoted(name) for name in columns]
+    return F.expr(f"xxhash64({', '.join([str(seed), *values, *[f'isnull({value})' for value in values]])})")
+
+
+def row_fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two independent row hashes, named as in ROW_FINGERPRINT, that do not depend on the order of `columns`.
+
+    Among a trillion different rows, the chance that any two agree in both is about one in 10**15.
+    """
+    return [row_hash(sorted(columns), seed).alias(name) for seed, name in enumerate(ROW_FINGERPRINT)]

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 RESERVED_CHARACTERS = ",;{}()="
 
 
-def exact_column(name: str) -> Column:
-    """Refer to a column by its literal name, dots and backticks included."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """Quote a column name so that Spark takes it literally, dots and backticks included."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def clean_name(name: str) -> str:

@@ -30,6 +30,11 @@ def stamp_after(stamp: str) -> str:
     return stamp_at(datetime.strptime(stamp, STAMP_FORMAT) + timedelta(seconds=1))
 
 
+def in_utc(instant: str) -> str:
+    """SQL for the timestamp without zone that UTC clocks show at the timestamp `instant`."""
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
+
+
 def format_stamp(time: Column) -> Column:
     """The stamp of a timestamp without zone."""
     return F.translate(F.substring(time.cast("string"), 1, 19), " -:", "-")

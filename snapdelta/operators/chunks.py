@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdelta.columns import CHUNK_SEQ, FIRST_LABEL, LAST_LABEL, NUM_ROWS
@@ -89,10 +89,55 @@ def flat_labels(keys: Sequence[str]) -> list[Column]:
     ]
 
 
+@dataclass(frozen=True)
+class _RankedWhereLong:
+    """`num_rows` placed rows in two parts, either of which may be absent.
+
+    The rows of `short` lie in buckets that fit one chunk. All others are `ranked` by `number_rows`.
+    """
+
+    short: DataFrame | None
+    ranked: DataFrame | None
+    num_rows: int
+
+    def with_columns(self, if_short: dict[str, Column], if_ranked: dict[str, Column]) -> DataFrame:
+        """Both parts together again, with the same new columns computed in either of two ways."""
+        parts = []
+        if self.short is not None:
+            parts.append(self.short.withColumns(if_short))
+        if self.ranked is not None:
+            parts.append(self.ranked.withColumns(if_ranked).drop(*{POSITION, GROUP_SIZE} - set(if_ranked)))
+        return reduce(DataFrame.unionByName, parts)
+
+
+def _rank_long_buckets(rows: DataFrame, layout: Layout, scope: Sequence[str], sizes: DataFrame) -> _RankedWhereLong:
+    """Rank the rows of the buckets that exceed one chunk, across as many tasks as they need.
+
+    The short buckets are spared that, unless they hold too few rows to be worth a scan of their own.
+    """
+    group = [*scope, *layout.bucket_names]
+    placed = place_rows(rows, layout)
+    too_long = F.col(NUM_ROWS) > layout.max_chunk_length
+    num_rows, num_buckets, num_long, rows_in_long = sizes.agg(
+        F.sum(NUM_ROWS), F.count("*"), F.count_if(too_long), F.sum(F.when(too_long, F.col(NUM_ROWS)))
+    ).first()
+    if num_long == 0:
+        return _RankedWhereLong(placed, None, num_rows or 0)
+    if 2 * rows_in_long > num_rows or not fits_broadcast(num_long):
+        return _RankedWhereLong(None, number_rows(placed, group, layout.sort_order(), num_buckets), num_rows)
+    long_buckets = F.broadcast(pin(sizes.where(too_long).select(*group)))
+    short, long = (join_on(placed, long_buckets, group, how) for how in ("left_anti", "left_semi"))
+    return _RankedWhereLong(short, number_rows(long, group, layout.sort_order(), num_long), num_rows)
+
+
 def position_in_bucket(rows: DataFrame, layout: Layout, scope: Sequence[str]) -> DataFrame:
-    """Add the bucket columns and each row's `position` in its bucket, from 1, in the layout's order."""
-    numbered = number_rows(place_rows(rows, layout), [*scope, *layout.bucket_names], layout.sort_order())
-    return numbered.withColumn(POSITION, F.col(POSITION) + 1).drop(GROUP_SIZE)
+    """Add the bucket columns and each row's `position` in its bucket, from 1, in the layout's order.
+
+    Only buckets that fit one chunk go through a window, so no task sorts more of one bucket than that.
+    """
+    in_order = Window.partitionBy(*scope, *layout.bucket_names).orderBy(*layout.sort_order())
+    parts = _rank_long_buckets(rows, layout, scope, bucket_sizes(rows, layout, scope))
+    return parts.with_columns({POSITION: F.row_number().over(in_order).cast("bigint")}, {POSITION: F.col(POSITION) + 1})
 
 
 @dataclass(frozen=True)
@@ -103,41 +148,16 @@ class ChunkedRows:
     num_rows: int
 
 
-def assign_chunks(
-    rows: DataFrame, layout: Layout, scope: Sequence[str], sizes: DataFrame | None = None
-) -> ChunkedRows:
+def assign_chunks(rows: DataFrame, layout: Layout, scope: Sequence[str], sizes: DataFrame | None = None) -> ChunkedRows:
     """Cut every bucket into consecutive chunks of exactly the layout's length; only the last is shorter.
 
-    Only oversized buckets need their rows ranked. Pass the buckets' `sizes` if they are at hand.
+    Pass the buckets' `sizes` if they are at hand.
     """
     length = layout.max_chunk_length
-    group = [*scope, *layout.bucket_names]
-    placed = place_rows(rows, layout)
-    sizes = bucket_sizes(rows, layout, scope) if sizes is None else sizes
-    too_long = F.col(NUM_ROWS) > length
-    num_rows, num_long, rows_in_long, num_buckets = sizes.agg(
-        F.sum(NUM_ROWS), F.count_if(too_long), F.sum(F.when(too_long, F.col(NUM_ROWS))), F.count("*")
-    ).first()
-
-    def whole(short_buckets: DataFrame) -> DataFrame:
-        return short_buckets.withColumns({CHUNK_SEQ: F.lit(0).cast("bigint"), BUCKET_CHUNKS: F.lit(1)})
-
-    def cut(buckets: DataFrame, count: int) -> DataFrame:
-        numbered = number_rows(buckets, group, layout.sort_order(), count)
-        chunk_columns = {
-            CHUNK_SEQ: F.expr(f"{POSITION} div {length}"),
-            BUCKET_CHUNKS: F.expr(f"({GROUP_SIZE} - 1) div {length} + 1"),
-        }
-        return numbered.withColumns(chunk_columns).drop(POSITION, GROUP_SIZE)
-
-    if num_long == 0:
-        return ChunkedRows(whole(placed), num_rows or 0)
-    if 2 * rows_in_long > num_rows or not fits_broadcast(num_long):
-        return ChunkedRows(cut(placed, num_buckets), num_rows)
-    long_buckets = F.broadcast(pin(sizes.where(too_long).select(*group)))
-    short = whole(join_on(placed, long_buckets, group, "left_anti"))
-    long = cut(join_on(placed, long_buckets, group, "left_semi"), num_long)
-    return ChunkedRows(short.unionByName(long), num_rows)
+    parts = _rank_long_buckets(rows, layout, scope, bucket_sizes(rows, layout, scope) if sizes is None else sizes)
+    whole = {CHUNK_SEQ: F.lit(0).cast("bigint"), BUCKET_CHUNKS: F.lit(1)}
+    cut = {CHUNK_SEQ: F.expr(f"{POSITION} div {length}"), BUCKET_CHUNKS: F.expr(f"({GROUP_SIZE} - 1) div {length} + 1")}
+    return ChunkedRows(parts.with_columns(whole, cut), parts.num_rows)
 
 
 def assign_and_label_chunks(

@@ -10,19 +10,21 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snapdelta.columns import ACTION, ADDITION, DELETION, SUPERKEY
 from snapdelta.errors import SchemaMismatchError
-from snapdelta.functions.hashing import superkey
-from snapdelta.functions.names import exact_column
+from snapdelta.functions.hashing import ROW_FINGERPRINT, row_fingerprint
+from snapdelta.functions.names import quoted
+from snapdelta.operators.projection import with_superkey
 
 OLD_COPIES = "old_copies"
 NEW_COPIES = "new_copies"
 
 
-def require_same_schema(expected: DataFrame, actual: DataFrame) -> None:
+def require_same_schema(expected: StructType, actual: StructType) -> None:
     """Raise unless both have the same columns with the same types. Spark would silently widen them."""
-    wanted, found = dict(expected.dtypes), dict(actual.dtypes)
+    wanted, found = ({field.name: field.dataType.simpleString() for field in schema} for schema in (expected, actual))
     faults = [
         f"{name} is {found.get(name, 'absent')} but should be {wanted.get(name, 'absent')}"
         for name in {**wanted, **found}
@@ -45,17 +47,22 @@ def action_counts() -> list[Column]:
     ]
 
 
+def abridged(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns `keep` and a fingerprint of the others: a short row that compares as the whole one does."""
+    return rows.select(*keep, *row_fingerprint([name for name in rows.columns if name not in keep]))
+
+
 def count_copies(**sides: DataFrame) -> DataFrame:
     """One row per distinct row of any side, with a column per side that says how often that side has it."""
     first, *others = sides.values()
     for other in others:
-        require_same_schema(first, other)
+        require_same_schema(first.schema, other.schema)
     marked = [
         rows.withColumns({name: F.lit(int(name == side)) for name in sides}) for side, rows in sides.items()
     ]
     return (
         reduce(DataFrame.unionByName, marked)
-        .groupBy(*map(exact_column, first.columns))
+        .groupBy(*map(quoted, first.columns))
         .agg(*[F.sum(name).alias(name) for name in sides])
     )
 
@@ -67,6 +74,12 @@ def diff(old: DataFrame, new: DataFrame) -> DataFrame:
     return changed.select("*", action_code(in_new)).drop(OLD_COPIES, NEW_COPIES)
 
 
+def diff_keeping(old: DataFrame, new: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns `keep` and the `action_code` of every row of `diff`, without shuffling the other columns."""
+    require_same_schema(old.schema, new.schema)
+    return diff(abridged(old, keep), abridged(new, keep)).drop(*ROW_FINGERPRINT)
+
+
 def additions(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows that only the new version has."""
     return diff(old, new).where(F.col(ACTION) == ADDITION).drop(ACTION)
@@ -100,10 +113,12 @@ def shared_superkeys(old: DataFrame, new: DataFrame, scope: Sequence[str]) -> Da
 
     `n_variants` counts the different rows; `old_copies` and `new_copies` count all rows with the key.
     """
+    require_same_schema(old.schema, new.schema)
     columns = [name for name in old.columns if name not in scope]
+    old, new = (abridged(with_superkey(rows, columns), [*scope, SUPERKEY]) for rows in (old, new))
     return (
         count_copies(old_copies=old, new_copies=new)
-        .groupBy(*scope, superkey(old, columns).alias(SUPERKEY))
+        .groupBy(*scope, SUPERKEY)
         .agg(F.count("*").alias("n_variants"), *[F.sum(name).alias(name) for name in (OLD_COPIES, NEW_COPIES)])
         .where(F.col("n_variants") > 1)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdelta.columns import NUM_ROWS, VERSION
-from snapdelta.functions.hashing import row_hash
+from snapdelta.functions.hashing import ROW_FINGERPRINT, row_fingerprint
 from snapdelta.layout import Layout
 from snapdelta.operators.chunks import place_rows
 from snapdelta.operators.diff import require_same_schema
@@ -15,17 +15,27 @@ from snapdelta.operators.history import version_number
 FINGERPRINT = "fingerprint"
 STATUS = "status"
 
-_HASH_SUMS = ("_hash_sum_1", "_hash_sum_2")
+# A sum of 22-bit pieces of a hash fits a bigint for any bucket of up to two trillion rows.
+_PIECE_BITS = 22
+_HASH_SUMS = {
+    f"{name}_from_bit_{start}": f"sum(shiftrightunsigned({name}, {start}) & {2**_PIECE_BITS - 1})"
+    for name in ROW_FINGERPRINT
+    for start in range(0, 64, _PIECE_BITS)
+}
 
 
 def _hash_sums(rows: DataFrame, layout: Layout, scope: Sequence[str]) -> DataFrame:
-    """Per bucket, the row count and the sums of two independent 64-bit row hashes.
+    """Per bucket, the row count and the piecewise sums of the rows' fingerprints.
 
     Sums ignore the order of rows but not their number, combine on the map side and add up across buckets.
     """
-    columns = sorted(name for name in rows.columns if name not in scope)
-    sums = [F.sum(row_hash(columns, seed).cast("decimal(38,0)")).alias(name) for seed, name in enumerate(_HASH_SUMS)]
-    return place_rows(rows, layout).groupBy(*scope, *layout.bucket_names).agg(F.count("*").alias(NUM_ROWS), *sums)
+    bucket = [*scope, *layout.bucket_names]
+    return (
+        place_rows(rows, layout)
+        .select(*bucket, *row_fingerprint([name for name in rows.columns if name not in scope]))
+        .groupBy(*bucket)
+        .agg(F.count("*").alias(NUM_ROWS), *[F.expr(f"{total} AS {name}") for name, total in _HASH_SUMS.items()])
+    )
 
 
 def fingerprint_buckets(rows: DataFrame, layout: Layout, scope: Sequence[str]) -> DataFrame:
@@ -44,7 +54,7 @@ def fingerprint_versions(rows: DataFrame, layout: Layout, stamps: Sequence[str])
 
 def compare_buckets(old: DataFrame, new: DataFrame, layout: Layout, scope: Sequence[str]) -> DataFrame:
     """Per bucket of either version: its `status` (new, removed, unchanged or changed) and new `num_rows`."""
-    require_same_schema(old, new)
+    require_same_schema(old.schema, new.schema)
     group = [*scope, *layout.bucket_names]
     before = fingerprint_buckets(old, layout, scope).select(*group, F.col(FINGERPRINT).alias("_before"))
     status = (

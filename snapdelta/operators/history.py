@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdelta.columns import VERSION
-from snapdelta.functions.names import exact_column
+from snapdelta.functions.names import quoted
 from snapdelta.functions.stamps import stamp_at
 from snapdelta.operators.diff import action_code
 from snapdelta.session import collect_metadata
@@ -29,43 +29,49 @@ def list_versions(rows: DataFrame) -> list[str]:
 
 def latest_version(rows: DataFrame) -> DataFrame:
     """The rows of the greatest stamp, selected by a filter that prunes files."""
-    return rows.where(F.col(VERSION) == F.lit(rows.agg(F.max(VERSION)).first()[0]))
+    return rows.where(F.col(VERSION).isin(list_versions(rows)[-1:]))
 
 
-def _stamp_array(stamps: Sequence[str]) -> Column:
+def stamp_array(stamps: Sequence[str]) -> Column:
+    """The stamps as one array value."""
     return F.lit(list(stamps)).cast("array<string>")
 
 
 def version_number(stamps: Sequence[str]) -> Column:
     """The place of a row's version among `stamps`, from 1."""
-    return F.array_position(_stamp_array(stamps), F.col(VERSION)).cast("int")
+    return F.array_position(stamp_array(stamps), F.col(VERSION)).cast("int")
 
 
 def _stamp_numbered(stamps: Sequence[str], number: Column) -> Column:
-    return F.get(_stamp_array(stamps), number - 1)
+    return F.get(stamp_array(stamps), number - 1)
 
 
-def _with_turns(rows: DataFrame, stamps: Sequence[str]) -> DataFrame:
-    """The distinct rows with `_turns`: the numbers of the versions where they appear and vanish, in turn.
+def _value_columns(rows: DataFrame) -> list[str]:
+    return [quoted(name) for name in rows.columns if name != VERSION]
 
-    A row that the last version holds vanishes at the number after it, so the turns always pair up.
-    """
-    columns = [exact_column(name) for name in rows.columns if name != VERSION]
-    words = range((len(stamps) + 1) // _WORD_BITS + 1)
-    bit = F.expr(f"shiftleft(1L, _number % {_WORD_BITS})")
-    word = F.expr(f"_number div {_WORD_BITS}")
-    presence = (
-        rows.withColumn("_number", version_number(stamps))
-        .groupBy(*columns)
-        .agg(F.array(*[F.bit_or(F.when(word == index, bit).otherwise(0)) for index in words]).alias("_bits"))
-    )
 
-    def is_present(number: Column) -> Column:
-        return F.getbit(F.get("_bits", (number / _WORD_BITS).cast("int")), number % _WORD_BITS)
+def _words(stamps: Sequence[str]) -> range:
+    """The words that hold a bit for each version's number, and an unset one before the first and after the last."""
+    return range((len(stamps) + 1) // _WORD_BITS + 1)
+
+
+def _turns(rows: DataFrame, stamps: Sequence[str]) -> DataFrame:
+    """One row per distinct row and version `_number` at which it `_appears` or vanishes, with all its `_bits`."""
+
+    def word(index: int) -> Column:
+        return F.expr(f"bit_or(if(_number div {_WORD_BITS} = {index}, shiftleft(1L, _number % {_WORD_BITS}), 0))")
 
-    numbers = F.sequence(F.lit(1), F.lit(len(stamps) + 1))
-    turns = F.filter(numbers, lambda number: is_present(number) != is_present(number - 1))
-    return presence.select(*columns, turns.alias("_turns"))
+    def is_present(number: str) -> Column:
+        return F.expr(f"getbit(_bits[({number}) div {_WORD_BITS}], ({number}) % {_WORD_BITS}) = 1")
+
+    return (
+        rows.withColumn("_number", version_number(stamps))
+        .groupBy(*_value_columns(rows))
+        .agg(F.array(*map(word, _words(stamps))).alias("_bits"))
+        .withColumn("_number", F.explode(F.sequence(F.lit(1), F.lit(max(len(stamps), 1)))))
+        .withColumn("_appears", is_present("_number"))
+        .where(F.col("_appears") != is_present("_number - 1"))
+    )
 
 
 def change_feed(rows: DataFrame, stamps: Sequence[str], from_empty: bool = False) -> DataFrame:
@@ -74,10 +80,11 @@ def change_feed(rows: DataFrame, stamps: Sequence[str], from_empty: bool = False
     `stamps` lists all versions in order, empty ones too. With `from_empty`, the rows of the first version
     count as its additions; otherwise that version has no diff.
     """
-    columns = [exact_column(name) for name in rows.columns if name != VERSION]
-    turns = _with_turns(rows, stamps).select(*columns, F.posexplode("_turns").alias("_turn", "_number"))
-    return turns.where(F.col("_number").between(1 if from_empty else 2, len(stamps))).select(
-        _stamp_numbered(stamps, F.col("_number")).alias(VERSION), *columns, action_code(F.col("_turn") % 2 == 0)
+    number = F.col("_number")
+    return (
+        _turns(rows, stamps)
+        .where(number >= (1 if from_empty else 2))
+        .select(_stamp_numbered(stamps, number).alias(VERSION), *_value_columns(rows), action_code(F.col("_appears")))
     )
 
 
@@ -86,12 +93,17 @@ def validity_history(rows: DataFrame, stamps: Sequence[str]) -> DataFrame:
 
     `valid_from` is the run's first version; `valid_to` is the first one after it, or null if there is none.
     """
-    columns = [exact_column(name) for name in rows.columns if name != VERSION]
-    turns = _with_turns(rows, stamps).select("*", F.posexplode("_turns").alias("_turn", "_number"))
-    return turns.where(F.col("_turn") % 2 == 0).select(
-        *columns,
-        _stamp_numbered(stamps, F.col("_number")).alias("valid_from"),
-        _stamp_numbered(stamps, F.get("_turns", F.col("_turn") + 1)).alias("valid_to"),
+    digits = [F.reverse(F.lpad(F.bin(F.get("_bits", index)), _WORD_BITS, "0")) for index in _words(stamps)]
+    start = F.col("_number")
+    next_unset_bit = F.position(F.lit("0"), F.concat(*digits), start + 1) - 1
+    return (
+        _turns(rows, stamps)
+        .where("_appears")
+        .select(
+            *_value_columns(rows),
+            _stamp_numbered(stamps, start).alias("valid_from"),
+            _stamp_numbered(stamps, next_unset_bit).alias("valid_to"),
+        )
     )
 
 

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdelta.columns import VERSION
-from snapdelta.operators.diff import NEW_COPIES, OLD_COPIES, count_copies
-from snapdelta.operators.history import version_number
+from snapdelta.functions.hashing import ROW_FINGERPRINT, row_fingerprint
+from snapdelta.functions.names import quoted
+from snapdelta.functions.stamps import number_to_stamp, stamp_to_number
+from snapdelta.operators.diff import NEW_COPIES, OLD_COPIES, abridged, count_copies
+from snapdelta.operators.history import stamp_array, version_number
 from snapdelta.operators.skew import Measure, with_group_totals
 
 FIRST_VERSION = "first_version"
@@ -19,7 +22,7 @@ FIRST_VERSION = "first_version"
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys with more than one row: `n_rows`, `n_variants` (distinct rows) and whether they conflict."""
     return (
-        count_copies(_copies=rows)
+        count_copies(_copies=abridged(rows, key))
         .groupBy(*key)
         .agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants"))
         .where(F.col("n_rows") > 1)
@@ -71,37 +74,36 @@ def column_changes(rows: DataFrame, stamps: Sequence[str], key: Sequence[str]) -
     Only keys with exactly one distinct row in both the version and the one before are compared.
     """
     values = [name for name in rows.columns if name not in (VERSION, *key)]
-    row = F.struct(*values)
+    # Values are compared by hash: Spark would have to sort the rows to carry text through a grouping.
+    hashes = ", ".join(f"first(nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL))" for name in values)
+    all_alike = " AND ".join(f"min({name}) = max({name})" for name in ROW_FINGERPRINT)
     unambiguous = (
-        rows.groupBy(*key, VERSION)
-        .agg(F.min(row).alias("_new"), F.max(row).alias("_greatest"))
-        .where(F.col("_new") == F.col("_greatest"))
+        rows.select("*", *row_fingerprint(values))
+        .groupBy(*key, VERSION)
+        .agg(F.expr(f"array({hashes}) AS _new"), F.expr(f"{all_alike} AS _alike"))
+        .where("_alike")
         .select(*key, VERSION, version_number(stamps).alias("_number"), "_new")
     )
     # At most one row per version is left of each key, which bounds the window.
     versions = Window.partitionBy(*key).orderBy("_number")
     follows = F.lag("_number").over(versions) == F.col("_number") - 1
-    pairs = unambiguous.select(VERSION, "_new", F.lag("_new").over(versions).alias("_old"), follows.alias("_pair"))
-    every_version = rows.sparkSession.range(1).select(
-        F.explode(F.lit(list(stamps[1:])).cast("array<string>")).alias(VERSION)
-    )
+    pairs = unambiguous.select(VERSION, "_new", F.when(follows, F.lag("_new").over(versions)).alias("_old"))
+    every_version = rows.sparkSession.range(1).select(F.explode(stamp_array(stamps[1:])).alias(VERSION))
 
-    def counts(name: str):
-        before, after = F.col("_old")[name], F.col("_new")[name]
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("_pair").alias("n_compared"),
+    before, after = F.get("_old", F.col("_place")), F.get("_new", F.col("_place"))
+    return (
+        pairs.where(F.isnotnull("_old"))
+        .unionByName(every_version, allowMissingColumns=True)
+        .select("*", F.posexplode(F.lit(values)).alias("_place", "_name"))
+        .groupBy(VERSION, "_place")
+        .agg(
+            F.get(F.lit(values), F.col("_place")).alias("column_name"),
+            F.count("_old").alias("n_compared"),
             F.count_if(before.isNull() & after.isNotNull()).alias("n_filled"),
             F.count_if(before.isNotNull() & after.isNull()).alias("n_cleared"),
             F.count_if(before != after).alias("n_revised"),
         )
-
-    return (
-        pairs.where("_pair")
-        .unionByName(every_version, allowMissingColumns=True)
-        .groupBy(VERSION)
-        .agg(F.array(*map(counts, values)).alias("_columns"))
-        .select(VERSION, F.inline("_columns"))
+        .drop("_place")
     )
 
 
@@ -114,15 +116,19 @@ def keep_latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     if FIRST_VERSION not in rows.columns:
         rows = rows.withColumn(FIRST_VERSION, F.col(VERSION))
     values = [name for name in rows.columns if name not in (VERSION, FIRST_VERSION)]
-    variants = rows.groupBy(*values).agg(F.max(VERSION).alias(VERSION), F.min(FIRST_VERSION).alias("_since"))
+    variants = rows.groupBy(*values).agg(
+        F.max(stamp_to_number(F.col(VERSION))).alias("_last_seen"),
+        F.min(stamp_to_number(F.col(FIRST_VERSION))).alias("_first_seen"),
+    )
     return (
         with_group_totals(
             variants,
             key,
             spread_by=values,
-            _latest=Measure(F.max, F.col(VERSION)),
-            first_version=Measure(F.min, F.col("_since")),
+            _latest=Measure(F.max, F.col("_last_seen")),
+            _earliest=Measure(F.min, F.col("_first_seen")),
         )
-        .where(F.col(VERSION) == F.col("_latest"))
+        .where("_last_seen = _latest")
+        .withColumns({VERSION: number_to_stamp(F.col("_latest")), FIRST_VERSION: number_to_stamp(F.col("_earliest"))})
         .select(*rows.columns)
     )

@@ -8,10 +8,9 @@ that never finished. These operators return plans; they move and delete nothing.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdelta.columns import VERSION
+from snapdelta.columns import CANON_TAG, VERSION
 from snapdelta.functions import tags
 from snapdelta.functions.stamps import STAMP_PATTERN, parse_stamp
-from snapdelta.operators.manifests import CANON_TAG
 from snapdelta.operators.skew import Measure, look_up, with_group_totals
 
 # Fixed names in the store's keys.

@@ -5,14 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdelta.columns import CHUNK_SEQ, FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE, VERSION
+from snapdelta.columns import CANON_TAG, CHUNK_SEQ, FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE, TAG, VERSION
 from snapdelta.functions import tags
 from snapdelta.layout import Layout
 from snapdelta.operators.skew import join_on
 
-TAG = "tag"
-CANON_TAG = "canon_tag"
-
 
 def _digest(dataset: str, layout: Layout) -> Column:
     buckets = [(bucket.key, F.col(bucket.name)) for bucket in layout.buckets]

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdelta.columns import ACTION, ADDITION, DELETION, VERSION
-from snapdelta.functions.hashing import row_key
-from snapdelta.functions.names import exact_column
+from snapdelta.functions.hashing import ROW_FINGERPRINT, row_fingerprint
+from snapdelta.functions.names import quoted
 from snapdelta.functions.stamps import number_to_stamp, stamp_to_number
-from snapdelta.operators.diff import require_same_schema
+from snapdelta.operators.diff import abridged, require_same_schema
 from snapdelta.operators.ordering import with_preceding
 from snapdelta.operators.skew import Measure, with_group_totals
 
@@ -24,10 +24,10 @@ PATCHED_IN = "patched_in"
 
 def _overlay(patches: DataFrame, columns: Sequence[str], **versions: DataFrame) -> DataFrame:
     """One row per distinct row: its last patch's code and version, if any, and a flag per named version."""
-    row = [exact_column(name) for name in columns]
+    row = [quoted(name) for name in columns]
     marked = patches.select(*row, (2 * stamp_to_number(F.col(VERSION)) + F.col(ACTION)).alias("_turn"))
     for flag, rows in versions.items():
-        require_same_schema(rows, patches.select(*row))
+        require_same_schema(rows.schema, patches.select(*row).schema)
         marked = marked.unionByName(rows.withColumn(flag, F.lit(True)), allowMissingColumns=True)
     last_turn = F.max("_turn")
     return marked.groupBy(*row).agg(
@@ -53,27 +53,40 @@ def apply_chain(base: DataFrame, patches: DataFrame) -> DataFrame:
 
 
 def squash_chain(base: DataFrame, patches: DataFrame) -> DataFrame:
-    """The smallest chain that has the same effect on `base`: the last patches that really change it."""
-    overlaid = _overlay(patches, base.columns, _in_base=base)
-    return overlaid.where(_present_after_patches() != F.col("_in_base")).drop("_in_base")
+    """The smallest chain that has the same effect on `base`: the last patches that really change it.
+
+    Of the base, which is usually far larger than the chain, only fingerprints are shuffled.
+    """
+    deciding = deciding_patches(patches, base.columns).select("*", *row_fingerprint(base.columns))
+    in_base = _patched_rows_in(base, patches).withColumn("_in_base", F.lit(True))
+    return (
+        deciding.join(in_base, list(ROW_FINGERPRINT), "left")
+        .where((F.col(ACTION) == ADDITION) == F.isnull("_in_base"))
+        .drop(*ROW_FINGERPRINT, "_in_base")
+    )
+
+
+def _patched_rows_in(base: DataFrame, patches: DataFrame) -> DataFrame:
+    """The fingerprints of those rows of the base that some patch is about, once each."""
+    patched = patches.select(*map(quoted, base.columns))
+    require_same_schema(base.schema, patched.schema)
+    return abridged(base, []).distinct().join(abridged(patched, []).distinct(), list(ROW_FINGERPRINT), "left_semi")
 
 
 def misfit_patches(base: DataFrame, patches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The patches that delete an absent row or add a present one, with the row's `prior_patch_id`.
 
     Patches of one version and action apply in order of `patch_id`, and each id counts once. Rows are
-    reduced to their keys before the shuffle; `keep` names columns to report all the same.
+    reduced to fingerprints before the shuffle; `keep` names columns to report all the same.
     """
-    require_same_schema(base, patches.select(*base.columns))
-    key = row_key(base, base.columns).alias("_row_key")
     order = [VERSION, ACTION, PATCH_ID]
-    chain = patches.select(key, *order, *keep).distinct()
+    chain = patches.select(*row_fingerprint(base.columns), *order, *keep).distinct()
 
     # The base enters as an addition without version or id, which sorts before all patches of its row.
-    in_base = base.select(key).distinct().join(chain.select("_row_key").distinct(), "_row_key", "left_semi")
-    steps = chain.unionByName(in_base.withColumn(ACTION, F.lit(ADDITION)), allowMissingColumns=True)
+    in_base = _patched_rows_in(base, patches).withColumn(ACTION, F.lit(ADDITION))
+    steps = chain.unionByName(in_base, allowMissingColumns=True)
     with_prior = with_preceding(
-        steps, ["_row_key"], [F.asc_nulls_first(name) for name in order], _prior=Measure(F.max, F.struct(*order))
+        steps, ROW_FINGERPRINT, [F.asc_nulls_first(name) for name in order], _prior=Measure(F.max, F.struct(*order))
     )
     repeats_state = F.col(ACTION) == F.coalesce(F.col("_prior")[ACTION], F.lit(DELETION))
     problem = F.when(F.col(ACTION) == ADDITION, "adds_present_row").otherwise("deletes_absent_row")

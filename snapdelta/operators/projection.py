@@ -4,11 +4,12 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snapdelta.columns import SUPERKEY
 from snapdelta.errors import SpecError
 from snapdelta.functions.hashing import superkey
-from snapdelta.functions.names import clean_name, exact_column
+from snapdelta.functions.names import clean_name, quoted
 from snapdelta.functions.transforms import Transform
 from snapdelta.spec import ColumnMapping, Table, published_names, refuse_repeats
 
@@ -21,20 +22,24 @@ def select_and_rename(
     A column that maps to several names is replaced by what `transform` makes of it. All of this is one
     projection, so a mapping may swap names.
     """
-    if missing := [name for name in (*keep, *mapping) if name not in rows.columns]:
+    present = set(rows.columns)
+    if missing := [name for name in (*keep, *mapping) if name not in present]:
         raise SpecError(f"the rows lack the columns {missing}")
-    refuse_repeats([*keep, *published_names(mapping)], "published names")
+    new_names = [*keep, *published_names(mapping)]
+    refuse_repeats(new_names, "published names")
 
-    selected = [exact_column(name) for name in keep]
+    selected = [quoted(name) for name in keep]
     for name, target in mapping.items():
         if isinstance(target, str):
-            selected.append(exact_column(name).alias(target))
+            selected.append(quoted(name))
         elif transform is None:
             raise SpecError(f"column {name!r} maps to a list of names, which needs a transform")
         else:
-            values = transform(exact_column(name), target)
-            selected += [value.alias(new_name) for value, new_name in zip(values, target, strict=True)]
-    return rows.select(*selected)
+            values = transform(F.col(quoted(name)), target)
+            if len(values) != len(target):
+                raise SpecError(f"the transform makes {len(values)} columns of {name!r}, not {len(target)}")
+            selected += values
+    return rows.select(*selected).toDF(*new_names)
 
 
 def to_published(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:

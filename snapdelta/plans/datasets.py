@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.columns import SOURCE
+from snapdelta.columns import FILE_ID, SOURCE
 from snapdelta.datasets import find_dataset
 from snapdelta.errors import SpecError
 from snapdelta.operators.projection import to_published, with_superkey
@@ -17,7 +17,7 @@ from snapdelta.plans.publish import publish_version, unpublished
 from snapdelta.scratch import staged
 from snapdelta.session import run_together
 from snapdelta.sources.csv_records import accepted, quarantined
-from snapdelta.sources.csv_text import FILE_ID, CsvText
+from snapdelta.sources.csv_text import CsvText
 from snapdelta.sources.readers import read_source
 from snapdelta.sources.store import TableStore
 from snapdelta.spec import Dataset, Source, Table

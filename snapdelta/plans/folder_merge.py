@@ -7,10 +7,12 @@ from itertools import groupby
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from snapdelta.columns import FILE_ID
+from snapdelta.functions.csv_fields import split_fields
 from snapdelta.scratch import staged, temporary_folder
 from snapdelta.session import collect_metadata, run_together
 from snapdelta.sources.csv_headers import header_status
-from snapdelta.sources.csv_text import FILE_ID, HEADER, first_line_of, header_names, is_csv_file, lines_of
+from snapdelta.sources.csv_text import HEADER, first_line_of, is_csv_file, lines_of
 from snapdelta.sources.filesystem import StoragePath
 from snapdelta.sources.readers import list_data_files
 
@@ -56,7 +58,7 @@ def _examine(landed: DataFrame, standard: Sequence[str]) -> DataFrame:
         .withColumns({"_header_line": first_line_of(F.col("content")), "_lines": F.array_remove(lines_of(F.col("content")), "")})
         .withColumns(
             {
-                HEADER: header_names(F.col("_header_line"), F.lit(",")),
+                HEADER: split_fields(F.col("_header_line"), F.lit(",")),
                 "_body": F.array_join(records, "\n"),
                 "n_records": F.greatest(F.size(lines) - 1, F.lit(0)),
             }

@@ -5,20 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdelta.columns import CHUNK_SEQ, FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE, VERSION
+from snapdelta.columns import CHUNK_SEQ, FILENAME, FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE, VERSION
 from snapdelta.operators.chunks import label_aggregates, label_buckets
 from snapdelta.operators.diff import action_counts
 from snapdelta.operators.manifests import audit_chunks
 from snapdelta.operators.patches import PATCHED_IN, apply_chain
-from snapdelta.sources.chunk_files import FILENAME
 from snapdelta.sources.manifest_json import manifest_documents, write_manifest_json
 from snapdelta.sources.readers import list_data_files, small_table
-from snapdelta.sources.store import TableStore
-
-
-def read_diffs(store: TableStore, stamps: list[str]) -> DataFrame:
-    """The stored diffs of the given versions as one chain of patches."""
-    return reduce(DataFrame.union, [store.read_diff(stamp).withColumn(VERSION, F.lit(stamp)) for stamp in stamps])
+from snapdelta.sources.store import TableStore, version_folder_of
 
 
 def version_history(store: TableStore) -> DataFrame:
@@ -34,10 +28,10 @@ def version_history(store: TableStore) -> DataFrame:
     ]
     if versions:
         sizes = [F.sum(NUM_ROWS).alias(NUM_ROWS), F.count_if(F.col(CHUNK_SEQ) == 0).alias("n_buckets")]
-        chunks = reduce(DataFrame.union, [store.manifest(version.stamp) for version in versions])
+        chunks = store.manifests({version.stamp: version.part() for version in versions})
         pieces.append(chunks.groupBy(VERSION).agg(*sizes))
-    if with_diff := [version.stamp for version in versions if version.diff]:
-        pieces.append(read_diffs(store, with_diff).groupBy(VERSION).agg(*action_counts()))
+    if with_diff := [version for version in versions if version.diff]:
+        pieces.append(store.read_diffs(with_diff).groupBy(VERSION).agg(*action_counts()))
     return (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), pieces)
         .groupBy(VERSION)
@@ -47,8 +41,8 @@ def version_history(store: TableStore) -> DataFrame:
 
 def catch_up(store: TableStore, mirror: DataFrame, mirror_stamp: str) -> DataFrame:
     """The current version's distinct rows, made from a copy of the version `mirror_stamp` and the later diffs."""
-    later = [stamp for stamp in store.stamps() if stamp > mirror_stamp]
-    return apply_chain(mirror, read_diffs(store, later)).drop(PATCHED_IN) if later else mirror.distinct()
+    later = [store.version(stamp) for stamp in store.stamps() if stamp > mirror_stamp]
+    return apply_chain(mirror, store.read_diffs(later)).drop(PATCHED_IN) if later else mirror.distinct()
 
 
 def audit_version(store: TableStore, layout_name: str, stamp: str | None = None) -> DataFrame:
@@ -77,11 +71,10 @@ def file_inventory(store: TableStore) -> DataFrame:
         for folder in part.folders
     }
     filename = F.concat(F.lit(f"{area}/"), F.substring_index("path", f"/{area}/", -1))
-    version_folder = F.regexp_extract(FILENAME, f"^(.*/{VERSION}=[^/]*)/", 1)
     return (
         list_data_files(store.spark, str(store.root / area))
         .select(filename.alias(FILENAME), "size_bytes")
-        .withColumn("in_use", version_folder.isin(sorted(folders)))
+        .withColumn("in_use", version_folder_of(F.col(FILENAME)).isin(sorted(folders)))
     )
 
 

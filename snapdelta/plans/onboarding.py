@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.columns import SOURCE
+from snapdelta.columns import FILE_ID, SOURCE
 from snapdelta.functions.csv_fields import has_value, typed_value
 from snapdelta.operators.projection import clean_names, to_published
 from snapdelta.plans.publish import publish_version
@@ -16,7 +16,7 @@ from snapdelta.scratch import staged
 from snapdelta.sources.csv_headers import most_common_header
 from snapdelta.sources.csv_inference import infer_types
 from snapdelta.sources.csv_records import REASON, TEXTS, positional_texts, typed_by_position
-from snapdelta.sources.csv_text import FILE_ID, LINE, LINE_NO, CsvText
+from snapdelta.sources.csv_text import LINE, LINE_NO, CsvText
 from snapdelta.sources.filesystem import StoragePath
 from snapdelta.sources.store import TableStore
 from snapdelta.spec import Field, read_spec

@@ -1,31 +1,26 @@
-"""Publish versions of a table.
+"""Publish full deliveries as versions of a table.
 
-Rows to publish have `source` and the published columns. Publishing is a series of steps, one per layout and
-one for the diff, followed by the version's record. Each finished step is noted in the store, so a run that
-was stopped is resumed by calling the same function again, and a published stamp is left alone.
+Rows to publish have `source` and the published columns. Publishing takes one step per layout and one for the
+diff, which run side by side, and ends with the version's record. A run that was stopped is resumed by calling
+the same function again with the same delivery, and a published stamp is left alone.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdelta.columns import SOURCE, SUPERKEY, VERSION
+from snapdelta.columns import SUPERKEY, VERSION
 from snapdelta.errors import StoreError
 from snapdelta.functions.stamps import check_stamp
-from snapdelta.layout import Layout
 from snapdelta.operators.chunks import without_null_keys
-from snapdelta.operators.diff import diff, require_same_schema
+from snapdelta.operators.diff import require_same_schema
 from snapdelta.operators.history import change_feed, list_versions
-from snapdelta.operators.manifests import tag_chunks, tag_diff_chunks
 from snapdelta.operators.projection import with_superkey
-from snapdelta.scratch import pin
+from snapdelta.plans.steps import Step, WrittenChunks, complete_layout, parts_in, write_diff_chunks, write_diff_manifest
 from snapdelta.session import run_together
-from snapdelta.sources.chunk_files import FILENAME, write_packed_chunks
-from snapdelta.sources.store import AS_DELIVERED, Part, TableStore, Version
-
-Parts = Mapping[str, Part]
+from snapdelta.sources.store import AS_DELIVERED, TableStore, Version
 
 
 def publish_version(store: TableStore, rows: DataFrame, stamp: str) -> Version:
@@ -33,7 +28,8 @@ def publish_version(store: TableStore, rows: DataFrame, stamp: str) -> Version:
 
     A delivery whose columns or types differ from the current version's is refused.
     """
-    _publish(store, rows.withColumn(VERSION, F.lit(stamp)), [stamp], diff_from_empty=False)
+    if unpublished(store, [stamp]):
+        _publish(store, rows.withColumn(VERSION, F.lit(stamp)), [stamp], diff_from_empty=False)
     return store.version(stamp)
 
 
@@ -43,7 +39,9 @@ def publish_backlog(store: TableStore, rows: DataFrame) -> list[str]:
     All versions share one write per layout and one shuffle for their diffs. In an empty store the first
     version's diff holds all its rows, so that the diffs alone can rebuild every version.
     """
-    return _publish(store, rows, list_versions(rows), diff_from_empty=True)
+    if stamps := unpublished(store, list_versions(rows)):
+        _publish(store, rows.where(F.col(VERSION).isin(stamps)), stamps, diff_from_empty=True)
+    return stamps
 
 
 def archive_deliveries(store: TableStore, rows: DataFrame) -> list[str]:
@@ -55,9 +53,8 @@ def archive_deliveries(store: TableStore, rows: DataFrame) -> list[str]:
     if stamps:
         folder = store.new_folder("chunks", AS_DELIVERED)
         rows.where(F.col(VERSION).isin(stamps)).write.partitionBy(VERSION).parquet(str(store.root / folder))
-        parts = _parts_in(store, folder, stamps)
-        for stamp in stamps:
-            store.commit(Version(stamp, None, rows.drop(VERSION).schema, {AS_DELIVERED: parts[stamp]}))
+        for stamp, part in parts_in(store, folder, stamps).items():
+            store.commit(Version(stamp, None, rows.drop(VERSION).schema, {AS_DELIVERED: part}))
     return stamps
 
 
@@ -70,116 +67,46 @@ def unpublished(store: TableStore, stamps: Sequence[str]) -> list[str]:
     return new
 
 
-def conform(store: TableStore, rows: DataFrame) -> DataFrame:
-    """Give rows the superkey if the current version has one, and refuse them if they still differ from it."""
+def conform(store: TableStore, rows: DataFrame, besides: Sequence[str] = (VERSION,)) -> DataFrame:
+    """Give rows the superkey if the current version has one, and refuse them if they still differ from it.
+
+    The columns `besides` are no part of the table and are not compared.
+    """
     if store.current_stamp() is None:
         return rows
-    current = store.read()
-    if SUPERKEY in current.columns and SUPERKEY not in rows.columns:
+    schema = store.version().schema
+    if SUPERKEY in schema.names and SUPERKEY not in rows.columns and set(store.table.columns) <= set(rows.columns):
         rows = with_superkey(rows, store.table.columns)
-    require_same_schema(current, rows.drop(VERSION))
+    require_same_schema(schema, rows.drop(*besides).schema)
     return rows
 
 
-def write_layout(store: TableStore, layout: Layout, rows: DataFrame, stamps: Sequence[str]) -> Parts:
-    """Write the chunks and the manifest of the given versions in one layout. Nothing refers to them yet."""
-    folder = store.new_folder("chunks", layout.name)
-    chunks = write_chunks(store, layout, rows.where(F.col(VERSION).isin(list(stamps))), folder)
-    manifest = write_manifest(store, layout, tag_chunks(chunks, store.table.dataset, layout))
-    return _parts_in(store, folder, stamps, manifest)
-
-
-def write_diffs(store: TableStore, changes: DataFrame, canon: Mapping[str, DataFrame | None]) -> Parts:
-    """Write diff rows as chunks of the table's first layout, with a manifest.
-
-    `canon` takes each version in `changes` to the manifest of the version that it changes, if there is one.
-    """
-    layout = store.table.layouts[0]
-    folder = store.new_folder("diffs", layout.name)
-    chunks = write_chunks(store, layout, changes, folder)
-    no_chunks = tag_chunks(chunks, store.table.dataset, layout).limit(0)
-    changed = [manifest.withColumn(VERSION, F.lit(stamp)) for stamp, manifest in canon.items() if manifest is not None]
-    tagged = tag_diff_chunks(chunks, reduce(DataFrame.unionByName, changed or [no_chunks]), store.table.dataset, layout)
-    return _parts_in(store, folder, list(canon), write_manifest(store, layout, tagged))
-
-
-def write_diff_from_current(store: TableStore, old: DataFrame, new: DataFrame, stamp: str) -> Part:
-    """Write the diff of version `stamp`, given the rows that may have changed since the current version."""
-    changes = pin(diff(old, new).withColumn(VERSION, F.lit(stamp)))
-    return write_diffs(store, changes, {stamp: store.manifest(layout_name=store.table.layouts[0].name)})[stamp]
-
-
-def write_chunks(store: TableStore, layout: Layout, rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows to a folder of the store and return their chunks, with file names relative to the root."""
-    chunks = write_packed_chunks(rows, layout, [VERSION, SOURCE], str(store.root / folder))
-    return chunks.withColumn(FILENAME, F.concat(F.lit(f"{folder}/"), FILENAME))
-
-
-def write_manifest(store: TableStore, layout: Layout, chunks: DataFrame) -> str:
-    """Write a manifest and return its folder."""
-    folder = store.new_folder("manifests", layout.name)
-    chunks.write.parquet(str(store.root / folder))
-    return folder
-
-
-def run_step(store: TableStore, steps: Mapping[str, str], write: Callable[[list[str]], Parts]) -> Parts:
-    """Have `write` do a step for those versions that still need it. `steps` names the step of each version."""
-    parts = {stamp: store.finished_step(stamp, step) for stamp, step in steps.items()}
-    if missing := [stamp for stamp, part in parts.items() if part is None]:
-        parts.update(write(missing))
-        for stamp in missing:
-            store.finish_step(stamp, steps[stamp], parts[stamp])
-    return parts
-
+def _publish(store: TableStore, rows: DataFrame, stamps: list[str], diff_from_empty: bool) -> None:
+    rows, layouts, current = conform(store, rows), store.table.layouts, store.current_stamp()
+    previous = dict(zip(stamps, [current, *stamps]))
+    with_diff = stamps if current or diff_from_empty else stamps[1:]
+    diff_step = Step(store, {stamp: f"diff-from-{previous[stamp] or 'nothing'}" for stamp in with_diff})
 
-def complete_layout(store: TableStore, layout: Layout, rows: DataFrame, stamps: Sequence[str]) -> Parts:
-    """The step that writes one layout of the given versions."""
-    return run_step(store, dict.fromkeys(stamps, f"layout-{layout.name}"), partial(write_layout, store, layout, rows))
+    jobs = [partial(complete_layout, store, layout, rows, stamps) for layout in layouts]
+    *written, diff_chunks = run_together(store.spark, [*jobs, partial(_write_changes, store, rows, stamps, diff_step)])
 
+    first_layout = {current: current and store.version(current).part(layouts[0].name), **written[0]}
+    canon = {stamp: first_layout[previous[stamp]] for stamp in diff_step.missing}
+    diffs = diff_step.complete(lambda _: write_diff_manifest(store, diff_chunks, canon))
 
-def _publish(store: TableStore, rows: DataFrame, stamps: Sequence[str], diff_from_empty: bool) -> list[str]:
-    stamps = unpublished(store, stamps)
-    if not stamps:
-        return []
-    rows = conform(store, rows).where(F.col(VERSION).isin(stamps))
-    layouts, current = store.table.layouts, store.current_stamp()
-    previous = dict(zip(stamps, [current, *stamps]))
-    diff_steps = {stamp: f"diff-from-{previous[stamp] or 'nothing'}" for stamp in stamps}
-    if current is None and not diff_from_empty:
-        del diff_steps[stamps[0]]
-
-    def find_changes() -> DataFrame | None:
-        if all(store.finished_step(stamp, step) for stamp, step in diff_steps.items()):
-            return None
-        placeable = without_null_keys(rows, layouts[0].keys)
-        if current is None:
-            return pin(change_feed(placeable, stamps, diff_from_empty))
-        chain = placeable.unionByName(store.read(current, layouts[0].name).withColumn(VERSION, F.lit(current)))
-        return pin(change_feed(chain, [current, *stamps]))
-
-    writes = [partial(complete_layout, store, layout, rows, stamps) for layout in layouts]
-    changes, *written = run_together(store.spark, [find_changes, *writes])
-
-    def canon_manifest(stamp: str | None) -> DataFrame | None:
-        if stamp in stamps:
-            return store.manifest_of(written[0][stamp])
-        return stamp and store.manifest(stamp, layouts[0].name)
-
-    def write_missing_diffs(missing: list[str]) -> Parts:
-        canon = {stamp: canon_manifest(previous[stamp]) for stamp in missing}
-        return write_diffs(store, changes.where(F.col(VERSION).isin(missing)), canon)
-
-    diffs = run_step(store, diff_steps, write_missing_diffs)
+    schema = rows.drop(VERSION).schema
     for stamp in stamps:
         parts = {layout.name: by_stamp[stamp] for layout, by_stamp in zip(layouts, written)}
-        store.commit(Version(stamp, previous[stamp], rows.drop(VERSION).schema, parts, diffs.get(stamp)))
-    return stamps
-
-
-def _parts_in(store: TableStore, folder: str, stamps: Sequence[str], manifest: str | None = None) -> Parts:
-    """The part of each version within one write. A version without rows has no subfolder."""
-    subfolders = set((store.root / folder).names())
-    return {
-        stamp: Part(stamp, [f"{folder}/{name}" for name in subfolders & {f"{VERSION}={stamp}"}], manifest)
-        for stamp in stamps
-    }
+        store.commit(Version(stamp, previous[stamp], schema, parts, diffs.get(stamp)))
+
+
+def _write_changes(store: TableStore, rows: DataFrame, stamps: list[str], step: Step) -> WrittenChunks | None:
+    """Write the diff chunks that `step` still lacks, for new versions that follow the store's current one."""
+    if not step.missing:
+        return None
+    layout, current = store.table.layouts[0], store.current_stamp()
+    chain = without_null_keys(rows, layout.keys)
+    if current:
+        chain = chain.unionByName(store.read(current, layout.name).withColumn(VERSION, F.lit(current)))
+    changes = change_feed(chain, [current, *stamps] if current else stamps, from_empty=not current)
+    return write_diff_chunks(store, changes.where(F.col(VERSION).isin(step.missing)))

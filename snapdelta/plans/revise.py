@@ -1,90 +1,103 @@
 """New versions made from what the store already holds: by reusing chunks, by patching, by rolling back."""
 
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdelta.columns import ACTION, SOURCE, VERSION
+from snapdelta.columns import ACTION, FILENAME, SOURCE, SUPERKEY, VERSION
 from snapdelta.layout import Layout
 from snapdelta.operators.chunks import place_rows
+from snapdelta.operators.diff import diff
 from snapdelta.operators.fingerprints import STATUS, compare_buckets
 from snapdelta.operators.history import MAX_VERSIONS
 from snapdelta.operators.manifests import tag_chunks
-from snapdelta.operators.patches import PATCHED_IN, apply_chain
+from snapdelta.operators.patches import PATCHED_IN, apply_chain, squash_chain
 from snapdelta.operators.skew import fits_broadcast, join_on
-from snapdelta.plans.publish import (
-    conform,
-    publish_version,
-    unpublished,
-    write_chunks,
-    write_diff_from_current,
-    write_manifest,
-)
-from snapdelta.scratch import pin_and_count
+from snapdelta.plans.publish import conform, unpublished
+from snapdelta.plans.steps import complete_layout, write_chunks, write_diff_from_current, write_manifest
+from snapdelta.scratch import pin, pin_and_count
 from snapdelta.session import collect_metadata, run_together
-from snapdelta.sources.chunk_files import FILENAME
-from snapdelta.sources.store import Part, TableStore, Version
+from snapdelta.sources.store import Part, TableStore, Version, version_folder_of
+
+
+@dataclass(frozen=True)
+class _Comparison:
+    """One layout's `compare_buckets` report, which has `num_buckets` rows."""
+
+    layout: Layout
+    report: DataFrame
+    num_buckets: int
+
+    def touched_rows(self, rows: DataFrame) -> DataFrame:
+        """Those rows of either version that lie in a new, changed or removed bucket."""
+        return self._in_buckets(place_rows(rows, self.layout), unchanged=False).drop(*self.layout.bucket_names)
+
+    def unchanged_chunks(self, manifest: DataFrame) -> DataFrame:
+        return self._in_buckets(manifest, unchanged=True)
+
+    def _in_buckets(self, rows: DataFrame, unchanged: bool) -> DataFrame:
+        bucket = [SOURCE, *self.layout.bucket_names]
+        chosen = self.report.where((F.col(STATUS) == "unchanged") == unchanged).select(*bucket)
+        # Beyond a broadcast both sides come straight from a shuffle, where adaptive execution splits hot buckets.
+        return join_on(rows, F.broadcast(chosen) if fits_broadcast(self.num_buckets) else chosen, bucket, "left_semi")
 
 
 def publish_changed_chunks(store: TableStore, rows: DataFrame, stamp: str) -> dict[str, DataFrame]:
     """Publish a full delivery by writing only its new and changed buckets and reusing all other chunks.
 
-    Buckets are compared by fingerprint, so unchanged rows are neither shuffled nor written, and the diff
-    looks at the changed buckets alone. Returns each layout's `compare_buckets` report; there is none if the
-    stamp is published already.
+    Buckets are compared by fingerprint, so unchanged rows are not written again, and the diff looks at the
+    changed buckets alone. Returns each layout's `compare_buckets` report; there is none if the stamp is
+    published already.
     """
     if not unpublished(store, [stamp]):
         return {}
-    current, rows, layouts = store.version(), conform(store, rows), store.table.layouts
-    old = {layout.name: store.read(current.stamp, layout.name) for layout in layouts}
-    reports = {
-        layout.name: pin_and_count(compare_buckets(old[layout.name], rows, layout, [SOURCE])) for layout in layouts
-    }
-
-    def in_touched_buckets(version_rows: DataFrame, layout: Layout) -> DataFrame:
-        report, num_buckets = reports[layout.name]
-        bucket = [SOURCE, *layout.bucket_names]
-        touched = report.where(F.col(STATUS) != "unchanged").select(*bucket)
-        # Beyond a broadcast both sides come straight from a shuffle, where adaptive execution splits hot buckets.
-        touched = F.broadcast(touched) if fits_broadcast(num_buckets) else touched
-        return join_on(place_rows(version_rows, layout), touched, bucket, "left_semi").drop(*layout.bucket_names)
-
-    def rewrite(layout: Layout) -> Part:
-        return _rewrite(store, layout, in_touched_buckets(rows, layout), reports[layout.name][0], stamp)
-
-    first = layouts[0]
-    sides = in_touched_buckets(old[first.name], first), in_touched_buckets(rows, first)
-    diff, *parts = run_together(
-        store.spark,
-        [partial(write_diff_from_current, store, *sides, stamp), *[partial(rewrite, layout) for layout in layouts]],
-    )
-    store.commit(Version(stamp, current.stamp, current.schema, dict(zip(reports, parts)), diff))
-    return {name: report for name, (report, _) in reports.items()}
-
-
-def _rewrite(store: TableStore, layout: Layout, fresh: DataFrame, report: DataFrame, stamp: str) -> Part:
-    """Write the `fresh` rows, and a manifest of their chunks together with the unchanged ones."""
-    folder = store.new_folder("chunks", layout.name)
-    written = write_chunks(store, layout, fresh.withColumn(VERSION, F.lit(stamp)), folder)
-    bucket = [SOURCE, *layout.bucket_names]
-    unchanged = report.where(F.col(STATUS) == "unchanged").select(*bucket)
-    reused = join_on(store.manifest(layout_name=layout.name), unchanged, bucket, "left_semi")
-    chunks = tag_chunks(written, store.table.dataset, layout).unionByName(reused.withColumn(VERSION, F.lit(stamp)))
+    rows = conform(store, rows)
+    comparisons = {}
+    for layout in store.table.layouts:
+        report = compare_buckets(store.read(layout_name=layout.name), rows, layout, [SOURCE])
+        comparisons[layout.name] = _Comparison(layout, *pin_and_count(report))
+
+    first = comparisons[store.table.layouts[0].name]
+    changes = diff(first.touched_rows(store.read(layout_name=first.layout.name)), first.touched_rows(rows))
+    _follow_current(store, stamp, changes, lambda layout: _rewrite(store, comparisons[layout.name], rows, stamp))
+    return {name: comparison.report for name, comparison in comparisons.items()}
+
+
+def _rewrite(store: TableStore, comparison: _Comparison, rows: DataFrame, stamp: str) -> Part:
+    """Write the rows of the touched buckets, and a manifest of their chunks together with the unchanged ones."""
+    layout = comparison.layout
+    written = write_chunks(store, layout, comparison.touched_rows(rows).withColumn(VERSION, F.lit(stamp)))
+    reused = comparison.unchanged_chunks(store.manifests({stamp: store.version().part(layout.name)}))
+    chunks = tag_chunks(written.chunks, store.table.dataset, layout).unionByName(reused)
     part = Part(stamp, [], write_manifest(store, layout, chunks), reuses_files=True)
 
-    version_folder = F.regexp_extract(FILENAME, f"^(.*/{VERSION}=[^/]*)/", 1)
-    in_use = collect_metadata(store.manifest_of(part).select(version_folder).distinct(), MAX_VERSIONS, "folders")
-    return replace(part, folders=sorted(row[0] for row in in_use))
+    in_use = store.manifests({stamp: part}).select(version_folder_of(F.col(FILENAME))).distinct()
+    return replace(part, folders=sorted(folder for (folder,) in collect_metadata(in_use, MAX_VERSIONS, "folders")))
 
 
 def publish_patched(store: TableStore, patches: DataFrame, stamp: str) -> Version:
-    """Apply a chain of patches to the current version and publish the result as the version `stamp`."""
-    current = store.read()
-    columns = [name for name in current.columns if name in patches.columns]
-    patched = apply_chain(current.select(*columns), patches.select(*columns, VERSION, ACTION))
-    return publish_version(store, patched.drop(PATCHED_IN), stamp)
+    """Apply a chain of patches to the current version and publish the result as the version `stamp`.
+
+    The squashed chain is the new version's diff, so the two versions need not be compared.
+    """
+    if unpublished(store, [stamp]):
+        base = store.read().drop(SUPERKEY)
+        changes = conform(store, squash_chain(base, patches), besides=(VERSION, ACTION))
+        rows = pin(conform(store, apply_chain(base, patches).drop(PATCHED_IN))).withColumn(VERSION, F.lit(stamp))
+        _follow_current(store, stamp, changes, lambda layout: complete_layout(store, layout, rows, [stamp])[stamp])
+    return store.version(stamp)
+
+
+def _follow_current(store: TableStore, stamp: str, changes: DataFrame, write: Callable[[Layout], Part]) -> None:
+    """Publish the version that `changes` lead to from the current one; `write` makes each of its layouts."""
+    current, layouts = store.version(), store.table.layouts
+    jobs = [partial(write, layout) for layout in layouts]
+    *parts, diff_part = run_together(store.spark, [*jobs, partial(write_diff_from_current, store, changes, stamp)])
+    by_name = {layout.name: part for layout, part in zip(layouts, parts)}
+    store.commit(Version(stamp, current.stamp, current.schema, by_name, diff_part))
 
 
 def roll_back(store: TableStore, target: str, stamp: str) -> Version:
@@ -96,6 +109,6 @@ def roll_back(store: TableStore, target: str, stamp: str) -> Version:
     if unpublished(store, [stamp]):
         current, restored = store.version(), store.version(target)
         first = store.table.layouts[0].name
-        diff = write_diff_from_current(store, store.read(current.stamp, first), store.read(target, first), stamp)
-        store.commit(Version(stamp, current.stamp, restored.schema, restored.layouts, diff, restored_from=target))
+        part = write_diff_from_current(store, diff(store.read(current.stamp, first), store.read(target, first)), stamp)
+        store.commit(Version(stamp, current.stamp, restored.schema, restored.layouts, part, restored_from=target))
     return store.version(stamp)

@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.columns import CHUNK_SEQ, FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE, VERSION
+from snapdelta.columns import CHUNK_SEQ, FILENAME, FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE, TAG, VERSION
 from snapdelta.layout import Bucket, Layout
 from snapdelta.operators.chunks import label_chunks
 from snapdelta.operators.history import latest_version
 from snapdelta.operators.listings import CHUNK_STORE
-from snapdelta.operators.manifests import TAG, tag_chunks
+from snapdelta.operators.manifests import tag_chunks
 from snapdelta.plans.publish import publish_version
 from snapdelta.queries import sql_parts as sql
 from snapdelta.queries.tables import (
@@ -31,7 +31,6 @@ from snapdelta.scratch import new_folder
 from snapdelta.session import run_together
 from snapdelta.sources import chunk_files
 from snapdelta.sources.batch_table import BatchTable
-from snapdelta.sources.chunk_files import FILENAME
 from snapdelta.sources.manifest_json import manifest_documents, read_manifest_json, write_manifest_json
 from snapdelta.sources.readers import read_table
 from snapdelta.spec import Table

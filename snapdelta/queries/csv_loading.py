@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.columns import SOURCE
+from snapdelta.columns import FILE_ID, SOURCE
 from snapdelta.functions.csv_fields import FIELD_TYPES
 from snapdelta.plans.folder_merge import merge_folders
 from snapdelta.plans.loading import check_sources, count_files_and_rows, load_records, write_with_quarantine
@@ -17,7 +17,7 @@ from snapdelta.session import run_together
 from snapdelta.sources import csv_records
 from snapdelta.sources.csv_headers import check_headers, header_name_clashes
 from snapdelta.sources.csv_inference import infer_types, type_drift
-from snapdelta.sources.csv_text import FILE_ID, CsvText
+from snapdelta.sources.csv_text import CsvText
 from snapdelta.sources.readers import read_table, small_table
 from snapdelta.spec import Field, Table
 

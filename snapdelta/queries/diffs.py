@@ -10,7 +10,7 @@ from snapdelta.operators.linkage import connected_regions
 from snapdelta.operators.manifests import audit_chunks, tag_chunks, tag_diff_chunks
 from snapdelta.operators.projection import with_superkey
 from snapdelta.queries import sql_parts as sql
-from snapdelta.queries.tables import AIR, BUCKETS, BY_CELL, CURRENT_STAMP, NEXT_STAMP, SPACE_FIRST, air_versions
+from snapdelta.queries.tables import AIR, BUCKETS, BY_CELL, CURRENT_STAMP, KEYS, NEXT_STAMP, SPACE_FIRST, air_versions
 
 
 def version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,8 @@ def diff_chunk_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     def as_chunks(buckets: DataFrame, stamp: str) -> DataFrame:
         return buckets.withColumns({VERSION: F.lit(stamp), CHUNK_SEQ: F.lit(0)})
 
-    changed = place_rows(diff.diff(old, new), SPACE_FIRST).groupBy(SOURCE, *BUCKETS).agg(*diff.action_counts())
+    changes = place_rows(diff.diff_keeping(old, new, [SOURCE, *KEYS]), SPACE_FIRST)
+    changed = changes.groupBy(SOURCE, *BUCKETS).agg(*diff.action_counts())
     canon = tag_chunks(as_chunks(bucket_sizes(old, SPACE_FIRST, [SOURCE]), CURRENT_STAMP), AIR.dataset, SPACE_FIRST)
     tagged = tag_diff_chunks(as_chunks(changed, NEXT_STAMP), as_chunks(canon, NEXT_STAMP), AIR.dataset, SPACE_FIRST)
     return tagged.drop(VERSION, CHUNK_SEQ)
@@ -90,7 +91,7 @@ FROM changed LEFT JOIN canon USING (source, {sql.BUCKET})
 
 def changed_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map cells with changes, grouped into connected regions for change notices and cache invalidation."""
-    cells = bucket_sizes(diff.diff(*air_versions(spark, data_dir)), BY_CELL, [SOURCE])
+    cells = bucket_sizes(diff.diff_keeping(*air_versions(spark, data_dir), [SOURCE, *KEYS]), BY_CELL, [SOURCE])
     return connected_regions(cells.withColumnRenamed(NUM_ROWS, "n_changes"), [SOURCE])
 
 

@@ -8,7 +8,15 @@ from snapdelta.operators import bloom, sketches
 from snapdelta.operators.chunks import without_null_keys
 from snapdelta.operators.sampling import preview_buckets
 from snapdelta.queries import sql_parts as sql
-from snapdelta.queries.tables import BY_CELL, KEYS, SPACE_FIRST, air_current, air_delivery, air_versions, weather_deliveries
+from snapdelta.queries.tables import (
+    BY_CELL,
+    KEYS,
+    SPACE_FIRST,
+    air_current,
+    air_delivery,
+    air_versions,
+    weather_deliveries,
+)
 from snapdelta.scratch import new_folder
 from snapdelta.sources.readers import read_table
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType
 
-from snapdelta.columns import CHUNK_SEQ, SOURCE, VERSION
+from snapdelta.columns import CHUNK_SEQ, SOURCE, TAG, VERSION
 from snapdelta.functions.buckets import python_key_function
 from snapdelta.functions.tags import digest_of
 from snapdelta.layout import Bucket, Layout
 from snapdelta.operators import chunks
-from snapdelta.operators.manifests import TAG, tag_chunks
+from snapdelta.operators.manifests import tag_chunks
 from snapdelta.operators.ordering import POSITION
 from snapdelta.operators.packing import pack_buckets
 from snapdelta.operators.profiling import adaptive_grid, bucket_skew

@@ -8,7 +8,16 @@ from snapdelta.operators.patches import merge_three_ways, misfit_patches, squash
 from snapdelta.plans.publish import publish_version
 from snapdelta.plans.revise import publish_patched
 from snapdelta.queries import sql_parts as sql
-from snapdelta.queries.tables import AIR, CURRENT_STAMP, KEYS, NEXT_STAMP, SPACE_FIRST, air_current, air_versions, new_store
+from snapdelta.queries.tables import (
+    AIR,
+    CURRENT_STAMP,
+    KEYS,
+    NEXT_STAMP,
+    SPACE_FIRST,
+    air_current,
+    air_versions,
+    new_store,
+)
 from snapdelta.sources.readers import read_table
 
 

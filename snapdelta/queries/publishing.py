@@ -1,17 +1,16 @@
 """Jobs that publish to a store, and report on the store afterwards."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.columns import CHUNK_SEQ, FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE, VERSION
+from snapdelta.columns import CHUNK_SEQ, FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE, TAG, VERSION
 from snapdelta.functions.stamps import stamp_after
 from snapdelta.functions.tags import stamp_of
 from snapdelta.operators.chunks import place_rows
 from snapdelta.operators.diff import action_counts
-from snapdelta.operators.manifests import TAG
-from snapdelta.plans import publish
+from snapdelta.plans import publish, steps
 from snapdelta.plans.datasets import publish_dataset
 from snapdelta.plans.inspection import catch_up, version_history
 from snapdelta.plans.onboarding import NewSource, onboard_source
@@ -36,6 +35,7 @@ from snapdelta.queries.tables import (
     weather_deliveries,
 )
 from snapdelta.scratch import new_folder
+from snapdelta.session import run_together
 from snapdelta.sources.readers import read_table
 from snapdelta.sources.store import TableStore
 from snapdelta.spec import Table
@@ -161,8 +161,8 @@ def resume_stopped_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store, rows = new_store(spark, AIR), air_delivery(spark, data_dir)
     stamped = rows.withColumn(VERSION, F.lit(NEXT_STAMP))
-    publish.complete_layout(store, SPACE_FIRST, stamped, [NEXT_STAMP])
-    publish.write_layout(store, TIME_FIRST, stamped, [NEXT_STAMP])
+    first_run = {SPACE_FIRST: steps.complete_layout, TIME_FIRST: steps.write_layout}
+    run_together(spark, [partial(step, store, layout, stamped, [NEXT_STAMP]) for layout, step in first_run.items()])
 
     publish.publish_version(store, rows, NEXT_STAMP)
     summaries = [

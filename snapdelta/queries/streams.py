@@ -5,13 +5,12 @@ Given the `folder` of an earlier run, a job goes on from there and takes in only
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapdelta.columns import SOURCE
+from snapdelta.columns import FILE_ID, SOURCE
 from snapdelta.operators.chunks import without_null_keys
 from snapdelta.operators.projection import to_published
 from snapdelta.queries import sql_parts as sql
 from snapdelta.queries.tables import AIR, BUCKETS, KEYS, TIME_FIRST, WEATHER, air_current, size_and_labels
 from snapdelta.scratch import new_folder
-from snapdelta.sources.csv_text import FILE_ID
 from snapdelta.sources.readers import stream_table
 from snapdelta.streaming.base import drain
 from snapdelta.streaming.deliveries import FirstSeenFeed, LiveManifest

@@ -10,22 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from snapdelta.columns import CHUNK_SEQ, FIRST_LABEL, LAST_LABEL, NUM_ROWS
-from snapdelta.functions.names import exact_column
+from snapdelta.columns import CHUNK_SEQ, FILENAME, FIRST_LABEL, LAST_LABEL, NUM_ROWS
+from snapdelta.functions.names import quoted
 from snapdelta.functions.tags import partition_id_of
 from snapdelta.layout import Layout
-from snapdelta.operators.chunks import (
-    BUCKET_CHUNKS,
-    assign_and_label_chunks,
-    assign_chunks,
-    label_groups,
-    place_rows,
-)
+from snapdelta.operators.chunks import BUCKET_CHUNKS, assign_and_label_chunks, assign_chunks, label_groups, place_rows
 from snapdelta.operators.ordering import GROUP_SIZE, POSITION, number_rows, partition_in_order
 from snapdelta.sources.readers import CSV_QUOTING, list_data_files
 
-FILENAME = "filename"
-
 # A writing task gets about this many rows; small tables are still spread over the idle cores.
 ROWS_PER_TASK = 1_000_000
 MIN_ROWS_PER_TASK = 50_000
@@ -55,8 +47,8 @@ def _task_of_chunk(layout: Layout, scope: Sequence[str], num_tasks: int) -> Colu
     return ((start + F.expr(f"{CHUNK_SEQ} div {run}")) % num_tasks).cast("int")
 
 
-def _own_columns(rows: DataFrame) -> list[Column]:
-    return [exact_column(name) for name in rows.columns]
+def _own_columns(rows: DataFrame) -> list[str]:
+    return [quoted(name) for name in rows.columns]
 
 
 def write_packed_chunks(rows: DataFrame, layout: Layout, scope: Sequence[str], folder: str) -> DataFrame:
@@ -138,7 +130,7 @@ def label_files(stored: DataFrame, layout: Layout, folders: Sequence[str]) -> Da
 
 def _replace_in_text(rows: DataFrame, columns: Sequence[str], pattern: str, replacement: str) -> DataFrame:
     """Apply a replacement to those values of the text columns that end like the null marker."""
-    texts = {name: exact_column(name) for name in columns if isinstance(rows.schema[name].dataType, StringType)}
+    texts = {name: F.col(quoted(name)) for name in columns if isinstance(rows.schema[name].dataType, StringType)}
     return rows.withColumns(
         {
             name: F.when(text.endswith(CSV_NULL), F.regexp_replace(text, pattern, replacement)).otherwise(text)
@@ -167,5 +159,5 @@ def write_csv_files(rows: DataFrame, layout: Layout, scope: Sequence[str], folde
 def read_csv_files(spark: SparkSession, folder: str, schema: StructType, scope: Sequence[str]) -> DataFrame:
     """Read back the rows, of the given schema, that `write_csv_files` wrote."""
     reader = spark.read.schema(schema).options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV_OPTIONS)
-    rows = reader.csv(folder).select(*map(exact_column, schema.names))
+    rows = reader.csv(folder).select(*map(quoted, schema.names))
     return _replace_in_text(rows, [name for name in schema.names if name not in scope], r"^\\(\\+N)\z", "$1")

@@ -11,10 +11,10 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapdelta.columns import FILE_ID
 from snapdelta.functions.csv_fields import FIELD_TYPES, has_value, typed_value
 from snapdelta.scratch import pin
 from snapdelta.sources.csv_records import TEXTS
-from snapdelta.sources.csv_text import FILE_ID
 
 POSITION = "position"
 

@@ -1,12 +1,12 @@
 """Typed rows from CSV records: under a pinned header, by header name, or by position."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdelta.functions.csv_fields import has_value, split_fields, typed_value, unquote
-from snapdelta.functions.names import exact_column
+from snapdelta.functions.csv_fields import has_value, split_fields, typed_value
+from snapdelta.functions.names import quoted
 from snapdelta.sources.csv_text import HEADER, LINE, LINE_NO, CsvText
 from snapdelta.spec import Field
 
@@ -14,39 +14,51 @@ REASON = "reason"
 BAD_COLUMN = "bad_column"
 TEXTS = "texts"
 
+Places = Mapping[Field, Column | int]
 
-def _computed_once(rows: DataFrame, **values: Column) -> DataFrame:
-    """Add columns behind a generator. The optimizer would otherwise copy them into every later filter."""
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
 
+def _columns_from(texts: Column, make_struct: Callable[[Column], Column], names: Sequence[str]) -> Column:
+    """The columns `names`, from the struct that `make_struct` builds out of a record's `texts`.
 
-def _split(records: DataFrame) -> DataFrame:
-    return _computed_once(records, _fields=split_fields(F.col(LINE), F.col("delimiter")))
+    The lambda evaluates `texts` once however many columns use it, and keeps a wide record from becoming one
+    generated method too long to compile. The generator keeps later filters from repeating the work.
+    """
+    return F.inline(F.transform(F.array(texts), make_struct)).alias(*names)
+
+
+def _record_texts() -> Column:
+    return split_fields(F.col(LINE), F.col("delimiter"))
+
+
+def _typed_values(texts: Column, places: Places) -> list[Column]:
+    return [typed_value(F.get(texts, place), field.type) for field, place in places.items()]
 
 
-def _checked(records: DataFrame, fields: Sequence[Field], places: Sequence[Column], keep: Sequence[str]) -> DataFrame:
+def _checked(records: DataFrame, places: Places, keep: Sequence[str]) -> DataFrame:
     """Type the fields found at `places` and say what, if anything, is wrong with each record."""
-    surplus = (F.size("_fields") - F.size(HEADER)).alias("_surplus")
-    texts = [unquote(F.get("_fields", place)).alias(f"_text_{n}") for n, place in enumerate(places)]
-    typed = _computed_once(
-        _split(records).select(*keep, LINE_NO, LINE, surplus, *texts),
-        **{f"_value_{n}": typed_value(F.col(f"_text_{n}"), field.type) for n, field in enumerate(fields)},
+    names = [field.name for field in places]
+    parsed = _columns_from(
+        _record_texts(), lambda texts: F.struct(texts, *_typed_values(texts, places)), ["_texts", *names]
     )
     invalid = [
-        F.when(F.col(f"_value_{n}").isNull() & has_value(F.col(f"_text_{n}")), field.header)
-        for n, field in enumerate(fields)
+        F.when(F.isnull(quoted(field.name)) & has_value(F.get("_texts", place)), field.header)
+        for field, place in places.items()
         if field.type != "string"
     ]
-    bad_column = F.when(F.col("_surplus") == 0, F.coalesce(*invalid, F.lit(None).cast("string")))
+    surplus = F.size("_texts") - F.col("_width")
+    bad_column = F.when(surplus == 0, F.coalesce(*invalid, F.lit(None).cast("string")))
     reason = (
-        F.when(F.col("_surplus") < 0, "too_few_fields")
-        .when(F.col("_surplus") > 0, "too_many_fields")
-        .when(F.col(BAD_COLUMN).isNotNull(), "bad_value")
+        F.when(surplus < 0, "too_few_fields")
+        .when(surplus > 0, "too_many_fields")
+        .when(F.isnotnull(BAD_COLUMN), "bad_value")
+    )
+    bad_line = F.when(F.isnotnull(REASON), F.col(LINE)).alias(LINE)
+    return (
+        records.select("*", parsed)
+        .withColumn(BAD_COLUMN, bad_column)
+        .withColumn(REASON, reason)
+        .select(*keep, LINE_NO, REASON, BAD_COLUMN, bad_line, *map(quoted, names))
     )
-    values = [F.col(f"_value_{n}").alias(field.name) for n, field in enumerate(fields)]
-    bad_line = F.when(F.col(REASON).isNotNull(), F.col(LINE)).alias(LINE)
-    judged = typed.withColumn(BAD_COLUMN, bad_column).withColumn(REASON, reason)
-    return judged.select(*keep, LINE_NO, REASON, BAD_COLUMN, bad_line, *values)
 
 
 def check_records(text: CsvText, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:
@@ -57,23 +69,26 @@ def check_records(text: CsvText, fields: Sequence[Field], keep: Sequence[str]) -
     for the last, `bad_column` is the header name of the leftmost invalid field.
     """
     standard = text.records.where(F.col(HEADER) == F.lit([field.header for field in fields]))
-    return _checked(standard, fields, [F.lit(place) for place in range(len(fields))], keep)
+    places = {field: place for place, field in enumerate(fields)}
+    return _checked(standard.withColumn("_width", F.lit(len(fields))), places, keep)
 
 
 def check_records_by_name(text: CsvText, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:
     """Like `check_records`, but for any header: a field is found by its name, and is null if there is none."""
-    places = [(F.array_position(HEADER, field.header) - 1).cast("int") for field in fields]
-    return _checked(text.records, fields, places, keep)
+    places = {field: f"_place_{number}" for number, field in enumerate(fields)}
+    found = {name: (F.array_position(HEADER, field.header) - 1).cast("int") for field, name in places.items()}
+    records = text.with_columns(_width=F.size(HEADER), **found).records
+    return _checked(records, {field: F.col(name) for field, name in places.items()}, keep)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The well-formed records as typed rows."""
-    return checked.where(F.col(REASON).isNull()).drop(LINE_NO, REASON, BAD_COLUMN, LINE)
+    return checked.where(F.isnull(REASON)).drop(LINE_NO, REASON, BAD_COLUMN, LINE)
 
 
 def quarantined(checked: DataFrame) -> DataFrame:
     """All other records, with their place, reason and text."""
-    return checked.where(F.col(REASON).isNotNull()).select(*checked.columns[: checked.columns.index(LINE) + 1])
+    return checked.where(F.isnotnull(REASON)).select(*checked.columns[: checked.columns.index(LINE) + 1])
 
 
 def positional_texts(text: CsvText, width: int, keep: Sequence[str]) -> DataFrame:
@@ -81,13 +96,19 @@ def positional_texts(text: CsvText, width: int, keep: Sequence[str]) -> DataFram
 
     `texts` is null for a record that has not as many fields as its header, or as `width` without one.
     """
-    expected = F.when(F.col("has_header"), F.size(HEADER)).otherwise(width)
-    texts = F.array(*[unquote(F.get("_fields", place)) for place in range(width)])
-    return _computed_once(_split(text.records), texts=F.when(F.size("_fields") == expected, texts)).select(*keep, TEXTS)
+
+    def leading(texts: Column) -> Column:
+        padded = F.concat(texts, F.array_repeat(F.lit(None).cast("string"), width))
+        return F.struct(F.when(F.size(texts) == F.col("_width"), F.slice(padded, 1, width)))
+
+    records = text.with_columns(_width=F.when(F.col("has_header"), F.size(HEADER)).otherwise(width)).records
+    return records.select(*keep, _columns_from(_record_texts(), leading, [TEXTS]))
 
 
 def typed_by_position(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Replace `texts` by typed columns. A value that is not valid for its type becomes null."""
-    values = {field.name: typed_value(F.get(TEXTS, place), field.type) for place, field in enumerate(fields)}
-    keep = [name for name in texts.columns if name != TEXTS]
-    return _computed_once(texts, **values).select(*keep, *map(exact_column, values))
+    places = {field: place for place, field in enumerate(fields)}
+    values = _columns_from(
+        F.col(TEXTS), lambda record: F.struct(*_typed_values(record, places)), [field.name for field in fields]
+    )
+    return texts.select(*[name for name in texts.columns if name != TEXTS], values)

@@ -6,22 +6,27 @@ marked as having none; every other line is one record.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapdelta.functions.csv_fields import split_fields, unquote
+from snapdelta.columns import CONTENT, FILE_ID
+from snapdelta.functions.csv_fields import split_fields
 from snapdelta.operators.skew import fits_broadcast
 from snapdelta.scratch import pin, pin_and_count
+from snapdelta.sources.readers import read_landed_files
 
-FILE_ID = "file_id"
 HEADER = "header"
 LINE_NO = "line_no"
 LINE = "line"
 
 CSV_SUFFIX = ".csv"
 
+# A file up to this size is read as one value; a larger one is read in blocks by several tasks.
+WHOLE_FILE_BYTES = 16 * 2**20
+
 
 def is_csv_file() -> Column:
     """Whether a landed file is CSV by its `file_name`, which notes and half-finished uploads are not."""
@@ -38,99 +43,136 @@ def first_line_of(content: Column) -> Column:
     return F.nullif(F.regexp_extract(content, r"^(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1), F.lit(""))
 
 
-def header_names(first_line: Column, delimiter: Column) -> Column:
-    """The unquoted names in a header line."""
-    return F.transform(split_fields(first_line, delimiter), unquote)
-
-
 def _header(first_line: Column) -> Column:
-    return F.when(F.col("has_header"), header_names(first_line, F.col("delimiter")))
+    return F.when(F.col("has_header"), split_fields(first_line, F.col("delimiter")))
 
 
 @dataclass(frozen=True)
-class CsvText:
-    """Two views of the same files.
-
-    `files` has a row per file: `file_id`, `delimiter`, `has_header`, the names in its `header` (null if it
-    has none) and whatever else describes it. `records` has those columns plus `line_no` and `line`.
-    """
+class _WholeFiles:
+    """Small files: `described` has one row per file, with its content."""
+
+    described: DataFrame
+
+    def files(self) -> DataFrame:
+        return self.described.drop(CONTENT)
+
+    def records(self) -> DataFrame:
+        about_the_file = [name for name in self.described.columns if name != CONTENT]
+        leading_breaks = F.regexp_count(F.regexp_extract(CONTENT, r"^(?:\r?\n)*+", 0), F.lit("\n"))
+        return (
+            self.described.withColumn("_header_index", F.when(F.col("has_header"), leading_breaks).otherwise(-1))
+            .select(*about_the_file, "_header_index", F.posexplode(lines_of(F.col(CONTENT))).alias("_index", LINE))
+            .where(f"_index > _header_index AND {LINE} <> ''")
+            .selectExpr(*about_the_file, f"_index + 1L AS {LINE_NO}", LINE)
+        )
 
-    files: DataFrame
-    records: DataFrame
 
-    @classmethod
-    def from_contents(cls, landed: DataFrame) -> CsvText:
-        """Take the CSV files of a table with `file_id`, `file_name` and the whole file in `content`.
+@dataclass(frozen=True)
+class _FileBlocks:
+    """Large files: `described` has one row for each of their `num_blocks` blocks, and `lines` one per line."""
 
-        Files are comma-separated and have a header unless the table has `delimiter` and `has_header`.
-        """
-        defaults = {"delimiter": F.lit(","), "has_header": F.lit(True)}
-        content = F.col("content")
-        files = (
-            landed.where(is_csv_file())
-            .withColumns({name: value for name, value in defaults.items() if name not in landed.columns})
-            .withColumn(HEADER, _header(first_line_of(content)))
-        )
-        described = [name for name in files.columns if name != "content"]
-        leading_breaks = F.regexp_count(F.regexp_extract(content, r"^(?:\r?\n)*+", 0), F.lit("\n"))
-        records = (
-            files.withColumn("_header_index", F.when(F.col("has_header"), leading_breaks).otherwise(-1))
-            .select(*described, "_header_index", F.posexplode(lines_of(content)).alias("_index", LINE))
-            .where((F.col("_index") > F.col("_header_index")) & (F.col(LINE) != ""))
-            .select(*described, (F.col("_index") + 1).cast("bigint").alias(LINE_NO), LINE)
-        )
-        return cls(files.select(*described), records)
+    described: DataFrame
+    num_blocks: int
+    lines: DataFrame
 
     @classmethod
-    def from_path(cls, spark: SparkSession, path: str, delimiter: str = ",", has_header: bool = True) -> CsvText:
-        """Take the *.csv files of a folder or glob, subfolders included; `file_id` is the file's path.
-
-        Files of any size are read in parallel blocks. Spark does not list files of zero bytes.
-        """
-        text = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
+    def of(cls, text: DataFrame, dialect: dict[str, Column]) -> _FileBlocks:
+        """Index the lines of a text scan. They are pinned, since another scan might cut the files elsewhere."""
         lines = pin(
             text.select(
                 F.col("_metadata.file_path").alias(FILE_ID),
                 F.col("_metadata.file_block_start").alias("_block"),
                 F.monotonically_increasing_id().alias("_id"),
-                F.col("value").alias(LINE),
-            )
+                F.replace(F.concat("value", F.lit("\n")), F.lit("\r\n"), F.lit("\n")).alias(LINE),
+            ).withColumn(LINE, F.rtrim(LINE, F.lit("\n")))
         )
         # Ids are consecutive within a block, so one shift per block turns them into line numbers.
         file = Window.partitionBy(FILE_ID)
         shift = F.sum("_lines").over(file.orderBy("_block")) - F.col("_lines") - F.col("_start") + 1
         opening = F.struct((F.col("_opening._id") + F.col("_shift")).alias(LINE_NO), F.col(f"_opening.{LINE}"))
-        blocks, num_blocks = pin_and_count(
+        first_record = F.col("_first")[LINE_NO] + F.col("has_header").cast("int")
+        blocks = (
             lines.groupBy(FILE_ID, "_block")
             .agg(
                 F.count("*").alias("_lines"),
                 F.min("_id").alias("_start"),
                 F.min(F.when(F.col(LINE) != "", F.struct("_id", LINE))).alias("_opening"),
             )
-            .withColumns({"_shift": shift, "delimiter": F.lit(delimiter), "has_header": F.lit(has_header)})
-            .withColumn("_first", F.min(F.when(F.col("_opening").isNotNull(), opening)).over(file))
-            .select(
-                FILE_ID,
-                "delimiter",
-                "has_header",
-                _header(F.col("_first")[LINE]).alias(HEADER),
-                "_block",
-                "_shift",
-                (F.col("_first")[LINE_NO] + int(has_header)).alias("_first_record"),
-            )
+            .withColumns({"_shift": shift, **dialect})
+            .withColumn("_first", F.min(F.when(F.isnotnull("_opening"), opening)).over(file))
+            .withColumns({HEADER: _header(F.col("_first")[LINE]), "_first_record": first_record})
+            .select(FILE_ID, *dialect, HEADER, "_block", "_shift", "_first_record")
         )
-        described = [FILE_ID, "delimiter", "has_header", HEADER]
+        return cls(*pin_and_count(blocks), lines)
+
+    def files(self) -> DataFrame:
+        return self.described.where("_block = 0").drop("_block", "_shift", "_first_record")
+
+    def records(self) -> DataFrame:
         # A block's row carries the header, which makes it about ten times as long as a row of keys.
-        records = (
-            lines.join(F.broadcast(blocks) if fits_broadcast(10 * num_blocks) else blocks, [FILE_ID, "_block"])
+        blocks = F.broadcast(self.described) if fits_broadcast(10 * self.num_blocks) else self.described
+        return (
+            self.lines.join(blocks, [FILE_ID, "_block"])
             .withColumn(LINE_NO, F.col("_id") + F.col("_shift"))
-            .where((F.col(LINE_NO) >= F.col("_first_record")) & (F.col(LINE) != ""))
+            .where(f"{LINE_NO} >= _first_record AND {LINE} <> ''")
+            .select(*self.files().columns, LINE_NO, LINE)
         )
-        return cls(blocks.where(F.col("_block") == 0).select(*described), records.select(*described, LINE_NO, LINE))
+
+
+@dataclass(frozen=True)
+class CsvText:
+    """A set of CSV files, to be seen as `files` or as `records`."""
+
+    _parts: tuple[_WholeFiles | _FileBlocks, ...]
+
+    @classmethod
+    def from_contents(cls, landed: DataFrame) -> CsvText:
+        """Take the CSV files of a table with `file_id`, `file_name` and the whole file in `content`.
+
+        Files are comma-separated and have a header unless the table has `delimiter` and `has_header`.
+        """
+        defaults = {"delimiter": F.lit(","), "has_header": F.lit(True)}
+        dialect = {name: value for name, value in defaults.items() if name not in landed.columns}
+        return cls((_whole_files(landed.where(is_csv_file()), dialect),))
+
+    @classmethod
+    def from_path(
+        cls,
+        spark: SparkSession,
+        path: str,
+        delimiter: str = ",",
+        has_header: bool = True,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+    ) -> CsvText:
+        """Take the *.csv files, of any size, of a folder or glob and its subfolders. `file_id` is the path."""
+        pattern, dialect = f"*{CSV_SUFFIX}", {"delimiter": F.lit(delimiter), "has_header": F.lit(has_header)}
+        landed, is_small = read_landed_files(spark, path, pattern), F.col("size_bytes") <= whole_file_bytes
+        small = _whole_files(landed.where(is_small).select(FILE_ID, CONTENT), dialect)
+        if landed.where(~is_small).isEmpty():
+            return cls((small,))
+        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
+        return cls((small, _FileBlocks.of(text.where(F.col("_metadata.file_size") > whole_file_bytes), dialect)))
+
+    @property
+    def files(self) -> DataFrame:
+        """One row per file: `file_id`, `delimiter`, `has_header`, the names in its `header` and what else is known.
+
+        The header is null if the file has none.
+        """
+        return reduce(DataFrame.unionByName, [part.files() for part in self._parts])
+
+    @property
+    def records(self) -> DataFrame:
+        """One row per record: the columns of its file, its `line_no` and the `line`."""
+        return reduce(DataFrame.unionByName, [part.records() for part in self._parts])
 
     def with_columns(self, **values: Column) -> CsvText:
-        """Describe the files further, for example by their source."""
-        return CsvText(self.files.withColumns(values), self.records.withColumns(values))
+        """Describe the files further, for example by their source. The values are computed per file."""
+        return CsvText(tuple(replace(part, described=part.described.withColumns(values)) for part in self._parts))
 
     def union(self, other: CsvText) -> CsvText:
-        return CsvText(self.files.unionByName(other.files), self.records.unionByName(other.records))
+        return CsvText(self._parts + other._parts)
+
+
+def _whole_files(landed: DataFrame, dialect: dict[str, Column]) -> _WholeFiles:
+    return _WholeFiles(landed.withColumns(dialect).withColumn(HEADER, _header(first_line_of(F.col(CONTENT)))))

@@ -10,11 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.columns import CHUNK_SEQ, FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE, VERSION
+from snapdelta.columns import CHUNK_SEQ, FILENAME, FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE, TAG, VERSION
 from snapdelta.layout import Layout
-from snapdelta.operators.manifests import TAG
 from snapdelta.operators.ordering import POSITION, number_rows
-from snapdelta.sources.chunk_files import FILENAME
 from snapdelta.spec import Table
 
 CHUNKS_PER_PAGE = 2_000

@@ -9,17 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from snapdelta.columns import CONTENT, FILE_ID
 from snapdelta.functions.csv_fields import spark_type
+from snapdelta.functions.names import quoted
+from snapdelta.functions.stamps import in_utc
 from snapdelta.sources.filesystem import StoragePath
 from snapdelta.spec import Field
 
 # RFC 4180 quoting: a quote is escaped by doubling it, and a backslash is an ordinary character.
 CSV_QUOTING = {"quote": '"', "escape": '"'}
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def literal_path(path: str) -> str:
+    """Escape a path so that Spark does not take any of it for a glob."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
 
 def pinned_schema(fields: Sequence[Field]) -> str:
     """The DDL schema of a source's files, with the columns under their header names."""
-    return ", ".join(f"`{field.header.replace('`', '``')}` {spark_type(field.type)}" for field in fields)
+    return ", ".join(f"{quoted(field.header)} {spark_type(field.type)}" for field in fields)
 
 
 def read_source(
@@ -47,6 +58,33 @@ def read_source(
     return reader.load(paths if isinstance(paths, str) else list(paths), schema=schema)
 
 
+def read_landed_files(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
+    """The text files of a folder or glob and its subfolders as a table of landed files.
+
+    One row per file: `file_id` (its path), `folder` (the name of its parent), `file_name`, `landed_at` (UTC),
+    `size_bytes` and the whole `content`. Spark does not list files of zero bytes.
+    """
+    return _as_landed(spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern))
+
+
+def stream_landed_files(spark: SparkSession, path: str, max_files_per_batch: int = 10_000) -> DataFrame:
+    """The same table as a stream, which picks up files as they land."""
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}
+    return _as_landed(spark.readStream.load(path, "binaryFile", _BINARY_FILE_SCHEMA, **options))
+
+
+def _as_landed(files: DataFrame) -> DataFrame:
+    segments = F.split("path", "/")
+    return files.select(
+        F.col("_metadata.file_path").alias(FILE_ID),
+        F.element_at(segments, -2).alias("folder"),
+        F.element_at(segments, -1).alias("file_name"),
+        F.expr(in_utc("modificationTime")).alias("landed_at"),
+        F.col("length").alias("size_bytes"),
+        F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias(CONTENT),
+    )
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder `<name>.parquet` in `data_dir`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -55,7 +93,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = 10_000) -> DataFrame:
     """Read the same table as a stream, which picks up the files that are added to it."""
     # A file stream wants a folder or a glob, and the table may be a single file.
-    only_the_table = re.sub(r"([*?\[\]{}\\])", r"\\\1", f"{data_dir}/{name}") + ".{parquet}"
+    only_the_table = literal_path(f"{data_dir}/{name}") + ".{parquet}"
     schema = read_table(spark, data_dir, name).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(only_the_table)
 
@@ -65,7 +103,7 @@ def list_data_files(spark: SparkSession, folder: str, partitions: StructType | N
 
     Success markers and checksum files are left out, and no file is opened.
     """
-    own = StructType.fromDDL("path string, modificationTime timestamp, length long, content binary")
+    own = StructType.fromDDL(_BINARY_FILE_SCHEMA)
     schema = StructType([*own, *(partitions or [])])
     if StoragePath(spark, folder).names():
         files = spark.read.load(folder, "binaryFile", schema, recursiveFileLookup=not partitions)

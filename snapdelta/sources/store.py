@@ -13,8 +13,10 @@ see what a stopped write left behind. One publisher per table may be at work at
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -22,16 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapdelta.columns import ACTION, SOURCE, VERSION
+from snapdelta.columns import ACTION, FILENAME, SOURCE, VERSION
 from snapdelta.errors import StoreError
-from snapdelta.functions.names import exact_column
+from snapdelta.functions.names import quoted
 from snapdelta.functions.stamps import check_stamp
-from snapdelta.layout import Layout
 from snapdelta.operators.chunks import place_rows
 from snapdelta.operators.skew import join_on
-from snapdelta.sources.chunk_files import FILENAME
 from snapdelta.sources.filesystem import StoragePath
-from snapdelta.sources.readers import small_table
+from snapdelta.sources.readers import literal_path, small_table
 from snapdelta.spec import Table
 
 # The name under which a version's rows are filed if they were stored as they came, without a layout.
@@ -63,6 +63,24 @@ class Version:
     diff: Part | None = None
     restored_from: str | None = None
 
+    def part(self, layout_name: str | None = None) -> Part:
+        """The part that holds the given layout, or else the version's first."""
+        if layout_name is None:
+            return next(iter(self.layouts.values()))
+        if layout_name not in self.layouts:
+            raise StoreError(f"version {self.stamp} has no layout {layout_name!r}")
+        return self.layouts[layout_name]
+
+    def diff_part(self) -> Part:
+        if self.diff is None:
+            raise StoreError(f"version {self.stamp} was published without a diff")
+        return self.diff
+
+
+def version_folder_of(filename: Column) -> Column:
+    """The folder, as a Part lists it, of a file named in a manifest."""
+    return F.regexp_extract(filename, f"^(.*/{VERSION}=[^/]*)/", 1)
+
 
 class TableStore:
     """The versions of one table below a store's root."""
@@ -94,36 +112,59 @@ class TableStore:
     def read(self, stamp: str | None = None, layout_name: str | None = None) -> DataFrame:
         """A version's rows, from the given layout or else its first. Only that version's files are listed."""
         version = self.version(stamp)
-        name, part = _choose_layout(version, layout_name)
-        stored = self._read_folders(part.folders, version.schema)
+        layout_name = layout_name or next(iter(version.layouts))
+        return self.read_files(version, layout_name, version.part(layout_name).folders)
+
+    def read_files(self, version: Version, layout_name: str, paths: Sequence[str]) -> DataFrame:
+        """The version's rows in some of a layout's folders or files, without the outdated chunks among them."""
+        part = version.part(layout_name)
+        stored = self._scan(paths, version.schema)
         if not part.reuses_files:
             return stored.drop(FILENAME)
-        layout = self.table.layout(name)
+        layout = self.table.layout(layout_name)
         # The file is part of the join key, so a bucket of many chunks is spread over as many tasks.
         place = [FILENAME, SOURCE, *layout.bucket_names]
-        listed = self.manifest_of(part).withColumn(FILENAME, F.substring_index(FILENAME, "/", -1)).select(*place)
+        manifest = self.manifests({version.stamp: part})
+        listed = manifest.withColumn(FILENAME, F.substring_index(FILENAME, "/", -1)).select(*place)
         return join_on(place_rows(stored, layout), listed, place, "left_semi").drop(FILENAME, *layout.bucket_names)
 
     def read_diff(self, stamp: str | None = None) -> DataFrame:
         """The rows, with `action_code`, that lead to a version from the one before."""
-        version = self.version(stamp)
-        schema = StructType(list(version.schema)).add(ACTION, "integer")
-        return self._read_folders(_diff_part(version).folders, schema).drop(FILENAME)
+        return self.read_diffs([self.version(stamp)]).drop(VERSION)
+
+    def read_diffs(self, versions: Sequence[Version]) -> DataFrame:
+        """The diffs of one or more versions as a chain of patches, with `action_code` and `version_ts`."""
+        schema = StructType(list(versions[0].schema)).add(ACTION, "integer").add(VERSION, "string")
+        folders = [folder for version in versions for folder in version.diff_part().folders]
+        return self._scan(folders, schema).drop(FILENAME)
 
     def manifest(self, stamp: str | None = None, layout_name: str | None = None) -> DataFrame:
         """One row per chunk of a version's layout: bucket, `chunk_seq`, `tag`, `num_rows`, labels, `filename`."""
         version = self.version(stamp)
-        return self.manifest_of(_choose_layout(version, layout_name)[1]).withColumn(VERSION, F.lit(version.stamp))
+        return self.manifests({version.stamp: version.part(layout_name)})
 
     def diff_manifest(self, stamp: str | None = None) -> DataFrame:
         """The same for the chunks of a version's diff, which also have a `canon_tag`."""
-        return self.manifest_of(_diff_part(self.version(stamp)))
+        version = self.version(stamp)
+        return self.manifests({version.stamp: version.diff_part()})
 
-    def manifest_of(self, part: Part) -> DataFrame:
-        """The manifest of a part, whether or not a version refers to it yet."""
-        if part.manifest is None:
-            raise StoreError(f"version {part.written_for} was stored as delivered and has no manifest")
-        return self.spark.read.parquet(str(self.root / part.manifest)).where(F.col(VERSION) == part.written_for)
+    def manifests(self, parts: Mapping[str, Part]) -> DataFrame:
+        """The manifests of one or more parts, published or not, each with its key in `parts` as `version_ts`.
+
+        Parts that were written together share one scan.
+        """
+        wanted = defaultdict(lambda: defaultdict(list))
+        for stamp, part in parts.items():
+            if part.manifest is None:
+                raise StoreError(f"version {part.written_for} was stored as delivered and has no manifest")
+            wanted[part.manifest][part.written_for].append(stamp)
+
+        def scan(folder: str, new_stamps: Mapping[str, list[str]]) -> DataFrame:
+            lookup = F.from_json(F.lit(json.dumps(new_stamps)), "map<string, array<string>>")
+            chunks = self.spark.read.parquet(str(self.root / folder)).where(F.col(VERSION).isin(list(new_stamps)))
+            return chunks.withColumn(VERSION, F.explode(lookup[F.col(VERSION)]))
+
+        return reduce(DataFrame.unionByName, [scan(*entry) for entry in wanted.items()])
 
     def new_folder(self, area: str, name: str) -> str:
         """A path, relative to the root, that no write has used."""
@@ -147,21 +188,14 @@ class TableStore:
     def _area(self, area: str) -> StoragePath:
         return self.root / area / self.table.dataset / self.table.name
 
-    def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
-        """The rows of all folders, each with the `filename` that it was read from."""
-        columns = [*map(exact_column, schema.names), F.col("_metadata.file_name").alias(FILENAME)]
-        scans = [self.spark.read.schema(schema).parquet(str(self.root / folder)).select(*columns) for folder in folders]
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows at the paths, each with the `filename` that it was read from. Each write is scanned once."""
+        by_write = defaultdict(list)
+        for path in paths:
+            by_write[path.rpartition(f"/{VERSION}=")[0]].append(literal_path(str(self.root / path)))
+        columns = [*map(quoted, schema.names), F.col("_metadata.file_name").alias(FILENAME)]
+        scans = [
+            self.spark.read.schema(schema).option("basePath", str(self.root / write)).parquet(*within).select(*columns)
+            for write, within in by_write.items()
+        ]
         return reduce(DataFrame.union, scans or [small_table(self.spark, [], schema).withColumn(FILENAME, F.lit(""))])
-
-
-def _choose_layout(version: Version, layout: str | None) -> tuple[str, Part]:
-    layout = layout or next(iter(version.layouts))
-    if layout not in version.layouts:
-        raise StoreError(f"version {version.stamp} has no layout {layout!r}")
-    return layout, version.layouts[layout]
-
-
-def _diff_part(version: Version) -> Part:
-    if version.diff is None:
-        raise StoreError(f"version {version.stamp} was published without a diff")
-    return version.diff

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from snapdelta.columns import SOURCE, VERSION
+from snapdelta.columns import FILE_ID, SOURCE, VERSION
 from snapdelta.functions.stamps import format_stamp
 from snapdelta.plans.loading import file_ledger, load_records
 from snapdelta.scratch import staged
 from snapdelta.session import run_together
 from snapdelta.sources.batch_table import BatchTable
 from snapdelta.sources.csv_records import accepted, quarantined
-from snapdelta.sources.csv_text import FILE_ID, CsvText, is_csv_file
+from snapdelta.sources.csv_text import CsvText, is_csv_file
 from snapdelta.spec import Table
 from snapdelta.streaming.base import RunningAggregate, StreamingJob
 

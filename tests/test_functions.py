@@ -71,10 +71,13 @@ def test_flags_survive_being_read_as_a_number(spark):
 
 
 def test_doubles_are_printed_with_their_shortest_digits(spark):
+    def as_text(_):
+        return F.expr(double_text("x"))
+
     texts = ["100.0", "0.031", "0.001", "5.0E-4", "1.25E7", "-0.0", "NaN", "Infinity", "1.0E-9", "-2.363E21", "2.0E23"]
-    assert evaluate(spark, double_text, map(float, texts), "double") == texts
+    assert evaluate(spark, as_text, map(float, texts), "double") == texts
     extremes = [float(f"{digits}e{exponent}") for digits in range(1, 3000, 7) for exponent in (-20, 14, 18, 22)]
-    printed = evaluate(spark, double_text, extremes, "double")
+    printed = evaluate(spark, as_text, extremes, "double")
     assert list(map(Decimal, printed)) == [Decimal(repr(value)) for value in extremes]
 
 
