@@ -8,6 +8,7 @@ from snapdelta.layout import Bucket, Layout
 from snapdelta.plans.datasets import publish_dataset
 from snapdelta.plans.publish import publish_backlog, publish_version
 from snapdelta.plans.revise import publish_changed_chunks, publish_patched, roll_back
+from snapdelta.plans.serving import catch_up, read_range
 from snapdelta.session import build_session
 from snapdelta.sources.store import TableStore
 
@@ -21,6 +22,7 @@ __all__ = [
     "StoreError",
     "TableStore",
     "build_session",
+    "catch_up",
     "find_dataset",
     "publish_backlog",
     "publish_changed_chunks",
@@ -28,5 +30,6 @@ __all__ = [
     "publish_patched",
     "publish_version",
     "python_key_function",
+    "read_range",
     "roll_back",
 ]

@@ -12,12 +12,17 @@ from snapdelta.datasets import find_dataset
 from snapdelta.errors import SchemaMismatchError, SpecError, StoreError
 from snapdelta.functions.stamps import check_stamp, stamp_at
 from snapdelta.plans.datasets import csv_text_of, publish_dataset
-from snapdelta.plans.inspection import audit_version, export_manifest, version_history
+from snapdelta.plans.folder_merge import merge_folders
+from snapdelta.plans.inspection import audit_version, version_history
 from snapdelta.plans.loading import check_sources
 from snapdelta.plans.revise import roll_back
+from snapdelta.plans.serving import export_csv, export_manifest
 from snapdelta.session import build_session
+from snapdelta.sources.readers import read_landed_files, stream_landed_files
 from snapdelta.sources.store import TableStore
-from snapdelta.spec import Dataset
+from snapdelta.spec import Dataset, Source, Table
+from snapdelta.streaming.base import drain
+from snapdelta.streaming.landing import CsvLoader
 
 log = logging.getLogger(__name__)
 
@@ -28,16 +33,40 @@ def _stores(spark: SparkSession, dataset: Dataset, options: argparse.Namespace)
     return [TableStore(spark, options.store, table) for table in dataset.tables]
 
 
+def _csv_sources(dataset: Dataset) -> list[tuple[Source, Table]]:
+    dataset.require_paths()
+    return [(source, table) for table in dataset.tables for source in table.sources if source.format == "csv"]
+
+
+def _plain_csv_sources(dataset: Dataset) -> list[tuple[Source, Table]]:
+    sources = _csv_sources(dataset)
+    if others := [source.name for source, _ in sources if source.delimiter != "," or not source.has_header]:
+        raise SpecError(f"this command needs comma-separated files with a header, which {others} do not have")
+    return sources
+
+
 def check(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) -> None:
     """Read every CSV source, and report its files, rows and time."""
-    dataset.require_paths()
-    sources = [(source, table) for table in dataset.tables for source in table.sources if source.format == "csv"]
-    check_sources({source.name: csv_text_of(spark, source, table) for source, table in sources})
+    check_sources({source.name: csv_text_of(spark, source, table) for source, table in _csv_sources(dataset)})
+
+
+def merge(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) -> None:
+    """Join the small CSV files of each source into one file per folder."""
+    for source, table in _plain_csv_sources(dataset):
+        output, report = (f"{options.output}/{area}/{source.name}" for area in ("merged", "report"))
+        merge_folders(read_landed_files(spark, source.path), table.header, output, report).show(truncate=False)
+
+
+def load(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) -> None:
+    """Load the CSV files that have landed since the last call with the same output folder."""
+    for source, table in _plain_csv_sources(dataset):
+        loader = CsvLoader(spark, f"{options.output}/{source.name}", table)
+        drain(loader.writer(stream_landed_files(spark, source.path)))
 
 
 def publish(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) -> None:
     """Load all sources and publish them as a new version."""
-    publish_dataset(spark, dataset, options.store, options.stamp)
+    publish_dataset(spark, dataset, options.store, options.stamp, reuse_chunks=options.reuse_chunks)
     print(options.stamp)
 
 
@@ -56,11 +85,11 @@ def rollback(spark: SparkSession, dataset: Dataset, options: argparse.Namespace)
 
 
 def audit(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) -> int:
-    """Check the current version's files against its manifests."""
+    """Check a version's files against its manifests."""
     status = 0
     for store in _stores(spark, dataset, options):
         for layout in store.table.layouts:
-            problems = audit_version(store, layout.name)
+            problems = audit_version(store, layout.name, options.version)
             is_sound = problems.isEmpty()
             print(f"{store.table.name} {layout.name}: {'sound' if is_sound else 'damaged'}")
             if not is_sound:
@@ -70,9 +99,15 @@ def audit(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) ->
 
 
 def manifest(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) -> None:
-    """Write the current version's JSON manifest."""
+    """Write a version's JSON manifest."""
+    for store in _stores(spark, dataset, options):
+        export_manifest(store, f"{options.output}/{store.table.name}", options.version)
+
+
+def export(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) -> None:
+    """Write a version as sorted CSV files for download."""
     for store in _stores(spark, dataset, options):
-        export_manifest(store, f"{options.output}/{store.table.name}")
+        export_csv(store, f"{options.output}/{store.table.name}", options.version)
 
 
 def _source_path(text: str) -> tuple[str, str]:
@@ -86,15 +121,20 @@ def _parser() -> argparse.ArgumentParser:
         "--source": {"type": _source_path, "action": "append", "metavar": "NAME=PATH", "help": "a source's files"},
         "--stamp": {"type": check_stamp, "default": stamp_at(datetime.now(UTC)), "help": "new stamp (default: now)"},
         "--to": {"type": check_stamp, "required": True, "help": "stamp of the version to restore"},
-        "--output": {"required": True, "help": "a new folder"},
+        "--output": {"required": True, "help": "folder to write to"},
+        "--version": {"type": check_stamp, "help": "stamp of the version to read (default: the current one)"},
+        "--reuse-chunks": {"action": "store_true", "help": "write only the buckets that changed"},
     }
     commands: dict[Command, list[str]] = {
         check: ["--source"],
-        publish: ["--store", "--source", "--stamp"],
+        merge: ["--source", "--output"],
+        load: ["--source", "--output"],
+        publish: ["--store", "--source", "--stamp", "--reuse-chunks"],
         versions: ["--store"],
         rollback: ["--store", "--to", "--stamp"],
-        audit: ["--store"],
-        manifest: ["--store", "--output"],
+        audit: ["--store", "--version"],
+        manifest: ["--store", "--output", "--version"],
+        export: ["--store", "--output", "--version"],
     }
     parser = argparse.ArgumentParser(prog="snapdelta", description=__doc__)
     subparsers = parser.add_subparsers(required=True)

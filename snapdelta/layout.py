@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from snapdelta.columns import FIRST_LABEL, LAST_LABEL
 from snapdelta.errors import SpecError
 from snapdelta.functions.buckets import BUCKET_NAMES, KEY_FUNCTIONS, KeyFunction, identity
 
@@ -59,6 +60,16 @@ class Layout:
     def bucket_names(self) -> list[str]:
         return [bucket.name for bucket in self.buckets]
 
+    @property
+    def lowest_label(self) -> str:
+        """Which of a chunk's two labels holds its smallest keys."""
+        return LAST_LABEL if self.descending else FIRST_LABEL
+
+    @property
+    def highest_label(self) -> str:
+        """Which of them holds its greatest keys."""
+        return FIRST_LABEL if self.descending else LAST_LABEL
+
     def sort_order(self) -> list[Column]:
         """The order of the rows inside a chunk."""
         return self.ordered(*self.keys)

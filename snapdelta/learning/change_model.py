@@ -46,7 +46,8 @@ def chunk_outcomes(rows: DataFrame, stamps: Sequence[str], entity: str) -> DataF
     number = version_number(stamps)
     following = F.lead(F.array(number - 1, *hashes)).over(Window.partitionBy(*chunk).orderBy(VERSION))
     changed = F.when(number < len(stamps), ~following.eqNullSafe(F.array(number, *hashes)))
-    return contents.select(VERSION, *chunk, year_month(F.col("month_start")).alias("month"), NUM_ROWS, changed.alias(CHANGED))
+    month = year_month(F.col("month_start")).alias("month")
+    return contents.select(VERSION, *chunk, month, NUM_ROWS, changed.alias(CHANGED))
 
 
 def with_features(outcomes: DataFrame, entity: str) -> DataFrame:
@@ -76,7 +77,7 @@ def with_features(outcomes: DataFrame, entity: str) -> DataFrame:
 
 def train_change_model(featured: DataFrame) -> PipelineModel:
     """Fit the model to the chunks whose outcome is known."""
-    examples = featured.where(F.col(CHANGED).isNotNull()).select(*FEATURES, F.col(CHANGED).cast("double").alias("label"))
+    examples = featured.where(F.isnotnull(CHANGED)).select(*FEATURES, F.col(CHANGED).cast("double").alias("label"))
     # One blank example of each outcome keeps the fit defined when history is empty or all of one kind.
     blanks = featured.sparkSession.range(0, 2, 1, 1).select(*[F.lit(0.0) for _ in FEATURES], F.col("id").cast("double"))
     stages = [

@@ -79,5 +79,8 @@ def _rows(totals: np.ndarray, box: list) -> np.ndarray:
 
 
 def _requests(totals: np.ndarray, box: list) -> np.ndarray:
-    """The requests that overlap `box`: on each axis, those that begin before its stop less those that end before its start."""
+    """The requests that overlap `box`.
+
+    On each axis, these are the ones that begin before its stop, less those that end before its start.
+    """
     return sum(sign * totals[layer][index] for layer, sign, index in _corners(box))

@@ -10,7 +10,7 @@ from itertools import product
 
 from pyspark import cloudpickle
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdelta.columns import NUM_ROWS, SOURCE
@@ -41,15 +41,7 @@ def learn_boxes(rows: DataFrame, requests: DataFrame, max_chunks: int) -> DataFr
         .agg(F.count("*").alias(NUM_ROWS), *[extreme(axis).alias(name) for name, axis, extreme in ends])
     )
 
-    corners = [
-        F.struct(F.lit(layer).alias("layer"), *[F.col(f"{end}_{axis}").alias(f"_{axis}") for end, axis in zip(corner, AXES)])
-        for layer, corner in enumerate(product(("min", "max"), repeat=len(AXES)))
-    ]
-    corner_counts = (
-        _with_bins(satisfiable_requests(requests).select(SOURCE, F.inline(F.array(*corners))), edges)
-        .groupBy(SOURCE, "layer", *_BINS)
-        .count()
-    )
+    corner_counts = _with_bins(_request_corners(requests), edges).groupBy(SOURCE, "layer", *_BINS).count()
     counts = corner_counts.union(cells.select(SOURCE, F.lit(grid_cuts.ROW_LAYER), *_BINS, NUM_ROWS))
     cutter = grid_cuts.GridCutter([len(axis_edges) + 1 for axis_edges in edges], max_chunks)
     schema = ", ".join([f"{SOURCE} string", *[f"{name} int" for name in (*_BINS, "chunk_no")]])
@@ -62,6 +54,17 @@ def learn_boxes(rows: DataFrame, requests: DataFrame, max_chunks: int) -> DataFr
     )
 
 
+def _request_corners(requests: DataFrame) -> DataFrame:
+    """The eight corners of every request's box, each with the `layer` of the grid in which it is counted."""
+
+    def corner(layer: int, ends: tuple[str, ...]) -> Column:
+        point = [F.col(f"{end}_{axis}").alias(f"_{axis}") for end, axis in zip(ends, AXES)]
+        return F.struct(F.lit(layer).alias("layer"), *point)
+
+    corners = [corner(layer, ends) for layer, ends in enumerate(product(("min", "max"), repeat=len(AXES)))]
+    return satisfiable_requests(requests).select(SOURCE, F.inline(F.array(*corners)))
+
+
 def _grid_edges(rows: DataFrame) -> list[list[float]]:
     quantiles = [
         F.percentile_approx(axis_value(axis, F.col(axis)), [step / bins for step in range(1, bins)], 1000)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdelta.operators.skew import Measure, look_up, with_group_totals
-from snapdelta.scratch import pin_and_count
+from snapdelta.scratch import pin, pin_and_count
 
 COMPONENT = "component"
 COMPONENT_SIZE = "component_size"
@@ -25,19 +25,22 @@ def _renamed(pairs: DataFrame, end: str, merges: DataFrame, num_merges: int) ->
 
 
 def _representatives(edges: DataFrame, depth: int = 0) -> tuple[DataFrame, int]:
-    """Pair every `node` that has an edge with one `other` node that stands for its whole component."""
-    both_ways = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
-    edges, num_edges = pin_and_count(edges.where(F.col("node") != F.col("other")).select(F.inline(both_ways)).distinct())
+    """Pair every `node` that has an edge with one `other` node that stands for its whole component.
+
+    Also returns the number of edges in both directions, which the number of pairs cannot exceed.
+    """
+    both_ways = F.expr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
+    edges, num_edges = pin_and_count(edges.where("node <> other").select(both_ways).distinct())
     if num_edges == 0:
         return edges, 0
 
     candidates = edges.select("node", F.explode(F.array("node", "other")).alias("other"))
     priority = F.struct(F.xxhash64(F.lit(depth), "other"), "other")
-    merges, num_nodes = pin_and_count(candidates.groupBy("node").agg(F.min(priority)["other"].alias("other")))
+    merges = pin(candidates.groupBy("node").agg(F.min(priority)["other"].alias("other")))
 
-    contracted = _renamed(_renamed(edges, "node", merges, num_nodes), "other", merges, num_nodes)
+    contracted = _renamed(_renamed(edges, "node", merges, num_edges), "other", merges, num_edges)
     later, num_later = _representatives(contracted, depth + 1)
-    return (_renamed(merges, "other", later, num_later) if num_later else merges), num_nodes
+    return (_renamed(merges, "other", later, num_later) if num_later else merges), num_edges
 
 
 def with_components(nodes: DataFrame, key: Sequence[str], edges: DataFrame) -> DataFrame:

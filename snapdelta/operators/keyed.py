@@ -5,7 +5,7 @@ A key is not assumed to be unique: it may come with copies of a row, with confli
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdelta.columns import VERSION
@@ -15,6 +15,7 @@ from snapdelta.functions.stamps import number_to_stamp, stamp_to_number
 from snapdelta.operators.diff import NEW_COPIES, OLD_COPIES, abridged, count_copies
 from snapdelta.operators.history import stamp_array, version_number
 from snapdelta.operators.skew import Measure, with_group_totals
+from snapdelta.scratch import pin
 
 FIRST_VERSION = "first_version"
 
@@ -74,36 +75,51 @@ def column_changes(rows: DataFrame, stamps: Sequence[str], key: Sequence[str]) -
     Only keys with exactly one distinct row in both the version and the one before are compared.
     """
     values = [name for name in rows.columns if name not in (VERSION, *key)]
-    # Values are compared by hash: Spark would have to sort the rows to carry text through a grouping.
-    hashes = ", ".join(f"first(nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL))" for name in values)
-    all_alike = " AND ".join(f"min({name}) = max({name})" for name in ROW_FINGERPRINT)
-    unambiguous = (
-        rows.select("*", *row_fingerprint(values))
-        .groupBy(*key, VERSION)
-        .agg(F.expr(f"array({hashes}) AS _new"), F.expr(f"{all_alike} AS _alike"))
-        .where("_alike")
-        .select(*key, VERSION, version_number(stamps).alias("_number"), "_new")
-    )
+    single = _single_rows(rows, [*key, VERSION], values).withColumn("_number", version_number(stamps))
+
     # At most one row per version is left of each key, which bounds the window.
     versions = Window.partitionBy(*key).orderBy("_number")
     follows = F.lag("_number").over(versions) == F.col("_number") - 1
-    pairs = unambiguous.select(VERSION, "_new", F.when(follows, F.lag("_new").over(versions)).alias("_old"))
+    pairs = single.select(VERSION, "_row", F.when(follows, F.lag("_row").over(versions)).alias("_earlier"))
     every_version = rows.sparkSession.range(1).select(F.explode(stamp_array(stamps[1:])).alias(VERSION))
 
-    before, after = F.get("_old", F.col("_place")), F.get("_new", F.col("_place"))
+    def counts(name: str) -> Column:
+        before, after = f"_earlier.{quoted(name)}", f"_row.{quoted(name)}"
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.expr("count(_earlier) AS n_compared"),
+            F.expr(f"count_if({before} IS NULL AND {after} IS NOT NULL) AS n_filled"),
+            F.expr(f"count_if({before} IS NOT NULL AND {after} IS NULL) AS n_cleared"),
+            F.expr(f"count_if({before} <> {after}) AS n_revised"),
+        )
+
     return (
-        pairs.where(F.isnotnull("_old"))
+        pairs.where(F.isnotnull("_earlier"))
         .unionByName(every_version, allowMissingColumns=True)
-        .select("*", F.posexplode(F.lit(values)).alias("_place", "_name"))
-        .groupBy(VERSION, "_place")
-        .agg(
-            F.get(F.lit(values), F.col("_place")).alias("column_name"),
-            F.count("_old").alias("n_compared"),
-            F.count_if(before.isNull() & after.isNotNull()).alias("n_filled"),
-            F.count_if(before.isNotNull() & after.isNull()).alias("n_cleared"),
-            F.count_if(before != after).alias("n_revised"),
-        )
-        .drop("_place")
+        .groupBy(VERSION)
+        .agg(F.array(*map(counts, values)).alias("_columns"))
+        .select(VERSION, F.inline("_columns"))
+    )
+
+
+def _single_rows(rows: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The groups that have exactly one distinct row, with its `values` in the struct `_row`.
+
+    Text stands there as a hash, because Spark would have to sort the rows to carry it through the grouping.
+    """
+    types = dict(rows.dtypes)
+    carried = [
+        f"first(nvl2({value}, xxhash64({value}), NULL))" if types[name] == "string" else f"first({value})"
+        for name, value in zip(values, map(quoted, values))
+    ]
+    row = ", ".join(f"{value} AS {quoted(name)}" for name, value in zip(values, carried))
+    all_alike = " AND ".join(f"min({name}) = max({name})" for name in ROW_FINGERPRINT)
+    return (
+        rows.select("*", *row_fingerprint(values))
+        .groupBy(*group)
+        .agg(F.expr(f"struct({row}) AS _row"), F.expr(f"{all_alike} AS _alike"))
+        .where("_alike")
+        .drop("_alike")
     )
 
 
@@ -122,7 +138,7 @@ def keep_latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
     return (
         with_group_totals(
-            variants,
+            pin(variants),
             key,
             spread_by=values,
             _latest=Measure(F.max, F.col("_last_seen")),

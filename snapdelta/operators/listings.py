@@ -118,7 +118,8 @@ def plan_expiry(files: DataFrame, keep_versions: int) -> DataFrame:
         .where(F.col("_age") == keep_versions)
         .drop("_age")
     )
-    reason = F.when(folder == UNFINISHED_FOLDER, "unfinished").when(is_archived & (folder < F.col("_cutoff")), "expired")
+    is_too_old = is_archived & (folder < F.col("_cutoff"))
+    reason = F.when(folder == UNFINISHED_FOLDER, "unfinished").when(is_too_old, "expired")
     judged = look_up(files, cutoffs, _TABLE, spread_by=["object_key"]).withColumn("reason", reason)
 
     still_needed = _diff_files(judged.where(F.col("reason").isNull())).select(

@@ -7,12 +7,13 @@ Neither operator pairs requests with rows or chunks, which would grow with the p
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdelta.columns import FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE
+from snapdelta.columns import NUM_ROWS, SOURCE
 from snapdelta.functions.geogrid import grid_column, grid_row
 from snapdelta.layout import Layout
 from snapdelta.operators.ordering import with_preceding
@@ -51,7 +52,6 @@ def chunks_needed(requests: DataFrame, labels: DataFrame, layout: Layout) -> Dat
     A request needs the chunks that start at or below its high corner, less those that end below its low
     corner. Labels and corners are sorted into one sequence, where both numbers are running totals.
     """
-    lowest, highest = (LAST_LABEL, FIRST_LABEL) if layout.descending else (FIRST_LABEL, LAST_LABEL)
 
     def mark(tally: int, values: Sequence[Column], tie_order: int) -> Column:
         point = F.struct(*[value.alias(key) for key, value in zip(layout.keys, values)])
@@ -63,7 +63,7 @@ def chunks_needed(requests: DataFrame, labels: DataFrame, layout: Layout) -> Dat
     def corner(end: str) -> list[Column]:
         return [F.col(f"{end}_{key}") for key in layout.keys]
 
-    chunk_marks = F.array(mark(+1, label(lowest), 0), mark(-1, label(highest), 1))
+    chunk_marks = F.array(mark(+1, label(layout.lowest_label), 0), mark(-1, label(layout.highest_label), 1))
     request_marks = F.array(mark(+1, corner("max"), 1), mark(-1, corner("min"), 0))
     marks = labels.select(SOURCE, NUM_ROWS, F.inline(chunk_marks)).unionByName(
         satisfiable_requests(requests).select(SOURCE, REQUEST_ID, F.inline(request_marks)), allowMissingColumns=True
@@ -139,6 +139,10 @@ def _node(level: int, north: Column, east: Column) -> Column:
     return F.struct(F.lit(level).alias("level"), north.cast("double").alias("north"), east.cast("double").alias("east"))
 
 
+def _above_the_root() -> Column:
+    return _node(-1, F.lit(0), F.lit(0))
+
+
 def _path_to_position() -> list[Column]:
     """The nodes from above the root down to a row's position."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
@@ -146,11 +150,11 @@ def _path_to_position() -> list[Column]:
         _node(level, grid_row(latitude, depth), grid_column(longitude, depth))
         for level, depth in enumerate(_GRID_DEPTHS)
     ]
-    return [_node(-1, F.lit(0), F.lit(0)), *boxes, _node(len(boxes), latitude, longitude)]
+    return [_above_the_root(), *boxes, _node(len(boxes), latitude, longitude)]
 
 
 def _node_extents(days: DataFrame) -> DataFrame:
-    """Every node as `_child` of its parent `_node`, with the tight bounds of the rows below it."""
+    """Every node as `_child` of its `_parent`, with `_box`, the tight bounds of the rows below it."""
 
     def extent(low: str, high: str) -> list[Column]:
         return [
@@ -160,12 +164,12 @@ def _node_extents(days: DataFrame) -> DataFrame:
         ]
 
     path = _path_to_position()
-    links = F.array(*[F.struct(parent.alias("_node"), child.alias("_child")) for parent, child in zip(path, path[1:])])
+    links = F.array(*[F.struct(parent.alias("_parent"), child.alias("_child")) for parent, child in pairwise(path)])
     positions = days.groupBy(SOURCE, "latitude", "longitude").agg(*extent("{}", "{}"))
     return (
         positions.select(SOURCE, *BOUNDS, F.inline(links))
-        .groupBy(SOURCE, "_node", "_child")
-        .agg(F.struct(*extent("min_{}", "max_{}")).alias("_child_extent"))
+        .groupBy(SOURCE, "_parent", "_child")
+        .agg(F.struct(*extent("min_{}", "max_{}")).alias("_box"))
     )
 
 
@@ -181,30 +185,17 @@ def _node_days(days: DataFrame) -> DataFrame:
 
 def _covering_nodes(ranges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Walk every range down the tree, opening only the nodes that its outline cuts through."""
-    child = F.col("_child_extent")
-    overlaps = reduce(
-        and_,
-        [(child[f"min_{axis}"] <= F.col(f"max_{axis}")) & (child[f"max_{axis}"] >= F.col(f"min_{axis}")) for axis in AXES],
-    )
-    is_inside = reduce(
-        and_,
-        [
-            (child[f"min_{axis}"] >= F.col(f"min_{axis}")) & (child[f"max_{axis}"] <= F.col(f"max_{axis}"))
-            for axis in ("latitude", "longitude")
-        ],
-    )
-    frontier = ranges.withColumns({"_node": _path_to_position()[0], "_extent": F.lit(None), "_inside": F.lit(False)})
+    overlaps = " AND ".join(f"_box.min_{axis} <= max_{axis} AND _box.max_{axis} >= min_{axis}" for axis in AXES)
+    is_inside = " AND ".join(f"_box.min_{axis} >= min_{axis} AND _box.max_{axis} <= max_{axis}" for axis in AXES[:2])
+    opens = F.expr(f"{SOURCE} = _source AND _node = _parent AND NOT _inside AND {overlaps}")
+    one_level_down = [
+        "coalesce(_child, _node) AS _node",
+        "coalesce(_box, _extent) AS _extent",
+        f"_inside OR ({is_inside}) AS _inside",
+    ]
+    frontier = ranges.withColumns({"_node": _above_the_root(), "_extent": F.lit(None), "_inside": F.lit(False)})
     for level in range(len(_GRID_DEPTHS) + 1):
-        children = nodes.where(F.col("_child.level") == level).withColumnsRenamed({SOURCE: "_source", "_node": "_parent"})
-        opens = (F.col(SOURCE) == F.col("_source")) & (F.col("_node") == F.col("_parent")) & ~F.col("_inside")
-        frontier = (
-            frontier.join(children, opens & overlaps, "left")
-            .where(F.col("_inside") | F.col("_child").isNotNull())
-            .select(
-                *ranges.columns,
-                F.coalesce("_child", "_node").alias("_node"),
-                F.coalesce(child, "_extent").alias("_extent"),
-                (F.col("_inside") | is_inside).alias("_inside"),
-            )
-        )
+        children = nodes.where(f"_child.level = {level}").withColumnRenamed(SOURCE, "_source")
+        reached = frontier.join(children, opens, "left").where("_inside OR _child IS NOT NULL")
+        frontier = reached.selectExpr(*ranges.columns, *one_level_down)
     return frontier

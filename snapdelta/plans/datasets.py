@@ -14,6 +14,7 @@ from snapdelta.errors import SpecError
 from snapdelta.operators.projection import to_published, with_superkey
 from snapdelta.plans.loading import file_ledger, load_records
 from snapdelta.plans.publish import publish_version, unpublished
+from snapdelta.plans.revise import publish_changed_chunks
 from snapdelta.scratch import staged
 from snapdelta.session import run_together
 from snapdelta.sources.csv_records import accepted, quarantined
@@ -45,13 +46,19 @@ class PublishedTable:
 
 
 def publish_dataset(
-    spark: SparkSession, dataset: str | Dataset, store_root: str, stamp: str, landed: DataFrame | None = None
+    spark: SparkSession,
+    dataset: str | Dataset,
+    store_root: str,
+    stamp: str,
+    landed: DataFrame | None = None,
+    reuse_chunks: bool = False,
 ) -> list[PublishedTable]:
     """Load all sources of a dataset and publish them, with superkeys, in all layouts as the version `stamp`.
 
     `dataset` is a built-in dataset's name, the path of a spec file, or a spec. The sources are read from
     the paths in the spec, unless `landed` brings their files as rows (see `CsvText.from_contents`). Those
-    rows need a `source` column if the dataset has several sources.
+    rows need a `source` column if the dataset has several sources. With `reuse_chunks`, only the buckets that
+    differ from the current version are written.
     """
     spec = find_dataset(dataset) if isinstance(dataset, str) else dataset
     if landed is None:
@@ -66,7 +73,8 @@ def publish_dataset(
             return landed
         return landed.where(F.col(SOURCE).isin([source.name for source in table.sources]))
 
-    return [_publish_table(TableStore(spark, store_root, table), stamp, files_of(table)) for table in spec.tables]
+    stores = [TableStore(spark, store_root, table) for table in spec.tables]
+    return [_publish_table(store, stamp, files_of(store.table), reuse_chunks) for store in stores]
 
 
 def csv_text_of(spark: SparkSession, source: Source, table: Table) -> CsvText:
@@ -81,7 +89,7 @@ def _typed_rows_of(spark: SparkSession, source: Source, table: Table) -> DataFra
     return with_superkey(to_published(rows, table, [SOURCE]), table.columns)
 
 
-def _publish_table(store: TableStore, stamp: str, landed: DataFrame | None) -> PublishedTable:
+def _publish_table(store: TableStore, stamp: str, landed: DataFrame | None, reuse_chunks: bool) -> PublishedTable:
     spark, table = store.spark, store.table
     if not unpublished(store, [stamp]):
         return PublishedTable(store)
@@ -99,7 +107,8 @@ def _publish_table(store: TableStore, stamp: str, landed: DataFrame | None) -> P
             records = cleanup.enter_context(staged(records))
             report = _write_report(store, stamp, text, records)
             loaded.append(accepted(records).drop(FILE_ID))
-        publish_version(store, reduce(DataFrame.unionByName, loaded), stamp)
+        publish = publish_changed_chunks if reuse_chunks and store.current_stamp() else publish_version
+        publish(store, reduce(DataFrame.unionByName, loaded), stamp)
     return PublishedTable(store, report)
 
 

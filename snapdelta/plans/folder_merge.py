@@ -7,7 +7,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from snapdelta.columns import FILE_ID
+from snapdelta.columns import CONTENT, FILE_ID
 from snapdelta.functions.csv_fields import split_fields
 from snapdelta.scratch import staged, temporary_folder
 from snapdelta.session import collect_metadata, run_together
@@ -51,11 +51,11 @@ def merge_folders(landed: DataFrame, standard: Sequence[str], output_root: str,
 def _examine(landed: DataFrame, standard: Sequence[str]) -> DataFrame:
     """Check each file's header and reduce its content to its record lines, joined by LF."""
     header = header_status(standard)
-    lines = F.col("_lines")
+    content, lines = F.col(CONTENT), F.col("_lines")
     records = F.slice(lines, 2, F.size(lines))
     return (
         landed.where(is_csv_file())
-        .withColumns({"_header_line": first_line_of(F.col("content")), "_lines": F.array_remove(lines_of(F.col("content")), "")})
+        .withColumns({"_header_line": first_line_of(content), "_lines": F.array_remove(lines_of(content), "")})
         .withColumns(
             {
                 HEADER: split_fields(F.col("_header_line"), F.lit(",")),

@@ -1,16 +1,14 @@
-"""Questions asked of a table's store: what it holds, whether it is sound, and what mirrors must fetch."""
+"""Questions asked of a table's store: what it holds and whether it is sound."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdelta.columns import CHUNK_SEQ, FILENAME, FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE, VERSION
+from snapdelta.columns import CHUNK_SEQ, FILENAME, NUM_ROWS, SOURCE, VERSION
 from snapdelta.operators.chunks import label_aggregates, label_buckets
 from snapdelta.operators.diff import action_counts
 from snapdelta.operators.manifests import audit_chunks
-from snapdelta.operators.patches import PATCHED_IN, apply_chain
-from snapdelta.sources.manifest_json import manifest_documents, write_manifest_json
 from snapdelta.sources.readers import list_data_files, small_table
 from snapdelta.sources.store import TableStore, version_folder_of
 
@@ -39,21 +37,15 @@ def version_history(store: TableStore) -> DataFrame:
     )
 
 
-def catch_up(store: TableStore, mirror: DataFrame, mirror_stamp: str) -> DataFrame:
-    """The current version's distinct rows, made from a copy of the version `mirror_stamp` and the later diffs."""
-    later = [store.version(stamp) for stamp in store.stamps() if stamp > mirror_stamp]
-    return apply_chain(mirror, store.read_diffs(later)).drop(PATCHED_IN) if later else mirror.distinct()
-
-
 def audit_version(store: TableStore, layout_name: str, stamp: str | None = None) -> DataFrame:
     """Check a version's files against its manifest; see `audit_chunks`. A sound version gives no rows."""
     layout = store.table.layout(layout_name)
     bucket = [SOURCE, *layout.bucket_names]
-    lowest, highest = (LAST_LABEL, FIRST_LABEL) if layout.descending else (FIRST_LABEL, LAST_LABEL)
+    lowest, highest = F.col(layout.lowest_label), F.col(layout.highest_label)
     listed = (
         store.manifest(stamp, layout_name)
         .groupBy(*bucket)
-        .agg(F.sum(NUM_ROWS).alias(NUM_ROWS), *label_aggregates(layout, F.col(lowest), F.col(highest)))
+        .agg(F.sum(NUM_ROWS).alias(NUM_ROWS), *label_aggregates(layout, lowest, highest))
     )
     return audit_chunks(listed, label_buckets(store.read(stamp, layout_name), layout, [SOURCE]), bucket)
 
@@ -76,10 +68,3 @@ def file_inventory(store: TableStore) -> DataFrame:
         .select(filename.alias(FILENAME), "size_bytes")
         .withColumn("in_use", version_folder_of(F.col(FILENAME)).isin(sorted(folders)))
     )
-
-
-def export_manifest(store: TableStore, folder: str, stamp: str | None = None) -> None:
-    """Write a version's nested JSON manifest, over all its layouts, to a new folder."""
-    table = store.table
-    documents = [manifest_documents(store.manifest(stamp, layout.name), table, layout) for layout in table.layouts]
-    write_manifest_json(documents, folder)

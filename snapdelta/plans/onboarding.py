@@ -46,7 +46,9 @@ class OnboardedSource:
     records_skipped: int
 
 
-def onboard_source(spark: SparkSession, source: NewSource, text: CsvText, store_root: str, stamp: str) -> OnboardedSource:
+def onboard_source(
+    spark: SparkSession, source: NewSource, text: CsvText, store_root: str, stamp: str
+) -> OnboardedSource:
     """Publish the source's records by month and place, newest first, as the version `stamp`.
 
     The first load names the columns after the most common header, infers their types from all files and
@@ -72,8 +74,8 @@ def onboard_source(spark: SparkSession, source: NewSource, text: CsvText, store_
         onboarded = OnboardedSource(store, str(spec_file), skipped_folder, skipped.count())
         log.info("%s: %d records skipped, see %s", source.name, onboarded.records_skipped, skipped_folder)
 
-        typed = typed_by_position(records.where(~is_skipped).select(F.lit(source.name).alias(SOURCE), TEXTS), table.fields)
-        publish_version(store, to_published(typed, table, [SOURCE]), stamp)
+        kept = records.where(~is_skipped).select(F.lit(source.name).alias(SOURCE), TEXTS)
+        publish_version(store, to_published(typed_by_position(kept, table.fields), table, [SOURCE]), stamp)
     return onboarded
 
 

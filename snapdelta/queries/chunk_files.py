@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdelta.columns import CHUNK_SEQ, FILENAME, FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE, TAG, VERSION
-from snapdelta.layout import Bucket, Layout
-from snapdelta.operators.chunks import label_chunks
+from snapdelta.layout import Layout
+from snapdelta.operators.chunks import flat_labels, label_chunks
 from snapdelta.operators.history import latest_version
 from snapdelta.operators.listings import CHUNK_STORE
 from snapdelta.operators.manifests import tag_chunks
@@ -18,6 +18,7 @@ from snapdelta.queries.tables import (
     BY_CELL,
     BY_MONTH,
     CURRENT_STAMP,
+    DAY_BUCKET,
     KEYS,
     NEXT_STAMP,
     WEATHER,
@@ -42,10 +43,11 @@ def write_parquet_chunks(spark: SparkSession, data_dir: str, folder: str | None
     The files replace whatever an earlier call put into `folder`. Returns the rows with their `filename`.
     """
     rows = air_delivery(spark, data_dir)
-    layout = Layout("approxlat_approxlng_day", KEYS, (*BY_CELL.buckets, Bucket("day_bucket", "date")))
+    layout = Layout("approxlat_approxlng_day", KEYS, (*BY_CELL.buckets, DAY_BUCKET))
     target = BatchTable(spark, folder or new_folder(spark, "parquet-chunks"))
     written = target.replace(lambda fresh: chunk_files.write_grouped_files(rows, layout, [SOURCE], fresh))
-    return spark.read.schema(rows.schema).parquet(written).select(*rows.columns, F.col("_metadata.file_name").alias(FILENAME))
+    stored = spark.read.schema(rows.schema).parquet(written)
+    return stored.select(*rows.columns, F.col("_metadata.file_name").alias(FILENAME))
 
 
 def write_csv_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +92,12 @@ def write_nested_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def describe(rows: DataFrame, table: Table, layout: Layout) -> DataFrame:
         tagged = tag_chunks(label_chunks(rows, layout, [VERSION, SOURCE]), table.dataset, layout)
-        object_key = F.concat_ws("/", F.lit(CHUNK_STORE), F.lit(table.dataset), SOURCE, F.lit(layout.name), VERSION, TAG)
+        object_key = F.concat_ws("/", F.lit(f"{CHUNK_STORE}/{table.dataset}"), SOURCE, F.lit(layout.name), VERSION, TAG)
         return manifest_documents(tagged.withColumn(FILENAME, object_key), table, layout)
 
     folder = new_folder(spark, "manifest-json")
-    jobs = [partial(describe, rows, table, layout) for rows, table in ((air, AIR), (weather, WEATHER)) for layout in table.layouts]
+    deliveries = [(air, AIR), (weather, WEATHER)]
+    jobs = [partial(describe, rows, table, layout) for rows, table in deliveries for layout in table.layouts]
     write_manifest_json(run_together(spark, jobs), folder)
     return _summarise_layouts(read_manifest_json(spark, folder))
 
@@ -107,14 +110,15 @@ def _summarise_layouts(listed_chunks: DataFrame) -> DataFrame:
         leading = F.when(F.col("label_columns")[0] == "date", keys["date"])
         return F.struct(leading.alias("_leading"), *[value.alias(key) for key, value in keys.items()])
 
-    layout = [F.array_join("label_columns", ",").alias("label_columns"), F.size("table_columns").alias("n_table_columns")]
-    summary = listed_chunks.groupBy("dataset", SOURCE, "layout", *layout).agg(
+    label_columns = F.array_join("label_columns", ",").alias("label_columns")
+    table_width = F.size("table_columns").alias("n_table_columns")
+    summary = listed_chunks.groupBy("dataset", SOURCE, "layout", label_columns, table_width).agg(
         F.count("*").alias("n_chunks"),
         F.sum(NUM_ROWS).alias(NUM_ROWS),
         F.max(typed(FIRST_LABEL)).alias(FIRST_LABEL),
         F.min(typed(LAST_LABEL)).alias(LAST_LABEL),
     )
-    return summary.select("dataset", SOURCE, "layout", "label_columns", "n_table_columns", "n_chunks", *size_and_labels())
+    return summary.select("*", *flat_labels(KEYS)).drop(FIRST_LABEL, LAST_LABEL)
 
 
 WRITE_NESTED_MANIFEST_SQL = " UNION ALL ".join(

@@ -106,7 +106,8 @@ WITH per_file AS (
     SELECT file_id, position, {_FIRST_FITTING_TYPE} AS file_type, count(*) AS n_values
     FROM {_QUAKE_VALUES} WHERE value IS NOT NULL GROUP BY file_id, position),
 usual AS (
-    SELECT position, first(file_type ORDER BY n DESC, list_position({sql.text_list(FIELD_TYPES)}, file_type)) AS usual_type
+    SELECT position,
+        first(file_type ORDER BY n DESC, list_position({sql.text_list(FIELD_TYPES)}, file_type)) AS usual_type
     FROM (SELECT position, file_type, count(*) AS n FROM per_file GROUP BY ALL) GROUP BY position)
 SELECT file_id, position, file_type, usual_type, n_values
 FROM per_file JOIN usual USING (position) WHERE file_type <> usual_type
@@ -141,7 +142,8 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     def sort_out(name: str, table: Table) -> DataFrame:
         text = landed_csv(spark, data_dir, name).with_columns(dataset=F.lit(table.dataset))
         checked = csv_records.check_records(text, table.fields, ["dataset", FILE_ID])
-        return write_with_quarantine(checked, f"{folder}/accepted/{table.dataset}", f"{folder}/quarantine/{table.dataset}")
+        output = f"{folder}/{table.dataset}"
+        return write_with_quarantine(checked, f"{output}/accepted", f"{output}/quarantine")
 
     return reduce(DataFrame.union, run_together(spark, [partial(sort_out, *entry) for entry in _LANDED_TABLES.items()]))
 
@@ -162,7 +164,8 @@ _FILE_TABLES = (*_LANDED_TABLES, "quake_files")
 def sanitize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header name with its Parquet-safe form, and how many files it would make two columns clash in."""
     headers = [
-        landed_csv(spark, data_dir, name).files.select(F.lit(name).alias("file_table"), "header") for name in _FILE_TABLES
+        landed_csv(spark, data_dir, name).files.select(F.lit(name).alias("file_table"), "header")
+        for name in _FILE_TABLES
     ]
     return header_name_clashes(reduce(DataFrame.union, headers), ["file_table"])
 
@@ -184,8 +187,8 @@ SANITIZE_COLUMN_NAMES_SQL = " UNION ALL ".join(
 
 def merge_csv_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each year's station files into one CSV file, and say what went into it."""
-    folder = new_folder(spark, "merged-csv")
-    return merge_folders(read_table(spark, data_dir, "weather_files"), WEATHER.header, f"{folder}/merged", f"{folder}/report")
+    landed, folder = read_table(spark, data_dir, "weather_files"), new_folder(spark, "merged-csv")
+    return merge_folders(landed, WEATHER.header, f"{folder}/merged", f"{folder}/report")
 
 
 MERGE_CSV_FOLDERS_SQL = f"""
@@ -198,6 +201,16 @@ GROUP BY folder HAVING n_files > 0
 """
 
 
+def load_merged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each year's station files, then load the merged files from disk by a glob into published rows."""
+    landed, folder = read_table(spark, data_dir, "weather_files"), new_folder(spark, "merged-csv")
+    merge_folders(landed, WEATHER.header, f"{folder}/merged", f"{folder}/report")
+    return csv_records.accepted(load_records(CsvText.from_path(spark, f"{folder}/merged*"), WEATHER, []))
+
+
+LOAD_MERGED_CSV_SQL = f"SELECT {sql.WEATHER_COLUMNS} FROM {sql.loaded_rows('weather_files', WEATHER, FILE_ID)}"
+
+
 def source_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every source's CSV files and records, logging the time that each configured source takes."""
     air_files = read_table(spark, data_dir, "air_files")

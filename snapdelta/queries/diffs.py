@@ -57,8 +57,8 @@ def version_diff_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VERSION_DIFF_COPIES_SQL = f"""
-SELECT source, {sql.AIR_COLUMNS}, count(*) FILTER (is_new = 0) AS old_copies, count(*) FILTER (is_new = 1) AS new_copies,
-    (new_copies > old_copies)::INT AS action_code
+SELECT source, {sql.AIR_COLUMNS}, count(*) FILTER (is_new = 0) AS old_copies,
+    count(*) FILTER (is_new = 1) AS new_copies, (new_copies > old_copies)::INT AS action_code
 FROM {_BOTH_VERSIONS} GROUP BY source, {sql.AIR_COLUMNS} HAVING old_copies <> new_copies
 """
 
@@ -84,7 +84,8 @@ WITH changed AS (
         {sql.digest("'epa_aqs.' || source || '.approxlat_approxlng_yyyy_mm'", sql.SPACE_KEYS)} AS digest
     FROM {sql.placed(sql.AIR_DIFF)} GROUP BY ALL),
 canon AS (SELECT DISTINCT source, {sql.BUCKET}, '{CURRENT_STAMP}' AS stamp FROM {sql.placed("air_canon")})
-SELECT changed.* EXCLUDE (digest), digest || '.' || stamp AS canon_tag, concat_ws('.', digest, canon_tag, '{NEXT_STAMP}') AS tag
+SELECT changed.* EXCLUDE (digest), digest || '.' || stamp AS canon_tag,
+    concat_ws('.', digest, canon_tag, '{NEXT_STAMP}') AS tag
 FROM changed LEFT JOIN canon USING (source, {sql.BUCKET})
 """
 
@@ -119,7 +120,8 @@ def verify_chunks_against_manifest(spark: SparkSession, data_dir: str) -> DataFr
 VERIFY_CHUNKS_AGAINST_MANIFEST_SQL = f"""
 SELECT source, {sql.BUCKET}, problem, listed_rows, stored_rows
 FROM (
-    SELECT source, {sql.BUCKET}, count(*) FILTER (is_new = 1) AS listed_rows, count(*) FILTER (is_new = 0) AS stored_rows,
+    SELECT source, {sql.BUCKET}, count(*) FILTER (is_new = 1) AS listed_rows,
+        count(*) FILTER (is_new = 0) AS stored_rows,
         CASE WHEN stored_rows = 0 THEN 'missing' WHEN listed_rows = 0 THEN 'unlisted'
             WHEN listed_rows <> stored_rows THEN 'wrong_count'
             WHEN max(label) FILTER (is_new = 1) <> max(label) FILTER (is_new = 0)

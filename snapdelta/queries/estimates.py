@@ -23,7 +23,8 @@ from snapdelta.sources.readers import read_table
 
 def approx_version_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weather version's distinct rows and stations, and the distinct rows delivered up to then."""
-    return sketches.profile_versions(read_table(spark, data_dir, "weather_daily"), {"distinct_stations": F.col("station")})
+    deliveries = read_table(spark, data_dir, "weather_daily")
+    return sketches.profile_versions(deliveries, {"distinct_stations": F.col("station")})
 
 
 def approx_version_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +57,7 @@ def sample_chunk_previews(spark: SparkSession, data_dir: str, size: int = 3) ->
 
 SAMPLE_CHUNK_PREVIEWS_SQL = f"""
 SELECT DISTINCT source, {sql.BUCKET},
-    (dense_rank() OVER (PARTITION BY source, {sql.BUCKET} ORDER BY {sql.AIR_SUPERKEY}))::INT AS sample_no, {sql.AIR_COLUMNS}
+    (dense_rank() OVER (PARTITION BY source, {sql.BUCKET} ORDER BY {sql.AIR_SUPERKEY}))::INT AS sample_no,
+    {sql.AIR_COLUMNS}
 FROM {sql.placed("air_canon")} QUALIFY sample_no <= 3
 """

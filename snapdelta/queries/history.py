@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +10,12 @@ from snapdelta.columns import NUM_ROWS, VERSION
 from snapdelta.operators.chunks import lacks_a_key, without_null_keys
 from snapdelta.operators.fingerprints import fingerprint_versions, reuse_by_version
 from snapdelta.operators.history import change_feed, list_versions, rows_as_of, validity_history
-from snapdelta.operators.keyed import FIRST_VERSION, column_changes, keep_latest, keyed_changes
+from snapdelta.operators.keyed import column_changes, keyed_changes
 from snapdelta.operators.linkage import link_by_traits
+from snapdelta.plans.upsert import upsert_deliveries
 from snapdelta.queries import sql_parts as sql
 from snapdelta.queries.tables import BUCKETS, BY_CELL, BY_MONTH, KEYS, SPACE_FIRST, WEATHER, weather_deliveries
 from snapdelta.scratch import new_folder
-from snapdelta.sources.batch_table import BatchTable
 from snapdelta.sources.readers import read_table
 
 STATION_DAY = ("station", "date")
@@ -58,7 +57,8 @@ def keyed_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station days that the latest delivery inserted, deleted or updated, naming the changed columns."""
     rows = weather_deliveries(spark, data_dir)
     stamps = list_versions(rows)
-    old, new = (_dated(rows).where(F.col(VERSION).isin(chosen)).drop(VERSION) for chosen in (stamps[-2:-1], stamps[-1:]))
+    old = _dated(rows).where(F.col(VERSION).isin(stamps[-2:-1])).drop(VERSION)
+    new = _dated(rows).where(F.col(VERSION).isin(stamps[-1:])).drop(VERSION)
     return keyed_changes(old, new, STATION_DAY)
 
 
@@ -71,7 +71,8 @@ WITH keyed AS (
 newest AS (FROM {sql.VERSION_CHAIN} WHERE next_version IS NULL),
 a AS (FROM keyed WHERE version_ts = (SELECT previous_version FROM newest)),
 b AS (FROM keyed WHERE version_ts = (SELECT version_ts FROM newest))
-SELECT station, date, CASE WHEN a.n IS NULL THEN 'inserted' WHEN b.n IS NULL THEN 'deleted' ELSE 'updated' END AS change,
+SELECT station, date,
+    CASE WHEN a.n IS NULL THEN 'inserted' WHEN b.n IS NULL THEN 'deleted' ELSE 'updated' END AS change,
     CASE WHEN change = 'updated'
         THEN concat_ws(',', {", ".join(f"CASE WHEN a.{name} <> b.{name} THEN '{name}' END" for name in _VALUE_COLUMNS)})
     END AS changed_columns,
@@ -153,11 +154,8 @@ FROM in_force JOIN weather_daily USING (version_ts) GROUP BY ALL
 
 def upsert_weather_days(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the deliveries by station and day into the table in `folder`, which keeps the latest known rows."""
-    rows = read_table(spark, data_dir, "weather_daily")
-    stamps = list_versions(rows)
-    table = BatchTable(spark, folder or new_folder(spark, "upserted"), partial(keep_latest, key=STATION_DAY), max_folders=1)
-    table.merge("-to-".join(stamps[:1] + stamps[-1:]), _dated(rows).withColumn(FIRST_VERSION, F.col(VERSION)))
-    return table.read()
+    rows = _dated(read_table(spark, data_dir, "weather_daily"))
+    return upsert_deliveries(spark, folder or new_folder(spark, "upserted"), rows, STATION_DAY)
 
 
 UPSERT_WEATHER_DAYS_SQL = """

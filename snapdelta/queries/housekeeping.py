@@ -20,8 +20,9 @@ def list_chunk_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.data_files(read_table(spark, data_dir, "store_objects"))
 
 
+_SEGMENTS = [f"split_part(object_key, '/', {n}) AS {name}" for n, name in enumerate(listings.KEY_SEGMENTS, 1)]
 LIST_CHUNK_FILES_SQL = rf"""
-SELECT object_key, {", ".join(f"split_part(object_key, '/', {n}) AS {name}" for n, name in enumerate(listings.KEY_SEGMENTS, 1))},
+SELECT object_key, {", ".join(_SEGMENTS)},
     try_cast(regexp_extract(filename, '^part-(\d{{1,9}})-', 1) AS INT) AS partition_id, size_bytes, modified_at
 FROM store_objects WHERE filename NOT IN ('', '_SUCCESS')
 """
@@ -42,7 +43,8 @@ def parse_chunk_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PARSE_CHUNK_TAGS_SQL = f"""
 SELECT object_key, kind, CASE WHEN kind <> 'untagged' THEN pieces[1] END AS digest, canon_tag,
-    CASE WHEN kind <> 'untagged' THEN pieces[-1] END AS version_ts, try_strptime(version_ts, '%Y%m%d-%H%M%S') AS version_time
+    CASE WHEN kind <> 'untagged' THEN pieces[-1] END AS version_ts,
+    try_strptime(version_ts, '%Y%m%d-%H%M%S') AS version_time
 FROM {_TAGGED_FILES}
 """
 
@@ -70,7 +72,8 @@ def orphan_diff_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 _SAME_TABLE = "a.dataset = b.dataset AND a.source = b.source AND a.layout = b.layout"
 ORPHAN_DIFF_CHUNKS_SQL = f"""
 WITH files AS {_TAGGED_FILES}
-SELECT a.object_key, a.dataset, a.source, a.layout, a.canon_tag, if(count(b.object_key) = 0, 'missing', 'empty') AS problem
+SELECT a.object_key, a.dataset, a.source, a.layout, a.canon_tag,
+    if(count(b.object_key) = 0, 'missing', 'empty') AS problem
 FROM files a LEFT JOIN files b ON {_SAME_TABLE} AND b.store = 'chunks' AND b.filename = a.canon_tag
 WHERE a.store = 'diffs' AND a.kind = 'diff' GROUP BY ALL HAVING coalesce(max(b.size_bytes), 0) <= 0
 """

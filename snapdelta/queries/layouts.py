@@ -22,6 +22,7 @@ from snapdelta.queries.tables import (
     AIR,
     BUCKETS,
     BY_CELL,
+    DAY_BUCKET,
     KEYS,
     MONTH_BUCKET,
     SPACE_FIRST,
@@ -38,8 +39,8 @@ _PLACED_AIR = sql.placed(sql.AIR_DELIVERY)
 
 def bucket_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every built-in bucket value of every weather row."""
-    by_time = (Bucket("day_bucket", "date"), *[Bucket.by_function_name("date", name) for name in ("year_str", "month_str")])
-    layout = Layout("every_bucket", KEYS, (*BY_CELL.buckets, *by_time, MONTH_BUCKET))
+    year_and_month = [Bucket.by_function_name("date", name) for name in ("year_str", "month_str")]
+    layout = Layout("every_bucket", KEYS, (*BY_CELL.buckets, DAY_BUCKET, *year_and_month, MONTH_BUCKET))
     placed = chunks.place_rows(read_table(spark, data_dir, "weather_daily"), layout)
     return placed.select(VERSION, "station", "latitude", "longitude", *layout.bucket_names)
 
@@ -148,7 +149,8 @@ FROM {sql.chunked(_PLACED_AIR, "source, lat_bucket, lng_bucket", sql.SPACE_KEYS,
 def chunk_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digest and tag of every bucket of every weather version."""
     buckets = chunks.bucket_sizes(read_table(spark, data_dir, "weather_daily"), SPACE_FIRST, [VERSION])
-    tagged = tag_chunks(buckets.withColumns({SOURCE: F.lit(WEATHER_SOURCE), CHUNK_SEQ: F.lit(0)}), WEATHER.dataset, SPACE_FIRST)
+    uncut = buckets.withColumns({SOURCE: F.lit(WEATHER_SOURCE), CHUNK_SEQ: F.lit(0)})
+    tagged = tag_chunks(uncut, WEATHER.dataset, SPACE_FIRST)
     return tagged.select(VERSION, *BUCKETS, digest_of(F.col(TAG)).alias("digest"), TAG)
 
 

@@ -33,9 +33,11 @@ SELECT s.source, s.dataset, p.source IS NULL AS bad_ref, p.source AS spec_source
     list_unique(all_names) < len(all_names) AS name_clash,
     len([k FOR k IN all_keys IF k.header IS NULL OR NOT list_contains(headers, k.header)]) > 0 AS unknown_key,
     len([k FOR k IN all_keys
-        IF k.key_function NOT IN ('lat', 'lng', 'identity', 'year_str', 'month_str', 'yyyy_mm')]) > 0 AS unknown_function,
+        IF k.key_function NOT IN ('lat', 'lng', 'identity', 'year_str', 'month_str', 'yyyy_mm')
+    ]) > 0 AS unknown_function,
     len([l FOR l IN all_layouts
-        IF l.sort_order NOT IN ('asc', 'desc') OR NOT regexp_full_match(l.max_chunk_length, '0*[1-9][0-9]*')]) > 0 AS bad_option
+        IF l.sort_order NOT IN ('asc', 'desc') OR NOT regexp_full_match(l.max_chunk_length, '0*[1-9][0-9]*')
+    ]) > 0 AS bad_option
 FROM source_specs s
 LEFT JOIN parts p ON p.dataset = s.dataset AND p.source = coalesce(nullif(s.ref_source, ''), s.source)
 """
@@ -75,7 +77,7 @@ def safe_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def superkey_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The superkeys that stand for several different air rows, whose changes a diff by superkey would miss."""
     shared = shared_superkeys(air_current(spark, data_dir), air_delivery(spark, data_dir), [SOURCE])
-    return shared.select(SOURCE, SUPERKEY, "n_variants", F.col(NEW_COPIES).alias("n_new"), F.col(OLD_COPIES).alias("n_canon"))
+    return shared.selectExpr(SOURCE, SUPERKEY, "n_variants", f"{NEW_COPIES} AS n_new", f"{OLD_COPIES} AS n_canon")
 
 
 SUPERKEY_COLLISIONS_SQL = f"""
@@ -88,8 +90,8 @@ GROUP BY source, row_sha1 HAVING n_variants > 1
 
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the air rows that no layout can place apart from the others, and count both per source."""
-    rows = read_table(spark, data_dir, "air_daily")
-    counts = set_aside_null_keys(rows, ["latitude", "longitude", "date_local"], [SOURCE], new_folder(spark, "null-keys"))
+    rows, folder = read_table(spark, data_dir, "air_daily"), new_folder(spark, "null-keys")
+    counts = set_aside_null_keys(rows, ["latitude", "longitude", "date_local"], [SOURCE], folder)
     return counts.withColumnRenamed("n_no_date_local", "n_no_date")
 
 

@@ -5,16 +5,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.columns import CHUNK_SEQ, FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE, TAG, VERSION
+from snapdelta.columns import ACTION, ADDITION, CHUNK_SEQ, FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE, TAG, VERSION
 from snapdelta.functions.stamps import stamp_after
 from snapdelta.functions.tags import stamp_of
 from snapdelta.operators.chunks import place_rows
 from snapdelta.operators.diff import action_counts
 from snapdelta.plans import publish, steps
 from snapdelta.plans.datasets import publish_dataset
-from snapdelta.plans.inspection import catch_up, version_history
+from snapdelta.plans.inspection import version_history
 from snapdelta.plans.onboarding import NewSource, onboard_source
 from snapdelta.plans.revise import publish_changed_chunks, roll_back
+from snapdelta.plans.serving import catch_up
 from snapdelta.queries import sql_parts as sql
 from snapdelta.queries.csv_loading import LOAD_CSV_DIALECTS_SQL
 from snapdelta.queries.diffs import VERSION_DIFF_COPIES_SQL
@@ -44,7 +45,8 @@ QUAKES = NewSource("quakes", "catalogue", width=11, time_position=2, latitude_po
 
 
 def _publish_landed(spark: SparkSession, data_dir: str, dataset: str, landed: str) -> DataFrame:
-    (published,) = publish_dataset(spark, dataset, new_folder(spark, "store"), NEXT_STAMP, read_table(spark, data_dir, landed))
+    files = read_table(spark, data_dir, landed)
+    (published,) = publish_dataset(spark, dataset, new_folder(spark, "store"), NEXT_STAMP, files)
     manifests = [
         published.store.manifest(NEXT_STAMP, layout.name).select(
             SOURCE, F.lit(layout.name).alias("layout"), *BUCKETS, F.col(CHUNK_SEQ).cast("int"), TAG, *size_and_labels()
@@ -100,8 +102,11 @@ def publish_new_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LOCATED_QUAKES = f"""(
-    SELECT *, event_time::DATE AS date FROM ({LOAD_CSV_DIALECTS_SQL}) WHERE abs(latitude) <= 90 AND abs(longitude) <= 180)"""
-PUBLISH_NEW_SOURCE_SQL = f"SELECT {sql.BUCKET}, {sql.labels(sql.TIME_KEYS)} FROM {sql.placed(_LOCATED_QUAKES)} GROUP BY ALL"
+    SELECT *, event_time::DATE AS date FROM ({LOAD_CSV_DIALECTS_SQL})
+    WHERE abs(latitude) <= 90 AND abs(longitude) <= 180)"""
+PUBLISH_NEW_SOURCE_SQL = f"""
+SELECT {sql.BUCKET}, {sql.labels(sql.TIME_KEYS)} FROM {sql.placed(_LOCATED_QUAKES)} GROUP BY ALL
+"""
 
 
 def _store_with_current_air(spark: SparkSession, data_dir: str) -> TableStore:
@@ -202,7 +207,8 @@ WITH stored AS (
     SELECT version_ts, count(*) AS num_rows, count(DISTINCT ({sql.BUCKET})) AS n_buckets
     FROM {sql.placed("weather_daily")} GROUP BY ALL),
 changed AS (
-    SELECT version_ts, count(*) FILTER (action_code = 1) AS n_additions, count(*) FILTER (action_code = 0) AS n_deletions
+    SELECT version_ts, count(*) FILTER (action_code = 1) AS n_additions,
+        count(*) FILTER (action_code = 0) AS n_deletions
     FROM {sql.WEATHER_CHANGES} GROUP BY ALL)
 SELECT version_ts, previous_version, coalesce(COLUMNS('^n(um)?_'), 0)
 FROM {sql.VERSION_CHAIN} LEFT JOIN stored USING (version_ts) LEFT JOIN changed USING (version_ts)
@@ -213,8 +219,12 @@ def rollback_version(spark: SparkSession, data_dir: str, versions_back: int = 2)
     """Undo the latest weather deliveries by republishing an earlier version; return the diff for mirrors."""
     store = _store_with_weather_history(spark, data_dir)
     stamps = store.stamps()
-    version = roll_back(store, stamps[-1 - versions_back :][0], stamp_after(stamps[-1]))
-    return store.read_diff().select(F.lit(version.restored_from).alias("restored_version"), "*").drop(SOURCE)
+    if not stamps:
+        no_rows = weather_deliveries(spark, data_dir)
+        return no_rows.withColumnRenamed(VERSION, "restored_version").withColumn(ACTION, F.lit(ADDITION))
+    target = stamps[max(len(stamps) - 1 - versions_back, 0)]
+    roll_back(store, target, stamp_after(stamps[-1]))
+    return store.read_diff().select(F.lit(target).alias("restored_version"), *WEATHER.columns, ACTION)
 
 
 ROLLBACK_VERSION_SQL = f"""
@@ -233,7 +243,9 @@ FROM (
 def catch_up_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a copy of the oldest weather version up to date from the store's diffs alone."""
     store = _store_with_weather_history(spark, data_dir)
-    oldest = store.stamps()[0]
+    oldest = min(store.stamps(), default=None)
+    if oldest is None:
+        return weather_deliveries(spark, data_dir).drop(VERSION)
     return catch_up(store, store.read(oldest), oldest).drop(SOURCE)
 
 
@@ -245,10 +257,10 @@ WHERE version_ts = (SELECT max(version_ts) FROM weather_daily)
 
 def read_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every weather delivery as it came, and read the current one back from its own files."""
-    store = new_store(spark, WEATHER)
-    publish.archive_deliveries(store, read_table(spark, data_dir, "weather_daily"))
+    store, deliveries = new_store(spark, WEATHER), read_table(spark, data_dir, "weather_daily")
+    publish.archive_deliveries(store, deliveries)
     current = store.current_stamp()
-    return store.read(current).select(F.lit(current).alias(VERSION), "*")
+    return store.read(current).select(F.lit(current).alias(VERSION), "*") if current else deliveries
 
 
 READ_CURRENT_VERSION_SQL = f"FROM {sql.LATEST_WEATHER}"

@@ -23,7 +23,9 @@ _KEY_ORDERS = {"space_first": SPACE_FIRST.keys, "time_first": TIME_FIRST.keys}
 _CLOSED_REQUESTS = f"""(
     SELECT *, {" AND ".join(f"min_{key} <= max_{key}" for key in KEYS)}
         AND NOT isnan(max_latitude) AND NOT isnan(max_longitude) AS satisfiable
-    FROM (SELECT request_id, source, coalesce(COLUMNS('^min_'), '-infinity'), coalesce(COLUMNS('^max_'), 'infinity') FROM read_requests))"""
+    FROM (
+        SELECT request_id, source, coalesce(COLUMNS('^min_'), '-infinity'), coalesce(COLUMNS('^max_'), 'infinity')
+        FROM read_requests))"""
 
 
 def serve_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,8 @@ def serve_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SERVE_RANGE_REQUESTS_SQL = f"""
-SELECT request_id, count(date) AS num_rows, count(DISTINCT (latitude, longitude)) FILTER (date IS NOT NULL) AS n_positions,
+SELECT request_id, count(date) AS num_rows,
+    count(DISTINCT (latitude, longitude)) FILTER (date IS NOT NULL) AS n_positions,
     min(date) AS first_date, max(date) AS last_date
 FROM {_CLOSED_REQUESTS} r LEFT JOIN air_canon c
 ON r.source = c.source AND satisfiable AND {" AND ".join(f"{key} BETWEEN min_{key} AND max_{key}" for key in KEYS)}
@@ -59,7 +62,8 @@ PRUNE_CHUNKS_BY_LABELS_SQL = " UNION ALL ".join(
         SELECT source, count(*) AS n, max(({", ".join(keys)})) AS highest, min(({", ".join(keys)})) AS lowest
         FROM {sql.chunked("air_canon", "source", ", ".join(keys), 1000)} GROUP BY source, chunk_seq) c
     ON r.source = c.source AND satisfiable
-        AND highest >= ({", ".join(f"min_{key}" for key in keys)}) AND lowest <= ({", ".join(f"max_{key}" for key in keys)})
+        AND highest >= ({", ".join(f"min_{key}" for key in keys)})
+        AND lowest <= ({", ".join(f"max_{key}" for key in keys)})
     GROUP BY request_id"""
     for name, keys in _KEY_ORDERS.items()
 )
@@ -85,7 +89,8 @@ def join_air_weather_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*cell_day)
         .agg(F.count("*").alias("n_weather_rows"), mean_without("temp", NO_TEMPERATURE).alias("mean_temp"))
     )
-    return air.join(weather, cell_day).select(SOURCE, *cell_day, "n_air_rows", "n_weather_rows", "mean_value", "mean_temp")
+    measures = ["n_air_rows", "n_weather_rows", "mean_value", "mean_temp"]
+    return air.join(weather, cell_day).select(SOURCE, *cell_day, *measures)
 
 
 JOIN_AIR_WEATHER_BY_BUCKET_SQL = f"""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from snapdelta.queries.tables import AIR, WEATHER
+from snapdelta.queries.tables import AIR, KEYS, WEATHER
 from snapdelta.spec import Field, Table
 
 AIR_COLUMNS = ", ".join(AIR.columns)
@@ -42,7 +42,7 @@ def placed(rows: str) -> str:
 def labels(keys: str, direction: str = "DESC") -> str:
     """Aggregates for a chunk's size and for the keys of its first and last row."""
     order = ", ".join(f"{key} {direction}" for key in keys.split(", "))
-    ends = [f"{end}({key} ORDER BY {order}) AS {end}_{key}" for end in ("first", "last") for key in SPACE_KEYS.split(", ")]
+    ends = [f"{end}({key} ORDER BY {order}) AS {end}_{key}" for end in ("first", "last") for key in KEYS]
     return ", ".join(["count(*) AS num_rows", *ends])
 
 
@@ -116,7 +116,8 @@ def typed(text: str, field_type: str) -> str:
     if field_type == "string":
         return f"nullif({text}, '')"
     trimmed = f"trim({text}, ' ')"
-    return f"CASE WHEN regexp_full_match({trimmed}, '{_SQL_FORMS[field_type]}') THEN try_cast({trimmed} AS {field_type}) END"
+    is_valid = f"regexp_full_match({trimmed}, '{_SQL_FORMS[field_type]}')"
+    return f"CASE WHEN {is_valid} THEN try_cast({trimmed} AS {field_type}) END"
 
 
 def text_list(texts: Sequence[str]) -> str:
@@ -156,7 +157,8 @@ def checked_records(table: str, fields: Sequence[Field]) -> str:
     texts = {field: f"fields[list_position(header, '{field.header}')]" for field in fields}
     values = ", ".join(f'{typed(text, field.type)} AS "{field.name}"' for field, text in texts.items())
     faults = " ".join(
-        f"""WHEN "{field.name}" IS NULL AND trim({text}, ' ') <> '' THEN '{field.header}'""" for field, text in texts.items()
+        f"""WHEN "{field.name}" IS NULL AND trim({text}, ' ') <> '' THEN '{field.header}'"""
+        for field, text in texts.items()
     )
     return f"""(
         SELECT *, CASE WHEN len(fields) <> len(header) THEN NULL {faults} END AS bad_column,

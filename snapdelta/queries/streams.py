@@ -27,7 +27,8 @@ def stream_load_csv_files(spark: SparkSession, data_dir: str, folder: str | None
 
 STREAM_LOAD_CSV_FILES_SQL = f"""
 SELECT file_id, folder,
-    CASE WHEN header IS NULL THEN 'empty' WHEN header = {sql.text_list(WEATHER.header)} THEN 'loaded' ELSE 'rejected' END AS status,
+    CASE WHEN header IS NULL THEN 'empty' WHEN header = {sql.text_list(WEATHER.header)} THEN 'loaded'
+        ELSE 'rejected' END AS status,
     if(status = 'loaded', coalesce(good, 0), 0) AS n_loaded, if(status = 'loaded', coalesce(bad, 0), 0) AS n_malformed
 FROM {sql.csv_files("weather_files")} LEFT JOIN (
     SELECT file_id, count(*) FILTER (well_formed) AS good, count(*) FILTER (NOT well_formed) AS bad
@@ -78,7 +79,8 @@ def stream_patch_activity(spark: SparkSession, data_dir: str, folder: str | None
 
 STREAM_PATCH_ACTIVITY_SQL = """
 SELECT source, date_trunc('hour', sent_at) AS window_start, count(*) FILTER (action_code = 1) AS n_additions,
-    count(*) FILTER (action_code = 0) AS n_deletions, min(version_ts) AS oldest_version, max(version_ts) AS newest_version
+    count(*) FILTER (action_code = 0) AS n_deletions,
+    min(version_ts) AS oldest_version, max(version_ts) AS newest_version
 FROM (SELECT DISTINCT * FROM air_patches) GROUP BY ALL
 """
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snapdelta.columns import NUM_ROWS, SOURCE, VERSION
 from snapdelta.datasets import find_dataset
-from snapdelta.layout import Layout
+from snapdelta.layout import Bucket, Layout
 from snapdelta.operators.chunks import flat_labels, without_null_keys
 from snapdelta.operators.projection import to_published
 from snapdelta.scratch import new_folder
@@ -26,6 +26,7 @@ NEXT_STAMP = "20200305-120000"
 SPACE_FIRST = AIR.layout("approxlat_approxlng_yyyy_mm")
 TIME_FIRST = AIR.layout("yyyy_mm_approxlat_approxlng")
 LAT_BUCKET, LNG_BUCKET, MONTH_BUCKET = SPACE_FIRST.buckets
+DAY_BUCKET = Bucket("day_bucket", "date")
 
 KEYS = SPACE_FIRST.keys
 BUCKETS = tuple(SPACE_FIRST.bucket_names)

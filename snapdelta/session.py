@@ -14,6 +14,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM interprets longer methods instead of compiling them, which makes wide rows several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The streaming jobs never expire state, so it is kept on disk and checkpointed as a log of changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Checkpoint files go away once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression makes wide plans slow to build.

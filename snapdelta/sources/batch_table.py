@@ -63,6 +63,8 @@ class BatchTable:
 
     def merge(self, batch: str | int, rows: DataFrame) -> None:
         """Add rows to the table, unless it holds this batch already."""
+        if self.holds(batch):
+            return
         folders = self.folders()
         if self._fold and not 0 < len(folders) < self._max_folders:
             stored = [self._spark.read.parquet(*folders)] if folders else []
@@ -80,8 +82,6 @@ class BatchTable:
         return self.folders()[0]
 
     def _commit(self, batch: str | int, effect: str, write: Callable[[str], None]) -> None:
-        if self.holds(batch):
-            return
         commit = _Commit(f"{len(self._commits()):010d}", effect, uuid.uuid4().hex, _marker_text(batch))
         write(self._data_folder(commit.folder))
         (self._root / "commits" / ".".join(commit)).create()

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: their folder, exactly-once batches and the choice of state store."""
+"""What the streaming jobs share: their folder, and output that takes every batch exactly once."""
 
 from collections.abc import Callable, Sequence
 

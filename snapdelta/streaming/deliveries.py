@@ -22,8 +22,8 @@ class LiveManifest(RunningAggregate):
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         label = F.struct(*self.layout.keys)
-        buckets = place_rows(rows, self.layout).groupBy(*self.key)
-        return self._store_updates(buckets.agg(F.count("*").alias(NUM_ROWS), *label_aggregates(self.layout, label, label)))
+        aggregates = [F.count("*").alias(NUM_ROWS), *label_aggregates(self.layout, label, label)]
+        return self._store_updates(place_rows(rows, self.layout).groupBy(*self.key).agg(*aggregates))
 
     def read(self) -> DataFrame:
         return self._stored_groups()

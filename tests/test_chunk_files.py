@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from snapdelta.operators import skew
-from snapdelta.operators.chunks import label_chunks
+from snapdelta.operators.chunks import label_chunks, position_in_bucket
 from snapdelta.sources import chunk_files
 from tests.support import NAN, bag, frame, month_layout, place_layout, random_readings, tuples
 
@@ -59,6 +59,18 @@ def test_buckets_are_cut_into_exact_lengths(spark, monkeypatch, length, descendi
     assert bag(described(labels)) == bag(expected)
 
 
+@pytest.mark.parametrize("length", [7, 100, 1000], ids=["most buckets long", "one bucket long", "none long"])
+def test_rows_are_numbered_alike_in_short_and_long_buckets(spark, length):
+    numbered = position_in_bucket(frame(spark, ROWS + UNPLACEABLE), place_layout(length), ["source"])
+    expected = [
+        (*bucket, position, *key)
+        for (*bucket, _), keys in expected_chunks(len(ROWS))
+        for position, key in enumerate(keys, 1)
+    ]
+    columns = ["source", "lat_bucket", "lng_bucket", "month", "position", "latitude", "longitude", "date"]
+    assert bag(numbered.select(*columns)) == bag(expected)
+
+
 @pytest.mark.parametrize("length", [7, 100])
 def test_every_chunk_lies_whole_and_sorted_in_the_file_that_its_manifest_names(spark, tmp_path, length):
     folder = tmp_path / "out"

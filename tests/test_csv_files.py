@@ -17,6 +17,7 @@ from snapdelta.sources.csv_records import check_records
 from snapdelta.sources.csv_text import CsvText
 from snapdelta.sources.filesystem import StoragePath
 from snapdelta.sources.readers import pinned_schema, read_source
+from snapdelta.streaming.landing import CsvLoader
 from tests.support import NAN, READING_FIELDS, bag, frame, settings, tuples
 
 HEADER = "Lat,Lng,Day,Value,Note"
@@ -50,10 +51,12 @@ def spec_file(tmp_path):
 
 
 def test_sources_are_read_by_glob_with_inferred_or_pinned_types(spark, tmp_path):
-    root = write_files(
-        tmp_path,
-        {"a/deep/1.csv": f'{HEADER}\n1,2.5,2019-01-01,3,"say ""\\"""', "a/notes.txt": "x", "b/2.csv": "Lng,Lat,Day,Value,Note\n1,2,,,"},
-    )
+    contents = {
+        "a/deep/1.csv": f'{HEADER}\n1,2.5,2019-01-01,3,"say ""\\"""',
+        "a/notes.txt": "x",
+        "b/2.csv": "Lng,Lat,Day,Value,Note\n1,2,,,",
+    }
+    root = write_files(tmp_path, contents)
     inferred = read_source(spark, f"{root}/a*", name_pattern="*.csv")
     assert [data_type for _, data_type in inferred.dtypes] == ["int", "double", "date", "int", "string"]
     pinned = read_source(spark, [f"{root}/a/deep"], schema=pinned_schema(READING_FIELDS))
@@ -62,16 +65,17 @@ def test_sources_are_read_by_glob_with_inferred_or_pinned_types(spark, tmp_path)
         read_source(spark, f"{root}/b", schema=pinned_schema(READING_FIELDS)).collect()
 
 
-def test_files_read_in_blocks_give_the_same_lines_as_whole_files(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [0, 100, 10**6], ids=["all in blocks", "some in blocks", "all whole"])
+def test_files_read_in_blocks_give_the_same_lines_as_whole_files(spark, tmp_path, whole_file_bytes):
     contents = {
         "long.csv": "\n" * 700 + HEADER + "".join(f"\r\n{n},2,,,x" + "\n" * (n % 3) for n in range(300)),
-        "sub/other.csv": f'A,"B,C"\n1,2\n{HEADER}',
+        "sub/other.csv": f'A,"B,C"\n1,2\n3,4\r5\n{HEADER}',
         "sub/blank.csv": "\r\n",
         "half.csv.tmp": HEADER,
     }
     whole = CsvText.from_contents(landed(spark, contents))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
-        blocks = CsvText.from_path(spark, write_files(tmp_path, contents))
+        blocks = CsvText.from_path(spark, write_files(tmp_path, contents), whole_file_bytes=whole_file_bytes)
     name, header = F.substring_index("file_id", "/", -1), F.array_join("header", "|")
     assert bag(blocks.files.select(name, header)) == bag(whole.files.select("file_name", header))
     line = [header, "line_no", "line"]
@@ -123,7 +127,8 @@ def test_each_folder_becomes_one_file_with_one_header(spark, tmp_path, can_conca
     records = [line for n in range(40) for line in (f' {n},"é"', f"cut {n}")]
     written = {str(file.relative_to(tmp_path / "out")): file.read_text() for file in tmp_path.glob("out/*/[!.]*")}
     assert written == {"01/01.csv": f"{HEADER}\n", "big/big.csv": "\n".join([HEADER, *records, ""])}
-    assert sorted(tuples(merged)) == [("01", "01/01.csv", 1, 0, 0, 0), ("big", "big/big.csv", 40, 1, 80, len("".join(records)))]
+    n_chars = len("".join(records))
+    assert sorted(tuples(merged)) == [("01", "01/01.csv", 1, 0, 0, 0), ("big", "big/big.csv", 40, 1, 80, n_chars)]
     rejected = spark.read.parquet(str(tmp_path / "report")).where("status = 'rejected'")
     assert sorted(tuples(rejected.select("folder", "file_name"))) == [("big", "other.csv"), ("none", "other.csv")]
 
@@ -141,7 +146,8 @@ def test_a_dataset_is_published_from_its_paths_with_superkeys_and_a_report(spark
     with pytest.raises(SpecError, match="no path"):
         publish_dataset(spark, spec_file, str(tmp_path / "store"), V1)
     north = {"1.csv": f"{HEADER}\n1.5,2,2019-01-01,3,a\n,2,2019-01-01,3,keyless\ncut", "2.csv": "Other\n1"}
-    paths = {"north": write_files(tmp_path / "n", north), "south": write_files(tmp_path / "s", {"1.csv": "7;8;2019-02-03;;"})}
+    south = {"1.csv": "7;8;2019-02-03;;"}
+    paths = {"north": write_files(tmp_path / "n", north), "south": write_files(tmp_path / "s", south)}
     (published,) = publish_dataset(spark, find_dataset(spec_file).with_paths(paths), str(tmp_path / "store"), V1)
 
     assert sorted(tuples(published.store.read())) == [
@@ -162,29 +168,33 @@ def test_a_new_source_keeps_the_types_of_its_first_load(spark, tmp_path):
         return onboard_source(spark, source, CsvText.from_contents(landed(spark, contents)), str(tmp_path), stamp)
 
     header = "Time (UTC),Lat,Lng,Count {n}"
-    first = load(V1, {"1.csv": f"{header}\n2020-01-01T01:02:03,1,2,3\nsoon,1,2,3", "2.csv": f"{header}\n1,2", "3.csv": "A,B,C,D"})
+    records = "2020-01-01T01:02:03,1,2,3\nsoon,1,2,3"
+    first = load(V1, {"1.csv": f"{header}\n{records}", "2.csv": f"{header}\n1,2", "3.csv": "A,B,C,D"})
     assert first.records_skipped == 2
     assert first.store.read().columns == ["source", "time_utc", "date", "lat", "lng", "count_n"]
 
     second = load(V2, {"1.csv": "T,Y,X,N\n2020-01-01T01:02:03,1,2,4\n2020-01-01T01:02:03,1,2,4.5"})
-    assert [field.type for field in find_dataset(second.spec_path).tables[0].fields] == ["timestamp", "double", "double", "int"]
+    (pinned,) = find_dataset(second.spec_path).tables
+    assert [field.type for field in pinned.fields] == ["timestamp", "double", "double", "int"]
     assert tuples(second.store.read()) == [("events", datetime(2020, 1, 1, 1, 2, 3), date(2020, 1, 1), 1.0, 2.0, 4)]
     assert tuples(spark.read.parquet(second.skipped_folder).select("line_no", "reason")) == [(3, "bad_value")]
 
 
-def test_command_line(spark, tmp_path, spec_file, capsys, caplog):
+@pytest.mark.parametrize("flags", [[], ["--reuse-chunks"]])
+def test_command_line(spark, tmp_path, spec_file, capsys, caplog, flags):
     store = ["--store", str(tmp_path / "store")]
     south = write_files(tmp_path / "s", {"1.csv": "7;8;2019-02-03;;"})
     for stamp in (V1, V2):
         north = write_files(tmp_path / stamp, {"1.csv": f"{HEADER}\n1,2,2019-01-01,3,{stamp}"})
         sources = ["--source", f"north={north}", "--source", f"south={south}"]
-        assert main(["publish", spec_file, *store, *sources, "--stamp", stamp]) == 0
+        assert main(["publish", spec_file, *store, *sources, "--stamp", stamp, *flags]) == 0
 
     assert main(["check", spec_file, *sources]) == 0
     assert "north: 1 files, 1 rows" in caplog.text and "read 2 sources in" in caplog.text
     assert main(["rollback", spec_file, *store, "--to", V1, "--stamp", V3]) == 0
     assert main(["audit", spec_file, *store]) == 0
     assert main(["manifest", spec_file, *store, "--output", str(tmp_path / "json")]) == 0
+    assert main(["export", spec_file, *store, "--output", str(tmp_path / "csv"), "--version", V2]) == 0
     assert main(["versions", spec_file, *store]) == 0
     assert f"|{V3}|{V2}" in capsys.readouterr().out
     assert main(["publish", spec_file, *store]) == 2
@@ -192,3 +202,28 @@ def test_command_line(spark, tmp_path, spec_file, capsys, caplog):
     current = TableStore(spark, store[1], find_dataset(spec_file).tables[0]).read()
     assert bag(current.select("remark")) == bag([(V1,), (None,)])
     assert list(tmp_path.glob("json/readings/*.json"))
+    (download,) = tmp_path.glob("csv/readings/source=north/*.csv")
+    assert download.read_text() == f"date,latitude,remark\n2019-01-01,1.0,{V2}\n"
+
+
+def test_command_line_merges_and_loads_landed_files(spark, tmp_path, spec_file):
+    (table,) = find_dataset("noaa").tables
+    name, header = table.sources[0].name, ",".join(table.header)
+
+    def station_file(station):
+        return f"{header}\n{station},2018-01-01,1,2" + "," * 17
+
+    landing = write_files(tmp_path / "in", {"2018/a.csv": "\ufeff" + station_file("01"), "2018/b.csv.tmp": "half"})
+    load = ["load", "noaa", "--source", f"{name}={landing}", "--output", str(tmp_path / "loaded")]
+    assert main(load) == 0
+    write_files(tmp_path / "in", {"2018/b.csv": station_file("02")})
+    assert main(load) == 0
+    rows = CsvLoader(spark, str(tmp_path / "loaded" / name), table).rows.read()
+    assert sorted(tuples(rows.select("station"))) == [("01",), ("02",)]
+
+    assert main(["merge", "noaa", "--source", f"{name}={landing}", "--output", str(tmp_path)]) == 0
+    merged = (tmp_path / "merged" / name / "2018/2018.csv").read_text()
+    assert [line[:2] for line in merged.splitlines()] == ["ST", "01", "02"]
+
+    with_a_headless_source = ["--source", f"north={landing}", "--source", f"south={landing}"]
+    assert main(["merge", spec_file, *with_a_headless_source, "--output", str(tmp_path)]) == 2

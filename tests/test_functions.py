@@ -1,10 +1,13 @@
 """Column expressions, checked against plain Python."""
 
+import csv
 import hashlib
+import io
 import math
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_EVEN, Decimal
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from pyspark.sql.types import DoubleType, StringType
 
 from snapdelta import KEY_FUNCTIONS, TRANSFORMS, SpecError, python_key_function
 from snapdelta.functions import stamps, tags
-from snapdelta.functions.csv_fields import typed_value
+from snapdelta.functions.csv_fields import split_fields, typed_value
 from snapdelta.functions.geogrid import grid_row
 from snapdelta.functions.hashing import double_text, row_hash, row_key, superkey
 from snapdelta.functions.names import clean_name, clean_name_column
@@ -91,7 +94,7 @@ def test_superkey_is_the_sha1_of_the_joined_values_in_any_time_zone(spark):
 
 
 def test_only_the_superkey_confuses_rows(spark):
-    texts = [None, "", "a", "b", "ab", ":", "-1", "1:a", "0:", "a:1:b", "\x00"]
+    texts = [None, "", "a", "b", "ab", ":", "-1", "1:a", "0:", "a:1:b", "|", "1|a", "0|", "a|1|b", "\x00"]
     rows = frame(spark, [(left, right) for left in texts for right in texts], "x string, y string")
     keys = rows.select(superkey(rows, "xy"), row_key(rows, "xy"), row_hash("xy"))
     superkeys, row_keys, row_hashes = (len(set(column)) for column in zip(*tuples(keys)))
@@ -120,7 +123,19 @@ def test_tags_name_the_bucket_and_later_chunks_their_place(spark):
         return tags.chunk_tag(digest, F.lit("20200101-000000"))
 
     digested = [b"d.s.llat:34.0|lng:-118", b"d.s.llat:34.0|lng:-118|chunk_seq:2"]
-    assert evaluate(spark, tag, [0, 2], "int") == [f"{hashlib.md5(text).hexdigest()}.20200101-000000" for text in digested]
+    expected = [f"{hashlib.md5(text).hexdigest()}.20200101-000000" for text in digested]
+    assert evaluate(spark, tag, [0, 2], "int") == expected
+
+
+@pytest.mark.parametrize("delimiter", ",;\t|")
+def test_fields_are_split_as_they_were_written(spark, delimiter):
+    texts = ["", "a", " ", '"', '""', 'a"b', '"a"', "\\", "é", delimiter, f'"{delimiter}"', f'a"{delimiter}"b']
+    records = [list(record) for record in product(texts, repeat=3)]
+    for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
+        written = io.StringIO()
+        csv.writer(written, delimiter=delimiter, quoting=quoting).writerows(records)
+        lines = written.getvalue().splitlines()
+        assert evaluate(spark, lambda line: split_fields(line, F.lit(delimiter)), lines, "string") == records
 
 
 @pytest.mark.parametrize(

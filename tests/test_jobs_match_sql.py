@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -24,15 +25,30 @@ def to_ten_digits(rows):
     return [tuple(float(f"{value:.10g}") if isinstance(value, float) else value for value in row) for row in rows]
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """A future of each selected job's DataFrame and rows. Several run at a time, since one leaves most cores idle."""
+
+    def run(job):
+        result = job(spark, data_dir)
+        return result, tuples(result)
+
+    jobs = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {job: pool.submit(run, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("job", "statement"), list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, duck, data_dir, job, statement):
-    result, stated = job(spark, data_dir), duck.sql(statement)
+def test_job_matches_its_sql(outcomes, duck, job, statement):
+    result, actual = outcomes[job].result()
+    stated = duck.sql(statement)
     assert result.columns == stated.columns
 
     plan = physical_plan(result)
     assert not any(slow in plan for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
-    actual, expected = tuples(result), stated.fetchall()
+    expected = stated.fetchall()
     if job.__name__ in AVERAGING_JOBS:
         actual, expected = to_ten_digits(actual), to_ten_digits(expected)
     assert expected

@@ -14,6 +14,7 @@ from snapdelta.queries import sql_parts as sql
 from tests.support import bag, tuples
 
 PLACED_AIR = sql.placed(sql.AIR_DELIVERY)
+PLACED_WEATHER = sql.placed(sql.WEATHER_DELIVERIES)
 
 
 def grouped(rows, width=1):
@@ -62,13 +63,13 @@ def test_parquet_chunks_hold_the_delivery_and_replace_an_earlier_write(spark, du
 
 def test_file_labels_describe_each_month(spark, duck, data_dir):
     files = chunk_files.label_chunk_files(spark, data_dir)
-    expected = duck.sql(f"SELECT source, month, 0, {sql.labels(sql.TIME_KEYS)} FROM {PLACED_AIR} GROUP BY source, month")
+    expected = duck.sql(f"SELECT source, month, 0, {sql.labels(sql.TIME_KEYS)} FROM {PLACED_AIR} GROUP BY 1, 2")
     assert bag(files.drop("filename", "size_bytes")) == bag(expected.fetchall())
     assert all(name.startswith("part-") and size > 0 for name, size in tuples(files.select("filename", "size_bytes")))
 
 
 def test_fingerprints_are_equal_exactly_for_equal_content(spark, duck, data_dir):
-    stated = duck.sql(f"SELECT version_ts, {sql.BUCKET}, {sql.WEATHER_COLUMNS} FROM {sql.placed(sql.WEATHER_DELIVERIES)}")
+    stated = duck.sql(f"SELECT version_ts, {sql.BUCKET}, {sql.WEATHER_COLUMNS} FROM {PLACED_WEATHER}")
     contents = {chunk: frozenset(bag(rows).items()) for chunk, rows in grouped(stated.fetchall(), 4).items()}
     previous = dict(duck.sql(f"SELECT version_ts, previous_version FROM {sql.VERSION_CHAIN}").fetchall())
 
@@ -94,9 +95,11 @@ def test_version_profile_is_close(spark, duck, data_dir):
 
 
 def test_version_similarity_is_close(spark, duck, data_dir):
-    versions = {stamp: set(bag(rows)) for stamp, rows in grouped(duck.sql(f"FROM {sql.WEATHER_VERSIONS}").fetchall()).items()}
+    stated = grouped(duck.sql(f"FROM {sql.WEATHER_VERSIONS}").fetchall())
+    versions = {stamp: set(bag(rows)) for stamp, rows in stated.items()}
     expected = {
-        (a, b): len(versions[a] & versions[b]) / len(versions[a] | versions[b]) for a, b in combinations(sorted(versions), 2)
+        (a, b): len(versions[a] & versions[b]) / len(versions[a] | versions[b])
+        for a, b in combinations(sorted(versions), 2)
     }
     estimated = {(a, b): value for a, b, value in tuples(estimates.approx_version_similarity(spark, data_dir))}
     assert estimated == pytest.approx(expected, abs=0.02)
@@ -151,7 +154,8 @@ def test_learned_centres_are_near_their_rows(spark, duck, data_dir):
 
 def test_change_forecast_is_accurate_and_blind_to_the_held_out_version(spark, duck, data_dir, tmp_path):
     rows = tuples(learned.predict_chunk_changes(spark, data_dir))
-    stated = duck.sql(f"SELECT version_ts, station, strftime(date, '%Y_%m'), {sql.WEATHER_COLUMNS} FROM {sql.WEATHER_DELIVERIES}")
+    month = "strftime(date, '%Y_%m')"
+    stated = duck.sql(f"SELECT version_ts, station, {month}, {sql.WEATHER_COLUMNS} FROM {sql.WEATHER_DELIVERIES}")
     chunks = {chunk: set(bag(members)) for chunk, members in grouped(stated.fetchall(), 3).items() if chunk[2]}
     *_, forecast, held_out = sorted({chunk[0] for chunk in chunks})
     truth = {chunk[1:]: chunks[chunk] != chunks.get((held_out, *chunk[1:])) for chunk in chunks if chunk[0] == forecast}
@@ -187,7 +191,8 @@ def test_learned_layout_halves_what_later_requests_read(spark, duck, data_dir):
     later = [
         (source, bounds)
         for _, time, source, *bounds in duck.sql("FROM read_requests").fetchall()
-        if time >= datetime(2020, 3, 15) and all(None in ends or ends[0] <= ends[1] for ends in zip(bounds[::2], bounds[1::2]))
+        if time >= datetime(2020, 3, 15)
+        and all(None in ends or ends[0] <= ends[1] for ends in zip(bounds[::2], bounds[1::2]))
     ]
 
     def reading(layout):

@@ -63,7 +63,8 @@ def test_answers_match_a_scan_of_all_rows(spark):
 def test_needed_chunks_match_a_comparison_with_every_label(spark, order, descending):
     expected = []
     for request in REQUESTS:
-        keys = sorted((tuple(row[1 + axis] for axis in order) for row in ROWS if row[0] == request[1]), reverse=descending)
+        keys = [tuple(row[1 + axis] for axis in order) for row in ROWS if row[0] == request[1]]
+        keys.sort(reverse=descending)
         low, high = zip(*[spans(request)[axis] for axis in order])
         is_valid = all(start <= end for start, end in spans(request))
         needed = [len(chunk) for chunk in batched(keys, 9) if is_valid and max(chunk) >= low and min(chunk) <= high]

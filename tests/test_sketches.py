@@ -42,6 +42,7 @@ def test_hot_buckets_among_many_cold_ones(spark):
 def test_bloom_filter_is_small_and_misses_few_new_rows(spark):
     blocks = bloom.build_filter(spark.range(200_000))
     assert blocks.count() <= 200_000 / 30
-    smallest, found = bloom.certainly_absent(spark.range(100_000, 300_000), blocks).agg(F.min("id"), F.count("*")).first()
+    absent = bloom.certainly_absent(spark.range(100_000, 300_000), blocks)
+    smallest, found = absent.agg(F.min("id"), F.count("*")).first()
     assert smallest >= 200_000 and found >= 99_700
     assert bloom.certainly_absent(spark.range(5), bloom.build_filter(spark.range(0))).count() == 5

@@ -61,9 +61,8 @@ def test_group_totals_reach_every_row_of_a_spread_group(spark):
 @pytest.mark.parametrize("num_facts", [None, 2])
 def test_facts_are_looked_up_with_or_without_broadcast(spark, num_facts):
     facts = {"hot": 1, None: 2}
-    found = look_up(
-        frame(spark, ROWS, SCHEMA), frame(spark, facts.items(), "team string, fact int"), ["team"], ["n"], num_facts=num_facts
-    )
+    known = frame(spark, facts.items(), "team string, fact int")
+    found = look_up(frame(spark, ROWS, SCHEMA), known, ["team"], ["n"], num_facts=num_facts)
     assert bag(found) == bag((team, n, facts.get(team)) for team, n in ROWS)
 
 

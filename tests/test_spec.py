@@ -28,7 +28,8 @@ def test_a_ref_borrows_the_table_but_keeps_its_name_and_path(tmp_path):
     file = tmp_path / "lab.json"
     file.write_text(json.dumps(spec_of({"name": "south", "ref": "north", "path": "/landing/south"}, OWNER)))
     (table,) = find_dataset(str(file)).tables
-    assert {source.name: source.path for source in table.sources} == {"north": "/landing/north", "south": "/landing/south"}
+    paths = {source.name: source.path for source in table.sources}
+    assert paths == {"north": "/landing/north", "south": "/landing/south"}
     assert table.columns == ["wet", "cold", "date"]
     (layout,) = table.layouts
     assert (layout.keys, layout.bucket_names, layout.max_chunk_length) == (("date",), ["year_str"], 10)

@@ -5,6 +5,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from snapdelta import (
@@ -17,8 +18,10 @@ from snapdelta import (
     publish_version,
     roll_back,
 )
-from snapdelta.plans.inspection import audit_version, catch_up, file_inventory, version_history
+from snapdelta.operators.projection import with_superkey
+from snapdelta.plans.inspection import audit_version, file_inventory, version_history
 from snapdelta.plans.publish import archive_deliveries
+from snapdelta.plans.serving import catch_up
 from snapdelta.sources.manifest_json import manifest_documents, read_manifest_json, write_manifest_json
 from tests.support import (
     READING_SCHEMA,
@@ -47,7 +50,8 @@ def changes(old, new):
 
 
 def stamped(spark, versions):
-    return frame(spark, [(stamp, *row) for stamp, rows in versions.items() for row in rows], f"version_ts string, {READING_SCHEMA}")
+    rows = [(stamp, *row) for stamp, members in versions.items() for row in members]
+    return frame(spark, rows, f"version_ts string, {READING_SCHEMA}")
 
 
 @pytest.fixture
@@ -64,7 +68,8 @@ def test_a_second_version_gets_a_tagged_diff_and_leaves_the_first_alone(spark, s
     assert (bag(store.read(V1)), bag(store.read())) == (bag(FIRST), bag(SECOND))
     assert bag(store.read_diff()) == changes(FIRST, SECOND)
     canon_tags = {tag for (tag,) in tuples(store.manifest(V1).select("tag"))}
-    for latitude, canon_tag, tag, filename in tuples(store.diff_manifest().select("lat_bucket", "canon_tag", "tag", "filename")):
+    diff_chunks = store.diff_manifest().select("lat_bucket", "canon_tag", "tag", "filename")
+    for latitude, canon_tag, tag, filename in tuples(diff_chunks):
         assert (canon_tag is None) if latitude == 50.0 else (canon_tag in canon_tags)
         assert tag == ".".join(filter(None, [tag[:32], canon_tag, V2]))
         assert filename.startswith("diffs/") and (tmp_path / filename).is_file()
@@ -113,6 +118,27 @@ def test_a_stopped_run_is_invisible_and_is_resumed_without_redoing_finished_work
     assert unfinished and {name for name, _, in_use in tuples(file_inventory(store)) if not in_use} == unfinished
 
 
+def test_tasks_that_fail_and_run_again_lose_and_repeat_nothing(spark, tmp_path):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost on purpose")
+
+    store = TableStore(spark, str(tmp_path), reading_table(place_layout(60)))
+    rows = frame(spark, FIRST).coalesce(2)
+    publish_version(store, rows.mapInArrow(fail_at_the_end_of_the_first_attempt, rows.schema), V1)
+    assert bag(store.read()) == bag(FIRST)
+    assert audit_version(store, "by_place").isEmpty()
+
+
+def test_patched_rows_and_their_diff_get_superkeys_if_the_table_has_them(spark, store):
+    publish_version(store, with_superkey(frame(spark, FIRST), store.table.columns), V1)
+    feed = frame(spark, changes(FIRST, SECOND), f"{READING_SCHEMA}, action_code int")
+    publish_patched(store, feed.withColumn("version_ts", F.lit(V2)), V2)
+    assert bag(store.read()) == bag(with_superkey(frame(spark, SECOND).distinct(), store.table.columns))
+    assert bag(store.read_diff()) == changes(tuples(store.read(V1)), tuples(store.read()))
+
+
 def test_a_backlog_skips_published_versions_and_its_diffs_replay(spark, store):
     unplaceable = [("a", None, 1.0, None, 1.0, "")]
     versions = {V1: FIRST, V2: SECOND, V3: unplaceable, V4: FIRST}
@@ -124,7 +150,12 @@ def test_a_backlog_skips_published_versions_and_its_diffs_replay(spark, store):
     assert bag(catch_up(store, frame(spark, []), "")) == bag(bag(FIRST).keys())
     history = tuples(version_history(store).select("version_ts", "previous_version", "num_rows", "n_deletions"))
     withdrawn = len(bag(FIRST).keys() - bag(SECOND).keys())
-    assert sorted(history) == [(V1, None, 300, 0), (V2, V1, len(SECOND), withdrawn), (V3, V2, 0, len(bag(SECOND))), (V4, V3, 300, 0)]
+    assert sorted(history) == [
+        (V1, None, 300, 0),
+        (V2, V1, len(SECOND), withdrawn),
+        (V3, V2, 0, len(bag(SECOND))),
+        (V4, V3, 300, 0),
+    ]
 
 
 def test_only_changed_chunks_are_rewritten_version_after_version(spark, tmp_path):
@@ -145,8 +176,9 @@ def test_only_changed_chunks_are_rewritten_version_after_version(spark, tmp_path
 
 def test_patching_and_rolling_back(spark, store, tmp_path):
     publish_version(store, frame(spark, FIRST), V1)
-    feed = frame(spark, changes(FIRST, SECOND), f"{READING_SCHEMA}, action_code int").withColumn("version_ts", F.lit(V2))
-    publish_patched(store, feed, V2)
+    feed = frame(spark, changes(FIRST, SECOND), f"{READING_SCHEMA}, action_code int")
+    publish_patched(store, feed.withColumn("version_ts", F.lit(V2)), V2)
+    assert bag(store.read_diff()) == changes(FIRST, SECOND)
     chunks = files_below(tmp_path / "chunks")
 
     assert roll_back(store, V1, V3).restored_from == V1
@@ -175,7 +207,8 @@ def test_the_current_delivery_is_read_from_its_own_files_only(spark, store):
 def test_the_json_manifest_comes_in_bounded_pages(spark, store, tmp_path):
     publish_version(store, frame(spark, FIRST), V1)
     folder = tmp_path / "json"
-    write_manifest_json([manifest_documents(store.manifest(), store.table, place_layout(), chunks_per_page=5)], str(folder))
+    pages = manifest_documents(store.manifest(), store.table, place_layout(), chunks_per_page=5)
+    write_manifest_json([pages], str(folder))
 
     for line in [line for file in folder.glob("*.json") for line in file.read_text().splitlines()]:
         (source,) = json.loads(line)["sources"]

@@ -62,7 +62,8 @@ def test_the_loader_repeats_no_rows_when_it_stops_before_the_ledger(spark, data_
     loader = CsvLoader(spark, str(tmp_path), WEATHER)
     assert loader.rows.read().columns == ["file_id", "folder", *WEATHER.columns]
     for output, count in [(loader.rows, "n_loaded"), (loader.quarantine, "n_malformed")]:
-        assert bag(output.read().groupBy("file_id").count()) == bag(ledger.select("file_id", count).where(f"{count} > 0"))
+        listed = ledger.select("file_id", count).where(f"{count} > 0")
+        assert bag(output.read().groupBy("file_id").count()) == bag(listed)
 
 
 def test_a_mirror_is_readable_before_the_first_patch(spark, tmp_path):

@@ -45,7 +45,8 @@ def test_a_drifted_type_is_refused_rather_than_widened(spark):
 def test_histories_of_any_length(spark, count):
     random, chain = Random(count), stamps(count)
     versions = {stamp: set(random.sample(UNIVERSE, 0 if n == 5 else 14)) for n, stamp in enumerate(chain)}
-    rows = frame(spark, [(stamp, *row) for stamp in chain for row in versions[stamp]] * 2, f"version_ts string, {SCHEMA}")
+    stamped = [(stamp, *row) for stamp in chain for row in versions[stamp]]
+    rows = frame(spark, stamped * 2, f"version_ts string, {SCHEMA}")
 
     changes = [
         (stamp, *row, int(row in versions[stamp]))
@@ -55,7 +56,9 @@ def test_histories_of_any_length(spark, count):
     assert bag(history.change_feed(rows, chain, from_empty=True)) == bag(changes)
 
     following = dict(pairwise([*chain, None]))
-    runs = [(row, list(run)) for row in UNIVERSE for held, run in groupby(chain, lambda at: row in versions[at]) if held]
+    runs = [
+        (row, list(run)) for row in UNIVERSE for held, run in groupby(chain, lambda at: row in versions[at]) if held
+    ]
     assert bag(history.validity_history(rows, chain)) == bag((*row, run[0], following[run[-1]]) for row, run in runs)
 
 
@@ -69,10 +72,11 @@ def test_a_version_is_in_force_from_its_own_second(spark):
 def test_patch_operators_agree_with_applying_one_patch_after_the_other(spark):
     random = Random(0)
     base = set(random.sample(UNIVERSE, 12))
-    chain = [
-        (random.choice(stamps(3)), random.randrange(2), patch_id, *random.choice([UNIVERSE[0], random.choice(UNIVERSE)]))
-        for patch_id in range(80)
-    ]
+
+    def often_the_same_row():
+        return random.choice([UNIVERSE[0], random.choice(UNIVERSE)])
+
+    chain = [(random.choice(stamps(3)), random.randrange(2), patch_id, *often_the_same_row()) for patch_id in range(80)]
     state, last, misfits = set(base), {}, []
     for stamp, action, patch_id, *values in sorted(chain):
         row = tuple(values)
@@ -92,9 +96,9 @@ def test_patch_operators_agree_with_applying_one_patch_after_the_other(spark):
 def test_rows_that_only_trade_values_are_an_update_without_changed_columns(spark):
     old = frame(spark, [(1, 1.0, "a"), (1, 2.0, "b"), (2, NAN, None), (3, NAN, "a"), (4, 1.0, "")], SCHEMA)
     new = frame(spark, [(1, 1.0, "b"), (1, 2.0, "a"), (2, NAN, ""), (3, NAN, "a"), (3, NAN, "a"), (5, 1.0, "")], SCHEMA)
-    assert bag(keyed.keyed_changes(old, new, ["id"])) == bag(
-        [(1, "updated", "", 2, 2), (2, "updated", "note", 1, 1), (4, "deleted", None, 1, 0), (5, "inserted", None, 0, 1)]
-    )
+    updates = [(1, "updated", "", 2, 2), (2, "updated", "note", 1, 1)]
+    others = [(4, "deleted", None, 1, 0), (5, "inserted", None, 0, 1)]
+    assert bag(keyed.keyed_changes(old, new, ["id"])) == bag(updates + others)
 
 
 @pytest.mark.parametrize("max_folders", [1, 3])
