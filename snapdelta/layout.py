@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snapdelta.columns import FIRST_LABEL, LAST_LABEL
 from snapdelta.errors import SpecError
 from snapdelta.functions.buckets import BUCKET_NAMES, KEY_FUNCTIONS, KeyFunction, identity
+from snapdelta.functions.names import quoted
 
 DEFAULT_CHUNK_LENGTH = 250_000
 
@@ -29,7 +30,7 @@ class Bucket:
         return cls(BUCKET_NAMES.get(function_name, f"{key}_bucket"), key, function)
 
     def value(self) -> Column:
-        return self.function(F.col(self.key))
+        return self.function(F.col(quoted(self.key)))
 
 
 @dataclass(frozen=True)
@@ -76,4 +77,4 @@ class Layout:
 
     def ordered(self, *columns: str) -> list[Column]:
         """Sort `columns` in the layout's direction."""
-        return [F.desc(name) if self.descending else F.asc(name) for name in columns]
+        return [F.desc(name) if self.descending else F.asc(name) for name in map(quoted, columns)]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdelta.columns import CHUNK_SEQ, FIRST_LABEL, LAST_LABEL, NUM_ROWS
+from snapdelta.functions.names import quoted
 from snapdelta.layout import Layout
 from snapdelta.operators.ordering import GROUP_SIZE, POSITION, number_rows
 from snapdelta.operators.skew import fits_broadcast, join_on
@@ -23,8 +24,8 @@ BUCKET_CHUNKS = "bucket_chunks"
 
 def is_missing(rows: DataFrame, key: str) -> Column:
     """Whether a key is null or NaN."""
-    value = F.col(key)
-    return value.isNull() | F.isnan(value) if dict(rows.dtypes)[key] in ("double", "float") else value.isNull()
+    value = quoted(key)
+    return F.isnull(value) | F.isnan(value) if dict(rows.dtypes)[key] in ("double", "float") else F.isnull(value)
 
 
 def lacks_a_key(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -65,11 +66,11 @@ def label_groups(rows: DataFrame, layout: Layout, group: Sequence[str]) -> DataF
     folded = (times or layout.keys)[-1]
 
     def label_with(extreme: str) -> Column:
-        return F.struct(*[F.col(extreme if key == folded else key).alias(key) for key in layout.keys])
+        return F.struct(*[F.col(extreme if key == folded else quoted(key)).alias(key) for key in layout.keys])
 
     return (
-        rows.groupBy(*group, *[key for key in layout.keys if key != folded])
-        .agg(F.count("*").alias(NUM_ROWS), F.min(folded).alias("_low"), F.max(folded).alias("_high"))
+        rows.groupBy(*group, *[quoted(key) for key in layout.keys if key != folded])
+        .agg(F.count("*").alias(NUM_ROWS), F.min(quoted(folded)).alias("_low"), F.max(quoted(folded)).alias("_high"))
         .groupBy(*group)
         .agg(F.sum(NUM_ROWS).alias(NUM_ROWS), *label_aggregates(layout, label_with("_low"), label_with("_high")))
     )
@@ -177,5 +178,5 @@ def assign_and_label_chunks(
 
 def label_chunks(rows: DataFrame, layout: Layout, scope: Sequence[str]) -> DataFrame:
     """One row per chunk: its bucket, `chunk_seq`, `num_rows` and labels. Only the keys are read."""
-    _, labels = assign_and_label_chunks(rows.select(*scope, *layout.keys), layout, scope)
+    _, labels = assign_and_label_chunks(rows.select(*scope, *map(quoted, layout.keys)), layout, scope)
     return labels

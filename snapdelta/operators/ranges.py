@@ -7,7 +7,6 @@ Neither operator pairs requests with rows or chunks, which would grow with the p
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -143,40 +142,41 @@ def _above_the_root() -> Column:
     return _node(-1, F.lit(0), F.lit(0))
 
 
-def _path_to_position() -> list[Column]:
-    """The nodes from above the root down to a row's position."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
+def _with_path(rows: DataFrame) -> DataFrame:
+    """Add `_path`, the nodes from the root down to each row's position."""
+    latitude, longitude, deepest = F.col("latitude"), F.col("longitude"), _GRID_DEPTHS[-1]
     boxes = [
-        _node(level, grid_row(latitude, depth), grid_column(longitude, depth))
+        _node(level, F.shiftright("_north", deepest - depth), F.shiftright("_east", deepest - depth))
         for level, depth in enumerate(_GRID_DEPTHS)
     ]
-    return [_above_the_root(), *boxes, _node(len(boxes), latitude, longitude)]
+    in_grid = rows.withColumns({"_north": grid_row(latitude, deepest), "_east": grid_column(longitude, deepest)})
+    return in_grid.withColumn("_path", F.array(*boxes, _node(len(boxes), latitude, longitude)))
 
 
 def _node_extents(days: DataFrame) -> DataFrame:
     """Every node as `_child` of its `_parent`, with `_box`, the tight bounds of the rows below it."""
-
-    def extent(low: str, high: str) -> list[Column]:
-        return [
-            aggregate(pattern.format(axis)).alias(f"{end}_{axis}")
-            for axis in AXES
-            for end, aggregate, pattern in (("min", F.min, low), ("max", F.max, high))
-        ]
-
-    path = _path_to_position()
-    links = F.array(*[F.struct(parent.alias("_parent"), child.alias("_child")) for parent, child in pairwise(path)])
-    positions = days.groupBy(SOURCE, "latitude", "longitude").agg(*extent("{}", "{}"))
+    positions = days.groupBy(SOURCE, "latitude", "longitude").agg(
+        F.min("date").alias("_first_day"), F.max("date").alias("_last_day")
+    )
+    extremes = [
+        *[extreme(axis) for axis in ("latitude", "longitude") for extreme in (F.min, F.max)],
+        F.min("_first_day"),
+        F.max("_last_day"),
+    ]
+    parent = F.coalesce(F.get("_path", F.col("_level") - 1), _above_the_root())
     return (
-        positions.select(SOURCE, *BOUNDS, F.inline(links))
-        .groupBy(SOURCE, "_parent", "_child")
-        .agg(F.struct(*extent("min_{}", "max_{}")).alias("_box"))
+        _with_path(positions)
+        .select("*", F.posexplode("_path").alias("_level", "_child"))
+        .groupBy(SOURCE, parent.alias("_parent"), "_child")
+        .agg(F.struct(*[value.alias(name) for value, name in zip(extremes, BOUNDS)]).alias("_box"))
     )
 
 
 def _node_days(days: DataFrame) -> DataFrame:
     """Per node, day and previous day: the rows, and the positions that they come from."""
     return (
-        days.withColumn("_node", F.explode(F.array(*_path_to_position()[1:])))
+        _with_path(days)
+        .withColumn("_node", F.explode("_path"))
         .groupBy(SOURCE, "_node", "date", "_previous_day")
         .agg(F.sum(NUM_ROWS).alias(NUM_ROWS), F.count("*").alias("_positions"))
         .withColumn("_period", _period(F.col("date")))

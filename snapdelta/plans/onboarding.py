@@ -8,9 +8,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.columns import FILE_ID, SOURCE
+from snapdelta.columns import ACTION, CHUNK_SEQ, FILENAME, FILE_ID, SOURCE, SUPERKEY, VERSION
+from snapdelta.functions.buckets import BUCKET_NAMES
 from snapdelta.functions.csv_fields import has_value, typed_value
-from snapdelta.operators.projection import clean_names, to_published
+from snapdelta.functions.names import clean_name
+from snapdelta.operators.projection import to_published
 from snapdelta.plans.publish import publish_version
 from snapdelta.scratch import staged
 from snapdelta.sources.csv_headers import most_common_header
@@ -23,6 +25,9 @@ from snapdelta.spec import Field, read_spec
 
 log = logging.getLogger(__name__)
 
+# Columns that publishing adds beside the source's own.
+_RESERVED_NAMES = ("date", SOURCE, VERSION, SUPERKEY, ACTION, CHUNK_SEQ, FILENAME, *BUCKET_NAMES.values())
+
 
 @dataclass(frozen=True)
 class NewSource:
@@ -95,13 +100,24 @@ def _fault(source: NewSource, pinned: Sequence[Field]) -> Column:
     return fault
 
 
+def _distinct_headers(header: Sequence[str], positions: range) -> dict[int, str]:
+    """A name for each position. One that is missing, or whose clean form is taken, gets its position appended."""
+    given, taken, distinct = dict(zip(positions, header)), {"", *_RESERVED_NAMES}, {}
+    for position in positions:
+        name = given.get(position, "")
+        while clean_name(name) in taken:
+            name = f"{name or 'Field'} {position}"
+        taken.add(clean_name(name))
+        distinct[position] = name
+    return distinct
+
+
 def _infer_spec(source: NewSource, text: CsvText, records: DataFrame) -> dict[str, Any]:
     positions = range(1, source.width + 1)
-    common = dict(zip(positions, most_common_header(text.files) or []))
-    headers = {position: common.get(position) or f"Field {position}" for position in positions}
-    names = dict(zip(positions, clean_names(list(headers.values()))))
+    headers = _distinct_headers(most_common_header(text.files) or [], positions)
+    names = {position: clean_name(header) for position, header in headers.items()}
 
-    types = {row.position: row.inferred_type for row in infer_types(records).take(source.width)}
+    types = {row.position: row.inferred_type for row in infer_types(records, source.width).take(source.width)}
     # Records whose keys have other types are set aside, so they must not turn a key into text.
     time, latitude, longitude = source.time_position, source.latitude_position, source.longitude_position
     types.update({time: "timestamp", latitude: "double", longitude: "double"})
@@ -109,7 +125,7 @@ def _infer_spec(source: NewSource, text: CsvText, records: DataFrame) -> dict[st
     keys = [("date", "yyyy_mm"), (names[latitude], "lat"), (names[longitude], "lng")]
     entry = {
         "name": source.name,
-        "fields": [{"header": headers[at], "name": names[at], "type": types.get(at, "string")} for at in positions],
+        "fields": [{"header": headers[at], "name": names[at], "type": types[at]} for at in positions],
         "columns": {headers[at]: [names[at], "date"] if at == time else names[at] for at in positions},
         "transform": "time_and_day",
         "layouts": [

@@ -1,7 +1,7 @@
 """New versions made from what the store already holds: by reusing chunks, by patching, by rolling back."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,31 +18,29 @@ from snapdelta.operators.patches import PATCHED_IN, apply_chain, squash_chain
 from snapdelta.operators.skew import fits_broadcast, join_on
 from snapdelta.plans.publish import conform, unpublished
 from snapdelta.plans.steps import complete_layout, write_chunks, write_diff_from_current, write_manifest
-from snapdelta.scratch import pin, pin_and_count
+from snapdelta.scratch import pin
 from snapdelta.session import collect_metadata, run_together
 from snapdelta.sources.store import Part, TableStore, Version, version_folder_of
 
 
-@dataclass(frozen=True)
 class _Comparison:
-    """One layout's `compare_buckets` report, which has `num_buckets` rows."""
+    """The `report` of `compare_buckets` on one layout of the current version and a new delivery."""
 
-    layout: Layout
-    report: DataFrame
-    num_buckets: int
+    def __init__(self, store: TableStore, layout: Layout, rows: DataFrame):
+        self.layout = layout
+        self.report = pin(compare_buckets(store.read(layout_name=layout.name), rows, layout, [SOURCE]))
+        self._bucket = [SOURCE, *layout.bucket_names]
+        touched = self.report.where(F.col(STATUS) != "unchanged").select(*self._bucket)
+        # Beyond a broadcast both sides come straight from a shuffle, where adaptive execution splits hot buckets.
+        self._touched = F.broadcast(touched) if fits_broadcast(touched.count()) else touched
 
     def touched_rows(self, rows: DataFrame) -> DataFrame:
         """Those rows of either version that lie in a new, changed or removed bucket."""
-        return self._in_buckets(place_rows(rows, self.layout), unchanged=False).drop(*self.layout.bucket_names)
+        touched = join_on(place_rows(rows, self.layout), self._touched, self._bucket, "left_semi")
+        return touched.drop(*self.layout.bucket_names)
 
     def unchanged_chunks(self, manifest: DataFrame) -> DataFrame:
-        return self._in_buckets(manifest, unchanged=True)
-
-    def _in_buckets(self, rows: DataFrame, unchanged: bool) -> DataFrame:
-        bucket = [SOURCE, *self.layout.bucket_names]
-        chosen = self.report.where((F.col(STATUS) == "unchanged") == unchanged).select(*bucket)
-        # Beyond a broadcast both sides come straight from a shuffle, where adaptive execution splits hot buckets.
-        return join_on(rows, F.broadcast(chosen) if fits_broadcast(self.num_buckets) else chosen, bucket, "left_semi")
+        return join_on(manifest, self._touched, self._bucket, "left_anti")
 
 
 def publish_changed_chunks(store: TableStore, rows: DataFrame, stamp: str) -> dict[str, DataFrame]:
@@ -55,11 +53,7 @@ def publish_changed_chunks(store: TableStore, rows: DataFrame, stamp: str) -> di
     if not unpublished(store, [stamp]):
         return {}
     rows = conform(store, rows)
-    comparisons = {}
-    for layout in store.table.layouts:
-        report = compare_buckets(store.read(layout_name=layout.name), rows, layout, [SOURCE])
-        comparisons[layout.name] = _Comparison(layout, *pin_and_count(report))
-
+    comparisons = {layout.name: _Comparison(store, layout, rows) for layout in store.table.layouts}
     first = comparisons[store.table.layouts[0].name]
     changes = diff(first.touched_rows(store.read(layout_name=first.layout.name)), first.touched_rows(rows))
     _follow_current(store, stamp, changes, lambda layout: _rewrite(store, comparisons[layout.name], rows, stamp))

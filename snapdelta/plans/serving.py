@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapdelta.columns import FILENAME, SOURCE, SUPERKEY
+from snapdelta.functions.names import quoted
 from snapdelta.layout import Layout
 from snapdelta.operators.patches import PATCHED_IN, apply_chain
 from snapdelta.sources.chunk_files import write_csv_files
@@ -38,9 +39,9 @@ def read_range(
 
     rows = store.read_files(version, layout_name, paths)
     for name, bound in low.items():
-        rows = rows.where(F.col(name) >= bound)
+        rows = rows.where(F.col(quoted(name)) >= bound)
     for name, bound in high.items():
-        rows = rows.where(F.col(name) <= bound)
+        rows = rows.where(F.col(quoted(name)) <= bound)
     return rows
 
 

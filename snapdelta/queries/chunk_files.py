@@ -51,7 +51,10 @@ def write_parquet_chunks(spark: SparkSession, data_dir: str, folder: str | None
 
 
 def write_csv_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the current air version as sorted monthly CSV files for download, and read them back."""
+    """Write the current air version as sorted monthly CSV files for download, and read them back.
+
+    The round trip loses nothing: null and empty text stay apart, and text keeps quotes, spaces and line breaks.
+    """
     rows, folder = air_current(spark, data_dir), new_folder(spark, "csv-chunks")
     chunk_files.write_csv_files(rows, BY_MONTH, [SOURCE], folder)
     return chunk_files.read_csv_files(spark, folder, rows.schema, [SOURCE])
@@ -61,7 +64,11 @@ WRITE_CSV_CHUNKS_SQL = "FROM air_canon"
 
 
 def label_chunk_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the air delivery into folders by source and month, and save a manifest of the files."""
+    """Write the air delivery into folders by source and month, and save a manifest of the files.
+
+    There is one row per file. Its size, count and labels are read back from the file, so they describe what was
+    really written.
+    """
     folder = new_folder(spark, "labelled-files")
     files = chunk_files.write_file_per_chunk(air_delivery(spark, data_dir), BY_MONTH, [SOURCE], f"{folder}/chunks")
     manifest = files.select(SOURCE, "month", "file_seq", FILENAME, "size_bytes", *size_and_labels())
@@ -70,7 +77,10 @@ def label_chunk_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_layout_chunks(spark: SparkSession, data_dir: str, chunk_length: int = 1000) -> DataFrame:
-    """Store the current air version as equally long chunks whose labels do not overlap; return the manifest."""
+    """Store the current air version as equally long chunks whose labels do not overlap; return the manifest.
+
+    Without buckets, the chunks follow each other in key order, so any key range maps to one run of chunks.
+    """
     store = new_store(spark, AIR.with_layouts(Layout("key_ranges", KEYS, max_chunk_length=chunk_length)))
     publish_version(store, air_current(spark, data_dir), CURRENT_STAMP)
     return store.manifest().select(SOURCE, CHUNK_SEQ, *size_and_labels())

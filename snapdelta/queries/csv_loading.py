@@ -41,7 +41,11 @@ _AIR_SOURCES = [source.name for source in AIR.sources]
 
 
 def load_air_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed air records as typed, published rows. Files with another header give none."""
+    """The well-formed air records as typed, published rows. Files with another header give none.
+
+    Types are pinned rather than inferred, so codes keep their leading zeros and hashes stay comparable between
+    deliveries. Each row carries its `file_id` and `source`.
+    """
     return csv_records.accepted(load_records(landed_csv(spark, data_dir, "air_files"), AIR, [FILE_ID, SOURCE]))
 
 
@@ -49,7 +53,11 @@ LOAD_AIR_CSV_SQL = f"FROM {sql.loaded_rows('air_files', AIR, 'file_id, source')}
 
 
 def load_weather_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed weather records of all files, lined up by name however the headers drift."""
+    """The well-formed weather records of all files, lined up by name however the headers drift.
+
+    Reading by position would put values into the wrong columns. A column that a file lacks is null, and one that
+    the spec does not know is ignored.
+    """
     text = landed_csv(spark, data_dir, "weather_files")
     return csv_records.accepted(csv_records.check_records_by_name(text, WEATHER.fields, [FILE_ID, "folder"]))
 
@@ -69,7 +77,11 @@ _QUAKE_RECORDS = f"(FROM {sql.csv_records('quake_files')} WHERE len(fields) = co
 
 
 def load_csv_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earthquake records as one typed table, from files with any delimiter and with or without a header."""
+    """The earthquake records as one typed table, from files with any delimiter and with or without a header.
+
+    Fields are taken by position. A value that is not valid for its type becomes null; a record with the wrong
+    number of fields is left out.
+    """
     return csv_records.typed_by_position(_quake_texts(spark, data_dir), QUAKE_FIELDS)
 
 
@@ -80,8 +92,12 @@ FROM {_QUAKE_RECORDS}
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The narrowest type that fits every value of each earthquake field."""
-    return infer_types(_quake_texts(spark, data_dir))
+    """The narrowest type that fits every value of each earthquake field.
+
+    All records are read, not a sample, because one stray value decides the type. There is one row per position,
+    with its counts of values and nulls.
+    """
+    return infer_types(_quake_texts(spark, data_dir), len(QUAKE_FIELDS))
 
 
 _QUAKE_VALUES = f"""(
@@ -97,7 +113,11 @@ FROM {_QUAKE_VALUES} GROUP BY position
 
 
 def detect_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earthquake files in which a field would be inferred as another type than in most files."""
+    """The earthquake files in which a field would be inferred as another type than in most files.
+
+    Such drift changes row hashes silently, since 1 and 1.0 are different text. There is one row per file and
+    position.
+    """
     return type_drift(_quake_texts(spark, data_dir))
 
 
@@ -115,7 +135,11 @@ FROM per_file JOIN usual USING (position) WHERE file_type <> usual_type
 
 
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each air and weather file's header compares with its dataset's standard header."""
+    """How each air and weather file's header compares with its dataset's standard header.
+
+    A cheap check before loading. There is one row per CSV file, whose `status` is ok, reordered, changed or
+    empty, with the names that it lacks and adds.
+    """
     reports = []
     for name, table in _LANDED_TABLES.items():
         files = landed_csv(spark, data_dir, name).files.withColumn("dataset", F.lit(table.dataset))
@@ -136,7 +160,10 @@ CHECK_FILE_HEADERS_SQL = " UNION ALL ".join(
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each dataset's good records as typed rows and set the others aside; return those, with reasons."""
+    """Write each dataset's good records as typed rows and set the others aside; return those, with reasons.
+
+    File, line number and text let the sender find each bad record. Files with another header are not looked at.
+    """
     folder = new_folder(spark, "checked-records")
 
     def sort_out(name: str, table: Table) -> DataFrame:
@@ -162,7 +189,10 @@ _FILE_TABLES = (*_LANDED_TABLES, "quake_files")
 
 
 def sanitize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every header name with its Parquet-safe form, and how many files it would make two columns clash in."""
+    """Every header name with its Parquet-safe form, and how many files it would make two columns clash in.
+
+    Two headers such as 'Mag Type' and 'mag_type' become one name, and a table that has both cannot be renamed.
+    """
     headers = [
         landed_csv(spark, data_dir, name).files.select(F.lit(name).alias("file_table"), "header")
         for name in _FILE_TABLES
@@ -186,7 +216,11 @@ SANITIZE_COLUMN_NAMES_SQL = " UNION ALL ".join(
 
 
 def merge_csv_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each year's station files into one CSV file, and say what went into it."""
+    """Join each year's station files into one CSV file, and say what went into it.
+
+    Thousands of small files are slow to list and to open. Record lines are copied unchecked under a single
+    header; a file with another header is rejected. There is one row per merged file.
+    """
     landed, folder = read_table(spark, data_dir, "weather_files"), new_folder(spark, "merged-csv")
     return merge_folders(landed, WEATHER.header, f"{folder}/merged", f"{folder}/report")
 
@@ -201,18 +235,11 @@ GROUP BY folder HAVING n_files > 0
 """
 
 
-def load_merged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each year's station files, then load the merged files from disk by a glob into published rows."""
-    landed, folder = read_table(spark, data_dir, "weather_files"), new_folder(spark, "merged-csv")
-    merge_folders(landed, WEATHER.header, f"{folder}/merged", f"{folder}/report")
-    return csv_records.accepted(load_records(CsvText.from_path(spark, f"{folder}/merged*"), WEATHER, []))
-
-
-LOAD_MERGED_CSV_SQL = f"SELECT {sql.WEATHER_COLUMNS} FROM {sql.loaded_rows('weather_files', WEATHER, FILE_ID)}"
-
-
 def source_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every source's CSV files and records, logging the time that each configured source takes."""
+    """Count every source's CSV files and records, logging the time that each configured source takes.
+
+    A smoke test before a long run: nothing is validated, and a configured source without files shows zeros.
+    """
     air_files = read_table(spark, data_dir, "air_files")
     configured = {name: CsvText.from_contents(air_files.where(F.col(SOURCE) == name)) for name in _AIR_SOURCES}
     counts = check_sources({**configured, WEATHER_SOURCE: landed_csv(spark, data_dir, "weather_files")})

@@ -14,7 +14,10 @@ from snapdelta.queries.tables import AIR, BUCKETS, BY_CELL, CURRENT_STAMP, KEYS,
 
 
 def version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the delivery adds (action 1) and deletes (action 0)."""
+    """The rows that the delivery adds (action 1) and deletes (action 0).
+
+    Versions compare as sets of whole rows, so a revised row gives one of each and a further copy gives nothing.
+    """
     return diff.diff(*air_versions(spark, data_dir))
 
 
@@ -40,7 +43,10 @@ _BOTH_VERSIONS = f"(SELECT *, 1 AS is_new FROM {sql.AIR_NEXT} UNION ALL SELECT *
 
 
 def version_diff_by_superkey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The superkeys that the delivery adds and deletes, for mirrors that keep only keys."""
+    """The superkeys that the delivery adds and deletes, for mirrors that keep only keys.
+
+    A change that leaves the superkey as it was, such as null turning into empty text, goes unnoticed.
+    """
     old, new = (with_superkey(rows, AIR.columns) for rows in air_versions(spark, data_dir))
     return diff.diff_superkeys(old, new, [SOURCE])
 
@@ -52,7 +58,10 @@ FROM {_BOTH_VERSIONS} GROUP BY source, row_sha1 HAVING min(is_new) = max(is_new)
 
 
 def version_diff_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows whose number of copies changes, from which the delivery can be rebuilt with its repeats."""
+    """The rows whose number of copies changes, from which the delivery can be rebuilt with its repeats.
+
+    Action 1 means that the delivery has more copies than the current version, action 0 fewer.
+    """
     return diff.diff_copies(*air_versions(spark, data_dir))
 
 
@@ -64,7 +73,10 @@ FROM {_BOTH_VERSIONS} GROUP BY source, {sql.AIR_COLUMNS} HAVING old_copies <> ne
 
 
 def diff_chunk_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The diff counted per bucket, each tagged with the published chunk that it changes."""
+    """The diff counted per bucket, each tagged with the published chunk that it changes.
+
+    A mirror then fetches only the diffs of the chunks that it holds. A new bucket has no `canon_tag`.
+    """
     old, new = air_versions(spark, data_dir)
 
     def as_chunks(buckets: DataFrame, stamp: str) -> DataFrame:
@@ -91,7 +103,11 @@ FROM changed LEFT JOIN canon USING (source, {sql.BUCKET})
 
 
 def changed_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The map cells with changes, grouped into connected regions for change notices and cache invalidation."""
+    """The map cells with changes, grouped into connected regions for change notices and cache invalidation.
+
+    Cells touch by side or corner. There is one row per changed cell, and a region goes by its smallest
+    cell.
+    """
     cells = bucket_sizes(diff.diff_keeping(*air_versions(spark, data_dir), [SOURCE, *KEYS]), BY_CELL, [SOURCE])
     return connected_regions(cells.withColumnRenamed(NUM_ROWS, "n_changes"), [SOURCE])
 
@@ -112,7 +128,10 @@ JOIN cells smallest ON smallest.id = r.other
 
 
 def verify_chunks_against_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit a mirror that still holds the current version against the manifest of the new delivery."""
+    """Audit a mirror that still holds the current version against the manifest of the new delivery.
+
+    There is one row per chunk that is missing, unlisted, or wrong in count or labels. A sound mirror gives none.
+    """
     stored, listed = (label_buckets(rows, SPACE_FIRST, [SOURCE]) for rows in air_versions(spark, data_dir))
     return audit_chunks(listed, stored, [SOURCE, *BUCKETS])
 

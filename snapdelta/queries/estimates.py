@@ -22,28 +22,43 @@ from snapdelta.sources.readers import read_table
 
 
 def approx_version_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each weather version's distinct rows and stations, and the distinct rows delivered up to then."""
+    """Each weather version's distinct rows and stations, and the distinct rows delivered up to then.
+
+    These are estimates, usually within two percent, and no row is shuffled to get them.
+    """
     deliveries = read_table(spark, data_dir, "weather_daily")
     return sketches.profile_versions(deliveries, {"distinct_stations": F.col("station")})
 
 
 def approx_version_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How alike every two weather versions are, to choose between storing a diff and a full copy."""
+    """How alike every two weather versions are, to choose between storing a diff and a full copy.
+
+    `similarity` estimates the rows that both have as a share of the rows that either has.
+    """
     return sketches.version_similarity(without_null_keys(weather_deliveries(spark, data_dir), KEYS))
 
 
 def approx_chunk_boundaries(spark: SparkSession, data_dir: str, num_ranges: int = 16) -> DataFrame:
-    """Keys that cut each air source into ranges of nearly equal size."""
+    """Keys that cut each air source into ranges of nearly equal size.
+
+    They are right within one percent of the rows, which is enough to plan a range layout without sorting it.
+    """
     return sketches.range_boundaries(without_null_keys(air_delivery(spark, data_dir), KEYS), KEYS, [SOURCE], num_ranges)
 
 
 def approx_hot_cells(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The map cells that hold at least `share` of an air source's rows."""
+    """The map cells that hold at least `share` of an air source's rows.
+
+    These are the places whose buckets will need cutting. `est_rows` may be off by a quarter of that share.
+    """
     return sketches.hot_buckets(air_delivery(spark, data_dir), BY_CELL, [SOURCE], share)
 
 
 def approx_additions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a Bloom filter of the current air version, and preview the delivery's new rows against it."""
+    """Save a Bloom filter of the current air version, and preview the delivery's new rows against it.
+
+    Every reported row is really new. About one new row in a thousand is missed.
+    """
     current, delivery = air_versions(spark, data_dir)
     folder = new_folder(spark, "bloom-filter")
     bloom.build_filter(current).write.parquet(folder)
@@ -51,7 +66,10 @@ def approx_additions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_chunk_previews(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
-    """A few rows from every bucket of the current air version, the same ones for as long as it is unchanged."""
+    """A few rows from every bucket of the current air version, the same ones for as long as it is unchanged.
+
+    The rows with the smallest superkeys are chosen, so previews do not change merely because a version does.
+    """
     return preview_buckets(air_current(spark, data_dir), SPACE_FIRST, [SOURCE], size)
 
 

@@ -30,7 +30,10 @@ def _dated(rows: DataFrame) -> DataFrame:
 
 
 def weather_version_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A change feed: the rows that each version adds to and deletes from the one before."""
+    """A change feed: the rows that each version adds to and deletes from the one before.
+
+    The first version has no entries. A row that vanishes and returns is listed both times.
+    """
     rows = weather_deliveries(spark, data_dir)
     return change_feed(without_null_keys(rows, KEYS), list_versions(rows))
 
@@ -39,7 +42,11 @@ WEATHER_VERSION_DIFFS_SQL = f"FROM {sql.WEATHER_CHANGES} WHERE version_ts > (SEL
 
 
 def row_validity_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All versions folded into one table that says from when to when each row was published."""
+    """All versions folded into one table that says from when to when each row was published.
+
+    An unchanged row is stored once, yet any version can be selected: it holds the rows with `valid_from` at or
+    before its stamp and `valid_to` after it or null.
+    """
     rows = weather_deliveries(spark, data_dir)
     return validity_history(without_null_keys(rows, KEYS), list_versions(rows))
 
@@ -54,7 +61,10 @@ GROUP BY {sql.WEATHER_COLUMNS}, run
 
 
 def keyed_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station days that the latest delivery inserted, deleted or updated, naming the changed columns."""
+    """The station days that the latest delivery inserted, deleted or updated, naming the changed columns.
+
+    A plain diff shows an update as an unrelated deletion and addition; the natural key pairs them up.
+    """
     rows = weather_deliveries(spark, data_dir)
     stamps = list_versions(rows)
     old = _dated(rows).where(F.col(VERSION).isin(stamps[-2:-1])).drop(VERSION)
@@ -82,7 +92,11 @@ FROM a FULL JOIN b USING (station, date) WHERE a.whole IS DISTINCT FROM b.whole
 
 
 def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many values of each column every delivery filled, cleared or revised, to catch a faulty one."""
+    """How many values of each column every delivery filled, cleared or revised, to catch a faulty one.
+
+    There is one row per version and column. Station days with conflicting rows cannot be paired and are not
+    compared.
+    """
     rows = weather_deliveries(spark, data_dir)
     return column_changes(_dated(rows), list_versions(rows), STATION_DAY)
 
@@ -106,7 +120,10 @@ pairs AS MATERIALIZED (
 
 
 def chunk_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A content fingerprint for every bucket of every version, and whether the version before had the same."""
+    """A content fingerprint for every bucket of every version, and whether the version before had the same.
+
+    Two stores can exchange these short values to find the chunks in which they differ, without moving rows.
+    """
     rows = weather_deliveries(spark, data_dir)
     return fingerprint_versions(rows, SPACE_FIRST, list_versions(rows))
 
@@ -115,7 +132,11 @@ _BUCKETINGS = {"cell": BY_CELL.bucket_names, "month": BY_MONTH.bucket_names, "ce
 
 
 def chunk_reuse_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each version three bucketings would save by storing equal chunks only once."""
+    """How much of each version three bucketings would save by storing equal chunks only once.
+
+    A chunk counts as reused if any earlier version has the same content. There is one row per bucketing and
+    version.
+    """
     return reuse_by_version(weather_deliveries(spark, data_dir), SPACE_FIRST, _BUCKETINGS)
 
 
@@ -134,7 +155,11 @@ CHUNK_REUSE_BY_VERSION_SQL = " UNION ALL ".join(
 
 
 def read_version_as_of(spark: SparkSession, data_dir: str, moments: Sequence[datetime] = MONTH_STARTS) -> DataFrame:
-    """Time travel: what the version in force at each moment held for each station."""
+    """Time travel: what the version in force at each moment held for each station.
+
+    The version in force is the last one published by then. There is one row per moment and station, with its row
+    count and span of dates.
+    """
     rows = read_table(spark, data_dir, "weather_daily")
     holdings = rows.groupBy("station", VERSION).agg(
         F.count("*").alias(NUM_ROWS), F.min("date").alias("min_date"), F.max("date").alias("max_date")
@@ -153,7 +178,11 @@ FROM in_force JOIN weather_daily USING (version_ts) GROUP BY ALL
 
 
 def upsert_weather_days(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Merge the deliveries by station and day into the table in `folder`, which keeps the latest known rows."""
+    """Merge the deliveries by station and day into the table in `folder`, which keeps the latest known rows.
+
+    Unlike a version, the table keeps a day that later deliveries leave out. `first_version` says when it first
+    came.
+    """
     rows = _dated(read_table(spark, data_dir, "weather_daily"))
     return upsert_deliveries(spark, folder or new_folder(spark, "upserted"), rows, STATION_DAY)
 
@@ -166,7 +195,11 @@ WINDOW station_day AS (PARTITION BY station, date) QUALIFY version_ts = max(vers
 
 
 def station_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stable identity for each station, following shared names and positions through all versions."""
+    """A stable identity for each station, following shared names and positions through all versions.
+
+    A renumbered station would otherwise look like one that closed and another that opened. `lineage` is the
+    smallest station number among those linked.
+    """
     rows = read_table(spark, data_dir, "weather_daily")
     is_placeholder = (F.col("latitude") == 0) & (F.col("longitude") == 0)
     is_located = ~lacks_a_key(rows, ["latitude", "longitude"]) & ~is_placeholder

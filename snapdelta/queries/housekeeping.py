@@ -16,7 +16,10 @@ def _saved(plan: DataFrame, purpose: str) -> DataFrame:
 
 
 def list_chunk_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store's data files, without markers, with their keys taken apart."""
+    """The store's data files, without markers, with their keys taken apart.
+
+    This inventory is what the other housekeeping jobs start from.
+    """
     return listings.data_files(read_table(spark, data_dir, "store_objects"))
 
 
@@ -37,7 +40,10 @@ _TAGGED_FILES = rf"""(
 
 
 def parse_chunk_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The digest, the changed chunk and the version that each stored file's name tells."""
+    """The digest, the changed chunk and the version that each stored file's name tells.
+
+    The store can thus be understood from its listing alone. `kind` is chunk, diff or untagged.
+    """
     return listings.parse_tags(list_chunk_files(spark, data_dir))
 
 
@@ -50,7 +56,11 @@ FROM {_TAGGED_FILES}
 
 
 def archive_current_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the list of moves that archive every CURRENT folder under its version's stamp."""
+    """Write the list of moves that archive every CURRENT folder under its version's stamp.
+
+    This clears CURRENT for the next version. The stamp is read from the files' tags, and files with another are
+    `stray`.
+    """
     return _saved(listings.plan_archive(list_chunk_files(spark, data_dir)), "archive-moves")
 
 
@@ -65,7 +75,10 @@ FROM (
 
 
 def orphan_diff_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The diff files whose chunk is missing or empty."""
+    """The diff files whose chunk is missing or empty.
+
+    A mirror cannot apply them, so they point to a lost upload or a clean-up that went too far.
+    """
     return listings.orphan_diffs(list_chunk_files(spark, data_dir))
 
 
@@ -80,7 +93,11 @@ WHERE a.store = 'diffs' AND a.kind = 'diff' GROUP BY ALL HAVING coalesce(max(b.s
 
 
 def expire_old_versions(spark: SparkSession, data_dir: str, keep_versions: int = 2) -> DataFrame:
-    """Write the list of files that retention no longer needs."""
+    """Write the list of files that retention no longer needs.
+
+    Each table keeps CURRENT, its `keep_versions` newest archived versions, and any older chunk that a remaining
+    diff changes. Leftovers of stopped writes always go. Nothing is deleted here.
+    """
     return _saved(listings.plan_expiry(list_chunk_files(spark, data_dir), keep_versions), "expired-files")
 
 

@@ -38,7 +38,10 @@ _PLACED_AIR = sql.placed(sql.AIR_DELIVERY)
 
 
 def bucket_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every built-in bucket value of every weather row."""
+    """Every built-in bucket value of every weather row.
+
+    It shows what each key function makes of real keys. Rows that lack a key are left out.
+    """
     year_and_month = [Bucket.by_function_name("date", name) for name in ("year_str", "month_str")]
     layout = Layout("every_bucket", KEYS, (*BY_CELL.buckets, DAY_BUCKET, *year_and_month, MONTH_BUCKET))
     placed = chunks.place_rows(read_table(spark, data_dir, "weather_daily"), layout)
@@ -53,7 +56,11 @@ FROM {sql.placed("weather_daily")}
 
 
 def custom_key_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Air bucket sizes under key functions written in plain Python, whose `round` sees the exact binary value."""
+    """Air bucket sizes under key functions written in plain Python, whose `round` sees the exact binary value.
+
+    The functions replace the built-in ones, which round the decimal form: 0.15 goes to 0.1 here and to 0.2 there.
+    There is one row per source, cell and day.
+    """
     buckets = (
         Bucket("lat_bucket", "latitude", python_key_function(partial(round, ndigits=1), DoubleType())),
         Bucket("lng_bucket", "longitude", python_key_function(round, IntegerType())),
@@ -70,7 +77,11 @@ FROM {sql.AIR_NEXT} GROUP BY ALL
 
 
 def trial_spec_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each layout declared for the air dataset would bucket the delivery."""
+    """How each layout declared for the air dataset would bucket the delivery.
+
+    The number of buckets and the size of the largest tell a workable layout from one that is too fine or too
+    coarse. A layout with unsuitable keys or functions is not `usable` and gets no figures.
+    """
     return try_declared_layouts(read_table(spark, data_dir, "source_specs"), AIR, air_delivery(spark, data_dir))
 
 
@@ -106,7 +117,11 @@ FROM judged LEFT JOIN sizes USING (source, layout_no) GROUP BY source, layout_no
 
 
 def chunk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row count and the first and last keys of each air bucket in the space-first layout."""
+    """The row count and the first and last keys of each air bucket in the space-first layout.
+
+    Labels let a reader skip chunks without opening them. Each label is the whole key of one row, in descending
+    order of latitude, longitude and date.
+    """
     labels = chunks.label_buckets(air_delivery(spark, data_dir), SPACE_FIRST, [SOURCE])
     return labels.select(SOURCE, *BUCKETS, *size_and_labels())
 
@@ -115,7 +130,10 @@ CHUNK_LABELS_SQL = f"SELECT source, {sql.BUCKET}, {sql.labels(sql.SPACE_KEYS)} F
 
 
 def chunk_labels_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for every weather version, in the time-first layout sorted from old to new."""
+    """The row count and labels of each weather version's buckets, in the time-first layout sorted from old to new.
+
+    The first label is then a bucket's smallest date, latitude and longitude.
+    """
     oldest_first = replace(TIME_FIRST, descending=False)
     labels = chunks.label_buckets(read_table(spark, data_dir, "weather_daily"), oldest_first, [VERSION])
     return labels.select(VERSION, *BUCKETS, *size_and_labels())
@@ -127,14 +145,22 @@ SELECT version_ts, {sql.BUCKET}, {sql.labels(sql.TIME_KEYS, "ASC")} FROM {sql.pl
 
 
 def chunk_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every air row's position within its bucket of the space-first layout."""
+    """Every air row's position within its bucket of the space-first layout.
+
+    This is the order in which the rows are stored. Positions count from 1; rows with equal keys take them in any
+    order.
+    """
     shown = [*KEYS, "site_num", "mean_value"]
     ranked = chunks.position_in_bucket(air_delivery(spark, data_dir).select(SOURCE, *shown), SPACE_FIRST, [SOURCE])
     return ranked.select(SOURCE, *BUCKETS, POSITION, *shown)
 
 
 def split_long_chunks(spark: SparkSession, data_dir: str, max_chunk_length: int = 100) -> DataFrame:
-    """The chunks that result from cutting each map cell's air rows to a maximum length."""
+    """The chunks that result from cutting each map cell's air rows to a maximum length.
+
+    A busy site would otherwise make one chunk too large to fetch. There is one row per chunk, and only a cell's
+    last chunk may be short.
+    """
     layout = replace(BY_CELL, max_chunk_length=max_chunk_length)
     labels = chunks.label_chunks(air_delivery(spark, data_dir), layout, [SOURCE])
     return labels.select(SOURCE, *layout.bucket_names, F.col(CHUNK_SEQ).cast("int"), *size_and_labels())
@@ -147,7 +173,11 @@ FROM {sql.chunked(_PLACED_AIR, "source, lat_bucket, lng_bucket", sql.SPACE_KEYS,
 
 
 def chunk_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The digest and tag of every bucket of every weather version."""
+    """The digest and tag of every bucket of every weather version.
+
+    The digest depends on the bucket alone, so a mirror can follow a chunk from version to version. The tag adds
+    the version's stamp.
+    """
     buckets = chunks.bucket_sizes(read_table(spark, data_dir, "weather_daily"), SPACE_FIRST, [VERSION])
     uncut = buckets.withColumns({SOURCE: F.lit(WEATHER_SOURCE), CHUNK_SEQ: F.lit(0)})
     tagged = tag_chunks(uncut, WEATHER.dataset, SPACE_FIRST)
@@ -163,13 +193,20 @@ FROM {sql.placed("weather_daily")}
 
 
 def pack_small_chunks(spark: SparkSession, data_dir: str, file_length: int = 1000) -> DataFrame:
-    """A file number for every air bucket, such that neighbouring small buckets share a file."""
+    """A file number for every air bucket, such that neighbouring small buckets share a file.
+
+    A file per bucket would mean millions of tiny files. Only a bucket that is too long by itself exceeds
+    `file_length`.
+    """
     sizes = chunks.bucket_sizes(air_delivery(spark, data_dir), SPACE_FIRST, [SOURCE])
     return pack_buckets(sizes, SPACE_FIRST, [SOURCE], file_length)
 
 
 def bucket_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unevenly each air source fills its buckets."""
+    """How unevenly each air source fills its buckets.
+
+    The exact median, 99th percentile and largest bucket guide the choice of key functions and chunk length.
+    """
     return bucket_skew(air_delivery(spark, data_dir), SPACE_FIRST, [SOURCE])
 
 
@@ -183,7 +220,11 @@ FROM (SELECT source, {sql.BUCKET}, count(*) AS n FROM {_PLACED_AIR} GROUP BY ALL
 
 
 def adaptive_grid_chunks(spark: SparkSession, data_dir: str, max_rows: int = 1000) -> DataFrame:
-    """Map boxes for each air source that are finer where its rows are dense."""
+    """Map boxes for each air source that are finer where its rows are dense.
+
+    A fixed grid gives crowded and nearly empty buckets alike. Here a box is quartered until it holds at most
+    `max_rows` rows; one that no quartering can relieve is `oversized`.
+    """
     return adaptive_grid(chunks.without_null_keys(air_delivery(spark, data_dir), KEYS), [SOURCE], max_rows)
 
 

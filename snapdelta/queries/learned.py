@@ -14,7 +14,10 @@ from snapdelta.sources.readers import read_table
 
 
 def learn_spatial_buckets(spark: SparkSession, data_dir: str, num_centres: int = 16) -> DataFrame:
-    """Learn and save bucket centres from where the air rows lie, and assign every position to the nearest."""
+    """Learn and save bucket centres from where the air rows lie, and assign every position to the nearest.
+
+    Saved centres bucket later versions alike. There is one row per distinct position.
+    """
     positions = pin(centres.count_positions(read_table(spark, data_dir, "air_daily")))
     learned, folder = centres.learn_centres(positions, num_centres), new_folder(spark, "centres")
     learned.coalesce(1).write.parquet(folder)
@@ -41,7 +44,11 @@ def predict_chunk_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_layout_from_requests(
     spark: SparkSession, data_dir: str, before: str = "2020-03-15", max_chunks: int = 64
 ) -> DataFrame:
-    """Boxes for each air source under which requests like those made `before` a time read few rows."""
+    """Boxes for each air source under which requests like those made `before` a time read few rows.
+
+    Often-requested places and periods get small boxes of their own. There is one row per box, with its size and
+    bounds.
+    """
     requests = read_table(spark, data_dir, "read_requests")
     past = requests.where(F.col("requested_at") < F.lit(before).cast("timestamp_ntz"))
     return learn_boxes(air_current(spark, data_dir), past, max_chunks)

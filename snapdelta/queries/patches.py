@@ -26,7 +26,10 @@ def _patches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_patches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the patched table as a new version on top of the current one, and return its rows."""
+    """Publish the patched table as a new version on top of the current one, and return its rows.
+
+    Patches apply in version order, whatever order they were sent in. The base version stays readable.
+    """
     store, patches = new_store(spark, AIR.with_layouts(SPACE_FIRST)), _patches(spark, data_dir)
     publish_version(store, air_current(spark, data_dir), CURRENT_STAMP)
     publish_patched(store, patches, patches.agg(F.greatest(F.max(VERSION), F.lit(NEXT_STAMP))).first()[0])
@@ -37,7 +40,11 @@ APPLY_PATCHES_SQL = f"SELECT * EXCLUDE (patched_in) FROM {sql.AIR_PATCHED}"
 
 
 def squash_patches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one smallest diff that has the same effect as all the patches."""
+    """The one smallest diff that has the same effect as all the patches.
+
+    A mirror that is far behind fetches this instead of the chain. Patches that cancel out or change nothing are
+    gone.
+    """
     return squash_chain(air_current(spark, data_dir), _patches(spark, data_dir))
 
 
@@ -48,7 +55,10 @@ SQUASH_PATCHES_SQL = f"FROM {sql.LAST_PATCHES} p WHERE (action_code = 1) <> {_IN
 
 
 def check_patch_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patches that do not fit the state they apply to, a sign of a lost or foreign diff."""
+    """The patches that do not fit the state they apply to, a sign of a lost or foreign diff.
+
+    Such a patch deletes an absent row or adds a present one. `prior_patch_id` names the row's patch before it.
+    """
     return misfit_patches(air_current(spark, data_dir), _patches(spark, data_dir), keep=[SOURCE])
 
 
@@ -62,7 +72,10 @@ QUALIFY action_code = coalesce(lag(action_code) OVER same_row, in_canon::INT)
 
 
 def three_way_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new delivery merged with the patches, marking where the two disagree about a site's day."""
+    """The new delivery merged with the patches, marking where the two disagree about a site's day.
+
+    Publishing the delivery alone would undo the corrections. `origin` says which side a row comes from.
+    """
     return merge_three_ways(*air_versions(spark, data_dir), _patches(spark, data_dir), [SOURCE, *KEYS])
 
 

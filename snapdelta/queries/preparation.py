@@ -17,7 +17,11 @@ from snapdelta.sources.readers import read_table
 
 
 def validate_source_specs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve every source's ref and list the faults of the spec that it ends up with."""
+    """Resolve every source's ref and list the faults of the spec that it ends up with.
+
+    Faults such as an unknown key or a name published twice would otherwise surface halfway through a load. There
+    is one row per source, with a flag for each kind of fault.
+    """
     return audit_specs(read_table(spark, data_dir, "source_specs"))
 
 
@@ -44,7 +48,10 @@ LEFT JOIN parts p ON p.dataset = s.dataset AND p.source = coalesce(nullif(s.ref_
 
 
 def project_air_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The air delivery with its columns kept, ordered and renamed as the spec says."""
+    """The air delivery with its columns kept, ordered and renamed as the spec says.
+
+    No row or value changes. This is the form in which the delivery is hashed, compared and published.
+    """
     return air_delivery(spark, data_dir)
 
 
@@ -52,7 +59,10 @@ PROJECT_AIR_COLUMNS_SQL = f"FROM {sql.AIR_DELIVERY}"
 
 
 def expand_weather_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather deliveries in their published columns, with the six-digit weather code as six booleans."""
+    """The weather deliveries in their published columns, with the six-digit weather code as six booleans.
+
+    A code that lost its leading zeros on the way gives the same flags, so it does not show up as a change.
+    """
     return weather_deliveries(spark, data_dir)
 
 
@@ -60,7 +70,10 @@ EXPAND_WEATHER_FLAGS_SQL = f"FROM {sql.WEATHER_DELIVERIES}"
 
 
 def row_superkeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The superkey of every delivered air row, beside a few columns to recognise the row by."""
+    """The superkey of every delivered air row, beside a few columns to recognise the row by.
+
+    The superkey is the SHA-1 of the published values. It lets a mirror identify rows without holding them.
+    """
     keyed = with_superkey(air_delivery(spark, data_dir), AIR.columns)
     return keyed.select(SOURCE, "site_num", "date", "mean_value", SUPERKEY)
 
@@ -69,13 +82,20 @@ ROW_SUPERKEYS_SQL = f"SELECT source, site_num, date, mean_value, {sql.AIR_SUPERK
 
 
 def safe_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct delivered air row with its number of copies and a key that no other row has."""
+    """Every distinct delivered air row with its number of copies and a key that no other row has.
+
+    Unlike the superkey, `row_key` tells null from empty text and sees where one column ends and the next begins.
+    """
     rows = air_delivery(spark, data_dir)
     return count_copies(n_copies=rows).withColumn("row_key", row_key(rows, rows.columns))
 
 
 def superkey_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The superkeys that stand for several different air rows, whose changes a diff by superkey would miss."""
+    """The superkeys that stand for several different air rows, whose changes a diff by superkey would miss.
+
+    Both versions are pooled. `n_variants` counts the different rows; `n_new` and `n_canon` count each version's
+    rows.
+    """
     shared = shared_superkeys(air_current(spark, data_dir), air_delivery(spark, data_dir), [SOURCE])
     return shared.selectExpr(SOURCE, SUPERKEY, "n_variants", f"{NEW_COPIES} AS n_new", f"{OLD_COPIES} AS n_canon")
 
@@ -89,7 +109,11 @@ GROUP BY source, row_sha1 HAVING n_variants > 1
 
 
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the air rows that no layout can place apart from the others, and count both per source."""
+    """Write the air rows that no layout can place apart from the others, and count both per source.
+
+    A row cannot be placed if its latitude, longitude or date is null or NaN. The counts per key show which is to
+    blame.
+    """
     rows, folder = read_table(spark, data_dir, "air_daily"), new_folder(spark, "null-keys")
     counts = set_aside_null_keys(rows, ["latitude", "longitude", "date_local"], [SOURCE], folder)
     return counts.withColumnRenamed("n_no_date_local", "n_no_date")
@@ -105,7 +129,10 @@ FROM {sql.AIR_DELIVERY} GROUP BY source
 
 
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station days that a weather delivery holds more than once, as copies or as conflicting rows."""
+    """The station days that a weather delivery holds more than once, as copies or as conflicting rows.
+
+    Copies are harmless, since diffs work on distinct rows. `conflicting` marks the days that need a decision.
+    """
     dated = read_table(spark, data_dir, "weather_daily").where(F.col("date").isNotNull())
     return repeated_keys(dated, [VERSION, "station", "date"])
 

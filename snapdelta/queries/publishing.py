@@ -70,7 +70,12 @@ def _manifest_sql(table: Table, rows: str) -> str:
 
 
 def publish_air_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the four air sources from their raw files in both layouts, and return the manifest."""
+    """Publish the four air sources from their raw files in both layouts, and return the manifest.
+
+    This is the whole path from landed files to a readable version: check, type, rename, hash, lay out, tag. There
+    is one row per chunk, with its bucket, tag, size and labels. Rejected files and malformed records are reported
+    in the store.
+    """
     return _publish_landed(spark, data_dir, "epa_aqs", "air_files")
 
 
@@ -78,7 +83,11 @@ PUBLISH_AIR_DATASET_SQL = _manifest_sql(AIR, sql.loaded_rows("air_files", AIR, "
 
 
 def publish_weather_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the weather source from its raw files in both layouts, and return the manifest."""
+    """Publish the weather source from its raw files in both layouts, and return the manifest.
+
+    Only the spec differs from the air dataset: it also turns the weather code into flags. There is one row per
+    chunk.
+    """
     return _publish_landed(spark, data_dir, "noaa", "weather_files").drop(SOURCE)
 
 
@@ -88,7 +97,11 @@ PUBLISH_WEATHER_DATASET_SQL = "SELECT * EXCLUDE (source) FROM ({})".format(
 
 
 def publish_new_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the earthquake catalogue, which has no spec yet, and return its buckets with their labels."""
+    """Publish the earthquake catalogue, which has no spec yet, and return its buckets with their labels.
+
+    Names and types are inferred once and saved, so that later deliveries hash and compare like the first. Records
+    without a usable time and position are set aside.
+    """
     text = landed_csv(spark, data_dir, "quake_files")
     store = onboard_source(spark, QUAKES, text, new_folder(spark, "store"), NEXT_STAMP).store
     # The keys are named after the files' headers; the cast gives them their usual names.
@@ -116,7 +129,11 @@ def _store_with_current_air(spark: SparkSession, data_dir: str) -> TableStore:
 
 
 def publish_next_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the air delivery over the current version; per bucket, count both versions and their stored diff."""
+    """Publish the air delivery over the current version; per bucket, count both versions and their stored diff.
+
+    The counts come from the finished store: `archived_rows` and `current_rows` from the two manifests,
+    `n_additions` and `n_deletions` from the diff that mirrors will fetch.
+    """
     store = _store_with_current_air(spark, data_dir)
     version = publish.publish_version(store, air_delivery(spark, data_dir), NEXT_STAMP)
     bucket = [SOURCE, *BUCKETS]
@@ -139,7 +156,11 @@ GROUP BY ALL
 
 
 def rewrite_changed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the air delivery by writing only changed chunks; per bucket, tell which version's files hold it."""
+    """Publish the air delivery by writing only changed chunks; per bucket, tell which version's files hold it.
+
+    A bucket whose rows are the same, copies included, keeps its old files, which saves most of the writing when a
+    delivery changes little. `status` is new, changed, unchanged or removed.
+    """
     store = _store_with_current_air(spark, data_dir)
     report = publish_changed_chunks(store, air_delivery(spark, data_dir), NEXT_STAMP)[SPACE_FIRST.name]
     bucket = [SOURCE, *BUCKETS]
@@ -198,7 +219,11 @@ def _store_with_weather_history(spark: SparkSession, data_dir: str) -> TableStor
 
 
 def publish_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all weather deliveries as a chain of versions with diffs, and list the chain."""
+    """Publish all weather deliveries as a chain of versions with diffs, and list the chain.
+
+    There is one row per version, with its predecessor, size and diff counts. The first diff adds every row, so
+    the diffs alone can rebuild any version.
+    """
     return version_history(_store_with_weather_history(spark, data_dir))
 
 
@@ -216,7 +241,11 @@ FROM {sql.VERSION_CHAIN} LEFT JOIN stored USING (version_ts) LEFT JOIN changed U
 
 
 def rollback_version(spark: SparkSession, data_dir: str, versions_back: int = 2) -> DataFrame:
-    """Undo the latest weather deliveries by republishing an earlier version; return the diff for mirrors."""
+    """Undo the latest weather deliveries by republishing an earlier version; return the diff for mirrors.
+
+    The store stays append-only: the version `versions_back` before the current one, or else the oldest, returns
+    under a new stamp. Action 1 marks rows that come back, action 0 rows that go.
+    """
     store = _store_with_weather_history(spark, data_dir)
     stamps = store.stamps()
     if not stamps:
@@ -241,7 +270,10 @@ FROM (
 
 
 def catch_up_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a copy of the oldest weather version up to date from the store's diffs alone."""
+    """Bring a copy of the oldest weather version up to date from the store's diffs alone.
+
+    The result is the current version's distinct rows, obtained without reading that version.
+    """
     store = _store_with_weather_history(spark, data_dir)
     oldest = min(store.stamps(), default=None)
     if oldest is None:
@@ -256,7 +288,10 @@ WHERE version_ts = (SELECT max(version_ts) FROM weather_daily)
 
 
 def read_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every weather delivery as it came, and read the current one back from its own files."""
+    """Store every weather delivery as it came, and read the current one back from its own files.
+
+    The greatest stamp is current. Its rows come back untouched, with repeats and null keys.
+    """
     store, deliveries = new_store(spark, WEATHER), read_table(spark, data_dir, "weather_daily")
     publish.archive_deliveries(store, deliveries)
     current = store.current_stamp()

@@ -29,7 +29,10 @@ _CLOSED_REQUESTS = f"""(
 
 
 def serve_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every request, how many rows and positions of the current air version match, and over which dates."""
+    """For every request, how many rows and positions of the current air version match, and over which dates.
+
+    All requests are answered together from summaries of the rows. One that matches nothing gets zeros.
+    """
     return answer_requests(read_table(spark, data_dir, "read_requests"), air_current(spark, data_dir))
 
 
@@ -44,7 +47,11 @@ GROUP BY request_id
 
 
 def prune_chunks_by_labels(spark: SparkSession, data_dir: str, chunk_length: int = 1000) -> DataFrame:
-    """How many chunks and rows every request must read if the air rows are ordered by place or by time."""
+    """How many chunks and rows every request must read if the air rows are ordered by place or by time.
+
+    Only the chunks' labels are consulted, as a reader would. Comparing the two layouts shows which serves a
+    request better.
+    """
     requests, rows = read_table(spark, data_dir, "read_requests"), air_current(spark, data_dir)
 
     def reading_under(name: str) -> DataFrame:

@@ -19,7 +19,11 @@ from snapdelta.streaming.patch_feed import PatchActivity, PatchedMirror
 
 
 def stream_load_csv_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Load the weather files as they land, each exactly once, and return the ledger."""
+    """Load the weather files as they land, each exactly once, and return the ledger.
+
+    The ledger has one row per CSV file: whether it was loaded, rejected or empty, and its good and malformed
+    records.
+    """
     loader = CsvLoader(spark, folder or new_folder(spark, "csv-loader"), WEATHER, [FILE_ID, "folder"])
     drain(loader.writer(stream_table(spark, data_dir, "weather_files")))
     return loader.read()
@@ -38,7 +42,10 @@ USING (file_id)
 
 
 def stream_chunk_labels(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep the time-first manifest current while the air delivery streams in, and return it."""
+    """Keep the time-first manifest current while the air delivery streams in, and return it.
+
+    Bucket sizes and labels are known before the delivery is complete. Rows count however late they come.
+    """
     manifest = LiveManifest(spark, folder or new_folder(spark, "live-manifest"), TIME_FIRST, [SOURCE])
     drain(manifest.writer(to_published(stream_table(spark, data_dir, "air_daily"), AIR, [SOURCE])))
     return manifest.read().select(SOURCE, *BUCKETS, *size_and_labels())
@@ -50,7 +57,10 @@ SELECT source, {sql.BUCKET}, {sql.labels(sql.TIME_KEYS)} FROM {sql.placed(sql.AI
 
 
 def stream_apply_patches(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep a mirror of the current air version up to date from the patch feed, and return its rows."""
+    """Keep a mirror of the current air version up to date from the patch feed, and return its rows.
+
+    A row's newest patch decides, so late and repeated patches do no harm. `patched_in` is that patch's version.
+    """
     mirror = PatchedMirror(spark, folder or new_folder(spark, "mirror"), [SOURCE, *AIR.columns])
     mirror.start_from(air_current(spark, data_dir))
     drain(mirror.writer(stream_table(spark, data_dir, "air_patches")))
@@ -61,7 +71,10 @@ STREAM_APPLY_PATCHES_SQL = f"FROM {sql.AIR_PATCHED}"
 
 
 def stream_first_seen_rows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Turn the full weather re-deliveries into a feed that has each distinct row once, and return the feed."""
+    """Turn the full weather re-deliveries into a feed that has each distinct row once, and return the feed.
+
+    Consumers that only append need not see the same row with every delivery. A revised row counts as a new one.
+    """
     feed = FirstSeenFeed(spark, folder or new_folder(spark, "first-seen"))
     drain(feed.writer(without_null_keys(to_published(stream_table(spark, data_dir, "weather_daily"), WEATHER), KEYS)))
     return feed.read()
@@ -71,7 +84,11 @@ STREAM_FIRST_SEEN_ROWS_SQL = f"SELECT DISTINCT {sql.WEATHER_COLUMNS} FROM {sql.W
 
 
 def stream_patch_activity(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Count the patch feed's additions and deletions per source and hour of sending."""
+    """Count the patch feed's additions and deletions per source and hour of sending.
+
+    A patch that is sent twice counts once. The oldest and newest version of each hour show how far out of order
+    the feed is.
+    """
     activity = PatchActivity(spark, folder or new_folder(spark, "patch-activity"))
     drain(activity.writer(stream_table(spark, data_dir, "air_patches")))
     return activity.read()
@@ -86,7 +103,10 @@ FROM (SELECT DISTINCT * FROM air_patches) GROUP BY ALL
 
 
 def stream_upload_batches(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Group the landing air files into deliveries by the pauses between them, and stamp each delivery."""
+    """Group the landing air files into deliveries by the pauses between them, and stamp each delivery.
+
+    A pause of more than half an hour ends a delivery. A file that arrives late may join two of them.
+    """
     batches = UploadBatches(spark, folder or new_folder(spark, "upload-batches"))
     drain(batches.writer(stream_table(spark, data_dir, "air_files")))
     return batches.read()

@@ -118,7 +118,7 @@ def label_files(stored: DataFrame, layout: Layout, folders: Sequence[str]) -> Da
     """
     keys = stored.select(
         *folders,
-        *layout.keys,
+        *map(quoted, layout.keys),
         F.col("_metadata.file_name").alias(FILENAME),
         F.col("_metadata.file_size").alias("size_bytes"),
     )

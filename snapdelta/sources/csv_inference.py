@@ -40,13 +40,17 @@ def _fitting_types(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
 
 
-def infer_types(texts: DataFrame) -> DataFrame:
-    """Per field `position`, from 1: the `inferred_type`, `n_values` and `n_nulls`.
+def infer_types(texts: DataFrame, width: int) -> DataFrame:
+    """Per field `position`, from 1 to `width`: the `inferred_type`, `n_values` and `n_nulls`.
 
     The type is the first of int, bigint, double, date, timestamp and boolean that fits all values, else string.
     """
-    inferred = _type_name(F.col("_rank")).alias("inferred_type")
-    return _fitting_types(texts, []).select(POSITION, inferred, "n_values", "n_nulls")
+    positions = texts.sparkSession.range(1, width + 1, numPartitions=1).select(F.col("id").cast("int").alias(POSITION))
+    return (
+        positions.join(_fitting_types(texts, []), POSITION, "left")
+        .select(POSITION, _type_name(F.col("_rank")).alias("inferred_type"), "n_values", "n_nulls")
+        .fillna({"inferred_type": "string", "n_values": 0, "n_nulls": 0})
+    )
 
 
 def type_drift(texts: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from snapdelta.columns import NUM_ROWS
 from snapdelta.functions.hashing import row_key
+from snapdelta.functions.names import quoted
 from snapdelta.layout import Layout
 from snapdelta.operators.chunks import label_aggregates, place_rows
 from snapdelta.streaming.base import RunningAggregate, StreamingJob
@@ -21,7 +22,7 @@ class LiveManifest(RunningAggregate):
         self.layout = layout
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        label = F.struct(*self.layout.keys)
+        label = F.struct(*map(quoted, self.layout.keys))
         aggregates = [F.count("*").alias(NUM_ROWS), *label_aggregates(self.layout, label, label)]
         return self._store_updates(place_rows(rows, self.layout).groupBy(*self.key).agg(*aggregates))
 

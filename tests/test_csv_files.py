@@ -180,6 +180,14 @@ def test_a_new_source_keeps_the_types_of_its_first_load(spark, tmp_path):
     assert tuples(spark.read.parquet(second.skipped_folder).select("line_no", "reason")) == [(3, "bad_value")]
 
 
+def test_a_new_source_with_clashing_dotted_and_missing_names_is_still_published(spark, tmp_path):
+    source = NewSource("lab", "events", width=7, time_position=1, latitude_position=2, longitude_position=3)
+    contents = {"1.csv": "Date,Pos.Lat,Pos-Lng,A b,a_b,,Source\n2020-01-01T01:02:03,1,2,3,4,5,x"}
+    store = onboard_source(spark, source, CsvText.from_contents(landed(spark, contents)), str(tmp_path), V1).store
+    assert store.table.columns == ["date_1", "date", "pos.lat", "pos-lng", "a_b", "a_b_5", "field_6", "source_7"]
+    assert [row[3:] for row in tuples(store.read())] == [(1.0, 2.0, 3, 4, 5, "x")]
+
+
 @pytest.mark.parametrize("flags", [[], ["--reuse-chunks"]])
 def test_command_line(spark, tmp_path, spec_file, capsys, caplog, flags):
     store = ["--store", str(tmp_path / "store")]

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from snapdelta.queries import chunk_files, csv_loading, history, learned, patches, publishing, reading
+from tests.support import tuples
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +25,7 @@ def empty_dir(data_dir, tmp_path_factory):
         (publishing.rollback_version, 26),
         (publishing.catch_up_mirror, 24),
         (publishing.read_current_version, 22),
-        (csv_loading.load_merged_csv, 24),
+        (csv_loading.merge_csv_folders, 6),
         (chunk_files.write_parquet_chunks, 27),
         (history.row_validity_history, 26),
         (patches.apply_patches, 26),
@@ -35,3 +36,8 @@ def empty_dir(data_dir, tmp_path_factory):
 def test_empty_tables_give_empty_results(spark, empty_dir, job, width):
     result = job(spark, empty_dir)
     assert len(result.columns) == width and result.isEmpty()
+
+
+def test_fields_without_values_are_inferred_as_text(spark, empty_dir):
+    inferred = sorted(tuples(csv_loading.infer_csv_schema(spark, empty_dir)))
+    assert inferred == [(position, "string", 0, 0) for position in range(1, 12)]
