@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdelta.functions.hashing import row_hash
+from snapdelta.functions.names import quoted
+from snapdelta.operators.skew import fits_broadcast
 
 ROWS_PER_BLOCK = 32
 
@@ -36,9 +38,14 @@ def build_filter(rows: DataFrame) -> DataFrame:
 
 def certainly_absent(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """The distinct rows that the summarised version certainly lacks."""
-    any_block = blocks.select("num_blocks").first()
-    probes = _hashed(rows, any_block["num_blocks"] if any_block else 1)
+    (num_blocks,) = blocks.select("num_blocks").first() or (1,)
     all_set = reduce(and_, [F.col(word).bitwiseAND(_bit_for_word(index)) != 0 for index, word in enumerate(_WORDS)])
-    # Both sides enter the join straight from a shuffle, so adaptive execution can split a flooded block.
-    absent = probes.join(blocks, "block", "left").where(~F.coalesce(all_set, F.lit(False)))
-    return absent.select(*rows.columns).distinct()
+
+    def absent(probes: DataFrame, summary: DataFrame) -> DataFrame:
+        looked_up = _hashed(probes, num_blocks).join(summary, "block", "left")
+        return looked_up.where(~F.coalesce(all_set, F.lit(False))).select(*map(quoted, rows.columns))
+
+    if fits_broadcast(num_blocks):
+        return absent(rows, F.broadcast(blocks)).distinct()
+    # All copies of a row would meet at its block, so they are removed before the join shuffles them.
+    return absent(rows.distinct(), blocks)

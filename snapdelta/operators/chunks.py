@@ -147,6 +147,7 @@ class ChunkedRows:
 
     rows: DataFrame
     num_rows: int
+    bucket_sizes: DataFrame
 
 
 def assign_chunks(rows: DataFrame, layout: Layout, scope: Sequence[str], sizes: DataFrame | None = None) -> ChunkedRows:
@@ -155,10 +156,11 @@ def assign_chunks(rows: DataFrame, layout: Layout, scope: Sequence[str], sizes:
     Pass the buckets' `sizes` if they are at hand.
     """
     length = layout.max_chunk_length
-    parts = _rank_long_buckets(rows, layout, scope, bucket_sizes(rows, layout, scope) if sizes is None else sizes)
+    sizes = bucket_sizes(rows, layout, scope) if sizes is None else sizes
+    parts = _rank_long_buckets(rows, layout, scope, sizes)
     whole = {CHUNK_SEQ: F.lit(0).cast("bigint"), BUCKET_CHUNKS: F.lit(1)}
     cut = {CHUNK_SEQ: F.expr(f"{POSITION} div {length}"), BUCKET_CHUNKS: F.expr(f"({GROUP_SIZE} - 1) div {length} + 1")}
-    return ChunkedRows(parts.with_columns(whole, cut), parts.num_rows)
+    return ChunkedRows(parts.with_columns(whole, cut), parts.num_rows, sizes)
 
 
 def assign_and_label_chunks(

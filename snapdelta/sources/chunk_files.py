@@ -6,7 +6,7 @@ files, and refuses a folder that exists already. No task writes more than a boun
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -16,12 +16,9 @@ from snapdelta.functions.tags import partition_id_of
 from snapdelta.layout import Layout
 from snapdelta.operators.chunks import BUCKET_CHUNKS, assign_and_label_chunks, assign_chunks, label_groups, place_rows
 from snapdelta.operators.ordering import GROUP_SIZE, POSITION, number_rows, partition_in_order
+from snapdelta.operators.placement import TASK, Placement
 from snapdelta.sources.readers import CSV_QUOTING, list_data_files
 
-# A writing task gets about this many rows; small tables are still spread over the idle cores.
-ROWS_PER_TASK = 1_000_000
-MIN_ROWS_PER_TASK = 50_000
-
 # Null is written as \N, as databases do in their dumps, so that an empty field can stand for empty text.
 CSV_NULL = r"\N"
 _CSV_OPTIONS = {
@@ -35,18 +32,6 @@ _CSV_OPTIONS = {
 }
 
 
-def _num_tasks(spark: SparkSession, num_rows: int) -> int:
-    on_idle_cores = min(num_rows // MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
-    return max(num_rows // ROWS_PER_TASK, on_idle_cores, 1)
-
-
-def _task_of_chunk(layout: Layout, scope: Sequence[str], num_tasks: int) -> Column:
-    """Buckets are hashed to tasks. A long bucket is dealt out from there in runs of consecutive chunks."""
-    run = max(MIN_ROWS_PER_TASK // layout.max_chunk_length, 1)
-    start = F.pmod(F.xxhash64(F.lit(0), *scope, *layout.bucket_names), F.lit(num_tasks))
-    return ((start + F.expr(f"{CHUNK_SEQ} div {run}")) % num_tasks).cast("int")
-
-
 def _own_columns(rows: DataFrame) -> list[str]:
     return [quoted(name) for name in rows.columns]
 
@@ -59,10 +44,10 @@ def write_packed_chunks(rows: DataFrame, layout: Layout, scope: Sequence[str], f
     """
     spark = rows.sparkSession
     chunked, labels = assign_and_label_chunks(rows, layout, scope)
-    num_tasks = _num_tasks(spark, chunked.num_rows)
-    task = _task_of_chunk(layout, scope, num_tasks)
+    placement = Placement(chunked, layout, scope)
     (
-        chunked.rows.repartitionById(num_tasks, task)
+        placement.with_task(chunked.rows)
+        .repartitionById(placement.num_tasks, TASK)
         .sortWithinPartitions(*scope, *layout.ordered(*layout.bucket_names), CHUNK_SEQ, *layout.sort_order())
         .select(*_own_columns(rows))
         .write.partitionBy(*scope)
@@ -71,10 +56,10 @@ def write_packed_chunks(rows: DataFrame, layout: Layout, scope: Sequence[str], f
     )
     files = list_data_files(spark, folder, rows.select(*scope).schema).select(
         *scope,
-        partition_id_of(F.col(FILENAME)).alias("_task"),
+        partition_id_of(F.col(FILENAME)).alias(TASK),
         F.substring_index("path", "/", -len(scope) - 1).alias(FILENAME),
     )
-    return labels.withColumn("_task", task).join(files, [*scope, "_task"], "left").drop("_task")
+    return placement.with_task(labels).join(files, [*scope, TASK], "left").drop(TASK)
 
 
 def write_grouped_files(rows: DataFrame, layout: Layout, scope: Sequence[str], folder: str) -> None:
@@ -83,12 +68,12 @@ def write_grouped_files(rows: DataFrame, layout: Layout, scope: Sequence[str], f
     A file may hold many buckets, and a bucket lies in at most one file that is not full.
     """
     chunked = assign_chunks(rows, layout, scope)
-    num_tasks = _num_tasks(rows.sparkSession, chunked.num_rows)
+    placement = Placement(chunked, layout, scope)
     # A task leaves only its last file short. Full chunks go to tasks of their own, which leave none short.
     is_full = F.col(CHUNK_SEQ) < F.col(BUCKET_CHUNKS) - 1
-    task = _task_of_chunk(layout, scope, num_tasks) + num_tasks * is_full.cast("int")
     (
-        chunked.rows.repartitionById(2 * num_tasks, task)
+        placement.with_task(chunked.rows)
+        .repartitionById(2 * placement.num_tasks, 2 * F.col(TASK) + is_full.cast("int"))
         .sortWithinPartitions(*scope, *layout.sort_order())
         .select(*_own_columns(rows))
         .write.partitionBy(*scope)

@@ -1,7 +1,9 @@
 """What the streaming jobs share: their folder, and output that takes every batch exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,6 +18,20 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def once_per_key(stream: DataFrame, key: str) -> DataFrame:
+    """Let through the first row of every `key`, remembering the keys across batches and restarts.
+
+    Spark's streaming deduplication shuffles all copies of a row to one task. Repeats are therefore first
+    dropped within each Arrow batch, where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 class StreamingJob:
     """A job whose output and checkpoint lie in `folder`."""
 

@@ -11,7 +11,7 @@ from snapdelta.functions.hashing import row_key
 from snapdelta.functions.names import quoted
 from snapdelta.layout import Layout
 from snapdelta.operators.chunks import label_aggregates, place_rows
-from snapdelta.streaming.base import RunningAggregate, StreamingJob
+from snapdelta.streaming.base import RunningAggregate, StreamingJob, once_per_key
 
 
 class LiveManifest(RunningAggregate):
@@ -35,7 +35,7 @@ class FirstSeenFeed(StreamingJob):
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         keyed = rows.withColumn("_row_key", F.unhex(row_key(rows, rows.columns)))
-        first_seen = keyed.dropDuplicates(["_row_key"]).drop("_row_key")
+        first_seen = once_per_key(keyed, "_row_key").drop("_row_key")
         return self._writer(first_seen).format("parquet").option("path", f"{self.folder}/rows")
 
     def read(self) -> DataFrame:

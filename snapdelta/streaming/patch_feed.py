@@ -11,7 +11,7 @@ from snapdelta.columns import ACTION, SOURCE, VERSION
 from snapdelta.operators.diff import action_counts
 from snapdelta.operators.patches import PATCH_ID, apply_chain, deciding_patches
 from snapdelta.sources.batch_table import BatchTable
-from snapdelta.streaming.base import RunningAggregate, StreamingJob
+from snapdelta.streaming.base import RunningAggregate, StreamingJob, once_per_key
 
 
 class PatchedMirror(StreamingJob):
@@ -52,8 +52,7 @@ class PatchActivity(RunningAggregate):
 
     def writer(self, patches: DataFrame) -> DataStreamWriter:
         hours = (
-            patches.select(PATCH_ID, SOURCE, "sent_at", ACTION, VERSION)
-            .dropDuplicates([PATCH_ID])
+            once_per_key(patches.select(PATCH_ID, SOURCE, "sent_at", ACTION, VERSION), PATCH_ID)
             .groupBy(SOURCE, F.window("sent_at", "1 hour")["start"].alias("window_start"))
             .agg(*action_counts(), F.min(VERSION).alias("oldest_version"), F.max(VERSION).alias("newest_version"))
         )

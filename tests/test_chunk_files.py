@@ -7,7 +7,7 @@ from itertools import batched, groupby
 import pyarrow.parquet as pq
 import pytest
 
-from snapdelta.operators import skew
+from snapdelta.operators import placement, skew
 from snapdelta.operators.chunks import label_chunks, position_in_bucket
 from snapdelta.sources import chunk_files
 from tests.support import NAN, bag, frame, month_layout, place_layout, random_readings, tuples
@@ -20,8 +20,8 @@ UNPLACEABLE = [("a", NAN, 20.0, date(2019, 1, 1), 1.0, ""), ("b", 1.0, None, Non
 
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch):
-    monkeypatch.setattr(chunk_files, "ROWS_PER_TASK", 200)
-    monkeypatch.setattr(chunk_files, "MIN_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(placement, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(placement, "MIN_ROWS_PER_TASK", 200)
 
 
 def bucket_of(row):
@@ -86,6 +86,18 @@ def test_every_chunk_lies_whole_and_sorted_in_the_file_that_its_manifest_names(s
     assert len({row[-1] for row in placed if row[:4] == ("a", 10.0, 20, "2019_01")}) > 1
 
 
+@pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0], ids=["by bands", "too many bands"])
+def test_tasks_are_evenly_filled_and_keep_bands_together_if_they_can(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    rows = [("a", float(lat), float(lng), date(2019, 1, 1), 1.0, "") for lat in range(40) for lng in range(50)]
+    chunk_files.write_packed_chunks(frame(spark, rows), place_layout(), ["source"], str(tmp_path / "out"))
+    files = [rows_in(file) for file in sorted(tmp_path.rglob("*.parquet"))]
+    assert bag(row for members in files for row in members) == bag(rows)
+    assert len(files) == 10 and all(150 <= len(members) <= 250 for members in files)
+    if broadcast_rows:
+        assert [{row[1] for row in members} for members in files] == list(map(set, batched(range(39, -1, -1), 4)))
+
+
 @pytest.mark.parametrize("length", [20, 100])
 def test_a_bucket_lies_in_at_most_one_file_that_is_not_full(spark, tmp_path, length):
     chunk_files.write_grouped_files(frame(spark, ROWS), place_layout(length), ["source"], str(tmp_path / "out"))

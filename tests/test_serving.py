@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from snapdelta import TableStore, publish_changed_chunks, publish_version, read_range
+from snapdelta.operators import placement
 from snapdelta.plans import serving
 from snapdelta.sources import chunk_files
 from tests.support import bag, frame, month_layout, place_layout, random_readings, reading_table
@@ -21,8 +22,8 @@ def store(spark, tmp_path_factory):
     """Two versions in many small files, the second of which reuses most chunks of the first."""
     store = TableStore(spark, str(tmp_path_factory.mktemp("store")), reading_table(place_layout(), month_layout(100)))
     with pytest.MonkeyPatch.context() as patched:
-        patched.setattr(chunk_files, "ROWS_PER_TASK", 50)
-        patched.setattr(chunk_files, "MIN_ROWS_PER_TASK", 50)
+        patched.setattr(placement, "ROWS_PER_TASK", 50)
+        patched.setattr(placement, "MIN_ROWS_PER_TASK", 50)
         publish_version(store, frame(spark, FIRST), V1)
         publish_changed_chunks(store, frame(spark, SECOND), V2)
     return store

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapdelta import Bucket, Layout
-from snapdelta.operators import bloom, sketches
+from snapdelta.operators import bloom, sketches, skew
 from tests.support import tuples
 
 
@@ -39,7 +39,9 @@ def test_hot_buckets_among_many_cold_ones(spark):
     assert {bucket: size for _, bucket, size in tuples(hot)} == pytest.approx({-1: 150_000, -2: 5_000}, abs=1_250)
 
 
-def test_bloom_filter_is_small_and_misses_few_new_rows(spark):
+@pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0])
+def test_bloom_filter_is_small_and_misses_few_new_rows(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     blocks = bloom.build_filter(spark.range(200_000))
     assert blocks.count() <= 200_000 / 30
     absent = bloom.certainly_absent(spark.range(100_000, 300_000), blocks)
