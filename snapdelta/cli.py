@@ -18,6 +18,7 @@ from snapdelta.plans.loading import check_sources
 from snapdelta.plans.revise import roll_back
 from snapdelta.plans.serving import export_csv, export_manifest
 from snapdelta.session import build_session
+from snapdelta.sources.csv_text import CSV_NAMES
 from snapdelta.sources.readers import read_landed_files, stream_landed_files
 from snapdelta.sources.store import TableStore
 from snapdelta.spec import Dataset, Source, Table
@@ -54,14 +55,15 @@ def merge(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) ->
     """Join the small CSV files of each source into one file per folder."""
     for source, table in _plain_csv_sources(dataset):
         output, report = (f"{options.output}/{area}/{source.name}" for area in ("merged", "report"))
-        merge_folders(read_landed_files(spark, source.path), table.header, output, report).show(truncate=False)
+        landed = read_landed_files(spark, source.path, CSV_NAMES)
+        merge_folders(landed, table.header, output, report).show(truncate=False)
 
 
 def load(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) -> None:
     """Load the CSV files that have landed since the last call with the same output folder."""
     for source, table in _plain_csv_sources(dataset):
         loader = CsvLoader(spark, f"{options.output}/{source.name}", table)
-        drain(loader.writer(stream_landed_files(spark, source.path)))
+        drain(loader.writer(stream_landed_files(spark, source.path, CSV_NAMES)))
 
 
 def publish(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) -> None:

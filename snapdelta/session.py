@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 T = TypeVar("T")
 
-DEFAULT_SETTINGS = {
+# Settings that must be in place before Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Checkpoint files go away once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen others.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM interprets longer methods instead of compiling them, which makes wide rows several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streaming jobs never expire state, so it is kept on disk and checkpointed as a log of changes.
@@ -21,17 +28,17 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Checkpoint files go away once no DataFrame refers to them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every expression makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the default settings. Cluster sizing is left to spark-submit."""
-    builder = SparkSession.builder.appName("snapdelta").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a session with the settings above. Cluster sizing is left to spark-submit."""
+    builder = SparkSession.builder.appName("snapdelta").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

@@ -23,6 +23,7 @@ LINE_NO = "line_no"
 LINE = "line"
 
 CSV_SUFFIX = ".csv"
+CSV_NAMES = f"*{CSV_SUFFIX}"
 
 # A file up to this size is read as one value; a larger one is read in blocks by several tasks.
 WHOLE_FILE_BYTES = 16 * 2**20
@@ -78,13 +79,14 @@ class _FileBlocks:
     @classmethod
     def of(cls, text: DataFrame, dialect: dict[str, Column]) -> _FileBlocks:
         """Index the lines of a text scan. They are pinned, since another scan might cut the files elsewhere."""
+        without_return = F.expr("if(endswith(value, char(13)), left(value, length(value) - 1), value)")
         lines = pin(
             text.select(
                 F.col("_metadata.file_path").alias(FILE_ID),
                 F.col("_metadata.file_block_start").alias("_block"),
                 F.monotonically_increasing_id().alias("_id"),
-                F.replace(F.concat("value", F.lit("\n")), F.lit("\r\n"), F.lit("\n")).alias(LINE),
-            ).withColumn(LINE, F.rtrim(LINE, F.lit("\n")))
+                without_return.alias(LINE),
+            )
         )
         # Ids are consecutive within a block, so one shift per block turns them into line numbers.
         file = Window.partitionBy(FILE_ID)
@@ -145,12 +147,12 @@ class CsvText:
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ) -> CsvText:
         """Take the *.csv files, of any size, of a folder or glob and its subfolders. `file_id` is the path."""
-        pattern, dialect = f"*{CSV_SUFFIX}", {"delimiter": F.lit(delimiter), "has_header": F.lit(has_header)}
-        landed, is_small = read_landed_files(spark, path, pattern), F.col("size_bytes") <= whole_file_bytes
+        dialect = {"delimiter": F.lit(delimiter), "has_header": F.lit(has_header)}
+        landed, is_small = read_landed_files(spark, path, CSV_NAMES), F.col("size_bytes") <= whole_file_bytes
         small = _whole_files(landed.where(is_small).select(FILE_ID, CONTENT), dialect)
         if landed.where(~is_small).isEmpty():
             return cls((small,))
-        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
+        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=CSV_NAMES)
         return cls((small, _FileBlocks.of(text.where(F.col("_metadata.file_size") > whole_file_bytes), dialect)))
 
     @property

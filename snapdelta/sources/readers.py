@@ -67,9 +67,11 @@ def read_landed_files(spark: SparkSession, path: str, name_pattern: str = "*") -
     return _as_landed(spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern))
 
 
-def stream_landed_files(spark: SparkSession, path: str, max_files_per_batch: int = 10_000) -> DataFrame:
+def stream_landed_files(
+    spark: SparkSession, path: str, name_pattern: str = "*", max_files_per_batch: int = 10_000
+) -> DataFrame:
     """The same table as a stream, which picks up files as they land."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}
+    options = {"recursiveFileLookup": True, "pathGlobFilter": name_pattern, "maxFilesPerTrigger": max_files_per_batch}
     return _as_landed(spark.readStream.load(path, "binaryFile", _BINARY_FILE_SCHEMA, **options))
 
 
