@@ -1,25 +1,20 @@
 """Join the many small CSV files of each folder into one file with a single header."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdelta.columns import CONTENT, FILE_ID
 from snapdelta.functions.csv_fields import split_fields
-from snapdelta.scratch import staged, temporary_folder
-from snapdelta.session import collect_metadata, run_together
+from snapdelta.scratch import staged
+from snapdelta.session import run_together
 from snapdelta.sources.csv_headers import header_status
 from snapdelta.sources.csv_text import HEADER, first_line_of, is_csv_file, lines_of
-from snapdelta.sources.filesystem import StoragePath
-from snapdelta.sources.readers import list_data_files
+from snapdelta.sources.single_files import TARGET, TEXT, write_single_files
 
 FOLDER = "folder"
 
-MAX_PARTS = 2_000_000
-
 
 def merge_folders(landed: DataFrame, standard: Sequence[str], output_root: str, report_folder: str) -> DataFrame:
     """Write `output_root/FOLDER/FOLDER.csv` for every folder that has a file with the `standard` header.
@@ -38,7 +33,7 @@ def merge_folders(landed: DataFrame, standard: Sequence[str], output_root: str,
     return (
         spark.read.schema(report.schema)
         .parquet(report_folder)
-        .groupBy(FOLDER, F.format_string("%s/%s.csv", FOLDER, FOLDER).alias("merged_path"))
+        .groupBy(FOLDER, _merged_path().alias("merged_path"))
         .agg(
             F.count_if(is_joined).alias("n_files"),
             F.count_if(F.col("status") == "rejected").alias("n_rejected"),
@@ -76,33 +71,13 @@ def _examine(landed: DataFrame, standard: Sequence[str]) -> DataFrame:
     )
 
 
-def _write_merged(files: DataFrame, output_root: str) -> None:
-    """Have tasks write each folder's text as one or more parts, and give the parts their final name.
-
-    Where the file system can join files without copying, a large folder is written by many tasks. Elsewhere
-    one file means one writer, which then only streams the prepared text through.
-    """
-    spark, root = files.sparkSession, StoragePath(files.sparkSession, output_root)
-    headers = files.groupBy(FOLDER).agg(F.min("_header_line").alias("_body"))
-    bodies = files.where(F.col("n_records") > 0).select(FOLDER, FILE_ID, "_body")
-    pieces = bodies.unionByName(headers, allowMissingColumns=True)
-    header_first = [F.asc(FOLDER), F.asc_nulls_first(FILE_ID)]
-    spread = pieces.repartitionByRange(*header_first) if root.can_concat() else pieces.repartition(FOLDER)
-
-    with temporary_folder(spark, output_root) as workshop:
-        spread.sortWithinPartitions(*header_first).drop(FILE_ID).write.partitionBy(FOLDER).text(str(workshop))
-        listing = list_data_files(spark, str(workshop), files.select(FOLDER).schema).fillna("")
-        parts = sorted(collect_metadata(listing.select(FOLDER, "path"), MAX_PARTS, "file parts"))
-        by_folder = {folder: list(rows) for folder, rows in groupby(parts, key=lambda part: part[FOLDER])}
-        if unsafe := [folder for folder in by_folder if {"", ".", ".."} & set(folder.split("/"))]:
-            raise ValueError(f"the folder names {unsafe} do not lead to a subfolder of the output root")
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(lambda folder: _assemble(by_folder[folder], root / folder / f"{folder}.csv"), by_folder))
+def _merged_path() -> Column:
+    return F.format_string("%s/%s.csv", FOLDER, FOLDER)
 
 
-def _assemble(parts: Sequence[Row], target: StoragePath) -> None:
-    whole, *others = paths = [StoragePath(target.spark, part["path"]) for part in parts]
-    if others:
-        whole = StoragePath(target.spark, f"{whole}.whole")
-        whole.concat(paths)
-    whole.move_to(target)
+def _write_merged(files: DataFrame, output_root: str) -> None:
+    """Write each folder's header, and after it the record lines of one file after the other."""
+    headers = files.groupBy(FOLDER).agg(F.min("_header_line").alias(TEXT))
+    bodies = files.where(F.col("n_records") > 0).select(FOLDER, FILE_ID, F.col("_body").alias(TEXT))
+    pieces = bodies.unionByName(headers, allowMissingColumns=True).withColumn(TARGET, _merged_path())
+    write_single_files(pieces, [F.asc_nulls_first(FILE_ID)], output_root)

@@ -79,6 +79,14 @@ class StoragePath:
         if target.exists() or not self.filesystem.rename(self.hadoop_path, target.hadoop_path):
             raise StoreError(f"cannot create {target}: it exists already or is out of reach")
 
+    def is_mounted(self) -> bool:
+        """Tell whether tasks can open the path like any file, as on a shared mount."""
+        return self.filesystem.getUri().getScheme() == "file"
+
+    def mounted_path(self) -> str:
+        """The path as the operating system knows it."""
+        return self.hadoop_path.toUri().getPath()
+
     def can_concat(self) -> bool:
         """Tell whether the file system joins files by itself, as HDFS does by relinking blocks."""
         return self.filesystem.hasPathCapability(self.hadoop_path, "fs.capability.paths.concat")

@@ -101,21 +101,24 @@ def test_rows_without_keys_are_written_apart(spark, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "out/outcome=dropped"))) == bag([(NAN, 1.0), (None, 2.0)])
 
 
-@pytest.fixture(params=[False, True], ids=["one writer per folder", "parts joined by the file system"])
-def can_concat(request, spark):
-    """Hadoop's raw local file system can join files, as HDFS can."""
+@pytest.fixture(params=["object store", "mounted", "joins files itself"])
+def file_system(request, spark, monkeypatch):
+    """Stand-ins for three kinds of storage. Hadoop's raw local file system can join files, as HDFS can."""
     configuration = spark._jsc.hadoopConfiguration()
     raw = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-    for name, value in raw.items() if request.param else ():
-        configuration.set(name, value)
+    if request.param == "object store":
+        monkeypatch.setattr(StoragePath, "is_mounted", lambda _: False)
+    if request.param == "joins files itself":
+        for name, value in raw.items():
+            configuration.set(name, value)
     yield request.param
     for name in raw:
         configuration.unset(name)
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_each_folder_becomes_one_file_with_one_header(spark, tmp_path, can_concat):
-    assert StoragePath(spark, str(tmp_path)).can_concat() == can_concat
+def test_each_folder_becomes_one_file_with_one_header(spark, tmp_path, file_system):
+    assert StoragePath(spark, str(tmp_path)).can_concat() == (file_system == "joins files itself")
     contents = {f"big/{n}.csv": f'{HEADER}\r\n {n},"é"\r\n\r\ncut {n}' for n in range(40)} | {
         "big/other.csv": "A,B\n1,2",
         "big/empty.csv": "",
