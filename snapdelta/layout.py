@@ -30,6 +30,7 @@ class Bucket:
         return cls(BUCKET_NAMES.get(function_name, f"{key}_bucket"), key, function)
 
     def value(self) -> Column:
+        """The bucket of each row."""
         return self.function(F.col(quoted(self.key)))
 
 

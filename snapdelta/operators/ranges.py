@@ -16,8 +16,9 @@ from snapdelta.columns import NUM_ROWS, SOURCE
 from snapdelta.functions.geogrid import grid_column, grid_row
 from snapdelta.layout import Layout
 from snapdelta.operators.ordering import with_preceding
-from snapdelta.operators.skew import Measure, look_up
+from snapdelta.operators.skew import Measure, fits_broadcast, look_up
 from snapdelta.scratch import pin
+from snapdelta.session import collect_metadata
 
 REQUEST_ID = "request_id"
 AXES = ("latitude", "longitude", "date")
@@ -25,6 +26,9 @@ BOUNDS = tuple(f"{end}_{axis}" for axis in AXES for end in ("min", "max"))
 
 # Grid depths at which rows are summarised: the whole map, then boxes of about 6, 0.7 and 0.04 degrees.
 _GRID_DEPTHS = (0, 5, 8, 12)
+_LEVELS = len(_GRID_DEPTHS) + 1
+
+# Ranges meet the days of a node in periods of this length, so that a short range reads only a few of them.
 _PERIOD_DAYS = 32
 
 
@@ -45,16 +49,16 @@ def satisfiable_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumns(bounds).where(reduce(and_, is_valid))
 
 
-def chunks_needed(requests: DataFrame, labels: DataFrame, layout: Layout) -> DataFrame:
-    """Per request, the `n_chunks` and `num_rows` that it must read, judging by the chunks' labels alone.
+def _marks(requests: DataFrame, labels: DataFrame, layout: Layout) -> DataFrame:
+    """Both labels of every chunk and both corners of every request, as a `_point` in the layout's key order.
 
-    A request needs the chunks that start at or below its high corner, less those that end below its low
-    corner. Labels and corners are sorted into one sequence, where both numbers are running totals.
+    `_sign` is +1 for chunk starts and high corners, and -1 for chunk ends and low corners. Bounds are
+    inclusive, so at equal points `_tie_order` counts a chunk as started but not as ended.
     """
 
-    def mark(tally: int, values: Sequence[Column], tie_order: int) -> Column:
+    def mark(sign: int, values: Sequence[Column], tie_order: int) -> Column:
         point = F.struct(*[value.alias(key) for key, value in zip(layout.keys, values)])
-        return F.struct(F.lit(tally).alias("_sign"), point.alias("_point"), F.lit(tie_order).alias("_tie_order"))
+        return F.struct(F.lit(sign).alias("_sign"), point.alias("_point"), F.lit(tie_order).alias("_tie_order"))
 
     def label(name: str) -> list[Column]:
         return [axis_value(key, F.col(name)[key]) for key in layout.keys]
@@ -64,11 +68,19 @@ def chunks_needed(requests: DataFrame, labels: DataFrame, layout: Layout) -> Dat
 
     chunk_marks = F.array(mark(+1, label(layout.lowest_label), 0), mark(-1, label(layout.highest_label), 1))
     request_marks = F.array(mark(+1, corner("max"), 1), mark(-1, corner("min"), 0))
-    marks = labels.select(SOURCE, NUM_ROWS, F.inline(chunk_marks)).unionByName(
+    return labels.select(SOURCE, NUM_ROWS, F.inline(chunk_marks)).unionByName(
         satisfiable_requests(requests).select(SOURCE, REQUEST_ID, F.inline(request_marks)), allowMissingColumns=True
     )
+
+
+def chunks_needed(requests: DataFrame, labels: DataFrame, layout: Layout) -> DataFrame:
+    """Per request, the `n_chunks` and `num_rows` that it must read, judging by the chunks' labels alone.
+
+    A request needs the chunks that start at or below its high corner, less those that end below its low
+    corner. Labels and corners are sorted into one sequence, where both numbers are running totals.
+    """
     totals = with_preceding(
-        marks,
+        _marks(requests, labels, layout),
         [SOURCE, "_sign"],
         [F.asc("_point"), F.asc("_tie_order")],
         _chunks=Measure(F.sum, F.col(NUM_ROWS).isNotNull().cast("bigint")),
@@ -184,7 +196,11 @@ def _node_days(days: DataFrame) -> DataFrame:
 
 
 def _covering_nodes(ranges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Walk every range down the tree, opening only the nodes that its outline cuts through."""
+    """Walk every range down the tree, opening only the nodes that its outline cuts through.
+
+    All ranges meet at the few upper nodes, so those levels are broadcast. The lower ones spread by themselves.
+    """
+    level_sizes = dict(collect_metadata(nodes.groupBy("_child.level").count(), _LEVELS, "levels"))
     overlaps = " AND ".join(f"_box.min_{axis} <= max_{axis} AND _box.max_{axis} >= min_{axis}" for axis in AXES)
     is_inside = " AND ".join(f"_box.min_{axis} >= min_{axis} AND _box.max_{axis} <= max_{axis}" for axis in AXES[:2])
     opens = F.expr(f"{SOURCE} = _source AND _node = _parent AND NOT _inside AND {overlaps}")
@@ -194,8 +210,10 @@ def _covering_nodes(ranges: DataFrame, nodes: DataFrame) -> DataFrame:
         f"_inside OR ({is_inside}) AS _inside",
     ]
     frontier = ranges.withColumns({"_node": _above_the_root(), "_extent": F.lit(None), "_inside": F.lit(False)})
-    for level in range(len(_GRID_DEPTHS) + 1):
+    for level in range(_LEVELS):
         children = nodes.where(f"_child.level = {level}").withColumnRenamed(SOURCE, "_source")
+        if fits_broadcast(level_sizes.get(level)):
+            children = F.broadcast(children)
         reached = frontier.join(children, opens, "left").where("_inside OR _child IS NOT NULL")
         frontier = reached.selectExpr(*ranges.columns, *one_level_down)
     return frontier

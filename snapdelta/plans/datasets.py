@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from snapdelta.columns import FILE_ID, SOURCE
 from snapdelta.datasets import find_dataset
 from snapdelta.errors import SpecError
+from snapdelta.operators.chunks import lacks_a_key
 from snapdelta.operators.projection import to_published, with_superkey
 from snapdelta.plans.loading import file_ledger, load_records
 from snapdelta.plans.publish import publish_version, unpublished
@@ -28,13 +29,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """Totals of a CSV load. `folder` holds the ledger of files (`files`) and the bad records (`quarantine`)."""
+    """Totals of a CSV load. `folder` holds the ledger of files (`files`) and the bad records (`quarantine`).
+
+    `rows_without_keys` are loaded rows that the table's first layout cannot place, and so does not publish.
+    """
 
     folder: str
     files_loaded: int
     files_rejected: int
     rows_loaded: int
     records_malformed: int
+    rows_without_keys: int
 
 
 @dataclass(frozen=True)
@@ -115,15 +120,17 @@ def _publish_table(store: TableStore, stamp: str, landed: DataFrame | None, reus
 def _write_report(store: TableStore, stamp: str, text: CsvText, records: DataFrame) -> LoadReport:
     folder = store.root / store.new_folder("reports", stamp)
     ledger = file_ledger(text, records, store.table, [FILE_ID, SOURCE])
-    writes = [
+    keyless = accepted(records).where(lacks_a_key(records, store.table.layouts[0].keys))
+    actions = [
+        keyless.count,
         lambda: ledger.write.parquet(str(folder / "files")),
         lambda: quarantined(records).write.parquet(str(folder / "quarantine")),
     ]
-    run_together(store.spark, writes)
+    rows_without_keys, *_ = run_together(store.spark, actions)
     totals = store.spark.read.schema(ledger.schema).parquet(str(folder / "files")).agg(
         *[F.count_if(F.col("status") == status) for status in ("loaded", "rejected")],
         *[F.coalesce(F.sum(name), F.lit(0)) for name in ("n_loaded", "n_malformed")],
     )
-    report = LoadReport(str(folder), *totals.first())
+    report = LoadReport(str(folder), *totals.first(), rows_without_keys)
     log.info("%s.%s %s: %s", store.table.dataset, store.table.name, stamp, report)
     return report

@@ -51,20 +51,17 @@ def audit_version(store: TableStore, layout_name: str, stamp: str | None = None)
 
 
 def file_inventory(store: TableStore) -> DataFrame:
-    """One row per chunk file of the table: `filename` as in manifests, `size_bytes`, and whether it is `in_use`.
+    """One row per chunk or diff file of the table: `filename` as in manifests, `size_bytes` and `in_use`.
 
     A file is in use if any version refers to its folder. The others were left by stopped or running writes.
     """
-    area = f"chunks/{store.table.dataset}/{store.table.name}"
-    folders = {
-        folder
-        for stamp in store.stamps()
-        for part in store.version(stamp).layouts.values()
-        for folder in part.folders
-    }
-    filename = F.concat(F.lit(f"{area}/"), F.substring_index("path", f"/{area}/", -1))
-    return (
-        list_data_files(store.spark, str(store.root / area))
-        .select(filename.alias(FILENAME), "size_bytes")
-        .withColumn("in_use", version_folder_of(F.col(FILENAME)).isin(sorted(folders)))
-    )
+
+    def files_in(area: str) -> DataFrame:
+        folder = f"{area}/{store.table.dataset}/{store.table.name}"
+        filename = F.concat(F.lit(f"{folder}/"), F.substring_index("path", f"/{folder}/", -1))
+        return list_data_files(store.spark, str(store.root / folder)).select(filename.alias(FILENAME), "size_bytes")
+
+    versions = [store.version(stamp) for stamp in store.stamps()]
+    parts = [part for version in versions for part in (*version.layouts.values(), version.diff) if part]
+    in_use = version_folder_of(F.col(FILENAME)).isin(sorted({folder for part in parts for folder in part.folders}))
+    return files_in("chunks").union(files_in("diffs")).withColumn("in_use", in_use)

@@ -14,6 +14,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Checkpoint files go away once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One publication generates more classes than the default cache holds, and each new one starts out slow.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -173,6 +173,7 @@ class CsvText:
         return CsvText(tuple(replace(part, described=part.described.withColumns(values)) for part in self._parts))
 
     def union(self, other: CsvText) -> CsvText:
+        """The files of both sets, which must be described by the same columns."""
         return CsvText(self._parts + other._parts)
 
 

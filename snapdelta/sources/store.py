@@ -72,6 +72,7 @@ class Version:
         return self.layouts[layout_name]
 
     def diff_part(self) -> Part:
+        """The part that holds the version's diff."""
         if self.diff is None:
             raise StoreError(f"version {self.stamp} was published without a diff")
         return self.diff
@@ -95,6 +96,7 @@ class TableStore:
         return [name.removesuffix(".json") for name in self._area("versions").names()]
 
     def current_stamp(self) -> str | None:
+        """The greatest stamp, or None in an empty store."""
         return max(self.stamps(), default=None)
 
     def version(self, stamp: str | None = None) -> Version:
@@ -176,6 +178,7 @@ class TableStore:
         return Part(**file.read_record()) if file.exists() else None
 
     def finish_step(self, stamp: str, step: str, part: Part) -> None:
+        """Note that a step of publishing `stamp` is done, and what it wrote."""
         (self._area("progress") / stamp / f"{step}.json").write_record(asdict(part))
 
     def commit(self, version: Version) -> None:

@@ -74,12 +74,14 @@ class Table:
         return published_names(self.mapping)
 
     def layout(self, name: str) -> Layout:
+        """The layout of this name."""
         for layout in self.layouts:
             if layout.name == name:
                 return layout
         raise SpecError(f"table {self.name!r} has no layout {name!r}")
 
     def with_layouts(self, *layouts: Layout) -> Table:
+        """The same table laid out in other ways."""
         return replace(self, layouts=layouts)
 
 
@@ -92,6 +94,7 @@ class Dataset:
 
     @property
     def sources(self) -> list[Source]:
+        """The sources of all tables."""
         return [source for table in self.tables for source in table.sources]
 
     def with_paths(self, paths: Mapping[str, str]) -> Dataset:

@@ -22,11 +22,13 @@ class LiveManifest(RunningAggregate):
         self.layout = layout
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """The streaming query for rows that have the scope and the layout's keys."""
         label = F.struct(*map(quoted, self.layout.keys))
         aggregates = [F.count("*").alias(NUM_ROWS), *label_aggregates(self.layout, label, label)]
         return self._store_updates(place_rows(rows, self.layout).groupBy(*self.key).agg(*aggregates))
 
     def read(self) -> DataFrame:
+        """One row per bucket: `num_rows`, `first_label` and `last_label`."""
         return self._stored_groups()
 
 
@@ -34,9 +36,11 @@ class FirstSeenFeed(StreamingJob):
     """Appends every distinct row once, however often it is delivered. The state is 32 bytes per distinct row."""
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """The streaming query. All columns of `rows` count towards a row's identity."""
         keyed = rows.withColumn("_row_key", F.unhex(row_key(rows, rows.columns)))
         first_seen = once_per_key(keyed, "_row_key").drop("_row_key")
         return self._writer(first_seen).format("parquet").option("path", f"{self.folder}/rows")
 
     def read(self) -> DataFrame:
+        """All rows that the feed has emitted."""
         return self.spark.read.parquet(f"{self.folder}/rows")

@@ -35,6 +35,7 @@ class CsvLoader(StreamingJob):
         self._ledger = BatchTable(spark, f"{folder}/ledger")
 
     def writer(self, landed: DataFrame) -> DataStreamWriter:
+        """The streaming query for files with `file_name`, `content` and the columns `keep`."""
         return self._for_each_batch(landed, self._load)
 
     def read(self) -> DataFrame:
@@ -64,6 +65,7 @@ class UploadBatches(RunningAggregate):
         self.gap_minutes = gap_minutes
 
     def writer(self, landed: DataFrame) -> DataStreamWriter:
+        """The streaming query for files with `source`, `file_name`, `landed_at` and `content`."""
         slots = (
             landed.where(is_csv_file())
             .groupBy(SOURCE, F.window("landed_at", f"{self.gap_minutes} minutes")["start"].alias("slot"))

@@ -33,6 +33,7 @@ class PatchedMirror(StreamingJob):
         self._base.merge("base", base.select(*self.columns))
 
     def writer(self, patches: DataFrame) -> DataStreamWriter:
+        """The streaming query for patches with the mirror's columns, `action_code` and `version_ts`."""
         stream = patches.select(*self.columns, ACTION, VERSION)
         return self._for_each_batch(stream, lambda batch, batch_id: self._patches.merge(batch_id, batch))
 
@@ -51,6 +52,7 @@ class PatchActivity(RunningAggregate):
         super().__init__(spark, folder, [SOURCE, "window_start"])
 
     def writer(self, patches: DataFrame) -> DataStreamWriter:
+        """The streaming query. It reads no column of the patched rows but their source."""
         hours = (
             once_per_key(patches.select(PATCH_ID, SOURCE, "sent_at", ACTION, VERSION), PATCH_ID)
             .groupBy(SOURCE, F.window("sent_at", "1 hour")["start"].alias("window_start"))
@@ -59,4 +61,5 @@ class PatchActivity(RunningAggregate):
         return self._store_updates(hours)
 
     def read(self) -> DataFrame:
+        """One row per source and hour: both counts, and the `oldest_version` and `newest_version` among them."""
         return self._stored_groups()

@@ -3,6 +3,7 @@
 import hashlib
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,7 @@ from snapdelta.sources.csv_records import check_records
 from snapdelta.sources.csv_text import CsvText
 from snapdelta.sources.filesystem import StoragePath
 from snapdelta.sources.readers import pinned_schema, read_source
+from snapdelta.spec import read_spec
 from snapdelta.streaming.landing import CsvLoader
 from tests.support import NAN, READING_FIELDS, bag, frame, settings, tuples
 
@@ -161,9 +163,22 @@ def test_a_dataset_is_published_from_its_paths_with_superkeys_and_a_report(spark
         assert pq.read_schema(tmp_path / "store" / filename).names == ["date", "latitude", "remark", "row_sha1"]
     report = published.report
     assert (report.files_loaded, report.files_rejected, report.rows_loaded, report.records_malformed) == (2, 1, 3, 1)
+    assert report.rows_without_keys == 1
     assert tuples(spark.read.parquet(f"{report.folder}/quarantine").select("line_no", "line")) == [(4, "cut")]
 
 
+def test_a_parquet_source_is_published_beside_a_csv_source(spark, tmp_path, spec_file):
+    document = json.loads(Path(spec_file).read_text())
+    north, south = document["sources"]
+    north["path"] = write_files(tmp_path / "n", {"1.csv": f"{HEADER}\n1.5,2,2019-01-01,3,a"})
+    south |= {"path": str(tmp_path / "s"), "format": "parquet"}
+    frame(spark, [("x", 1.5, 2.0, date(2019, 1, 1), 3.0, "a")]).drop("source").write.parquet(south["path"])
+
+    (published,) = publish_dataset(spark, read_spec(document), str(tmp_path / "store"), V1)
+    row = (date(2019, 1, 1), 1.5, "a", hashlib.sha1(b"2019-01-011.5a").hexdigest())
+    assert sorted(tuples(published.store.read())) == [("north", *row), ("south", *row)]
+
+
 def test_a_new_source_keeps_the_types_of_its_first_load(spark, tmp_path):
     source = NewSource("lab", "events", width=4, time_position=1, latitude_position=2, longitude_position=3)
 

@@ -109,7 +109,11 @@ def test_a_stopped_run_is_invisible_and_is_resumed_without_redoing_finished_work
         publish_version(store, frame(spark, SECOND), V2)
     assert store.stamps() == [V1]
     finished = files_below(tmp_path / "chunks/lab/readings/by_place")
-    unfinished = {str(file.relative_to(tmp_path)) for file in tmp_path.glob(f"chunks/*/*/by_month/*/*{V2}/*/*.parquet")}
+    unfinished = {
+        str(file.relative_to(tmp_path))
+        for step in ("chunks/*/*/by_month", "diffs/*/*/by_place")
+        for file in tmp_path.glob(f"{step}/*/*{V2}/*/*.parquet")
+    }
 
     publish_version(store, frame(spark, SECOND), V2)
     assert files_below(tmp_path / "chunks/lab/readings/by_place") == finished
