@@ -96,14 +96,24 @@ def diff_copies(old: DataFrame, new: DataFrame) -> DataFrame:
     return changed.select("*", action_code(F.col(NEW_COPIES) > F.col(OLD_COPIES)))
 
 
+def _packed(rows: DataFrame) -> DataFrame:
+    """The rows with their superkey as 20 bytes, half of what its hex digits would take in a shuffle."""
+    return rows.withColumn(SUPERKEY, F.unhex(SUPERKEY))
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SUPERKEY, F.lower(F.hex(SUPERKEY)))
+
+
 def diff_superkeys(old: DataFrame, new: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The superkeys found in exactly one version, with `action_code` and that version's `n_rows`.
 
     Only `scope` and `row_sha1` are read, so a mirror that kept just the keys can stand in for a version.
     """
-    counts = count_copies(old_copies=old.select(*scope, SUPERKEY), new_copies=new.select(*scope, SUPERKEY))
+    old, new = (_packed(rows.select(*scope, SUPERKEY)) for rows in (old, new))
     in_old, in_new = F.col(OLD_COPIES) > 0, F.col(NEW_COPIES) > 0
-    return counts.where(in_old != in_new).select(
+    changed = count_copies(old_copies=old, new_copies=new).where(in_old != in_new)
+    return _unpacked(changed).select(
         *scope, SUPERKEY, action_code(in_new), (F.col(OLD_COPIES) + F.col(NEW_COPIES)).alias("n_rows")
     )
 
@@ -115,10 +125,11 @@ def shared_superkeys(old: DataFrame, new: DataFrame, scope: Sequence[str]) -> Da
     """
     require_same_schema(old.schema, new.schema)
     columns = [name for name in old.columns if name not in scope]
-    old, new = (abridged(with_superkey(rows, columns), [*scope, SUPERKEY]) for rows in (old, new))
+    old, new = (abridged(_packed(with_superkey(rows, columns)), [*scope, SUPERKEY]) for rows in (old, new))
     return (
         count_copies(old_copies=old, new_copies=new)
         .groupBy(*scope, SUPERKEY)
         .agg(F.count("*").alias("n_variants"), *[F.sum(name).alias(name) for name in (OLD_COPIES, NEW_COPIES)])
         .where(F.col("n_variants") > 1)
+        .transform(_unpacked)
     )

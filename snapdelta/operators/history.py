@@ -16,6 +16,9 @@ from snapdelta.functions.stamps import stamp_at
 from snapdelta.operators.diff import action_code
 from snapdelta.session import collect_metadata
 
+IS_PRESENT = "is_present"
+WAS_PRESENT = "was_present"
+
 MAX_VERSIONS = 100_000
 
 _WORD_BITS = 64
@@ -55,8 +58,11 @@ def _words(stamps: Sequence[str]) -> range:
     return range((len(stamps) + 1) // _WORD_BITS + 1)
 
 
-def _turns(rows: DataFrame, stamps: Sequence[str]) -> DataFrame:
-    """One row per distinct row and version `_number` at which it `_appears` or vanishes, with all its `_bits`."""
+def transitions(rows: DataFrame, stamps: Sequence[str]) -> DataFrame:
+    """Every distinct row once for each version that has it or that follows one that has it.
+
+    Beside the row stand `version_ts`, whether the row `is_present` in it, and whether it `was_present` before.
+    """
 
     def word(index: int) -> Column:
         return F.expr(f"bit_or(if(_number div {_WORD_BITS} = {index}, shiftleft(1L, _number % {_WORD_BITS}), 0))")
@@ -69,8 +75,9 @@ def _turns(rows: DataFrame, stamps: Sequence[str]) -> DataFrame:
         .groupBy(*_value_columns(rows))
         .agg(F.array(*map(word, _words(stamps))).alias("_bits"))
         .withColumn("_number", F.explode(F.sequence(F.lit(1), F.lit(max(len(stamps), 1)))))
-        .withColumn("_appears", is_present("_number"))
-        .where(F.col("_appears") != is_present("_number - 1"))
+        .withColumns({IS_PRESENT: is_present("_number"), WAS_PRESENT: is_present("_number - 1")})
+        .where(F.col(IS_PRESENT) | F.col(WAS_PRESENT))
+        .withColumn(VERSION, _stamp_numbered(stamps, F.col("_number")))
     )
 
 
@@ -80,12 +87,9 @@ def change_feed(rows: DataFrame, stamps: Sequence[str], from_empty: bool = False
     `stamps` lists all versions in order, empty ones too. With `from_empty`, the rows of the first version
     count as its additions; otherwise that version has no diff.
     """
-    number = F.col("_number")
-    return (
-        _turns(rows, stamps)
-        .where(number >= (1 if from_empty else 2))
-        .select(_stamp_numbered(stamps, number).alias(VERSION), *_value_columns(rows), action_code(F.col("_appears")))
-    )
+    changes = transitions(rows, stamps).where(F.col(IS_PRESENT) != F.col(WAS_PRESENT))
+    wanted = changes.where(F.col("_number") >= (1 if from_empty else 2))
+    return wanted.select(VERSION, *_value_columns(rows), action_code(F.col(IS_PRESENT)))
 
 
 def validity_history(rows: DataFrame, stamps: Sequence[str]) -> DataFrame:
@@ -94,17 +98,10 @@ def validity_history(rows: DataFrame, stamps: Sequence[str]) -> DataFrame:
     `valid_from` is the run's first version; `valid_to` is the first one after it, or null if there is none.
     """
     digits = [F.reverse(F.lpad(F.bin(F.get("_bits", index)), _WORD_BITS, "0")) for index in _words(stamps)]
-    start = F.col("_number")
-    next_unset_bit = F.position(F.lit("0"), F.concat(*digits), start + 1) - 1
-    return (
-        _turns(rows, stamps)
-        .where("_appears")
-        .select(
-            *_value_columns(rows),
-            _stamp_numbered(stamps, start).alias("valid_from"),
-            _stamp_numbered(stamps, next_unset_bit).alias("valid_to"),
-        )
-    )
+    next_unset_bit = F.position(F.lit("0"), F.concat(*digits), F.col("_number") + 1) - 1
+    run_starts = transitions(rows, stamps).where(~F.col(WAS_PRESENT))
+    valid_to = _stamp_numbered(stamps, next_unset_bit).alias("valid_to")
+    return run_starts.select(*_value_columns(rows), F.col(VERSION).alias("valid_from"), valid_to)
 
 
 def rows_as_of(rows: DataFrame, stamps: Sequence[str], moments: Sequence[datetime]) -> DataFrame:

@@ -5,15 +5,14 @@ A key is not assumed to be unique: it may come with copies of a row, with confli
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdelta.columns import VERSION
-from snapdelta.functions.hashing import ROW_FINGERPRINT, row_fingerprint
 from snapdelta.functions.names import quoted
 from snapdelta.functions.stamps import number_to_stamp, stamp_to_number
 from snapdelta.operators.diff import NEW_COPIES, OLD_COPIES, abridged, count_copies
-from snapdelta.operators.history import stamp_array, version_number
+from snapdelta.operators.history import IS_PRESENT, WAS_PRESENT, stamp_array, transitions
 from snapdelta.operators.skew import Measure, with_group_totals
 from snapdelta.scratch import pin
 
@@ -75,54 +74,38 @@ def column_changes(rows: DataFrame, stamps: Sequence[str], key: Sequence[str]) -
     Only keys with exactly one distinct row in both the version and the one before are compared.
     """
     values = [name for name in rows.columns if name not in (VERSION, *key)]
-    single = _single_rows(rows, [*key, VERSION], values).withColumn("_number", version_number(stamps))
-
-    # At most one row per version is left of each key, which bounds the window.
-    versions = Window.partitionBy(*key).orderBy("_number")
-    follows = F.lag("_number").over(versions) == F.col("_number") - 1
-    pairs = single.select(VERSION, "_row", F.when(follows, F.lag("_row").over(versions)).alias("_earlier"))
+    was_present, is_present, row = F.col(WAS_PRESENT), F.col(IS_PRESENT), F.struct(*map(quoted, values))
+    # Only rows that come or go carry their values to the second shuffle. An unchanged pair is two nulls.
+    pairs = (
+        transitions(rows, stamps)
+        .withColumns({"_before": F.when(~is_present, row), "_after": F.when(~was_present, row)})
+        .groupBy(*key, VERSION)
+        .agg(
+            ((F.count_if(was_present) == 1) & (F.count_if(is_present) == 1)).alias("_is_pair"),
+            *[F.first(side, ignorenulls=True).alias(side) for side in ("_before", "_after")],
+        )
+        .where("_is_pair")
+    )
     every_version = rows.sparkSession.range(1).select(F.explode(stamp_array(stamps[1:])).alias(VERSION))
 
     def counts(name: str) -> Column:
-        before, after = f"_earlier.{quoted(name)}", f"_row.{quoted(name)}"
+        before, after = f"_before.{quoted(name)}", f"_after.{quoted(name)}"
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.expr("count(_earlier) AS n_compared"),
+            F.expr("count(_is_pair) AS n_compared"),
             F.expr(f"count_if({before} IS NULL AND {after} IS NOT NULL) AS n_filled"),
             F.expr(f"count_if({before} IS NOT NULL AND {after} IS NULL) AS n_cleared"),
             F.expr(f"count_if({before} <> {after}) AS n_revised"),
         )
 
     return (
-        pairs.where(F.isnotnull("_earlier"))
-        .unionByName(every_version, allowMissingColumns=True)
+        pairs.unionByName(every_version, allowMissingColumns=True)
         .groupBy(VERSION)
         .agg(F.array(*map(counts, values)).alias("_columns"))
         .select(VERSION, F.inline("_columns"))
     )
 
 
-def _single_rows(rows: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The groups that have exactly one distinct row, with its `values` in the struct `_row`.
-
-    Text stands there as a hash, because Spark would have to sort the rows to carry it through the grouping.
-    """
-    types = dict(rows.dtypes)
-    carried = [
-        f"first(nvl2({value}, xxhash64({value}), NULL))" if types[name] == "string" else f"first({value})"
-        for name, value in zip(values, map(quoted, values))
-    ]
-    row = ", ".join(f"{value} AS {quoted(name)}" for name, value in zip(values, carried))
-    all_alike = " AND ".join(f"min({name}) = max({name})" for name in ROW_FINGERPRINT)
-    return (
-        rows.select("*", *row_fingerprint(values))
-        .groupBy(*group)
-        .agg(F.expr(f"struct({row}) AS _row"), F.expr(f"{all_alike} AS _alike"))
-        .where("_alike")
-        .drop("_alike")
-    )
-
-
 def keep_latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Upsert versions into each other: per key, the distinct rows of the greatest version that has it.
 

@@ -17,7 +17,6 @@ from snapdelta.functions.stamps import number_to_stamp, stamp_to_number
 from snapdelta.operators.diff import abridged, require_same_schema
 from snapdelta.operators.ordering import with_preceding
 from snapdelta.operators.skew import Measure, with_group_totals
-from snapdelta.scratch import pin
 
 PATCH_ID = "patch_id"
 PATCHED_IN = "patched_in"
@@ -112,9 +111,10 @@ def merge_three_ways(base: DataFrame, delivery: DataFrame, patches: DataFrame, k
     merged = _overlay(patches, base.columns, _in_base=base, _in_delivery=delivery).select(
         *base.columns, origin.alias("origin")
     )
+    # Both branches read the same shuffle, and only the few one-sided rows go through another.
     agreed = merged.where(F.col("origin").isin("base", "both")).withColumn("conflict", F.lit(False))
     one_sided = with_group_totals(
-        pin(merged.where(F.col("origin").isin("delivery", "patches"))),
+        merged.where(F.col("origin").isin("delivery", "patches")),
         key,
         spread_by=base.columns,
         _delivered=Measure(F.bool_or, F.col("origin") == "delivery"),

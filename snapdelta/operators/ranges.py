@@ -27,6 +27,7 @@ BOUNDS = tuple(f"{end}_{axis}" for axis in AXES for end in ("min", "max"))
 # Grid depths at which rows are summarised: the whole map, then boxes of about 6, 0.7 and 0.04 degrees.
 _GRID_DEPTHS = (0, 5, 8, 12)
 _LEVELS = len(_GRID_DEPTHS) + 1
+_ABOVE_THE_ROOT = ""
 
 # Ranges meet the days of a node in periods of this length, so that a short range reads only a few of them.
 _PERIOD_DAYS = 32
@@ -147,11 +148,7 @@ def _position_days(rows: DataFrame) -> DataFrame:
 
 
 def _node(level: int, north: Column, east: Column) -> Column:
-    return F.struct(F.lit(level).alias("level"), north.cast("double").alias("north"), east.cast("double").alias("east"))
-
-
-def _above_the_root() -> Column:
-    return _node(-1, F.lit(0), F.lit(0))
+    return F.concat_ws("/", F.lit(level), north, east)
 
 
 def _with_path(rows: DataFrame) -> DataFrame:
@@ -166,7 +163,7 @@ def _with_path(rows: DataFrame) -> DataFrame:
 
 
 def _node_extents(days: DataFrame) -> DataFrame:
-    """Every node as `_child` of its `_parent`, with `_box`, the tight bounds of the rows below it."""
+    """Every node as `_child` of its `_parent`, with its `_level` and `_box`, the tight bounds of the rows below it."""
     positions = days.groupBy(SOURCE, "latitude", "longitude").agg(
         F.min("date").alias("_first_day"), F.max("date").alias("_last_day")
     )
@@ -175,11 +172,11 @@ def _node_extents(days: DataFrame) -> DataFrame:
         F.min("_first_day"),
         F.max("_last_day"),
     ]
-    parent = F.coalesce(F.get("_path", F.col("_level") - 1), _above_the_root())
+    parent = F.coalesce(F.get("_path", F.col("_level") - 1), F.lit(_ABOVE_THE_ROOT))
     return (
         _with_path(positions)
         .select("*", F.posexplode("_path").alias("_level", "_child"))
-        .groupBy(SOURCE, parent.alias("_parent"), "_child")
+        .groupBy(SOURCE, "_level", parent.alias("_parent"), "_child")
         .agg(F.struct(*[value.alias(name) for value, name in zip(extremes, BOUNDS)]).alias("_box"))
     )
 
@@ -200,7 +197,7 @@ def _covering_nodes(ranges: DataFrame, nodes: DataFrame) -> DataFrame:
 
     All ranges meet at the few upper nodes, so those levels are broadcast. The lower ones spread by themselves.
     """
-    level_sizes = dict(collect_metadata(nodes.groupBy("_child.level").count(), _LEVELS, "levels"))
+    level_sizes = dict(collect_metadata(nodes.groupBy("_level").count(), _LEVELS, "levels"))
     overlaps = " AND ".join(f"_box.min_{axis} <= max_{axis} AND _box.max_{axis} >= min_{axis}" for axis in AXES)
     is_inside = " AND ".join(f"_box.min_{axis} >= min_{axis} AND _box.max_{axis} <= max_{axis}" for axis in AXES[:2])
     opens = F.expr(f"{SOURCE} = _source AND _node = _parent AND NOT _inside AND {overlaps}")
@@ -209,9 +206,9 @@ def _covering_nodes(ranges: DataFrame, nodes: DataFrame) -> DataFrame:
         "coalesce(_box, _extent) AS _extent",
         f"_inside OR ({is_inside}) AS _inside",
     ]
-    frontier = ranges.withColumns({"_node": _above_the_root(), "_extent": F.lit(None), "_inside": F.lit(False)})
+    frontier = ranges.withColumns({"_node": F.lit(_ABOVE_THE_ROOT), "_extent": F.lit(None), "_inside": F.lit(False)})
     for level in range(_LEVELS):
-        children = nodes.where(f"_child.level = {level}").withColumnRenamed(SOURCE, "_source")
+        children = nodes.where(f"_level = {level}").withColumnRenamed(SOURCE, "_source")
         if fits_broadcast(level_sizes.get(level)):
             children = F.broadcast(children)
         reached = frontier.join(children, opens, "left").where("_inside OR _child IS NOT NULL")

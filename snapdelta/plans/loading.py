@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +51,13 @@ def set_aside_null_keys(rows: DataFrame, keys: Sequence[str], scope: Sequence[st
 
     Returns per scope, from the written rows: `n_rows`, `n_kept`, `n_dropped` and `n_no_<key>` for each key.
     """
-    sorted_out = rows.withColumn("outcome", F.when(lacks_a_key(rows, keys), "dropped").otherwise("kept"))
-    sorted_out.write.partitionBy("outcome").parquet(folder)
-    written = rows.sparkSession.read.schema(sorted_out.schema).parquet(folder)
+    spark, is_keyless = rows.sparkSession, lacks_a_key(rows, keys)
+    outcomes = {"kept": rows.where(~is_keyless), "dropped": rows.where(is_keyless)}
+    run_together(spark, [partial(part.write.parquet, f"{folder}/outcome={name}") for name, part in outcomes.items()])
+    written = spark.read.schema(rows.schema).parquet(folder)
     return written.groupBy(*scope).agg(
         F.count("*").alias("n_rows"),
-        *[F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in ("kept", "dropped")],
+        *[F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in outcomes],
         *[F.count_if(is_missing(written, key)).alias(f"n_no_{key}") for key in keys],
     )
 

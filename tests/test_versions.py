@@ -11,7 +11,7 @@ from snapdelta import SchemaMismatchError
 from snapdelta.functions.stamps import stamp_at
 from snapdelta.operators import diff, history, keyed, patches
 from snapdelta.sources.batch_table import BatchTable
-from tests.support import NAN, bag, frame, random_readings
+from tests.support import NAN, bag, frame, random_readings, tuples
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -101,6 +101,20 @@ def test_rows_that_only_trade_values_are_an_update_without_changed_columns(spark
     assert bag(keyed.keyed_changes(old, new, ["id"])) == bag(updates + others)
 
 
+def test_column_changes_are_counted_for_unambiguous_pairs_only(spark):
+    first, second, third = stamps(3)
+    old = [(1, None, "a"), (2, NAN, "a"), (3, 1.0, ""), (3, 1.0, ""), (4, 1.0, "a"), (4, 2.0, "a"), (5, 1.0, "a")]
+    new = [(1, 1.0, None), (2, NAN, "b"), (3, 1.0, ""), (4, 1.0, "a"), (6, 1.0, "a")]
+    stamped = [(first, *row) for row in old] + [(second, *row) for row in new]
+    counts = keyed.column_changes(frame(spark, stamped, f"version_ts string, {SCHEMA}"), stamps(3), ["id"])
+    assert sorted(tuples(counts)) == [
+        (second, "note", 3, 0, 1, 1),
+        (second, "value", 3, 1, 0, 0),
+        (third, "note", 0, 0, 0, 0),
+        (third, "value", 0, 0, 0, 0),
+    ]
+
+
 @pytest.mark.parametrize("max_folders", [1, 3])
 def test_deliveries_can_be_upserted_in_any_order_and_again(spark, tmp_path, max_folders):
     first, second, third = stamps(3)
