@@ -12,7 +12,7 @@ from tests.support import connect, settings
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving time, because no result may depend on the zone.
 
-    As on a cluster, a failed task is tried again. The JVM's quick compiler suits the many short jobs.
+    As on a cluster, a failed task is tried again.
     """
     session = build_session(
         "local[*,2]",
@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
