@@ -17,6 +17,10 @@ from snapdelta.spec import Field, Source, Table
 NAN = float("nan")
 
 READING_SCHEMA = "source string, latitude double, longitude double, date date, value double, note string"
+REQUEST_SCHEMA = """
+    request_id bigint, source string, min_latitude double, max_latitude double,
+    min_longitude double, max_longitude double, min_date date, max_date date
+"""
 READING_FIELDS = (
     Field("Lat", "latitude", "double"),
     Field("Lng", "longitude", "double"),

@@ -8,15 +8,12 @@ import pytest
 
 from snapdelta import Layout
 from snapdelta.operators.chunks import label_chunks
-from snapdelta.operators.ranges import AXES, BOUNDS, answer_requests, chunks_needed
-from tests.support import NAN, bag, frame
+from snapdelta.operators.ranges import AXES, answer_requests, chunks_needed
+from tests.support import NAN, REQUEST_SCHEMA, bag, frame
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
 ROW_SCHEMA = "source string, latitude double, longitude double, date date"
-REQUEST_SCHEMA = "request_id bigint, source string, " + ", ".join(
-    f"{bound} {'date' if bound.endswith('date') else 'double'}" for bound in BOUNDS
-)
 
 VALUES = (
     [-90.0, -1.0, -0.0, 0.0, 10.0, 10.000001, 10.000002, 10.3, 11.25, 40.0, 90.0],
