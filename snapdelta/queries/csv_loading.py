@@ -107,8 +107,9 @@ _FIRST_FITTING_TYPE = "CASE WHEN count(value) = 0 THEN 'string' {} END".format(
     " ".join(f"WHEN count({sql.typed('value', name)}) = count(value) THEN '{name}'" for name in FIELD_TYPES)
 )
 INFER_CSV_SCHEMA_SQL = f"""
-SELECT position, {_FIRST_FITTING_TYPE} AS inferred_type, count(value) AS n_values, count(*) - count(value) AS n_nulls
-FROM {_QUAKE_VALUES} GROUP BY position
+SELECT position, {_FIRST_FITTING_TYPE} AS inferred_type, count(value) AS n_values,
+    count(file_id) - count(value) AS n_nulls
+FROM (SELECT unnest(range(1, 12))::INT AS position) LEFT JOIN {_QUAKE_VALUES} USING (position) GROUP BY position
 """
 
 
