@@ -33,7 +33,7 @@ from snapdelta.session import run_together
 from snapdelta.sources import chunk_files
 from snapdelta.sources.batch_table import BatchTable
 from snapdelta.sources.manifest_json import manifest_documents, read_manifest_json, write_manifest_json
-from snapdelta.sources.readers import read_table
+from snapdelta.sources.readers import read_table, restore_empty_text
 from snapdelta.spec import Table
 
 
@@ -46,8 +46,8 @@ def write_parquet_chunks(spark: SparkSession, data_dir: str, folder: str | None
     layout = Layout("approxlat_approxlng_day", KEYS, (*BY_CELL.buckets, DAY_BUCKET))
     target = BatchTable(spark, folder or new_folder(spark, "parquet-chunks"))
     written = target.replace(lambda fresh: chunk_files.write_grouped_files(rows, layout, [SOURCE], fresh))
-    stored = spark.read.schema(rows.schema).parquet(written)
-    return stored.select(*rows.columns, F.col("_metadata.file_name").alias(FILENAME))
+    stored = spark.read.schema(rows.schema).parquet(written).withColumn(FILENAME, F.col("_metadata.file_name"))
+    return restore_empty_text(stored, [SOURCE]).select(*rows.columns, FILENAME)
 
 
 def write_csv_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Chunk files: four ways to lay rows out as sorted files, and labels read back from the files.
 
-Every writer makes one subfolder per value of its `scope` columns, leaves its working columns out of the
-files, and refuses a folder that exists already. No task writes more than a bounded share of one bucket.
+Every writer makes one subfolder per value of its `scope` columns, which must not be null. It leaves its working
+columns out of the files, and refuses a folder that exists already. No task writes more than a bounded share of
+one bucket.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from snapdelta.layout import Layout
 from snapdelta.operators.chunks import BUCKET_CHUNKS, assign_and_label_chunks, assign_chunks, label_groups, place_rows
 from snapdelta.operators.ordering import GROUP_SIZE, POSITION, number_rows, partition_in_order
 from snapdelta.operators.placement import TASK, Placement
-from snapdelta.sources.readers import CSV_QUOTING, list_data_files
+from snapdelta.sources.readers import CSV_QUOTING, list_data_files, restore_empty_text
 
 # Null is written as \N, as databases do in their dumps, so that an empty field can stand for empty text.
 CSV_NULL = r"\N"
@@ -54,7 +55,7 @@ def write_packed_chunks(rows: DataFrame, layout: Layout, scope: Sequence[str], f
         .option("maxRecordsPerFile", 0)
         .parquet(folder)
     )
-    files = list_data_files(spark, folder, rows.select(*scope).schema).select(
+    files = restore_empty_text(list_data_files(spark, folder, rows.select(*scope).schema), scope).select(
         *scope,
         partition_id_of(F.col(FILENAME)).alias(TASK),
         F.substring_index("path", "/", -len(scope) - 1).alias(FILENAME),
@@ -107,7 +108,7 @@ def label_files(stored: DataFrame, layout: Layout, folders: Sequence[str]) -> Da
         F.col("_metadata.file_name").alias(FILENAME),
         F.col("_metadata.file_size").alias("size_bytes"),
     )
-    labels = label_groups(keys, layout, [*folders, FILENAME, "size_bytes"])
+    labels = label_groups(restore_empty_text(keys, folders), layout, [*folders, FILENAME, "size_bytes"])
     order = [*layout.ordered(FIRST_LABEL, LAST_LABEL), F.desc(NUM_ROWS), F.asc(FILENAME)]
     numbered = number_rows(labels, folders, order)
     return numbered.withColumn("file_seq", F.col(POSITION).cast("int")).drop(POSITION, GROUP_SIZE)
@@ -144,5 +145,5 @@ def write_csv_files(rows: DataFrame, layout: Layout, scope: Sequence[str], folde
 def read_csv_files(spark: SparkSession, folder: str, schema: StructType, scope: Sequence[str]) -> DataFrame:
     """Read back the rows, of the given schema, that `write_csv_files` wrote."""
     reader = spark.read.schema(schema).options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV_OPTIONS)
-    rows = reader.csv(folder).select(*map(quoted, schema.names))
+    rows = restore_empty_text(reader.csv(folder).select(*map(quoted, schema.names)), scope)
     return _replace_in_text(rows, [name for name in schema.names if name not in scope], r"^\\(\\+N)\z", "$1")

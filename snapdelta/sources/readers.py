@@ -100,6 +100,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_ba
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(only_the_table)
 
 
+def restore_empty_text(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
+    """Spark reads the folder of an empty partition value back as null. Undo that for columns that are never null."""
+    texts = [name for name, data_type in rows.dtypes if name in partition_columns and data_type == "string"]
+    return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
+
+
 def list_data_files(spark: SparkSession, folder: str, partitions: StructType | None = None) -> DataFrame:
     """One row per data file below a folder: `path`, `filename`, `size_bytes` and its `partitions`' values.
 

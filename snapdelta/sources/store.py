@@ -31,7 +31,7 @@ from snapdelta.functions.stamps import check_stamp
 from snapdelta.operators.chunks import place_rows
 from snapdelta.operators.skew import join_on
 from snapdelta.sources.filesystem import StoragePath
-from snapdelta.sources.readers import literal_path, small_table
+from snapdelta.sources.readers import literal_path, restore_empty_text, small_table
 from snapdelta.spec import Table
 
 # The name under which a version's rows are filed if they were stored as they came, without a layout.
@@ -201,4 +201,6 @@ class TableStore:
             self.spark.read.schema(schema).option("basePath", str(self.root / write)).parquet(*within).select(*columns)
             for write, within in by_write.items()
         ]
-        return reduce(DataFrame.union, scans or [small_table(self.spark, [], schema).withColumn(FILENAME, F.lit(""))])
+        if not scans:
+            return small_table(self.spark, [], schema).withColumn(FILENAME, F.lit(""))
+        return restore_empty_text(reduce(DataFrame.union, scans), [SOURCE])

@@ -79,10 +79,11 @@ def _variations() -> dict[str, list[dict]]:
             *corners,
             *texts,
             strange_source,
+            {"source": ""},
             {"source": "unplaceable", "latitude": NAN, "longitude": None, "date_local": None},
             *[{"arithmetic_mean": value} for value in (1e7, 1.25e7, 5e-4, -1e-3, 2.363e21)],
         ],
-        "air_canon": [*corners[:4], *texts, strange_source, {"source": "withdrawn"}],
+        "air_canon": [*corners[:4], *texts, strange_source, {"source": ""}, {"source": "withdrawn"}],
         "air_patches": [
             {"action_code": 1, "version_ts": "20200401-000000", "sent_at": SKIPPED_TIME},
             {"action_code": 0, "version_ts": "20200401-000000"},

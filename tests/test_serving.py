@@ -1,5 +1,6 @@
 """Reading ranges and downloads from a store."""
 
+import re
 from datetime import date
 
 import pytest
@@ -8,7 +9,7 @@ from snapdelta import TableStore, publish_changed_chunks, publish_version, read_
 from snapdelta.operators import placement
 from snapdelta.plans import serving
 from snapdelta.sources import chunk_files
-from tests.support import bag, frame, month_layout, place_layout, random_readings, reading_table
+from tests.support import bag, frame, month_layout, physical_plan, place_layout, random_readings, reading_table
 
 V1, V2 = "20200101-000000", "20200102-000000"
 
@@ -62,6 +63,11 @@ def test_a_narrow_range_opens_few_files_and_a_wide_one_lists_none(store, monkeyp
     assert bag(unlisted) == bag(within(FIRST, cell, cell))
 
 
+def test_a_filter_on_the_source_prunes_folders(store):
+    plan = physical_plan(store.read(V1).where("source = 'b'"))
+    assert re.search(r"PartitionFilters: \[[^]]*source", plan)
+
+
 def test_a_download_reads_back_as_the_version(spark, store, tmp_path):
     folder = str(tmp_path / "download")
     serving.export_csv(store, folder)
