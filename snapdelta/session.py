@@ -25,11 +25,16 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM interprets longer methods instead of compiling them, which makes wide rows several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The streaming jobs never expire state, so it is kept on disk and checkpointed as a log of changes.
+}
+
+# Streams that never expire their state keep it on disk and checkpoint it as a log of changes.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise each partition's store reserves megabytes of disk before it holds anything.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -37,12 +42,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return a session with the settings above. Cluster sizing is left to spark-submit."""
     builder = SparkSession.builder.appName("snapdelta").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    for name, value in {**SQL_DEFAULTS, **STATE_ON_DISK}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A session with the same settings whose streams keep their state in RocksDB. The given one is left alone."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **STATE_ON_DISK}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one's idle cores serve the others."""
     if len(actions) < 2:

@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 
 from snapdelta.errors import StoreError
 
+MAX_RECORD_BYTES = 64 << 20
+
 
 class StoragePath:
     """A path resolved through the session's Hadoop configuration."""
@@ -51,13 +53,20 @@ class StoragePath:
         names = (status.getPath().getName() for status in self.filesystem.listStatus(self.hadoop_path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def read_record(self) -> Any:
-        """Read a small JSON file."""
+    def read_bytes(self, limit: int) -> bytes:
+        """Read a file whole, or fail if it has more than `limit` bytes."""
         stream = self.filesystem.open(self.hadoop_path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            content = bytes(stream.readNBytes(limit + 1))
         finally:
             stream.close()
+        if len(content) > limit:
+            raise StoreError(f"{self} has more than {limit} bytes")
+        return content
+
+    def read_record(self) -> Any:
+        """Read a small JSON file."""
+        return json.loads(self.read_bytes(MAX_RECORD_BYTES))
 
     def write_record(self, record: Any) -> None:
         """Create a small JSON file, which readers see whole or not at all. It is never replaced."""

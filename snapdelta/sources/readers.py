@@ -92,12 +92,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob that matches just that table. A file stream wants a folder or a glob, and the table may be one file."""
+    return literal_path(f"{data_dir}/{name}") + ".{parquet}"
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = 10_000) -> DataFrame:
     """Read the same table as a stream, which picks up the files that are added to it."""
-    # A file stream wants a folder or a glob, and the table may be a single file.
-    only_the_table = literal_path(f"{data_dir}/{name}") + ".{parquet}"
-    schema = read_table(spark, data_dir, name).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(only_the_table)
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(table_glob(data_dir, name))
 
 
 def restore_empty_text(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:

@@ -1,11 +1,8 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from snapdelta import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import connect, settings
+from tests.support import connect, sample_tables, settings
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +42,7 @@ def many_tasks(spark):
 def data_dir(tmp_path_factory) -> str:
     """The sample tables with awkward rows added to each."""
     folder = tmp_path_factory.mktemp("tables")
-    write_awkward_tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", folder)
+    write_awkward_tables(sample_tables("sf0.01"), folder)
     return str(folder)
 
 

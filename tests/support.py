@@ -1,5 +1,6 @@
 """Helpers shared by the tests."""
 
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -8,6 +9,7 @@ from pathlib import Path
 from random import Random
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from snapdelta import Bucket, Layout
@@ -30,6 +32,13 @@ READING_FIELDS = (
 )
 
 
+def sample_tables(scale: str) -> Path:
+    """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / scale
+
+
 def place_layout(max_chunk_length: int = 250_000, descending: bool = True) -> Layout:
     functions = {"latitude": "lat", "longitude": "lng", "date": "yyyy_mm"}
     buckets = tuple(Bucket.by_function_name(key, name) for key, name in functions.items())
