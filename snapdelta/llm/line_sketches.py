@@ -5,11 +5,12 @@ import string
 
 import numpy as np
 
-from snapdelta.llm.batches import bounds_of
-
 FINGERPRINT_BITS = 256
 
 _SHINGLE_BYTES = 5
+_BLOCKS, _BLOCK_BITS = 8, 32
+_PATTERNS = 128
+_MIN_VOTERS = 7
 _LINES_AT_ONCE = 512
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -21,36 +22,48 @@ def normalised_lines(text: bytes) -> list[bytes]:
 
 
 class LineHasher:
-    """SimHash over each line's distinct 5-byte shingles.
+    """SimHash over each line's distinct 5-byte shingles, in 8 blocks of 32 bits.
 
-    A shingle's hash selects one of 256 fixed random patterns of votes, or its opposite. Counting the shingles
-    per pattern first turns the vote into one small matrix product, whose whole-number sums are exact.
+    A shingle's hash selects the one block on which it votes, so a small edit leaves most blocks untouched even in a
+    short line. A block with too few shingles of its own to be telling takes the votes of all. The hash also selects
+    one of 128 fixed random patterns of votes, or its opposite. Counting the shingles per pattern first turns the vote
+    into a small matrix product, whose whole-number sums are exact.
     """
 
     def __init__(self):
-        noise = hashlib.shake_128(b"line fingerprints").digest(256 * FINGERPRINT_BITS // 8)
-        self._votes = np.unpackbits(np.frombuffer(noise, np.uint8)).reshape(256, -1).astype(np.float32) * 2 - 1
+        noise = np.frombuffer(hashlib.shake_128(b"line fingerprints").digest(_PATTERNS * FINGERPRINT_BITS), np.int8)
+        self._votes = noise.reshape(_BLOCKS, _PATTERNS, _BLOCK_BITS).astype(np.float32) * 2 + 1
 
     def __call__(self, lines: list[bytes]) -> np.ndarray:
         """One row of 64-bit words for each line."""
-        words = np.empty((len(lines), FINGERPRINT_BITS // 64), np.int64)
+        bits = np.empty((len(lines), _BLOCKS, _BLOCK_BITS), bool)
         for start in range(0, len(lines), _LINES_AT_ONCE):
-            balance = self._pattern_counts(lines[start : start + _LINES_AT_ONCE]) @ self._votes
-            words[start : start + _LINES_AT_ONCE] = np.packbits(balance > 0, axis=1).view("<i8")
-        return words
-
-    @staticmethod
-    def _pattern_counts(lines: list[bytes]) -> np.ndarray:
-        # Padding gives the ends of a line shingles of their own, and keeps every shingle within one line.
-        padding = b" " * (_SHINGLE_BYTES - 1)
-        sizes = np.array([len(line) + len(padding) for line in lines])
-        data = padding.join([b"", *lines, bytes(8)])
-        shingles = np.ndarray(bounds_of(sizes)[-1], "<u8", data, strides=1) << 64 - 8 * _SHINGLE_BYTES
-        shingles ^= shingles >> 32
-        shingles *= 0x9E3779B97F4A7C15
-        # The line's number fills the upper 9 bits of each entry and the shingle's hash the other 23.
-        entries = (shingles >> 41).astype(np.uint32) | np.repeat(np.arange(len(lines), dtype=np.uint32) << 23, sizes)
-        entries.sort()
-        distinct = entries[np.append(True, entries[1:] != entries[:-1])]
-        counts = np.bincount(distinct >> 14, minlength=512 * len(lines)).reshape(-1, 2, 256)
-        return (counts[:, 0] - counts[:, 1]).astype(np.float32)
+            counts = _pattern_counts(lines[start : start + _LINES_AT_ONCE])
+            bits[start : start + _LINES_AT_ONCE] = (counts.swapaxes(0, 1) @ self._votes).swapaxes(0, 1) > 0
+        return np.packbits(bits).view("<i8").reshape(len(lines), FINGERPRINT_BITS // 64)
+
+
+def _distinct_shingles(lines: list[bytes]) -> np.ndarray:
+    """Sorted entries with a line's number in the upper 9 bits and the hash of one of its shingles in the other 23."""
+    # Padding gives the ends of a line shingles of their own, and keeps every shingle within one line.
+    padding = b" " * (_SHINGLE_BYTES - 1)
+    sizes = np.array([len(line) + len(padding) for line in lines])
+    data = padding.join([b"", *lines, bytes(8)])
+    shingles = np.ndarray(sizes.sum(), "<u8", data, strides=1) << 64 - 8 * _SHINGLE_BYTES
+    shingles ^= shingles >> 32
+    shingles *= 0x9E3779B97F4A7C15
+    entries = (shingles >> 41).astype(np.uint32) | np.repeat(np.arange(len(lines), dtype=np.uint32) << 23, sizes)
+    entries.sort()
+    return entries[np.append(True, entries[1:] != entries[:-1])]
+
+
+def _pattern_counts(lines: list[bytes]) -> np.ndarray:
+    """For each line, block and pattern, the shingles that vote for it less those that vote for its opposite."""
+    # From the top, a hash has 3 bits for the block, 7 for the pattern and one for the sign.
+    entries = _distinct_shingles(lines)
+    counts = np.zeros((len(lines), _BLOCKS, _PATTERNS), np.float32)
+    np.add.at(counts.reshape(-1), (entries >> 13).astype(np.intp), (entries >> 11 & 2).astype(np.float32) - 1)
+    firsts = np.searchsorted(entries, np.arange(len(lines) * _BLOCKS, dtype=np.uint32) << 20)
+    line, block = np.divmod(np.flatnonzero(np.diff(firsts, append=len(entries)) < _MIN_VOTERS), _BLOCKS)
+    counts[line, block] = counts[line].sum(axis=1)
+    return counts

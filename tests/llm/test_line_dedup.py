@@ -2,6 +2,7 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -71,12 +72,13 @@ def test_fingerprints_do_not_depend_on_the_batch():
     assert (LineHasher()(lines) == LineHasher()(lines[::-1])[::-1]).all()
 
 
-def test_most_lines_with_a_slip_are_candidates_and_unrelated_ones_are_not():
+@pytest.mark.parametrize(("num_words", "recall"), [(12, 0.8), (60, 0.98)])
+def test_lines_with_a_slip_are_candidates_and_unrelated_ones_are_not(num_words, recall):
     random = Random(0)
-    originals = [prose(random, 60, 60).encode() for _ in range(300)]
+    originals = [prose(random, num_words, num_words).encode() for _ in range(300)]
     slipped = [line.replace(b" ", b"q ", 1) for line in originals]
     found = set(candidate_pairs(originals + slipped))
-    assert found <= set(zip(originals, slipped)) and len(found) >= 0.7 * len(originals)
+    assert found <= set(zip(originals, slipped)) and len(found) >= recall * len(originals)
 
 
 def test_first_occurrence_stays(spark):
