@@ -156,8 +156,7 @@ def fit_line_model(
 ) -> ChainModel:
     """Fit the line model to documents that `labels` (`doc_id`, `label`) marks as good (1) or poor (0).
 
-    A line is taken for content if its document is good and it is neither a notice nor a repeat. The fit sees
-    at most `max_documents` texts of at most `max_bytes` each. Without any, the result is RULE_MODEL.
+    The fit sees at most `max_documents` texts of at most `max_bytes` each. Without any, the result is RULE_MODEL.
     """
 
     def describe(texts: list[bytes]) -> list:
@@ -172,6 +171,17 @@ def fit_line_model(
     if not len(features):
         return RULE_MODEL
     document = owners(bounds_of(pc.list_value_length(table["lines"]).to_numpy() // len(LINE_FEATURES)))
+    opens = np.diff(document, prepend=-1) > 0
+    return RULE_MODEL.fitted(features, opens, _line_labels(features, opens, table[LABEL].to_numpy()[document] == 1))
+
+
+def _line_labels(features: np.ndarray, opens: np.ndarray, in_good_document: np.ndarray) -> np.ndarray:
+    """Labels for lines that explain the labels of their documents.
+
+    Notices and repeats are never content, and the other lines of a good document always are. A poor document may
+    have sound lines too, so it keeps the rules' labelling if that finds a fault; otherwise all of it is boilerplate.
+    """
     furniture = features[:, [LINE_FEATURES.index("repeats_earlier_line"), LINE_FEATURES.index("notice")]].any(axis=1)
-    content = table[LABEL].to_numpy()[document] * ~furniture
-    return RULE_MODEL.fitted(features, np.diff(document, prepend=-1) > 0, content)
+    by_rules, document = RULE_MODEL.decode(features, opens), np.cumsum(opens)
+    has_fault = np.bincount(document, ~by_rules & ~furniture)[document] > 0
+    return ((in_good_document | by_rules & has_fault) & ~furniture).astype(np.int64)

@@ -21,6 +21,7 @@ _MEMBERS = {
     SHOUT: b"!",
 }
 _CLASS_OF_BYTE = bytes(next((kind for kind in _MEMBERS if byte in _MEMBERS[kind]), OTHER) for byte in range(256))
+_PAIR_WINDOW_WORDS = 64
 
 SURFACE_FEATURES = (
     "lower_share",
@@ -80,14 +81,16 @@ class TextBatch:
         last = self.classes[self.word_ends - 1]
         paired = span[1:] == span[:-1]
         pairs = value_ids(pa.array((ids[:-1] << 32 | ids[1:])[paired]))
-        placed = np.sort(span[1:][paired] << 32 | pairs)
+        # Pairs count as repeated only within a window, since any text repeats them if it is long enough.
+        window_start = np.arange(len(ids)) - (np.arange(len(ids)) - word_bounds[span]) % _PAIR_WINDOW_WORDS
+        placed = np.sort(window_start[1:][paired] << 32 | pairs)
         columns = [
             np.sqrt(counts / np.maximum(characters, 1)[:, None]),
             np.log1p(np.minimum(num_words, 100)) / 4,
             np.log1p(np.minimum(characters / np.maximum(num_words, 1), 100)) / 4,
             share_of_words(span[(last == SYMBOL) | (last == SHOUT)]),
             share_of_words(span[1:][paired & (ids[1:] == ids[:-1])]),
-            share_of_words(placed[1:][placed[1:] == placed[:-1]] >> 32),
+            share_of_words(span[placed[1:][placed[1:] == placed[:-1]] >> 32]),
         ]
         return np.column_stack(columns).astype(np.float32)
 
