@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -13,13 +14,13 @@ from snapdelta.errors import SchemaMismatchError, SpecError, StoreError
 from snapdelta.functions.stamps import check_stamp, stamp_at
 from snapdelta.plans.datasets import csv_text_of, publish_dataset
 from snapdelta.plans.folder_merge import merge_folders
-from snapdelta.plans.inspection import audit_version, version_history
+from snapdelta.plans.inspection import audit_version, plan_cleanup, version_history
 from snapdelta.plans.loading import check_sources
 from snapdelta.plans.revise import roll_back
 from snapdelta.plans.serving import export_csv, export_manifest
 from snapdelta.session import build_session
 from snapdelta.sources.csv_text import CSV_NAMES
-from snapdelta.sources.readers import read_landed_files, stream_landed_files
+from snapdelta.sources.readers import stream_landed_paths
 from snapdelta.sources.store import TableStore
 from snapdelta.spec import Dataset, Source, Table
 from snapdelta.streaming.base import drain
@@ -48,22 +49,22 @@ def _plain_csv_sources(dataset: Dataset) -> list[tuple[Source, Table]]:
 
 def check(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) -> None:
     """Read every CSV source, and report its files, rows and time."""
-    check_sources({source.name: csv_text_of(spark, source, table) for source, table in _csv_sources(dataset)})
+    sources = _csv_sources(dataset)
+    check_sources(spark, {source.name: partial(csv_text_of, spark, source, table) for source, table in sources})
 
 
 def merge(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) -> None:
-    """Join the small CSV files of each source into one file per folder."""
+    """Join the CSV files of each source into one file per folder."""
     for source, table in _plain_csv_sources(dataset):
         output, report = (f"{options.output}/{area}/{source.name}" for area in ("merged", "report"))
-        landed = read_landed_files(spark, source.path, CSV_NAMES)
-        merge_folders(landed, table.header, output, report).show(truncate=False)
+        merge_folders(csv_text_of(spark, source, table), table.header, output, report).show(truncate=False)
 
 
 def load(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) -> None:
     """Load the CSV files that have landed since the last call with the same output folder."""
     for source, table in _plain_csv_sources(dataset):
         loader = CsvLoader(spark, f"{options.output}/{source.name}", table)
-        drain(loader.writer(stream_landed_files(spark, source.path, CSV_NAMES)))
+        drain(loader.writer(stream_landed_paths(spark, source.path, CSV_NAMES)))
 
 
 def publish(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) -> None:
@@ -100,6 +101,12 @@ def audit(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) ->
     return status
 
 
+def cleanup(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) -> None:
+    """Write a list of the files that the newest versions do not need. Nothing is deleted."""
+    for store in _stores(spark, dataset, options):
+        plan_cleanup(store, options.keep).write.csv(f"{options.output}/{store.table.name}", header=True)
+
+
 def manifest(spark: SparkSession, dataset: Dataset, options: argparse.Namespace) -> None:
     """Write a version's JSON manifest."""
     for store in _stores(spark, dataset, options):
@@ -125,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         "--to": {"type": check_stamp, "required": True, "help": "stamp of the version to restore"},
         "--output": {"required": True, "help": "folder to write to"},
         "--version": {"type": check_stamp, "help": "stamp of the version to read (default: the current one)"},
+        "--keep": {"type": int, "required": True, "help": "number of versions that must stay readable"},
         "--reuse-chunks": {"action": "store_true", "help": "write only the buckets that changed"},
     }
     commands: dict[Command, list[str]] = {
@@ -135,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
         versions: ["--store"],
         rollback: ["--store", "--to", "--stamp"],
         audit: ["--store", "--version"],
+        cleanup: ["--store", "--keep", "--output"],
         manifest: ["--store", "--output", "--version"],
         export: ["--store", "--output", "--version"],
     }
@@ -155,8 +164,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("snapdelta").setLevel(logging.INFO)
     try:
-        dataset = find_dataset(options.dataset).with_paths(dict(options.source))
-        return options.command(SparkSession.getActiveSession() or build_session(), dataset, options) or 0
+        spark = SparkSession.getActiveSession() or build_session()
+        dataset = find_dataset(options.dataset, spark).with_paths(dict(options.source))
+        return options.command(spark, dataset, options) or 0
     except (SpecError, SchemaMismatchError, StoreError) as error:
         log.error("%s", error)
         return 2

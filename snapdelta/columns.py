@@ -16,6 +16,8 @@ LAST_LABEL = "last_label"
 TAG = "tag"
 CANON_TAG = "canon_tag"
 FILENAME = "filename"
+ROW_OFFSET = "row_offset"
+FILE_ROWS = "file_rows"
 
 # A diff row is a table row plus one of these two action codes.
 ACTION = "action_code"

@@ -4,18 +4,27 @@ import json
 from importlib import resources
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from snapdelta.errors import SpecError
+from snapdelta.sources.filesystem import StoragePath
 from snapdelta.spec import Dataset, read_spec
 
 BUILT_IN_SPECS = {"epa_aqs": "air_quality.json", "noaa": "weather.json"}
 
 
-def find_dataset(name_or_path: str) -> Dataset:
-    """Read and validate a built-in dataset's spec, or the spec in a JSON file."""
-    if name_or_path in BUILT_IN_SPECS:
-        file = resources.files(__name__) / BUILT_IN_SPECS[name_or_path]
-    else:
-        file = Path(name_or_path)
-    if not file.is_file():
-        raise SpecError(f"{name_or_path!r} is neither a spec file nor one of {', '.join(BUILT_IN_SPECS)}")
-    return read_spec(json.loads(file.read_text(encoding="utf-8")))
+def spec_document(name_or_path: str, spark: SparkSession | None = None) -> dict:
+    """The JSON of a built-in dataset's spec, of a local file, or of a file in any store that `spark` can reach."""
+    is_built_in = name_or_path in BUILT_IN_SPECS
+    file = resources.files(__name__) / BUILT_IN_SPECS[name_or_path] if is_built_in else Path(name_or_path)
+    if file.is_file():
+        return json.loads(file.read_text(encoding="utf-8"))
+    spark = spark or SparkSession.getActiveSession()
+    if spark and StoragePath(spark, name_or_path).exists():
+        return StoragePath(spark, name_or_path).read_record()
+    raise SpecError(f"{name_or_path!r} is neither a spec file nor one of {', '.join(BUILT_IN_SPECS)}")
+
+
+def find_dataset(name_or_path: str, spark: SparkSession | None = None) -> Dataset:
+    """Read and validate the spec that `spec_document` finds."""
+    return read_spec(spec_document(name_or_path, spark))

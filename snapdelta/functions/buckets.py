@@ -24,6 +24,9 @@ BUCKET_NAMES = {
     "yyyy_mm": "month",
 }
 
+# The key functions that never give a greater key a smaller bucket, so that bounds on keys are bounds on buckets.
+ORDER_KEEPING = ("lat", "lng", "identity", "year_str", "yyyy_mm")
+
 
 @KEY_FUNCTIONS.register("lat")
 def latitude_band(latitude: Column) -> Column:

@@ -30,6 +30,10 @@ class Registry(Generic[T]):
 
         return add
 
+    def name_of(self, function: T) -> str | None:
+        """The name under which a function is registered, if it is."""
+        return next((name for name, known in self._functions.items() if known is function), None)
+
     def __getitem__(self, name: str) -> T:
         if name not in self._functions:
             raise SpecError(f"unknown {self._kind} {name!r}; choose from {', '.join(self._functions)}")

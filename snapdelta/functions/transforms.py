@@ -1,4 +1,7 @@
-"""Transforms: each turns one delivered column into the published columns that a spec lists for it."""
+"""Transforms: each turns delivered columns into the published columns that a spec lists for them.
+
+A transform gets the delivered columns as positional arguments, and the published `names` as a keyword.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapdelta.functions.registry import Registry
 
-Transform = Callable[[Column, Sequence[str]], Sequence[Column]]
+Transform = Callable[..., Sequence[Column]]
 
 TRANSFORMS: Registry[Transform] = Registry("transform")
 
@@ -26,3 +29,14 @@ def expand_flags(code: Column, names: Sequence[str]) -> list[Column]:
 def time_and_day(time: Column, names: Sequence[str]) -> list[Column]:
     """Two columns: a timestamp as it is, and its day."""
     return [time, time.cast("date")]
+
+
+@TRANSFORMS.register("id_and_hour")
+def id_and_hour(*columns: Column, names: Sequence[str]) -> list[Column]:
+    """Two columns from some codes, a day and an hour: the codes joined by '-', and that hour without a zone.
+
+    The id is null if any code is. The time is null if the day or hour is, or if the hour is not from 0 to 23.
+    """
+    first, *others, day, hour = columns
+    joined = F.concat(first.cast("string"), *[F.concat(F.lit("-"), code.cast("string")) for code in others])
+    return [joined, F.when(hour.between(0, 23), day.cast("timestamp_ntz") + F.make_dt_interval(hours=hour))]

@@ -29,6 +29,11 @@ class Bucket:
         function = identity if function_name is None else KEY_FUNCTIONS[function_name]
         return cls(BUCKET_NAMES.get(function_name, f"{key}_bucket"), key, function)
 
+    @property
+    def kind(self) -> str:
+        """The name of the key function, or 'custom' for one that is not registered."""
+        return KEY_FUNCTIONS.name_of(self.function) or "custom"
+
     def value(self) -> Column:
         """The bucket of each row."""
         return self.function(F.col(quoted(self.key)))

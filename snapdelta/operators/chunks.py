@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,12 +16,11 @@ from pyspark.sql import functions as F
 from snapdelta.columns import CHUNK_SEQ, FIRST_LABEL, LAST_LABEL, NUM_ROWS
 from snapdelta.functions.names import quoted
 from snapdelta.layout import Layout
+from snapdelta.operators.cuts import BUCKET_CHUNKS, cut_into_chunks
 from snapdelta.operators.ordering import GROUP_SIZE, POSITION, number_rows
 from snapdelta.operators.skew import fits_broadcast, join_on
 from snapdelta.scratch import pin
 
-BUCKET_CHUNKS = "bucket_chunks"
-
 
 def is_missing(rows: DataFrame, key: str) -> Column:
     """Whether a key is null or NaN."""
@@ -90,55 +90,46 @@ def flat_labels(keys: Sequence[str]) -> list[Column]:
     ]
 
 
-@dataclass(frozen=True)
-class _RankedWhereLong:
-    """`num_rows` placed rows in two parts, either of which may be absent.
+class _Census(NamedTuple):
+    """Totals over all buckets, and over the long ones, which exceed one chunk."""
 
-    The rows of `short` lie in buckets that fit one chunk. All others are `ranked` by `number_rows`.
-    """
-
-    short: DataFrame | None
-    ranked: DataFrame | None
     num_rows: int
-
-    def with_columns(self, if_short: dict[str, Column], if_ranked: dict[str, Column]) -> DataFrame:
-        """Both parts together again, with the same new columns computed in either of two ways."""
-        parts = []
-        if self.short is not None:
-            parts.append(self.short.withColumns(if_short))
-        if self.ranked is not None:
-            parts.append(self.ranked.withColumns(if_ranked).drop(*{POSITION, GROUP_SIZE} - set(if_ranked)))
-        return reduce(DataFrame.unionByName, parts)
+    num_buckets: int
+    num_long: int
+    rows_in_long: int
 
 
-def _rank_long_buckets(rows: DataFrame, layout: Layout, scope: Sequence[str], sizes: DataFrame) -> _RankedWhereLong:
-    """Rank the rows of the buckets that exceed one chunk, across as many tasks as they need.
-
-    The short buckets are spared that, unless they hold too few rows to be worth a scan of their own.
-    """
-    group = [*scope, *layout.bucket_names]
-    placed = place_rows(rows, layout)
+def _take_census(sizes: DataFrame, layout: Layout) -> _Census:
     too_long = F.col(NUM_ROWS) > layout.max_chunk_length
-    num_rows, num_buckets, num_long, rows_in_long = sizes.agg(
-        F.sum(NUM_ROWS), F.count("*"), F.count_if(too_long), F.sum(F.when(too_long, F.col(NUM_ROWS)))
-    ).first()
-    if num_long == 0:
-        return _RankedWhereLong(placed, None, num_rows or 0)
-    if 2 * rows_in_long > num_rows or not fits_broadcast(num_long):
-        return _RankedWhereLong(None, number_rows(placed, group, layout.sort_order(), num_buckets), num_rows)
-    long_buckets = F.broadcast(pin(sizes.where(too_long).select(*group)))
-    short, long = (join_on(placed, long_buckets, group, how) for how in ("left_anti", "left_semi"))
-    return _RankedWhereLong(short, number_rows(long, group, layout.sort_order(), num_long), num_rows)
+    totals = sizes.agg(F.sum(NUM_ROWS), F.count("*"), F.count_if(too_long), F.sum(F.when(too_long, F.col(NUM_ROWS))))
+    return _Census(*[total or 0 for total in totals.first()])
 
 
 def position_in_bucket(rows: DataFrame, layout: Layout, scope: Sequence[str]) -> DataFrame:
     """Add the bucket columns and each row's `position` in its bucket, from 1, in the layout's order.
 
-    Only buckets that fit one chunk go through a window, so no task sorts more of one bucket than that.
+    Only buckets that fit one chunk go through a window, so no task sorts more of one bucket than that. Longer ones
+    are ranked across as many tasks as they need, and the short ones with them if they are not worth their own scan.
     """
-    in_order = Window.partitionBy(*scope, *layout.bucket_names).orderBy(*layout.sort_order())
-    parts = _rank_long_buckets(rows, layout, scope, bucket_sizes(rows, layout, scope))
-    return parts.with_columns({POSITION: F.row_number().over(in_order).cast("bigint")}, {POSITION: F.col(POSITION) + 1})
+    group, placed = [*scope, *layout.bucket_names], place_rows(rows, layout)
+    sizes = pin(bucket_sizes(rows, layout, scope))
+    census = _take_census(sizes, layout)
+
+    def in_one_task(part: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy(*layout.sort_order())
+        return part.withColumn(POSITION, F.row_number().over(in_order).cast("bigint"))
+
+    def across_tasks(part: DataFrame, num_buckets: int) -> DataFrame:
+        ranked = number_rows(part, group, layout.sort_order(), num_buckets)
+        return ranked.withColumn(POSITION, F.col(POSITION) + 1).drop(GROUP_SIZE)
+
+    if not census.num_long:
+        return in_one_task(placed)
+    if 2 * census.rows_in_long > census.num_rows or not fits_broadcast(census.num_long):
+        return across_tasks(placed, census.num_buckets)
+    long_buckets = F.broadcast(sizes.where(F.col(NUM_ROWS) > layout.max_chunk_length).select(*group))
+    short, long = (join_on(placed, long_buckets, group, how) for how in ("left_anti", "left_semi"))
+    return in_one_task(short).unionByName(across_tasks(long, census.num_long))
 
 
 @dataclass(frozen=True)
@@ -155,12 +146,19 @@ def assign_chunks(rows: DataFrame, layout: Layout, scope: Sequence[str], sizes:
 
     Pass the buckets' `sizes` if they are at hand.
     """
-    length = layout.max_chunk_length
-    sizes = bucket_sizes(rows, layout, scope) if sizes is None else sizes
-    parts = _rank_long_buckets(rows, layout, scope, sizes)
-    whole = {CHUNK_SEQ: F.lit(0).cast("bigint"), BUCKET_CHUNKS: F.lit(1)}
-    cut = {CHUNK_SEQ: F.expr(f"{POSITION} div {length}"), BUCKET_CHUNKS: F.expr(f"({GROUP_SIZE} - 1) div {length} + 1")}
-    return ChunkedRows(parts.with_columns(whole, cut), parts.num_rows, sizes)
+    length, group, placed = layout.max_chunk_length, [*scope, *layout.bucket_names], place_rows(rows, layout)
+    sizes = pin(bucket_sizes(rows, layout, scope)) if sizes is None else sizes
+    census = _take_census(sizes, layout)
+    if not census.num_long:
+        chunked = placed.withColumns({CHUNK_SEQ: F.lit(0).cast("bigint"), BUCKET_CHUNKS: F.lit(1)})
+    elif fits_broadcast(census.rows_in_long // length + census.num_long):
+        chunked = cut_into_chunks(placed, layout, group, sizes.where(F.col(NUM_ROWS) > length))
+    else:
+        # With too many cuts to send to every task, the rows themselves are ranked. The chunks are the same.
+        ranked = number_rows(placed, group, layout.sort_order(), census.num_buckets)
+        cut = {CHUNK_SEQ: f"{POSITION} div {length}", BUCKET_CHUNKS: f"({GROUP_SIZE} - 1) div {length} + 1"}
+        chunked = ranked.withColumns({name: F.expr(value) for name, value in cut.items()}).drop(POSITION, GROUP_SIZE)
+    return ChunkedRows(chunked, census.num_rows, sizes)
 
 
 def assign_and_label_chunks(

@@ -1,6 +1,7 @@
 """Compare chunks by content fingerprints, which moves one short row per chunk instead of the chunk."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,6 +71,12 @@ def compare_buckets(old: DataFrame, new: DataFrame, layout: Layout, scope: Seque
     )
 
 
+def hold_same_rows(left: DataFrame, right: DataFrame, layout: Layout) -> bool:
+    """Whether the rows that the layout can place have the same count and fingerprint on both sides."""
+    whole = replace(layout, buckets=())
+    return fingerprint_buckets(left, whole, []).first() == fingerprint_buckets(right, whole, []).first()
+
+
 def reuse_by_version(rows: DataFrame, layout: Layout, bucketings: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per bucketing and version: how many chunks and rows some earlier version has stored already.
 

@@ -64,16 +64,22 @@ def number_rows(
 
 
 def with_preceding(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], **measures: Measure
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], num_rows: int | None = None, **measures: Measure
 ) -> DataFrame:
-    """Add to each row the aggregates over all rows before it in its group; null for the first row."""
+    """Add to each row the aggregates over all rows before it in its group; null for the first row.
+
+    Passing `num_rows` saves the slicing if one slice can hold them all.
+    """
     valued = rows.withColumns({name: measure.value for name, measure in measures.items()})
-    sliced = pin(partition_in_order(valued, group, order).withColumn(_SLICE, F.spark_partition_id()))
 
     def over_earlier_rows(window) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: measure.combine(F.col(name)).over(earlier) for name, measure in measures.items()}
 
+    if fits_broadcast(num_rows):
+        return valued.withColumns(over_earlier_rows(Window.partitionBy(*group).orderBy(*order)))
+
+    sliced = pin(partition_in_order(valued, group, order).withColumn(_SLICE, F.spark_partition_id()))
     # What a group brings along from earlier slices enters each later slice as one leading extra row.
     slices = Window.partitionBy(*group).orderBy(_SLICE)
     carried = (

@@ -8,20 +8,23 @@ the rows and gives the same task every time, so a manifest can name a chunk's fi
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdelta.columns import CHUNK_SEQ, NUM_ROWS
 from snapdelta.layout import Layout
 from snapdelta.operators.chunks import ChunkedRows
-from snapdelta.operators.skew import fits_broadcast, join_on
+from snapdelta.operators.ordering import with_preceding
+from snapdelta.operators.skew import Measure, look_up
+from snapdelta.scratch import pin
 
 TASK = "_task"
 
 # A writing task gets about this many rows; small tables are still spread over the idle cores.
 ROWS_PER_TASK = 1_000_000
-MIN_ROWS_PER_TASK = 50_000
+MIN_ROWS_PER_TASK = 25_000
 
 
 class Placement:
@@ -32,24 +35,28 @@ class Placement:
         self._layout, self._scope, self._num_rows = layout, list(scope), max(chunked.num_rows, 1)
         self.num_tasks = max(self._num_rows // ROWS_PER_TASK, min(self._num_rows // MIN_ROWS_PER_TASK, cores), 1)
         self._band = [*scope, *layout.bucket_names[:1]]
-        self._bands = self._lay_out_bands(chunked.bucket_sizes) if self._num_rows > ROWS_PER_TASK else None
+        self._bucket_sizes = chunked.bucket_sizes
 
     def with_task(self, chunks: DataFrame) -> DataFrame:
         """Add the TASK to rows, or to descriptions of chunks, that have their bucket and `chunk_seq`."""
-        if self._bands is None:
-            banded = chunks.withColumns({"_band_start": F.lit(0), "_band_rows": F.lit(self._num_rows)})
+        if self.num_tasks == 1:
+            return chunks.withColumn(TASK, F.lit(0))
+        bucket = [*self._scope, *self._layout.bucket_names]
+        if self._band:
+            bands, num_bands = self._bands
+            banded = look_up(chunks, bands, self._band, [*bucket, CHUNK_SEQ], "inner", num_bands)
         else:
-            banded = join_on(chunks, F.broadcast(self._bands), self._band)
-        bucket_start = F.pmod(F.xxhash64(F.lit(0), *self._scope, *self._layout.bucket_names), "_band_rows")
+            banded = chunks.withColumns({"_band_start": F.lit(0), "_band_rows": F.lit(self._num_rows)})
+        bucket_start = F.pmod(F.xxhash64(*bucket), "_band_rows") if bucket != self._band else F.lit(0)
         offset = F.pmod(bucket_start + F.col(CHUNK_SEQ) * self._layout.max_chunk_length, "_band_rows")
         stretch = -(-self._num_rows // self.num_tasks)
         task = F.floor((F.col("_band_start") + offset) / stretch).cast("int")
         return banded.withColumn(TASK, task).drop("_band_start", "_band_rows")
 
-    def _lay_out_bands(self, bucket_sizes: DataFrame) -> DataFrame | None:
-        """Each band's start and length. If there are too many to broadcast, all rows count as one band."""
-        bands = bucket_sizes.groupBy(*self._band).agg(F.sum(NUM_ROWS).alias("_band_rows"))
-        if not self._band or not fits_broadcast(bands.count()):
-            return None
-        in_order = Window.orderBy(*self._layout.ordered(*self._band))
-        return bands.withColumn("_band_start", F.sum("_band_rows").over(in_order) - F.col("_band_rows"))
+    @cached_property
+    def _bands(self) -> tuple[DataFrame, int]:
+        """Each band's start and length, and the number of bands."""
+        bands = self._bucket_sizes.groupBy(*self._band).agg(F.sum(NUM_ROWS).alias("_band_rows"))
+        num_bands, order = bands.count(), self._layout.ordered(*self._band)
+        laid_out = with_preceding(bands, [], order, num_bands, _band_start=Measure(F.sum, F.col("_band_rows")))
+        return pin(laid_out.fillna(0, ["_band_start"])), num_bands

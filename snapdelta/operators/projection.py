@@ -11,7 +11,7 @@ from snapdelta.errors import SpecError
 from snapdelta.functions.hashing import superkey
 from snapdelta.functions.names import clean_name, quoted
 from snapdelta.functions.transforms import Transform
-from snapdelta.spec import ColumnMapping, Table, published_names, refuse_repeats
+from snapdelta.spec import ColumnMapping, Table, as_tuple, published_names, refuse_repeats
 
 
 def select_and_rename(
@@ -19,11 +19,11 @@ def select_and_rename(
 ) -> DataFrame:
     """Return the columns `keep`, then the mapped columns in the mapping's order and under their new names.
 
-    A column that maps to several names is replaced by what `transform` makes of it. All of this is one
-    projection, so a mapping may swap names.
+    A column, or a tuple of columns, that maps to a tuple of names is replaced by what `transform` makes of it.
+    All of this is one projection, so a mapping may swap names.
     """
     present = set(rows.columns)
-    if missing := [name for name in (*keep, *mapping) if name not in present]:
+    if missing := [name for names in (*keep, *mapping) for name in as_tuple(names) if name not in present]:
         raise SpecError(f"the rows lack the columns {missing}")
     new_names = [*keep, *published_names(mapping)]
     refuse_repeats(new_names, "published names")
@@ -35,7 +35,7 @@ def select_and_rename(
         elif transform is None:
             raise SpecError(f"column {name!r} maps to a list of names, which needs a transform")
         else:
-            values = transform(F.col(quoted(name)), target)
+            values = transform(*[F.col(quoted(each)) for each in as_tuple(name)], names=target)
             if len(values) != len(target):
                 raise SpecError(f"the transform makes {len(values)} columns of {name!r}, not {len(target)}")
             selected += values

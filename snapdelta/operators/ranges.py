@@ -106,7 +106,7 @@ def answer_requests(requests: DataFrame, rows: DataFrame) -> DataFrame:
     Each distinct range then adds up the largest nodes that lie wholly inside it, so its cost follows the
     length of its outline and not the number of positions within.
     """
-    days = _position_days(rows)
+    days = pin(_position_days(rows))
     valid = satisfiable_requests(requests)
     range_key = [SOURCE, *BOUNDS]
     covers = _covering_nodes(valid.select(*range_key).distinct(), pin(_node_extents(days)))
@@ -116,9 +116,10 @@ def answer_requests(requests: DataFrame, rows: DataFrame) -> DataFrame:
     )
     # A position counts on its first day within the range, the one whose previous day lies before it.
     is_first_day = F.coalesce(F.col("_previous_day") < F.col("min_date"), F.lit(True))
+    # Many ranges share the root or a busy place, so they are spread over tasks by range.
+    visits = pin(covers.select(*range_key, "_node", F.explode(periods).alias("_period")))
     answers = (
-        covers.select(*range_key, "_node", F.explode(periods).alias("_period"))
-        .join(_node_days(days), [SOURCE, "_node", "_period"])
+        look_up(visits, _node_days(days), [SOURCE, "_node", "_period"], spread_by=BOUNDS, how="inner")
         .where(F.col("date").between(F.col("min_date"), F.col("max_date")))
         .groupBy(*range_key)
         .agg(

@@ -1,18 +1,22 @@
 """Publish a whole dataset from its raw files, as its spec says."""
 
 import logging
+from collections.abc import Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.columns import FILE_ID, SOURCE
+from snapdelta.columns import FILE_ID, NUM_ROWS, SOURCE
 from snapdelta.datasets import find_dataset
-from snapdelta.errors import SpecError
+from snapdelta.errors import SpecError, StoreError
+from snapdelta.functions.names import quoted
+from snapdelta.layout import Layout
 from snapdelta.operators.chunks import lacks_a_key
 from snapdelta.operators.projection import to_published, with_superkey
+from snapdelta.plans.evolve import publish_schema_change
 from snapdelta.plans.loading import file_ledger, load_records
 from snapdelta.plans.publish import publish_version, unpublished
 from snapdelta.plans.revise import publish_changed_chunks
@@ -20,7 +24,8 @@ from snapdelta.scratch import staged
 from snapdelta.session import run_together
 from snapdelta.sources.csv_records import accepted, quarantined
 from snapdelta.sources.csv_text import CsvText
-from snapdelta.sources.readers import read_source
+from snapdelta.sources.filesystem import RecordLog
+from snapdelta.sources.readers import read_source, small_table
 from snapdelta.sources.store import TableStore
 from snapdelta.spec import Dataset, Source, Table
 
@@ -65,7 +70,7 @@ def publish_dataset(
     rows need a `source` column if the dataset has several sources. With `reuse_chunks`, only the buckets that
     differ from the current version are written.
     """
-    spec = find_dataset(dataset) if isinstance(dataset, str) else dataset
+    spec = find_dataset(dataset, spark) if isinstance(dataset, str) else dataset
     if landed is None:
         spec.require_paths()
     elif SOURCE not in landed.columns:
@@ -82,6 +87,60 @@ def publish_dataset(
     return [_publish_table(store, stamp, files_of(store.table), reuse_chunks) for store in stores]
 
 
+def publish_paths(
+    spark: SparkSession, dataset: str, paths: Mapping[str, str], store_root: str, stamp: str
+) -> DataFrame:
+    """Publish the CSV files at each source's path as the version `stamp`, and account for every file and record.
+
+    There is one row per source and layout. The files are counted in `n_files`, those with another header also in
+    `n_rejected`. Each other file's records count in `n_malformed`, else in `n_skipped` for lack of a key, else in
+    `num_rows`. That and `n_chunks` and the `min_` and `max_` of each key are read back through the manifest.
+    """
+    spec = find_dataset(dataset, spark).with_only_sources(paths)
+    if not spec.tables or any(source.format != "csv" for source in spec.sources):
+        raise SpecError("give the path of at least one source, and of CSV sources only")
+    published = publish_dataset(spark, spec, store_root, stamp)
+    accounts = [_account(table.store, layout, stamp) for table in published for layout in table.store.table.layouts]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), accounts)
+
+
+def read_ledger(store: TableStore, stamp: str) -> DataFrame:
+    """The `file_ledger` of the CSV files from which a version was loaded."""
+    for folder in _reports(store, stamp).last():
+        return store.spark.read.parquet(str(store.root / folder / "files"))
+    raise StoreError(f"version {stamp} was not loaded from CSV files")
+
+
+def _reports(store: TableStore, stamp: str) -> RecordLog:
+    """The report folder of each attempt to publish a version."""
+    return RecordLog(store.root / "reports" / store.table.dataset / store.table.name / stamp / "attempts")
+
+
+def _account(store: TableStore, layout: Layout, stamp: str) -> DataFrame:
+    files = read_ledger(store, stamp).groupBy(SOURCE).agg(
+        F.count("*").alias("n_files"),
+        F.count_if(F.col("status") == "rejected").alias("n_rejected"),
+        *[F.sum(name).alias(name) for name in ("n_malformed", "n_loaded")],
+    )
+    rows = store.read_tagged_chunks(store.manifest(stamp, layout.name), layout, store.version(stamp).schema, "_tag")
+    extremes = {f"{end.__name__}_{key}": end(quoted(key)) for key in layout.keys for end in (F.min, F.max)}
+    stored = rows.groupBy(SOURCE).agg(
+        F.count_distinct("_tag").alias("n_chunks"),
+        F.count("*").alias(NUM_ROWS),
+        *[extreme.alias(name) for name, extreme in extremes.items()],
+    )
+    named = [(store.table.dataset, source.name, layout.name) for source in store.table.sources]
+    sources = small_table(store.spark, named, f"dataset string, {SOURCE} string, layout string")
+    counts = ["n_files", "n_rejected", "n_malformed", "n_skipped", "n_chunks", NUM_ROWS]
+    return (
+        sources.join(files, SOURCE, "left")
+        .join(stored, SOURCE, "left")
+        .withColumn("n_skipped", F.col("n_loaded") - F.coalesce(NUM_ROWS, F.lit(0)))
+        .fillna(0, counts)
+        .select(*sources.columns, *counts, *map(quoted, extremes))
+    )
+
+
 def csv_text_of(spark: SparkSession, source: Source, table: Table) -> CsvText:
     """The CSV files at a source's path. Files that have no header by design count as having the standard one."""
     text = CsvText.from_path(spark, source.path, source.delimiter, source.has_header)
@@ -99,7 +158,8 @@ def _publish_table(store: TableStore, stamp: str, landed: DataFrame | None, reus
     if not unpublished(store, [stamp]):
         return PublishedTable(store)
     if landed is None:
-        texts = [csv_text_of(spark, source, table) for source in table.sources if source.format == "csv"]
+        csv_sources = [source for source in table.sources if source.format == "csv"]
+        texts = run_together(spark, [partial(csv_text_of, spark, source, table) for source in csv_sources])
         loaded = [_typed_rows_of(spark, source, table) for source in table.sources if source.format != "csv"]
     else:
         texts, loaded = [CsvText.from_contents(landed)], []
@@ -112,13 +172,19 @@ def _publish_table(store: TableStore, stamp: str, landed: DataFrame | None, reus
             records = cleanup.enter_context(staged(records))
             report = _write_report(store, stamp, text, records)
             loaded.append(accepted(records).drop(FILE_ID))
-        publish = publish_changed_chunks if reuse_chunks and store.current_stamp() else publish_version
-        publish(store, reduce(DataFrame.unionByName, loaded), stamp)
+        rows, current = reduce(DataFrame.unionByName, loaded), store.current_stamp()
+        if current and table.changes and dict(store.read().dtypes) != dict(rows.dtypes):
+            publish_schema_change(store, rows, stamp)
+        elif current and reuse_chunks:
+            publish_changed_chunks(store, rows, stamp)
+        else:
+            publish_version(store, rows, stamp)
     return PublishedTable(store, report)
 
 
 def _write_report(store: TableStore, stamp: str, text: CsvText, records: DataFrame) -> LoadReport:
-    folder = store.root / store.new_folder("reports", stamp)
+    name = store.new_folder("reports", stamp)
+    folder = store.root / name
     ledger = file_ledger(text, records, store.table, [FILE_ID, SOURCE])
     keyless = accepted(records).where(lacks_a_key(records, store.table.layouts[0].keys))
     actions = [
@@ -127,6 +193,7 @@ def _write_report(store: TableStore, stamp: str, text: CsvText, records: DataFra
         lambda: quarantined(records).write.parquet(str(folder / "quarantine")),
     ]
     rows_without_keys, *_ = run_together(store.spark, actions)
+    _reports(store, stamp).append(name)
     totals = store.spark.read.schema(ledger.schema).parquet(str(folder / "files")).agg(
         *[F.count_if(F.col("status") == status) for status in ("loaded", "rejected")],
         *[F.coalesce(F.sum(name), F.lit(0)) for name in ("n_loaded", "n_malformed")],

@@ -1,83 +1,58 @@
-"""Join the many small CSV files of each folder into one file with a single header."""
+"""Join the many CSV files of each folder into one file with a single header."""
 
+import csv
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdelta.columns import CONTENT, FILE_ID
-from snapdelta.functions.csv_fields import split_fields
+from snapdelta.columns import FILE_ID
 from snapdelta.scratch import staged
-from snapdelta.session import run_together
 from snapdelta.sources.csv_headers import header_status
-from snapdelta.sources.csv_text import HEADER, first_line_of, is_csv_file, lines_of
+from snapdelta.sources.csv_text import LINE, LINE_NO, N_RECORDS, CsvText
 from snapdelta.sources.single_files import TARGET, TEXT, write_single_files
 
 FOLDER = "folder"
 
 
-def merge_folders(landed: DataFrame, standard: Sequence[str], output_root: str, report_folder: str) -> DataFrame:
-    """Write `output_root/FOLDER/FOLDER.csv` for every folder that has a file with the `standard` header.
+def merge_folders(text: CsvText, standard: Sequence[str], output_root: str, report_folder: str) -> DataFrame:
+    """Write `output_root/FOLDER/FOLDER.csv` for every `folder` that has a file with the `standard` header.
 
-    `landed` has a row per file: `folder`, `file_id`, `file_name` and `content`. Record lines are copied as they
-    are, each file's together and in order. `report_folder` gets a row per CSV file whose `status` says if it
-    was joined, rejected for its header, or empty. Returns the totals of each merged file.
+    Record lines are copied as they are, each file's together and in order. `report_folder` gets a row per CSV
+    file whose `status` says if it was joined, rejected for its header, or empty. Both folders must be new.
+    Returns the totals of each merged file.
     """
-    spark = landed.sparkSession
-    with staged(_examine(landed, standard)) as files:
-        report = files.drop("_header_line", "_body")
-        joined = files.where(F.col("status") == "joined")
-        run_together(spark, [lambda: _write_merged(joined, output_root), lambda: report.write.parquet(report_folder)])
+    header = header_status(standard)
+    status = F.when(header == "ok", "joined").when(header == "empty", "empty").otherwise("rejected")
+    text, is_joined = text.with_columns(status=status), F.col("status") == "joined"
+    with staged(text.records.where(is_joined).select(FOLDER, FILE_ID, LINE_NO, F.col(LINE).alias(TEXT))) as lines:
+        sizes = lines.groupBy(FILE_ID).agg(F.sum(F.length(TEXT)).alias("n_chars"))
+        files = text.files.select(FOLDER, FILE_ID, "file_name", "status", N_RECORDS)
+        report = files.join(sizes, FILE_ID, "left").fillna(0, ["n_chars"])
+        report.write.parquet(report_folder)
+        report = report.sparkSession.read.schema(report.schema).parquet(report_folder)
+
+        headers = report.where(is_joined).select(FOLDER, F.lit(_header_line(standard)).alias(TEXT)).distinct()
+        pieces = lines.unionByName(headers, allowMissingColumns=True).withColumn(TARGET, _merged_path())
+        write_single_files(pieces, [F.asc_nulls_first(FILE_ID), F.asc(LINE_NO)], output_root)
 
-    is_joined = F.col("status") == "joined"
     return (
-        spark.read.schema(report.schema)
-        .parquet(report_folder)
-        .groupBy(FOLDER, _merged_path().alias("merged_path"))
+        report.groupBy(FOLDER, _merged_path().alias("merged_path"))
         .agg(
             F.count_if(is_joined).alias("n_files"),
             F.count_if(F.col("status") == "rejected").alias("n_rejected"),
-            *[F.sum(F.when(is_joined, F.col(name))).alias(name) for name in ("n_records", "n_chars")],
+            *[F.sum(F.when(is_joined, F.col(name))).alias(name) for name in (N_RECORDS, "n_chars")],
         )
         .where(F.col("n_files") > 0)
     )
 
 
-def _examine(landed: DataFrame, standard: Sequence[str]) -> DataFrame:
-    """Check each file's header and reduce its content to its record lines, joined by LF."""
-    header = header_status(standard)
-    content, lines = F.col(CONTENT), F.col("_lines")
-    records = F.slice(lines, 2, F.size(lines))
-    return (
-        landed.where(is_csv_file())
-        .withColumns({"_header_line": first_line_of(content), "_lines": F.array_remove(lines_of(content), "")})
-        .withColumns(
-            {
-                HEADER: split_fields(F.col("_header_line"), F.lit(",")),
-                "_body": F.array_join(records, "\n"),
-                "n_records": F.greatest(F.size(lines) - 1, F.lit(0)),
-            }
-        )
-        .select(
-            FOLDER,
-            FILE_ID,
-            "file_name",
-            F.when(header == "ok", "joined").when(header == "empty", "empty").otherwise("rejected").alias("status"),
-            "n_records",
-            (F.length("_body") - F.greatest(F.col("n_records") - 1, F.lit(0))).alias("n_chars"),
-            "_header_line",
-            "_body",
-        )
-    )
+def _header_line(names: Sequence[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line, lineterminator="").writerow(names)
+    return line.getvalue()
 
 
 def _merged_path() -> Column:
-    return F.format_string("%s/%s.csv", FOLDER, FOLDER)
-
-
-def _write_merged(files: DataFrame, output_root: str) -> None:
-    """Write each folder's header, and after it the record lines of one file after the other."""
-    headers = files.groupBy(FOLDER).agg(F.min("_header_line").alias(TEXT))
-    bodies = files.where(F.col("n_records") > 0).select(FOLDER, FILE_ID, F.col("_body").alias(TEXT))
-    pieces = bodies.unionByName(headers, allowMissingColumns=True).withColumn(TARGET, _merged_path())
-    write_single_files(pieces, [F.asc_nulls_first(FILE_ID)], output_root)
+    return F.concat(FOLDER, F.lit("/"), FOLDER, F.lit(".csv"))

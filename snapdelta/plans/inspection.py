@@ -1,4 +1,4 @@
-"""Questions asked of a table's store: what it holds and whether it is sound."""
+"""Questions asked of a table's store: what it holds, whether it is sound, and what it no longer needs."""
 
 from functools import reduce
 
@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdelta.columns import CHUNK_SEQ, FILENAME, NUM_ROWS, SOURCE, VERSION
-from snapdelta.operators.chunks import label_aggregates, label_buckets
+from snapdelta.operators.chunks import label_aggregates, label_buckets, without_null_keys
 from snapdelta.operators.diff import action_counts
+from snapdelta.operators.fingerprints import STATUS, compare_buckets
 from snapdelta.operators.manifests import audit_chunks
+from snapdelta.operators.skew import join_on
+from snapdelta.scratch import pin
 from snapdelta.sources.readers import list_data_files, small_table
 from snapdelta.sources.store import TableStore, version_folder_of
 
+LAST_USED_BY = "last_used_by"
+
 
 def version_history(store: TableStore) -> DataFrame:
     """One row per version: the one before it, its rows and buckets, and its diff's additions and deletions."""
@@ -38,30 +43,66 @@ def version_history(store: TableStore) -> DataFrame:
 
 
 def audit_version(store: TableStore, layout_name: str, stamp: str | None = None) -> DataFrame:
-    """Check a version's files against its manifest; see `audit_chunks`. A sound version gives no rows."""
-    layout = store.table.layout(layout_name)
-    bucket = [SOURCE, *layout.bucket_names]
+    """Check a version's files against its manifest; see `audit_chunks`. A sound version gives no rows.
+
+    A further layout must also hold the rows of the first. Where it does not, the problem is 'layouts_differ'.
+    """
+    layout, first = store.table.layout(layout_name), store.table.layouts[0]
+    bucket, rows = [SOURCE, *layout.bucket_names], store.read(stamp, layout_name)
     lowest, highest = F.col(layout.lowest_label), F.col(layout.highest_label)
     listed = (
         store.manifest(stamp, layout_name)
         .groupBy(*bucket)
         .agg(F.sum(NUM_ROWS).alias(NUM_ROWS), *label_aggregates(layout, lowest, highest))
     )
-    return audit_chunks(listed, label_buckets(store.read(stamp, layout_name), layout, [SOURCE]), bucket)
-
+    problems = audit_chunks(listed, label_buckets(rows, layout, [SOURCE]), bucket)
+    if layout.name == first.name:
+        return problems
+    compared = compare_buckets(store.read(stamp, first.name), without_null_keys(rows, first.keys), layout, [SOURCE])
+    differing = compared.where(F.col(STATUS) != "unchanged").select(
+        *bucket, F.lit("layouts_differ"), F.col(NUM_ROWS).alias("listed_rows"), F.col(NUM_ROWS).alias("stored_rows")
+    )
+    return problems.union(join_on(differing, problems.select(*bucket), bucket, "left_anti"))
 
-def file_inventory(store: TableStore) -> DataFrame:
-    """One row per chunk or diff file of the table: `filename` as in manifests, `size_bytes` and `in_use`.
 
-    A file is in use if any version refers to its folder. The others were left by stopped or running writes.
-    """
+def _data_files(store: TableStore) -> DataFrame:
+    """The `filename`, as in manifests, and `size_bytes` of each chunk or diff file that is really there."""
 
     def files_in(area: str) -> DataFrame:
         folder = f"{area}/{store.table.dataset}/{store.table.name}"
         filename = F.concat(F.lit(f"{folder}/"), F.substring_index("path", f"/{folder}/", -1))
         return list_data_files(store.spark, str(store.root / folder)).select(filename.alias(FILENAME), "size_bytes")
 
+    return files_in("chunks").union(files_in("diffs"))
+
+
+def file_inventory(store: TableStore) -> DataFrame:
+    """One row per chunk or diff file of the table: `filename`, `size_bytes`, and the version it was `last_used_by`.
+
+    That is null for a file of a stopped or running write.
+    """
+    files = pin(_data_files(store))
     versions = [store.version(stamp) for stamp in store.stamps()]
-    parts = [part for version in versions for part in (*version.layouts.values(), version.diff) if part]
-    in_use = version_folder_of(F.col(FILENAME)).isin(sorted({folder for part in parts for folder in part.folders}))
-    return files_in("chunks").union(files_in("diffs")).withColumn("in_use", in_use)
+    parts = [(each.stamp, part) for each in versions for part in (*each.layouts.values(), each.diff) if part]
+    # A part needs all files of its own folders, and one that reuses files also those that its manifest lists.
+    owned = [(folder, stamp) for stamp, part in parts for folder in part.folders]
+    owners = small_table(store.spark, owned, f"folder string, {VERSION} string")
+    uses = [files.join(owners, version_folder_of(F.col(FILENAME)) == F.col("folder"))]
+    uses += [store.manifests({stamp: part}) for stamp, part in parts if part.reuses_files]
+    listed = reduce(DataFrame.union, [use.select(FILENAME, VERSION) for use in uses])
+    return files.join(listed.groupBy(FILENAME).agg(F.max(VERSION).alias(LAST_USED_BY)), FILENAME, "left")
+
+
+def plan_cleanup(store: TableStore, versions_kept: int) -> DataFrame:
+    """The `filename`, `size_bytes` and `reason` of the files that none of the `versions_kept` newest versions needs.
+
+    The reason is 'expired' if an older version uses the file, and 'abandoned' if none does. Files of a version that
+    is still to be published are not listed, since a restart may use them. Nothing is deleted.
+    """
+    if versions_kept < 1:
+        raise ValueError("the current version must be kept")
+    kept = store.stamps()[-versions_kept:] or [""]
+    written_for = F.substring_index(version_folder_of(F.col(FILENAME)), "=", -1)
+    is_abandoned = F.col(LAST_USED_BY).isNull() & (written_for <= kept[-1])
+    reason = F.when(F.col(LAST_USED_BY) < kept[0], "expired").when(is_abandoned, "abandoned")
+    return file_inventory(store).select(FILENAME, "size_bytes", reason.alias("reason")).where("reason IS NOT NULL")

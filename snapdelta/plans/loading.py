@@ -2,24 +2,27 @@
 
 import logging
 import time
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import astuple, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdelta.columns import SOURCE
 from snapdelta.operators.chunks import is_missing, lacks_a_key
 from snapdelta.operators.projection import to_published
 from snapdelta.scratch import staged
-from snapdelta.session import run_together
+from snapdelta.session import collect_metadata, run_together
 from snapdelta.sources.csv_headers import header_status
 from snapdelta.sources.csv_records import BAD_COLUMN, REASON, accepted, check_records, quarantined
-from snapdelta.sources.csv_text import LINE, LINE_NO, CsvText
+from snapdelta.sources.csv_text import LINE, LINE_NO, N_RECORDS, CsvText
 from snapdelta.spec import Table
 
 log = logging.getLogger(__name__)
 
+MAX_SOURCES = 10_000
+
 
 def load_records(text: CsvText, table: Table, keep: Sequence[str]) -> DataFrame:
     """`check_records` under the table's standard header, with the fields in their published form."""
@@ -62,12 +65,14 @@ def set_aside_null_keys(rows: DataFrame, keys: Sequence[str], scope: Sequence[st
     )
 
 
-def count_files_and_rows(text: CsvText, scope: Sequence[str] = ()) -> DataFrame:
-    """`n_files` and `n_rows` per scope. Every record counts, whether or not it would load."""
-    entries = text.files.select(*scope, F.lit(True).alias("_is_file")).union(text.records.select(*scope, F.lit(False)))
-    return entries.groupBy(*scope).agg(
-        F.count_if("_is_file").alias("n_files"), F.count_if(~F.col("_is_file")).alias("n_rows")
-    )
+def list_sources(landed: DataFrame) -> list[str]:
+    """The distinct sources of a table of landed files, in order."""
+    return sorted(name for (name,) in collect_metadata(landed.select(SOURCE).distinct(), MAX_SOURCES, "sources"))
+
+
+def count_files_and_rows(text: CsvText) -> tuple[int, int]:
+    """The number of files and of records, in one pass. Every record counts, whether or not it would load."""
+    return tuple(text.files.agg(F.count("*"), F.coalesce(F.sum(N_RECORDS), F.lit(0))).first())
 
 
 @dataclass(frozen=True)
@@ -80,13 +85,16 @@ class SourceCount:
     seconds: float
 
 
-def check_sources(sources: Mapping[str, CsvText]) -> list[SourceCount]:
-    """Read the sources one after the other, logging the counts and time of each and the total time."""
-    counts = []
-    for source, text in sources.items():
+def check_sources(spark: SparkSession, sources: Mapping[str, Callable[[], CsvText]]) -> list[SourceCount]:
+    """Open and read the sources side by side, logging the counts and time of each and the total time."""
+
+    def check(source: str) -> SourceCount:
         started = time.perf_counter()
-        n_files, n_rows = count_files_and_rows(text).first()
-        counts.append(SourceCount(source, n_files, n_rows, time.perf_counter() - started))
-        log.info("%s: %d files, %d rows, %.2f s", source, n_files, n_rows, counts[-1].seconds)
-    log.info("read %d sources in %.2f s", len(counts), sum(count.seconds for count in counts))
+        count = SourceCount(source, *count_files_and_rows(sources[source]()), time.perf_counter() - started)
+        log.info("%s: %d files, %d rows, %.2f s", *astuple(count))
+        return count
+
+    began = time.perf_counter()
+    counts = run_together(spark, [partial(check, source) for source in sources])
+    log.info("read %d sources in %.2f s", len(counts), time.perf_counter() - began)
     return counts

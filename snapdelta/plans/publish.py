@@ -1,8 +1,9 @@
 """Publish full deliveries as versions of a table.
 
 Rows to publish have `source` and the published columns. Publishing takes one step per layout and one for the
-diff, which run side by side, and ends with the version's record. A run that was stopped is resumed by calling
-the same function again with the same delivery, and a published stamp is left alone.
+diff, which run side by side, and ends with the JSON manifest and the version's record. A run that was stopped is
+resumed by calling the same function again; finished steps are redone only if the delivery has changed since. A
+published stamp is left alone.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from snapdelta.operators.chunks import without_null_keys
 from snapdelta.operators.diff import require_same_schema
 from snapdelta.operators.history import change_feed, list_versions
 from snapdelta.operators.projection import with_superkey
-from snapdelta.plans.steps import Step, WrittenChunks, complete_layout, parts_in, write_diff_chunks, write_diff_manifest
+from snapdelta.plans import steps
 from snapdelta.session import run_together
 from snapdelta.sources.store import AS_DELIVERED, TableStore, Version
 
@@ -53,7 +54,7 @@ def archive_deliveries(store: TableStore, rows: DataFrame) -> list[str]:
     if stamps:
         folder = store.new_folder("chunks", AS_DELIVERED)
         rows.where(F.col(VERSION).isin(stamps)).write.partitionBy(VERSION).parquet(str(store.root / folder))
-        for stamp, part in parts_in(store, folder, stamps).items():
+        for stamp, part in steps.parts_in(store, folder, stamps).items():
             store.commit(Version(stamp, None, rows.drop(VERSION).schema, {AS_DELIVERED: part}))
     return stamps
 
@@ -85,28 +86,38 @@ def _publish(store: TableStore, rows: DataFrame, stamps: list[str], diff_from_em
     rows, layouts, current = conform(store, rows), store.table.layouts, store.current_stamp()
     previous = dict(zip(stamps, [current, *stamps]))
     with_diff = stamps if current or diff_from_empty else stamps[1:]
-    diff_step = Step(store, {stamp: f"diff-from-{previous[stamp] or 'nothing'}" for stamp in with_diff})
-
-    jobs = [partial(complete_layout, store, layout, rows, stamps) for layout in layouts]
-    *written, diff_chunks = run_together(store.spark, [*jobs, partial(_write_changes, store, rows, stamps, diff_step)])
-
+    layout_steps = [steps.layout_step(store, layout, rows, stamps) for layout in layouts]
+
+    # A version whose first layout has to be written needs a new diff too, and the two need not wait for each other.
+    foreseen = [stamp for stamp in with_diff if stamp in layout_steps[0].missing]
+    jobs = [
+        partial(step.complete, partial(steps.write_layout, store, layout, rows))
+        for step, layout in zip(layout_steps, layouts)
+    ]
+    *written, early = run_together(store.spark, [*jobs, partial(_write_changes, store, rows, stamps, foreseen)])
     first_layout = {current: current and store.version(current).part(layouts[0].name), **written[0]}
-    canon = {stamp: first_layout[previous[stamp]] for stamp in diff_step.missing}
-    diffs = diff_step.complete(lambda _: write_diff_manifest(store, diff_chunks, canon))
 
-    schema = rows.drop(VERSION).schema
+    def write_diffs(missing: list[str]) -> steps.Parts:
+        chunks = early if missing == foreseen else _write_changes(store, rows, stamps, missing)
+        return steps.write_diff_manifest(store, chunks, {stamp: first_layout[previous[stamp]] for stamp in missing})
+
+    diffs = steps.diff_step(store, {stamp: previous[stamp] for stamp in with_diff}, first_layout).complete(write_diffs)
+    schema, versions = rows.drop(VERSION).schema, []
     for stamp in stamps:
         parts = {layout.name: by_stamp[stamp] for layout, by_stamp in zip(layouts, written)}
-        store.commit(Version(stamp, previous[stamp], schema, parts, diffs.get(stamp)))
+        versions.append(Version(stamp, previous[stamp], schema, parts, diffs.get(stamp)))
+    steps.commit_versions(store, versions)
 
 
-def _write_changes(store: TableStore, rows: DataFrame, stamps: list[str], step: Step) -> WrittenChunks | None:
-    """Write the diff chunks that `step` still lacks, for new versions that follow the store's current one."""
-    if not step.missing:
+def _write_changes(
+    store: TableStore, rows: DataFrame, stamps: list[str], wanted: list[str]
+) -> steps.WrittenChunks | None:
+    """Write the diff chunks of the `wanted` ones among new versions that follow the store's current one."""
+    if not wanted:
         return None
     layout, current = store.table.layouts[0], store.current_stamp()
     chain = without_null_keys(rows, layout.keys)
     if current:
         chain = chain.unionByName(store.read(current, layout.name).withColumn(VERSION, F.lit(current)))
     changes = change_feed(chain, [current, *stamps] if current else stamps, from_empty=not current)
-    return write_diff_chunks(store, changes.where(F.col(VERSION).isin(step.missing)))
+    return steps.write_diff_chunks(store, changes.where(F.col(VERSION).isin(wanted)))

@@ -4,72 +4,86 @@ from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdelta.columns import ACTION, FILENAME, SOURCE, SUPERKEY, VERSION
+from snapdelta.columns import ACTION, FILE_ROWS, FILENAME, NUM_ROWS, SOURCE, SUPERKEY, VERSION
+from snapdelta.functions.names import quoted
 from snapdelta.layout import Layout
 from snapdelta.operators.chunks import place_rows
 from snapdelta.operators.diff import diff
 from snapdelta.operators.fingerprints import STATUS, compare_buckets
-from snapdelta.operators.history import MAX_VERSIONS
 from snapdelta.operators.manifests import tag_chunks
 from snapdelta.operators.patches import PATCHED_IN, apply_chain, squash_chain
-from snapdelta.operators.skew import fits_broadcast, join_on
+from snapdelta.operators.skew import join_on, look_up
+from snapdelta.plans import steps
 from snapdelta.plans.publish import conform, unpublished
-from snapdelta.plans.steps import complete_layout, write_chunks, write_diff_from_current, write_manifest
-from snapdelta.scratch import pin
-from snapdelta.session import collect_metadata, run_together
-from snapdelta.sources.store import Part, TableStore, Version, version_folder_of
+from snapdelta.scratch import pin, pin_and_count
+from snapdelta.session import run_together
+from snapdelta.sources.store import Part, TableStore, Version
 
+MIN_LIVE_SHARE = 0.5
 
-class _Comparison:
-    """The `report` of `compare_buckets` on one layout of the current version and a new delivery."""
 
-    def __init__(self, store: TableStore, layout: Layout, rows: DataFrame):
-        self.layout = layout
-        self.report = pin(compare_buckets(store.read(layout_name=layout.name), rows, layout, [SOURCE]))
-        self._bucket = [SOURCE, *layout.bucket_names]
-        touched = self.report.where(F.col(STATUS) != "unchanged").select(*self._bucket)
-        # Beyond a broadcast both sides come straight from a shuffle, where adaptive execution splits hot buckets.
-        self._touched = F.broadcast(touched) if fits_broadcast(touched.count()) else touched
+class _Buckets:
+    """Some buckets of a layout."""
 
-    def touched_rows(self, rows: DataFrame) -> DataFrame:
-        """Those rows of either version that lie in a new, changed or removed bucket."""
-        touched = join_on(place_rows(rows, self.layout), self._touched, self._bucket, "left_semi")
-        return touched.drop(*self.layout.bucket_names)
+    def __init__(self, buckets: DataFrame, layout: Layout):
+        self._layout, self._names = layout, [SOURCE, *layout.bucket_names]
+        self._buckets, self._count = pin_and_count(buckets.select(*self._names).distinct())
 
-    def unchanged_chunks(self, manifest: DataFrame) -> DataFrame:
-        return join_on(manifest, self._touched, self._bucket, "left_anti")
+    def rows_in(self, rows: DataFrame) -> DataFrame:
+        placed = place_rows(rows, self._layout)
+        found = look_up(placed, self._buckets, self._names, list(map(quoted, rows.columns)), "left_semi", self._count)
+        return found.drop(*self._layout.bucket_names)
 
+    def chunks_outside(self, manifest: DataFrame) -> DataFrame:
+        return join_on(manifest, self._buckets, self._names, "left_anti")
 
-def publish_changed_chunks(store: TableStore, rows: DataFrame, stamp: str) -> dict[str, DataFrame]:
+
+def publish_changed_chunks(
+    store: TableStore, rows: DataFrame, stamp: str, min_live_share: float = MIN_LIVE_SHARE
+) -> dict[str, DataFrame]:
     """Publish a full delivery by writing only its new and changed buckets and reusing all other chunks.
 
     Buckets are compared by fingerprint, so unchanged rows are not written again, and the diff looks at the
-    changed buckets alone. Returns each layout's `compare_buckets` report; there is none if the stamp is
-    published already.
+    changed buckets alone. But a file in which the unchanged chunks make up less than `min_live_share` of the rows
+    is given up, and its buckets are written anew. That bounds how much more a reader scans than it gets.
+    Returns each layout's `compare_buckets` report; there is none if the stamp is published already.
     """
     if not unpublished(store, [stamp]):
         return {}
-    rows = conform(store, rows)
-    comparisons = {layout.name: _Comparison(store, layout, rows) for layout in store.table.layouts}
-    first = comparisons[store.table.layouts[0].name]
-    changes = diff(first.touched_rows(store.read(layout_name=first.layout.name)), first.touched_rows(rows))
-    _follow_current(store, stamp, changes, lambda layout: _rewrite(store, comparisons[layout.name], rows, stamp))
-    return {name: comparison.report for name, comparison in comparisons.items()}
-
-
-def _rewrite(store: TableStore, comparison: _Comparison, rows: DataFrame, stamp: str) -> Part:
-    """Write the rows of the touched buckets, and a manifest of their chunks together with the unchanged ones."""
-    layout = comparison.layout
-    written = write_chunks(store, layout, comparison.touched_rows(rows).withColumn(VERSION, F.lit(stamp)))
-    reused = comparison.unchanged_chunks(store.manifests({stamp: store.version().part(layout.name)}))
-    chunks = tag_chunks(written.chunks, store.table.dataset, layout).unionByName(reused)
-    part = Part(stamp, [], write_manifest(store, layout, chunks), reuses_files=True)
-
-    in_use = store.manifests({stamp: part}).select(version_folder_of(F.col(FILENAME))).distinct()
-    return replace(part, folders=sorted(folder for (folder,) in collect_metadata(in_use, MAX_VERSIONS, "folders")))
+    rows, layouts = conform(store, rows), store.table.layouts
+    stamped = rows.withColumn(VERSION, F.lit(stamp))
+    current = {layout.name: store.read(layout_name=layout.name) for layout in layouts}
+    reports = {layout.name: pin(compare_buckets(current[layout.name], rows, layout, [SOURCE])) for layout in layouts}
+    touched = {name: report.where(F.col(STATUS) != "unchanged") for name, report in reports.items()}
+
+    def write(layout: Layout) -> steps.Parts:
+        step = steps.layout_step(store, layout, stamped, [stamp])
+        rewrite = partial(_rewrite, store, layout, stamped, stamp, touched[layout.name], min_live_share)
+        return step.complete(lambda _: {stamp: rewrite()})
+
+    changed = _Buckets(touched[layouts[0].name], layouts[0])
+    changes = diff(changed.rows_in(current[layouts[0].name]), changed.rows_in(rows))
+    steps.commit_versions(store, [follow_current(store, stamp, changes, write)])
+    return reports
+
+
+def _rewrite(
+    store: TableStore, layout: Layout, rows: DataFrame, stamp: str, touched: DataFrame, min_live_share: float
+) -> Part:
+    """Write the touched buckets and those in sparse files, and a manifest of their chunks and all reused ones."""
+    bucket, before = [SOURCE, *layout.bucket_names], store.manifests({stamp: store.version().part(layout.name)})
+    live_rows = F.sum(NUM_ROWS).over(Window.partitionBy(FILENAME))
+    unchanged = join_on(before, touched.select(*bucket), bucket, "left_anti").withColumn("_live_rows", live_rows)
+    stranded = unchanged.where(F.col("_live_rows") < min_live_share * F.col(FILE_ROWS))
+    renewed = _Buckets(touched.select(*bucket).union(stranded.select(*bucket)), layout)
+
+    written = steps.write_chunks(store, layout, renewed.rows_in(rows))
+    chunks = tag_chunks(written.chunks, store.table.dataset, layout).unionByName(renewed.chunks_outside(before))
+    own = steps.parts_in(store, written.folder, [stamp], steps.write_manifest(store, layout, chunks))[stamp]
+    return replace(own, reuses_files=True)
 
 
 def publish_patched(store: TableStore, patches: DataFrame, stamp: str) -> Version:
@@ -81,17 +95,22 @@ def publish_patched(store: TableStore, patches: DataFrame, stamp: str) -> Versio
         base = store.read().drop(SUPERKEY)
         changes = conform(store, squash_chain(base, patches), besides=(VERSION, ACTION))
         rows = pin(conform(store, apply_chain(base, patches).drop(PATCHED_IN))).withColumn(VERSION, F.lit(stamp))
-        _follow_current(store, stamp, changes, lambda layout: complete_layout(store, layout, rows, [stamp])[stamp])
+        write = partial(steps.complete_layout, store, rows=rows, stamps=[stamp])
+        steps.commit_versions(store, [follow_current(store, stamp, changes, write)])
     return store.version(stamp)
 
 
-def _follow_current(store: TableStore, stamp: str, changes: DataFrame, write: Callable[[Layout], Part]) -> None:
-    """Publish the version that `changes` lead to from the current one; `write` makes each of its layouts."""
+def follow_current(
+    store: TableStore, stamp: str, changes: DataFrame, write: Callable[[Layout], steps.Parts]
+) -> Version:
+    """Write the version that `changes` lead to from the current one; `write` completes each of its layouts."""
     current, layouts = store.version(), store.table.layouts
-    jobs = [partial(write, layout) for layout in layouts]
-    *parts, diff_part = run_together(store.spark, [*jobs, partial(write_diff_from_current, store, changes, stamp)])
-    by_name = {layout.name: part for layout, part in zip(layouts, parts)}
-    store.commit(Version(stamp, current.stamp, current.schema, by_name, diff_part))
+    written = run_together(store.spark, [partial(write, layout) for layout in layouts])
+    first_layout = {current.stamp: current.part(layouts[0].name), **written[0]}
+    step = steps.diff_step(store, {stamp: current.stamp}, first_layout)
+    diffs = step.complete(lambda _: {stamp: steps.write_diff_from_current(store, changes, stamp)})
+    parts = {layout.name: by_stamp[stamp] for layout, by_stamp in zip(layouts, written)}
+    return Version(stamp, current.stamp, current.schema, parts, diffs[stamp])
 
 
 def roll_back(store: TableStore, target: str, stamp: str) -> Version:
@@ -101,8 +120,9 @@ def roll_back(store: TableStore, target: str, stamp: str) -> Version:
     versions stay readable.
     """
     if unpublished(store, [stamp]):
-        current, restored = store.version(), store.version(target)
-        first = store.table.layouts[0].name
-        part = write_diff_from_current(store, diff(store.read(current.stamp, first), store.read(target, first)), stamp)
-        store.commit(Version(stamp, current.stamp, restored.schema, restored.layouts, part, restored_from=target))
+        restored, first = store.version(target), store.table.layouts[0].name
+        changes = diff(store.read(layout_name=first), store.read(target, first))
+        part = steps.write_diff_from_current(store, changes, stamp)
+        version = Version(stamp, store.current_stamp(), restored.schema, restored.layouts, part, restored_from=target)
+        steps.commit_versions(store, [version])
     return store.version(stamp)

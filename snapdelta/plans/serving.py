@@ -1,43 +1,61 @@
-"""What readers and mirrors take from a table's store: ranges of rows, diffs, downloads and the JSON manifest."""
+"""What readers and mirrors take from a table's store: ranges of rows, chunks, diffs, downloads and the manifest."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from itertools import takewhile
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapdelta.columns import FILENAME, SOURCE, SUPERKEY
+from snapdelta.columns import SOURCE, SUPERKEY, TAG
+from snapdelta.errors import StoreError
+from snapdelta.functions.buckets import KEY_FUNCTIONS, ORDER_KEEPING
 from snapdelta.functions.names import quoted
+from snapdelta.functions.tags import chunk_digest, chunk_tag
 from snapdelta.layout import Layout
+from snapdelta.operators.chunks import label_groups
+from snapdelta.operators.manifests import audit_chunks
 from snapdelta.operators.patches import PATCHED_IN, apply_chain
+from snapdelta.scratch import pin
 from snapdelta.sources.chunk_files import write_csv_files
-from snapdelta.sources.manifest_json import manifest_documents, write_manifest_json
+from snapdelta.sources.manifest_json import manifest_documents, read_bucket_kinds, write_manifest_json
+from snapdelta.sources.readers import small_table
 from snapdelta.sources.store import TableStore
 
-# A range that needs more files than this is read from the version's folders instead.
-MAX_LISTED_FILES = 10_000
-
 
 def read_range(
-    store: TableStore, layout_name: str, low: Mapping[str, Any], high: Mapping[str, Any], stamp: str | None = None
+    store: TableStore,
+    layout_name: str,
+    low: Mapping[str, Any],
+    high: Mapping[str, Any],
+    stamp: str | None = None,
+    source: str | None = None,
 ) -> DataFrame:
-    """A version's rows whose columns lie between the inclusive bounds `low` and `high`. Absent bounds are open.
+    """A version's rows, of one source or all, between the inclusive bounds `low` and `high`. Absent bounds are open.
 
-    Only the files of chunks whose labels allow a match are opened. That helps as far as the layout's leading
-    keys are bounded, so choose the layout that starts with the narrowest key.
+    Only files that hold a chunk whose bucket and labels allow a match are opened, however many that makes. Files
+    follow the layout's first key, so choose the layout that starts with the narrowest key.
     """
     version, layout = store.version(stamp), store.table.layout(layout_name)
     low, high = _typed(low, version.schema), _typed(high, version.schema)
     chunk_end, range_start = _label_and_corner(layout, layout.highest_label, low)
     chunk_start, range_end = _label_and_corner(layout, layout.lowest_label, high)
-    needed = store.manifest(version.stamp, layout_name).where((chunk_end >= range_start) & (chunk_start <= range_end))
-    files = [name for (name,) in needed.select(FILENAME).distinct().take(MAX_LISTED_FILES + 1)]
-    paths = files if len(files) <= MAX_LISTED_FILES else version.part(layout_name).folders
-
-    rows = store.read_files(version, layout_name, paths)
+    ordered = [bucket for bucket in layout.buckets if bucket.kind in ORDER_KEEPING]
+    may_match = [
+        chunk_end >= range_start,
+        chunk_start <= range_end,
+        *[low[name] <= high[name] for name in low if name in high],
+        *[F.col(bucket.name) >= bucket.function(low[bucket.key]) for bucket in ordered if bucket.key in low],
+        *[F.col(bucket.name) <= bucket.function(high[bucket.key]) for bucket in ordered if bucket.key in high],
+        F.col(SOURCE) == source,
+    ]
+    chunks = store.manifest(version.stamp, layout_name)
+    for condition in may_match:
+        chunks = chunks.where(F.coalesce(condition, F.lit(True)))
+
+    rows = store.read_files_of(chunks, version, layout)
     for name, bound in low.items():
         rows = rows.where(F.col(quoted(name)) >= bound)
     for name, bound in high.items():
@@ -46,7 +64,7 @@ def read_range(
 
 
 def _typed(bounds: Mapping[str, Any], schema: StructType) -> dict[str, Column]:
-    return {name: F.lit(bound).cast(schema[name].dataType) for name, bound in bounds.items()}
+    return {name: F.lit(bound).cast(schema[name].dataType) for name, bound in bounds.items() if bound is not None}
 
 
 def _label_and_corner(layout: Layout, label: str, bounds: Mapping[str, Column]) -> tuple[Column, Column]:
@@ -58,9 +76,64 @@ def _label_and_corner(layout: Layout, label: str, bounds: Mapping[str, Column])
     )
 
 
-def catch_up(store: TableStore, mirror: DataFrame, mirror_stamp: str) -> DataFrame:
-    """The current version's distinct rows, made from a copy of the version `mirror_stamp` and the later diffs."""
-    later = [store.version(stamp) for stamp in store.stamps() if stamp > mirror_stamp]
+def tags_at(store: TableStore, layout_name: str, points: DataFrame, stamp: str | None = None) -> DataFrame:
+    """The distinct `tag`s of the chunks that hold `points`, which have `source` and the layout's label columns.
+
+    The buckets are worked out by the kinds that the version's JSON manifest states. The manifest adds a bucket's
+    further chunks and the older stamps of reused ones. A bucket that the version lacks gets the tag it would have.
+    """
+    version, layout = store.version(stamp), store.table.layout(layout_name)
+    # A version without chunks has no manifest page to state them.
+    stated = read_bucket_kinds(store.spark, store.json_manifest(version.stamp), layout_name)
+    kinds = stated or [(bucket.key, bucket.kind) for bucket in layout.buckets]
+
+    def first_digest(buckets: list[tuple[str, Column]]) -> Column:
+        return chunk_digest(store.table.dataset, F.col(SOURCE), layout_name, buckets, F.lit(0)).alias("digest")
+
+    asked = points.select(first_digest([(key, KEY_FUNCTIONS[kind](F.col(quoted(key)))) for key, kind in kinds]))
+    own = first_digest([(bucket.key, F.col(bucket.name)) for bucket in layout.buckets])
+    listed = asked.distinct().join(store.manifest(version.stamp, layout_name).select(own, TAG), "digest", "left")
+    return listed.select(F.coalesce(TAG, chunk_tag(F.col("digest"), F.lit(version.stamp))).alias(TAG))
+
+
+class FetchedChunks(NamedTuple):
+    """The `rows` of some chunks, each with its `tag` in front, and the `unknown_tags` among those asked for."""
+
+    rows: DataFrame
+    unknown_tags: DataFrame
+
+
+def fetch_chunks(
+    store: TableStore, layout_name: str, tags: str | Iterable[str] | DataFrame, stamp: str | None = None
+) -> FetchedChunks:
+    """Fetch each chunk that has one of the tags once, opening only the files that hold them.
+
+    Raises a StoreError if a chunk's rows do not have the count and labels that the manifest lists.
+    """
+    if not isinstance(tags, DataFrame):
+        tags = small_table(store.spark, list(zip([tags] if isinstance(tags, str) else tags)), f"{TAG} string")
+    version, layout = store.version(stamp), store.table.layout(layout_name)
+    found = pin(tags.select(TAG).distinct().join(store.manifest(version.stamp, layout_name), TAG, "left"))
+    chunks = found.where(F.col(SOURCE).isNotNull())
+    rows = store.read_tagged_chunks(chunks, layout, version.schema)
+    if damage := audit_chunks(chunks, label_groups(rows, layout, [TAG]), [TAG]).first():
+        raise StoreError(f"chunk {damage[TAG]} does not match its manifest: {damage.problem}")
+    return FetchedChunks(rows, found.where(F.col(SOURCE).isNull()).select(TAG))
+
+
+def catch_up(store: TableStore, mirror: DataFrame | None = None, mirror_stamp: str | None = None) -> DataFrame:
+    """The current version's distinct rows, made from a copy of the version `mirror_stamp` and the later diffs.
+
+    A stamp that the store lacks is refused, and so are diffs across a change of schema. Without a mirror and a
+    stamp, it starts from nothing and takes the current version whole.
+    """
+    if (mirror is None) != (mirror_stamp is None):
+        raise ValueError("a mirror and the stamp of its version go together")
+    if mirror is None:
+        return store.read().distinct()
+    later = store.versions_after(mirror_stamp)
+    if changed := [version.stamp for version in later if version.schema_change]:
+        raise StoreError(f"the columns changed with version {changed[-1]}, so the mirror must start anew")
     return apply_chain(mirror, store.read_diffs(later)).drop(PATCHED_IN) if later else mirror.distinct()
 
 
@@ -71,7 +144,7 @@ def export_csv(store: TableStore, folder: str, stamp: str | None = None) -> None
 
 
 def export_manifest(store: TableStore, folder: str, stamp: str | None = None) -> None:
-    """Write a version's nested JSON manifest, over all its layouts, to a new folder."""
+    """Write a version's nested JSON manifest, over all its layouts, to a new folder outside the store."""
     table = store.table
     documents = [manifest_documents(store.manifest(stamp, layout.name), table, layout) for layout in table.layouts]
     write_manifest_json(documents, folder)

@@ -1,11 +1,13 @@
 """The steps of publishing: each writes one layout or the diffs of some versions to fresh folders of the store.
 
 Rows have `source`, `version_ts` and the published columns. Nothing that a step writes is visible before a
-version's record names it. A finished step is noted in the store, so that a restarted run can skip it.
+version's record names it. A finished step is noted in the store, and a restarted run skips it if what it wrote is
+what that run would write. It may not be: a file can land between the stop and the restart.
 """
 
+import hashlib
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,10 +15,12 @@ from pyspark.sql import functions as F
 
 from snapdelta.columns import FILENAME, SOURCE, VERSION
 from snapdelta.layout import Layout
+from snapdelta.operators.fingerprints import hold_same_rows
 from snapdelta.operators.manifests import tag_chunks, tag_diff_chunks
 from snapdelta.scratch import pin
 from snapdelta.sources.chunk_files import write_packed_chunks
-from snapdelta.sources.store import Part, TableStore
+from snapdelta.sources.manifest_json import manifest_documents, write_manifest_json
+from snapdelta.sources.store import Part, TableStore, Version
 
 # The part that a step wrote for each version's stamp.
 Parts = Mapping[str, Part]
@@ -84,16 +88,24 @@ def parts_in(store: TableStore, folder: str, stamps: Sequence[str], manifest: st
 
 
 class Step:
-    """One step of publishing some versions. `names` says what the step is called for each version's stamp."""
+    """One step of publishing some versions. `names` says what the step is called for each version's stamp.
 
-    def __init__(self, store: TableStore, names: Mapping[str, str]):
+    What an earlier run wrote is kept only if `still_holds`, given the stamp and that part, says so.
+    """
+
+    def __init__(
+        self, store: TableStore, names: Mapping[str, str], still_holds: Callable[[str, Part], bool] | None = None
+    ):
         self._store, self._names = store, names
-        self._parts = {stamp: store.finished_step(stamp, name) for stamp, name in names.items()}
+        finished = {stamp: store.finished_step(stamp, name) for stamp, name in names.items()}
+        self._parts = {
+            stamp: part for stamp, part in finished.items() if part and (not still_holds or still_holds(stamp, part))
+        }
 
     @property
     def missing(self) -> list[str]:
-        """The versions for which no run has finished the step yet."""
-        return [stamp for stamp, part in self._parts.items() if part is None]
+        """The versions for which the step still has to be done."""
+        return [stamp for stamp in self._names if stamp not in self._parts]
 
     def complete(self, write: Callable[[list[str]], Parts]) -> Parts:
         """Have `write` do the step for the missing versions, note that, and return the parts of all versions."""
@@ -104,7 +116,48 @@ class Step:
         return self._parts
 
 
+def layout_step(store: TableStore, layout: Layout, rows: DataFrame, stamps: Sequence[str]) -> Step:
+    """The step that writes one layout. A finished one counts if it holds the same rows as the delivery does now."""
+    schema = rows.drop(VERSION).schema
+    buckets = [(bucket.name, bucket.key, bucket.kind) for bucket in layout.buckets]
+    shape = repr([schema.simpleString(), layout.keys, buckets, layout.descending, layout.max_chunk_length])
+
+    def still_holds(stamp: str, part: Part) -> bool:
+        delivered = rows.where(F.col(VERSION) == stamp).drop(VERSION)
+        return hold_same_rows(store.read_part(part, layout.name, schema), delivered, layout)
+
+    name = f"layout-{layout.name}-{hashlib.sha256(shape.encode()).hexdigest()[:16]}"
+    return Step(store, dict.fromkeys(stamps, name), still_holds)
+
+
+def diff_step(store: TableStore, previous: Mapping[str, str | None], first_layout: Parts) -> Step:
+    """The step that writes the diff of each version in `previous` from the one given there.
+
+    It is named after the writes of both versions' first layouts, so it is done again whenever one of those was.
+    """
+
+    def write_of(stamp: str | None) -> str:
+        return first_layout[stamp].manifest.rpartition("/")[2] if stamp else "nothing"
+
+    return Step(store, {stamp: f"diff-from-{write_of(old)}-to-{write_of(stamp)}" for stamp, old in previous.items()})
+
+
 def complete_layout(store: TableStore, layout: Layout, rows: DataFrame, stamps: Sequence[str]) -> Parts:
-    """`write_layout` for those of the versions whose layout no earlier run has finished."""
-    step = Step(store, dict.fromkeys(stamps, f"layout-{layout.name}"))
-    return step.complete(partial(write_layout, store, layout, rows))
+    """`write_layout` for those of the versions whose layout no earlier run has finished with the same rows."""
+    return layout_step(store, layout, rows, stamps).complete(partial(write_layout, store, layout, rows))
+
+
+def commit_versions(store: TableStore, versions: Sequence[Version]) -> None:
+    """Write the JSON manifests of versions whose parts are all written, and publish them in order."""
+    table, folder = store.table, store.new_folder("json", "manifests")
+    documents = [
+        manifest_documents(store.manifests({new.stamp: new.part(layout.name) for new in versions}), table, layout)
+        for layout in table.layouts
+        if layout.name in versions[0].layouts
+    ]
+    write_manifest_json(documents, str(store.root / folder), by_version=True)
+    for version in versions:
+        own = f"{folder}/stamp={version.stamp}"
+        if not (store.root / own).exists():
+            (store.root / own / "no-chunks.json").create()
+        store.commit(replace(version, json_manifest=own))

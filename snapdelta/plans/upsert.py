@@ -1,24 +1,58 @@
-"""A stored table of the latest known rows, into which deliveries are merged by a natural key."""
+"""A stored table of the latest known rows, into which deliveries are merged by a natural key.
 
-import hashlib
-from collections.abc import Sequence
-from functools import partial
+The table is divided by a bucket of its key, such as the month. A merge writes the partitions that the deliveries
+touch to a fresh folder, and then commits a record that says where each partition of the table now lies.
+"""
+
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snapdelta.columns import VERSION
-from snapdelta.operators.history import list_versions
+from snapdelta.errors import SpecError
+from snapdelta.layout import Bucket
+from snapdelta.operators.diff import require_same_schema
 from snapdelta.operators.keyed import FIRST_VERSION, keep_latest
-from snapdelta.sources.batch_table import BatchTable
+from snapdelta.session import collect_metadata
+from snapdelta.sources.filesystem import RecordLog, StoragePath
+from snapdelta.sources.readers import literal_path, small_table
+
+MAX_PARTITIONS = 100_000
+
+_PARTITION = "partition_name"
 
 
-def upsert_deliveries(spark: SparkSession, folder: str, deliveries: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert_deliveries(
+    spark: SparkSession, folder: str, deliveries: DataFrame, key: Sequence[str], partition_by: Bucket
+) -> DataFrame:
     """Merge deliveries, told apart by `version_ts`, into the table in `folder`, and return that table.
 
-    See `keep_latest` for what it holds. Deliveries may come in any order, and merging one again changes nothing.
+    See `keep_latest` for what it holds. Deliveries may come in any order and in parts, and merging one again
+    changes nothing. A table keeps the columns, key and partitioning that it started with.
     """
-    table = BatchTable(spark, folder, partial(keep_latest, key=key), max_folders=1)
-    batch = hashlib.sha256(",".join(list_versions(deliveries)).encode()).hexdigest()
-    table.merge(batch, deliveries.withColumn(FIRST_VERSION, F.col(VERSION)))
-    return table.read()
+    if partition_by.key not in key:
+        raise SpecError(f"the table must be partitioned by one of its keys, not by {partition_by.key!r}")
+    root, rows = StoragePath(spark, folder), deliveries.withColumn(FIRST_VERSION, F.col(VERSION))
+    commits, homes = RecordLog(root / "commits"), {}
+    keyed_by = [list(key), partition_by.key, partition_by.kind]
+    for last in commits.last():
+        require_same_schema(StructType.fromJson(last["schema"]), rows.schema)
+        if last["keyed_by"] != keyed_by:
+            raise SpecError(f"the table in {folder} has the key and partitioning {last['keyed_by']}")
+        homes = last["partitions"]
+
+    def stored(partitions: Iterable[str]) -> DataFrame:
+        paths = [literal_path(f"{root}/{homes[name]}/{_PARTITION}={name}") for name in partitions if name in homes]
+        return spark.read.schema(rows.schema).parquet(*paths) if paths else small_table(spark, [], rows.schema)
+
+    partition = F.regexp_replace(F.concat_ws("_", F.lit("p"), partition_by.value().cast("string")), r"\W", "_")
+    touched = [name for (name,) in collect_metadata(rows.select(partition).distinct(), MAX_PARTITIONS, "partitions")]
+    fresh = f"data/{uuid.uuid4().hex}"
+    merged = keep_latest(rows.unionByName(stored(touched)), key).withColumn(_PARTITION, partition)
+    merged.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(str(root / fresh))
+    homes |= dict.fromkeys(touched, fresh)
+    commits.append({"schema": rows.schema.jsonValue(), "keyed_by": keyed_by, "partitions": homes})
+    return stored(homes)

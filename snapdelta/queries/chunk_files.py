@@ -5,12 +5,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.columns import CHUNK_SEQ, FILENAME, FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE, TAG, VERSION
+from snapdelta.columns import CHUNK_SEQ, FILENAME, FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE, VERSION
 from snapdelta.layout import Layout
-from snapdelta.operators.chunks import flat_labels, label_chunks
+from snapdelta.operators.chunks import flat_labels
 from snapdelta.operators.history import latest_version
-from snapdelta.operators.listings import CHUNK_STORE
-from snapdelta.operators.manifests import tag_chunks
 from snapdelta.plans.publish import publish_version
 from snapdelta.queries import sql_parts as sql
 from snapdelta.queries.tables import (
@@ -27,26 +25,29 @@ from snapdelta.queries.tables import (
     air_delivery,
     new_store,
     size_and_labels,
+    weather_deliveries,
 )
 from snapdelta.scratch import new_folder
 from snapdelta.session import run_together
 from snapdelta.sources import chunk_files
-from snapdelta.sources.batch_table import BatchTable
-from snapdelta.sources.manifest_json import manifest_documents, read_manifest_json, write_manifest_json
-from snapdelta.sources.readers import read_table, restore_empty_text
+from snapdelta.sources.manifest_json import read_manifest_json
+from snapdelta.sources.readers import restore_empty_text
+from snapdelta.sources.store import TableStore
 from snapdelta.spec import Table
 
 
 def write_parquet_chunks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the air delivery as sorted Parquet files that keep each cell and day together.
 
-    The files replace whatever an earlier call put into `folder`. Returns the rows with their `filename`.
+    `folder` gets one subfolder per source, in place of those of an earlier call. Returns the rows that a plain read
+    of the folder finds, with their `filename`.
     """
     rows = air_delivery(spark, data_dir)
     layout = Layout("approxlat_approxlng_day", KEYS, (*BY_CELL.buckets, DAY_BUCKET))
-    target = BatchTable(spark, folder or new_folder(spark, "parquet-chunks"))
-    written = target.replace(lambda fresh: chunk_files.write_grouped_files(rows, layout, [SOURCE], fresh))
-    stored = spark.read.schema(rows.schema).parquet(written).withColumn(FILENAME, F.col("_metadata.file_name"))
+    folder = folder or new_folder(spark, "parquet-chunks")
+    write = partial(chunk_files.write_grouped_files, rows, layout, [SOURCE])
+    chunk_files.replace_subfolders(spark, folder, SOURCE, write)
+    stored = spark.read.schema(rows.schema).parquet(folder).withColumn(FILENAME, F.col("_metadata.file_name"))
     return restore_empty_text(stored, [SOURCE]).select(*rows.columns, FILENAME)
 
 
@@ -93,23 +94,22 @@ FROM {sql.chunked("air_canon", "source", sql.SPACE_KEYS, 1000)} GROUP BY ALL
 
 
 def write_nested_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the JSON manifest of the newest air and weather deliveries, and sum up each layout from the JSON.
+    """Publish the newest air and weather deliveries, and sum up each layout from their JSON manifests.
 
-    Each chunk is listed under its key in an object store that names files by their tags.
+    Each chunk is listed with the file that holds it and its place there.
     """
-    air = air_delivery(spark, data_dir).withColumn(VERSION, F.lit(NEXT_STAMP))
-    weather = latest_version(read_table(spark, data_dir, "weather_daily")).withColumn(SOURCE, F.lit(WEATHER_SOURCE))
-
-    def describe(rows: DataFrame, table: Table, layout: Layout) -> DataFrame:
-        tagged = tag_chunks(label_chunks(rows, layout, [VERSION, SOURCE]), table.dataset, layout)
-        object_key = F.concat_ws("/", F.lit(f"{CHUNK_STORE}/{table.dataset}"), SOURCE, F.lit(layout.name), VERSION, TAG)
-        return manifest_documents(tagged.withColumn(FILENAME, object_key), table, layout)
-
-    folder = new_folder(spark, "manifest-json")
-    deliveries = [(air, AIR), (weather, WEATHER)]
-    jobs = [partial(describe, rows, table, layout) for rows, table in deliveries for layout in table.layouts]
-    write_manifest_json(run_together(spark, jobs), folder)
-    return _summarise_layouts(read_manifest_json(spark, folder))
+    root, weather = new_folder(spark, "store"), latest_version(weather_deliveries(spark, data_dir))
+
+    def listed_chunks(table: Table, rows: DataFrame) -> DataFrame:
+        store = TableStore(spark, root, table)
+        publish_version(store, rows, NEXT_STAMP)
+        return read_manifest_json(spark, store.json_manifest())
+
+    jobs = [
+        partial(listed_chunks, AIR, air_delivery(spark, data_dir)),
+        partial(listed_chunks, WEATHER, weather.drop(VERSION).withColumn(SOURCE, F.lit(WEATHER_SOURCE))),
+    ]
+    return _summarise_layouts(DataFrame.union(*run_together(spark, jobs)))
 
 
 def _summarise_layouts(listed_chunks: DataFrame) -> DataFrame:

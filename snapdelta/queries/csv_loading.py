@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from snapdelta.columns import FILE_ID, SOURCE
 from snapdelta.functions.csv_fields import FIELD_TYPES
 from snapdelta.plans.folder_merge import merge_folders
-from snapdelta.plans.loading import check_sources, count_files_and_rows, load_records, write_with_quarantine
+from snapdelta.plans.loading import check_sources, list_sources, load_records, write_with_quarantine
 from snapdelta.queries import sql_parts as sql
 from snapdelta.queries.tables import AIR, WEATHER, WEATHER_SOURCE, landed_csv
 from snapdelta.scratch import new_folder
@@ -222,8 +222,8 @@ def merge_csv_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     Thousands of small files are slow to list and to open. Record lines are copied unchecked under a single
     header; a file with another header is rejected. There is one row per merged file.
     """
-    landed, folder = read_table(spark, data_dir, "weather_files"), new_folder(spark, "merged-csv")
-    return merge_folders(landed, WEATHER.header, f"{folder}/merged", f"{folder}/report")
+    text, folder = landed_csv(spark, data_dir, "weather_files"), new_folder(spark, "merged-csv")
+    return merge_folders(text, WEATHER.header, f"{folder}/merged", f"{folder}/report")
 
 
 MERGE_CSV_FOLDERS_SQL = f"""
@@ -237,19 +237,17 @@ GROUP BY folder HAVING n_files > 0
 
 
 def source_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every source's CSV files and records, logging the time that each configured source takes.
+    """Count every source's CSV files and records, logging the time that each source takes and the total.
 
     A smoke test before a long run: nothing is validated, and a configured source without files shows zeros.
+    Sources that no spec names are listed too.
     """
     air_files = read_table(spark, data_dir, "air_files")
-    configured = {name: CsvText.from_contents(air_files.where(F.col(SOURCE) == name)) for name in _AIR_SOURCES}
-    counts = check_sources({**configured, WEATHER_SOURCE: landed_csv(spark, data_dir, "weather_files")})
+    names = dict.fromkeys([*_AIR_SOURCES, *list_sources(air_files)])
+    sources = {name: partial(CsvText.from_contents, air_files.where(F.col(SOURCE) == name)) for name in names}
+    counts = check_sources(spark, {**sources, WEATHER_SOURCE: partial(landed_csv, spark, data_dir, "weather_files")})
     timed = small_table(spark, list(map(astuple, counts)), "source string, n_files long, n_rows long, seconds double")
-
-    # Sources that no spec names are listed too, even if none of their files is CSV.
-    strays = air_files.where(~F.col(SOURCE).isin(_AIR_SOURCES))
-    stray_counts = count_files_and_rows(CsvText.from_contents(strays), [SOURCE])
-    return timed.drop("seconds").union(strays.select(SOURCE).distinct().join(stray_counts, SOURCE, "left").fillna(0))
+    return timed.drop("seconds")
 
 
 SOURCE_LOAD_CHECK_SQL = f"""

@@ -181,10 +181,10 @@ def upsert_weather_days(spark: SparkSession, data_dir: str, folder: str | None =
     """Merge the deliveries by station and day into the table in `folder`, which keeps the latest known rows.
 
     Unlike a version, the table keeps a day that later deliveries leave out. `first_version` says when it first
-    came.
+    came. Only the months that the deliveries touch are rewritten.
     """
     rows = _dated(read_table(spark, data_dir, "weather_daily"))
-    return upsert_deliveries(spark, folder or new_folder(spark, "upserted"), rows, STATION_DAY)
+    return upsert_deliveries(spark, folder or new_folder(spark, "upserted"), rows, STATION_DAY, *BY_MONTH.buckets)
 
 
 UPSERT_WEATHER_DAYS_SQL = """

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdelta.columns import SOURCE, SUPERKEY, VERSION
+from snapdelta.datasets import spec_document
 from snapdelta.functions.hashing import row_key
 from snapdelta.operators.diff import NEW_COPIES, OLD_COPIES, count_copies, shared_superkeys
 from snapdelta.operators.keyed import repeated_keys
-from snapdelta.operators.projection import with_superkey
+from snapdelta.operators.projection import to_published, with_superkey
 from snapdelta.operators.spec_audit import audit_specs
 from snapdelta.plans.loading import set_aside_null_keys
 from snapdelta.queries import sql_parts as sql
 from snapdelta.queries.tables import AIR, air_current, air_delivery, weather_deliveries
 from snapdelta.scratch import new_folder
 from snapdelta.sources.readers import read_table
+from snapdelta.spec import read_spec
 
 
 def validate_source_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +71,35 @@ def expand_weather_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPAND_WEATHER_FLAGS_SQL = f"FROM {sql.WEATHER_DELIVERIES}"
 
 
+def transform_several_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The air delivery under a spec whose transform builds two columns from seven.
+
+    `monitor_id` joins the five codes that identify an instrument, and `peak_at` is the hour of the day's peak.
+    """
+    document = spec_document(AIR.dataset)
+    codes = ["State Code", "County Code", "Site Num", "Parameter Code", "POC"]
+    document["sources"][0] |= {
+        "transform": "id_and_hour",
+        "transform_columns": {"Monitor and peak": [*codes, "Date Local", "1st Max Hour"]},
+        "columns": {
+            "Monitor and peak": ["monitor_id", "peak_at"],
+            "Latitude": "latitude",
+            "Longitude": "longitude",
+            "1st Max Value": "max_value",
+        },
+        "layouts": [{"name": "yyyy_mm", "keys": [{"column": "peak_at", "function": "yyyy_mm"}]}],
+    }
+    return to_published(read_table(spark, data_dir, "air_daily"), read_spec(document).tables[0], [SOURCE])
+
+
+TRANSFORM_SEVERAL_COLUMNS_SQL = """
+SELECT source, state_code || '-' || county_code || '-' || site_num || '-' || parameter_code || '-' || poc AS monitor_id,
+    CASE WHEN first_max_hour BETWEEN 0 AND 23 THEN date_local + to_hours(first_max_hour) END AS peak_at,
+    latitude, longitude, first_max_value AS max_value
+FROM air_daily
+"""
+
+
 def row_superkeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The superkey of every delivered air row, beside a few columns to recognise the row by.
 

@@ -28,11 +28,11 @@ from snapdelta.queries.tables import (
     TIME_FIRST,
     WEATHER,
     WEATHER_SOURCE,
-    air_current,
     air_delivery,
     landed_csv,
     new_store,
     size_and_labels,
+    store_with_current_air,
     weather_deliveries,
 )
 from snapdelta.scratch import new_folder
@@ -122,19 +122,13 @@ SELECT {sql.BUCKET}, {sql.labels(sql.TIME_KEYS)} FROM {sql.placed(_LOCATED_QUAKE
 """
 
 
-def _store_with_current_air(spark: SparkSession, data_dir: str) -> TableStore:
-    store = new_store(spark, AIR.with_layouts(SPACE_FIRST))
-    publish.publish_version(store, air_current(spark, data_dir), CURRENT_STAMP)
-    return store
-
-
 def publish_next_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the air delivery over the current version; per bucket, count both versions and their stored diff.
 
     The counts come from the finished store: `archived_rows` and `current_rows` from the two manifests,
     `n_additions` and `n_deletions` from the diff that mirrors will fetch.
     """
-    store = _store_with_current_air(spark, data_dir)
+    store = store_with_current_air(spark, data_dir, SPACE_FIRST)
     version = publish.publish_version(store, air_delivery(spark, data_dir), NEXT_STAMP)
     bucket = [SOURCE, *BUCKETS]
     archived = store.manifest(version.previous).groupBy(*bucket).agg(F.sum(NUM_ROWS).alias("archived_rows"))
@@ -161,8 +155,8 @@ def rewrite_changed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     A bucket whose rows are the same, copies included, keeps its old files, which saves most of the writing when a
     delivery changes little. `status` is new, changed, unchanged or removed.
     """
-    store = _store_with_current_air(spark, data_dir)
-    report = publish_changed_chunks(store, air_delivery(spark, data_dir), NEXT_STAMP)[SPACE_FIRST.name]
+    store = store_with_current_air(spark, data_dir, SPACE_FIRST)
+    (report,) = publish_changed_chunks(store, air_delivery(spark, data_dir), NEXT_STAMP, min_live_share=0).values()
     bucket = [SOURCE, *BUCKETS]
     homes = store.manifest().where(F.col(CHUNK_SEQ) == 0).select(*bucket, stamp_of(F.col(TAG)).alias("stored_in"))
     return report.join(homes, bucket, "left")

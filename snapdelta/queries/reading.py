@@ -1,5 +1,6 @@
 """What readers ask of the published data."""
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,11 +8,21 @@ from pyspark.sql import functions as F
 
 from snapdelta.columns import NUM_ROWS, SOURCE
 from snapdelta.layout import Layout
-from snapdelta.operators.chunks import label_chunks, place_rows
+from snapdelta.operators.chunks import label_chunks, place_rows, without_null_keys
 from snapdelta.operators.history import latest_version
 from snapdelta.operators.ranges import REQUEST_ID, answer_requests, chunks_needed
+from snapdelta.plans.serving import fetch_chunks, read_range, tags_at
 from snapdelta.queries import sql_parts as sql
-from snapdelta.queries.tables import BY_CELL, KEYS, SPACE_FIRST, TIME_FIRST, air_current
+from snapdelta.queries.tables import (
+    BY_CELL,
+    CURRENT_STAMP,
+    KEYS,
+    SPACE_FIRST,
+    TIME_FIRST,
+    air_current,
+    store_with_current_air,
+)
+from snapdelta.scratch import new_folder
 from snapdelta.session import run_together
 from snapdelta.sources.readers import read_table
 
@@ -20,6 +31,15 @@ NO_TEMPERATURE = 9999.9
 
 _KEY_ORDERS = {"space_first": SPACE_FIRST.keys, "time_first": TIME_FIRST.keys}
 
+# For each layout, the low and high bounds of a read that it suits: a region over some months, and one month everywhere.
+_STORED_RANGES = {
+    SPACE_FIRST.name: (
+        {"latitude": 30.27, "longitude": -104.3, "date": date(2019, 3, 15)},
+        {"latitude": 41.62, "longitude": -85.7, "date": date(2019, 11, 10)},
+    ),
+    TIME_FIRST.name: ({"date": date(2019, 7, 1)}, {"date": date(2019, 7, 31)}),
+}
+
 _CLOSED_REQUESTS = f"""(
     SELECT *, {" AND ".join(f"min_{key} <= max_{key}" for key in KEYS)}
         AND NOT isnan(max_latitude) AND NOT isnan(max_longitude) AS satisfiable
@@ -76,6 +96,55 @@ PRUNE_CHUNKS_BY_LABELS_SQL = " UNION ALL ".join(
 )
 
 
+def read_stored_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the current air version in both layouts, and read a region from one and a month from the other.
+
+    Each row comes with the `layout` that it was read from. Only the files that the manifest allows are opened.
+    """
+    store = store_with_current_air(spark, data_dir, SPACE_FIRST, TIME_FIRST)
+    reads = [
+        read_range(store, name, low, high, CURRENT_STAMP).select(F.lit(name).alias("layout"), "*")
+        for name, (low, high) in _STORED_RANGES.items()
+    ]
+    return reduce(DataFrame.union, reads)
+
+
+READ_STORED_RANGE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS layout, * FROM air_canon
+    WHERE {" AND ".join(f"{key} BETWEEN '{low[key]}' AND '{high[key]}'" for key in low)}"""
+    for name, (low, high) in _STORED_RANGES.items()
+)
+
+
+def fetch_chunks_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the current air version, and fetch the chunks at the centre of each request in its first and last month.
+
+    The tags are worked out from the manifest's bucket kinds. Each chunk comes once, its rows under its `tag`, after
+    being checked against its listed count and labels. Tags that name no chunk are written to a report.
+    """
+    store = store_with_current_air(spark, data_dir, SPACE_FIRST)
+    centre = [F.round((F.col(f"min_{axis}") + F.col(f"max_{axis}")) / 2, 9).alias(axis) for axis in KEYS[:2]]
+    days = F.explode(F.array("min_date", "max_date")).alias("date")
+    points = without_null_keys(read_table(spark, data_dir, "read_requests").select(SOURCE, *centre, days), KEYS)
+    fetched = fetch_chunks(store, SPACE_FIRST.name, tags_at(store, SPACE_FIRST.name, points))
+    fetched.unknown_tags.write.parquet(new_folder(spark, "unknown-tags"))
+    return fetched.rows
+
+
+_REQUESTED_POINTS = """(
+    SELECT source, round((min_latitude + max_latitude) / 2, 9) AS latitude,
+        round((min_longitude + max_longitude) / 2, 9) AS longitude, unnest([min_date, max_date]) AS date
+    FROM read_requests)"""
+_SEQUEL = "if(chunk_seq > 0, '|chunk_seq:' || chunk_seq, '')"
+FETCH_CHUNKS_BY_TAG_SQL = f"""
+SELECT {sql.digest(f"'epa_aqs.' || source || '.{SPACE_FIRST.name}'", sql.SPACE_KEYS, _SEQUEL)}
+    || '.{CURRENT_STAMP}' AS tag, source, {sql.AIR_COLUMNS}
+FROM {sql.chunked(sql.placed("air_canon"), f"source, {sql.BUCKET}", sql.SPACE_KEYS, 250_000)}
+SEMI JOIN {sql.placed(_REQUESTED_POINTS)} USING (source, {sql.BUCKET})
+"""
+
+
 def join_air_weather_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Air and weather means for every map cell and day that both datasets cover.
 

@@ -8,6 +8,7 @@ from snapdelta.datasets import find_dataset
 from snapdelta.layout import Bucket, Layout
 from snapdelta.operators.chunks import flat_labels, without_null_keys
 from snapdelta.operators.projection import to_published
+from snapdelta.plans.publish import publish_version
 from snapdelta.scratch import new_folder
 from snapdelta.sources.csv_text import CsvText
 from snapdelta.sources.readers import read_table
@@ -67,3 +68,10 @@ def landed_csv(spark: SparkSession, data_dir: str, name: str) -> CsvText:
 def new_store(spark: SparkSession, table: Table) -> TableStore:
     """An empty store for a table."""
     return TableStore(spark, new_folder(spark, "store"), table)
+
+
+def store_with_current_air(spark: SparkSession, data_dir: str, *layouts: Layout) -> TableStore:
+    """A store that holds the current air version in the given layouts."""
+    store = new_store(spark, AIR.with_layouts(*layouts))
+    publish_version(store, air_current(spark, data_dir), CURRENT_STAMP)
+    return store

@@ -2,13 +2,17 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 T = TypeVar("T")
 
+_ACTIONS_AT_ONCE = 16
+
 # Settings that must be in place before Spark starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -48,21 +52,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
-def with_state_on_disk(spark: SparkSession) -> SparkSession:
-    """A session with the same settings whose streams keep their state in RocksDB. The given one is left alone."""
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one, which is left alone, but for some settings."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **STATE_ON_DISK}.items():
+    for name, value in spark.conf.getAll.items():
         if inherited.get(name) != value:
-            session.conf.set(name, value)
+            # Settings of the whole application cannot be set again, and hold for both sessions anyway.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
     return session
 
 
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A session with the same settings whose streams keep their state in RocksDB."""
+    return derived_session(spark, STATE_ON_DISK)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one's idle cores serve the others."""
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(min(len(actions), _ACTIONS_AT_ONCE)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

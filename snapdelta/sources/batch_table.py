@@ -1,28 +1,19 @@
 """A Parquet table that grows batch by batch and takes each batch exactly once.
 
-A batch is written to a folder of its own and counts only once a marker in `commits/` names that folder.
-A write that stops halfway is therefore never read, and a batch that comes again is recognised by its name.
+A batch is written to a folder of its own and counts only once a commit names that folder. A write that stops
+halfway is therefore never read, and a batch that comes again is recognised by its name. Adding a batch lists
+nothing, so it does not slow down as the commits pile up.
 """
 
 import uuid
 from collections.abc import Callable
 from functools import reduce
-from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapdelta.errors import StoreError
-from snapdelta.sources.filesystem import StoragePath
-
-_REPLACES, _ADDS = "replaces", "adds"
-
-
-class _Commit(NamedTuple):
-    number: str
-    effect: str
-    folder: str
-    batch: str
+from snapdelta.sources.filesystem import RecordLog, StoragePath
 
 
 class BatchTable:
@@ -30,7 +21,7 @@ class BatchTable:
 
     `fold` reduces rows to what the table keeps of them, such as the latest row per key. It must accept its
     own output. Batches are then added as they come and folded when read, and whenever there would be more
-    than `max_folders`, all are folded into one.
+    than `max_folders`, all are folded into one. Folded folders stay on disk for readers still at work on them.
     """
 
     def __init__(
@@ -42,61 +33,44 @@ class BatchTable:
     ):
         self._spark = spark
         self._root = StoragePath(spark, folder)
+        # A commit has the name of its `batch`, its `folder`, and the number of folders that are `live` with it.
+        self._commits = RecordLog(self._root / "commits")
         self._fold = fold
         self._max_folders = max_folders
 
     def holds(self, batch: str | int) -> bool:
         """Whether a batch of this name was committed."""
-        return _marker_text(batch) in {commit.batch for commit in self._commits()}
+        return self._marker(batch).exists() or any(last["batch"] == str(batch) for last in self._commits.last())
 
     def folders(self) -> list[str]:
         """The folders that make up the table now."""
-        return [self._data_folder(commit.folder) for commit in self._live_commits()]
+        live = sum(last["live"] for last in self._commits.last())
+        return [str(self._root / commit["folder"]) for commit in self._commits.last(live)]
 
     def read(self) -> DataFrame:
         """The table's rows as of the last commit."""
-        live = self._live_commits()
-        if not live:
+        folders = self.folders()
+        if not folders:
             raise StoreError(f"no batch has been committed to {self._root}")
-        rows = self._spark.read.parquet(*[self._data_folder(commit.folder) for commit in live])
-        return self._fold(rows) if self._fold and live[-1].effect == _ADDS else rows
+        rows = self._spark.read.parquet(*folders)
+        return self._fold(rows) if self._fold and len(folders) > 1 else rows
 
     def merge(self, batch: str | int, rows: DataFrame) -> None:
         """Add rows to the table, unless it holds this batch already."""
         if self.holds(batch):
             return
-        folders = self.folders()
-        if self._fold and not 0 < len(folders) < self._max_folders:
-            stored = [self._spark.read.parquet(*folders)] if folders else []
-            folded = self._fold(reduce(DataFrame.unionByName, [rows, *stored]))
-            self._commit(batch, _REPLACES, folded.write.parquet)
-        else:
-            self._commit(batch, _ADDS, rows.write.parquet)
-
-    def replace(self, write: Callable[[str], None]) -> str:
-        """Make whatever `write` puts into a fresh folder the table's whole content, and return that folder.
-
-        Earlier files stay on disk for readers that are still at work on them, but are no longer part of it.
-        """
-        self._commit(uuid.uuid4().hex, _REPLACES, write)
-        return self.folders()[0]
-
-    def _commit(self, batch: str | int, effect: str, write: Callable[[str], None]) -> None:
-        commit = _Commit(f"{len(self._commits()):010d}", effect, uuid.uuid4().hex, _marker_text(batch))
-        write(self._data_folder(commit.folder))
-        (self._root / "commits" / ".".join(commit)).create()
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".", 3)) for name in (self._root / "commits").names()]
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.effect == _REPLACES), default=0)
-        return commits[start:]
-
-    def _data_folder(self, name: str) -> str:
-        return str(self._root / "data" / name)
-
-
-def _marker_text(batch: str | int) -> str:
-    return quote(str(batch), safe="")
+        live = 0
+        for last in self._commits.last():
+            # The last commit vouches for its own batch, and every earlier batch has a marker.
+            live, marker = last["live"], self._marker(last["batch"])
+            if not marker.exists():
+                marker.create()
+        if self._fold and not 0 < live < self._max_folders:
+            stored = [self._spark.read.parquet(*self.folders())] if live else []
+            rows, live = self._fold(reduce(DataFrame.unionByName, [rows, *stored])), 0
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(str(self._root / folder))
+        self._commits.append({"batch": str(batch), "folder": folder, "live": live + 1})
+
+    def _marker(self, batch: str | int) -> StoragePath:
+        return self._root / "batches" / f"batch-{quote(str(batch), safe='')}"

@@ -5,19 +5,23 @@ columns out of the files, and refuses a folder that exists already. No task writ
 one bucket.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from snapdelta.columns import CHUNK_SEQ, FILENAME, FIRST_LABEL, LAST_LABEL, NUM_ROWS
+from snapdelta.columns import CHUNK_SEQ, FILE_ROWS, FILENAME, FIRST_LABEL, LAST_LABEL, NUM_ROWS, ROW_OFFSET
 from snapdelta.functions.names import quoted
 from snapdelta.functions.tags import partition_id_of
 from snapdelta.layout import Layout
-from snapdelta.operators.chunks import BUCKET_CHUNKS, assign_and_label_chunks, assign_chunks, label_groups, place_rows
+from snapdelta.operators.chunks import assign_and_label_chunks, assign_chunks, label_groups, place_rows
+from snapdelta.operators.cuts import BUCKET_CHUNKS
 from snapdelta.operators.ordering import GROUP_SIZE, POSITION, number_rows, partition_in_order
 from snapdelta.operators.placement import TASK, Placement
+from snapdelta.scratch import temporary_folder
+from snapdelta.sources.filesystem import StoragePath
 from snapdelta.sources.readers import CSV_QUOTING, list_data_files, restore_empty_text
 
 # Null is written as \N, as databases do in their dumps, so that an empty field can stand for empty text.
@@ -37,11 +41,22 @@ def _own_columns(rows: DataFrame) -> list[str]:
     return [quoted(name) for name in rows.columns]
 
 
+def _in_file_order(rows: DataFrame, folders: Sequence[str], *order: Column | str) -> DataFrame:
+    """Sort each task's rows by the columns that name their folders, and then by `order`.
+
+    The optimizer drops a constant column from a sort. The writer then finds the rows not sorted by their folders,
+    and replaces the whole sort by one of its own. So no folder column may look constant.
+    """
+    opaque = {name: F.when(F.spark_partition_id() >= 0, F.col(name)) for name in folders}
+    return rows.withColumns(opaque).sortWithinPartitions(*folders, *order)
+
+
 def write_packed_chunks(rows: DataFrame, layout: Layout, scope: Sequence[str], folder: str) -> DataFrame:
     """Write Parquet files that each hold several whole chunks, one after the other and each in key order.
 
-    Returns one row per chunk: bucket, `chunk_seq`, `num_rows`, labels, and its `filename` below `folder`.
-    A chunk's task is a function of the chunk, and Spark numbers files by task, so no row is read back.
+    Returns one row per chunk: bucket, `chunk_seq`, `num_rows`, labels, its `filename` below `folder`, its
+    `row_offset` in that file and all `file_rows` there. A chunk's task is a function of the chunk, and Spark
+    numbers files by task, so no row is read back.
     """
     spark = rows.sparkSession
     chunked, labels = assign_and_label_chunks(rows, layout, scope)
@@ -49,7 +64,7 @@ def write_packed_chunks(rows: DataFrame, layout: Layout, scope: Sequence[str], f
     (
         placement.with_task(chunked.rows)
         .repartitionById(placement.num_tasks, TASK)
-        .sortWithinPartitions(*scope, *layout.ordered(*layout.bucket_names), CHUNK_SEQ, *layout.sort_order())
+        .transform(_in_file_order, scope, *layout.ordered(*layout.bucket_names), CHUNK_SEQ, *layout.sort_order())
         .select(*_own_columns(rows))
         .write.partitionBy(*scope)
         .option("maxRecordsPerFile", 0)
@@ -60,7 +75,27 @@ def write_packed_chunks(rows: DataFrame, layout: Layout, scope: Sequence[str], f
         partition_id_of(F.col(FILENAME)).alias(TASK),
         F.substring_index("path", "/", -len(scope) - 1).alias(FILENAME),
     )
-    return placement.with_task(labels).join(files, [*scope, TASK], "left").drop(TASK)
+    file = Window.partitionBy(*scope, TASK)
+    rows_so_far = F.sum(NUM_ROWS).over(file.orderBy(*layout.ordered(*layout.bucket_names), CHUNK_SEQ))
+    places = {ROW_OFFSET: rows_so_far - F.col(NUM_ROWS), FILE_ROWS: F.sum(NUM_ROWS).over(file)}
+    return placement.with_task(labels).withColumns(places).join(files, [*scope, TASK], "left").drop(TASK)
+
+
+def replace_subfolders(spark: SparkSession, folder: str, column: str, write: Callable[[str], None]) -> None:
+    """Replace all subfolders `column=...` of `folder` by those that `write` puts into the path it is given.
+
+    The earlier subfolders stay in place until the write has succeeded. They are then kept below `_replaced`, which
+    readers of the folder pass over, for their owner to restore or delete.
+    """
+    target = StoragePath(spark, folder)
+    archive = target / "_replaced" / uuid.uuid4().hex
+    with temporary_folder(spark, str(target / "_incoming")) as fresh:
+        write(str(fresh))
+        for name in target.names():
+            if name.startswith(f"{column}="):
+                (target / name).move_to(archive / name)
+        for name in fresh.names():
+            (fresh / name).move_to(target / name)
 
 
 def write_grouped_files(rows: DataFrame, layout: Layout, scope: Sequence[str], folder: str) -> None:
@@ -75,7 +110,7 @@ def write_grouped_files(rows: DataFrame, layout: Layout, scope: Sequence[str], f
     (
         placement.with_task(chunked.rows)
         .repartitionById(2 * placement.num_tasks, 2 * F.col(TASK) + is_full.cast("int"))
-        .sortWithinPartitions(*scope, *layout.sort_order())
+        .transform(_in_file_order, scope, *layout.sort_order())
         .select(*_own_columns(rows))
         .write.partitionBy(*scope)
         .option("maxRecordsPerFile", layout.max_chunk_length)
@@ -90,7 +125,7 @@ def write_file_per_chunk(rows: DataFrame, layout: Layout, scope: Sequence[str],
     chunks = (
         assign_chunks(rows, layout, scope)
         .rows.repartition(*buckets, CHUNK_SEQ)
-        .sortWithinPartitions(*buckets, CHUNK_SEQ, *layout.sort_order())
+        .transform(_in_file_order, buckets, CHUNK_SEQ, *layout.sort_order())
         .select(*_own_columns(rows), *layout.bucket_names)
     )
     chunks.write.partitionBy(*buckets).option("maxRecordsPerFile", layout.max_chunk_length).parquet(folder)
@@ -134,7 +169,7 @@ def write_csv_files(rows: DataFrame, layout: Layout, scope: Sequence[str], folde
     in_files = [name for name in rows.columns if name not in scope]
     (
         partition_in_order(place_rows(rows, layout), buckets, layout.sort_order())
-        .sortWithinPartitions(*buckets, *layout.sort_order())
+        .transform(_in_file_order, buckets, *layout.sort_order())
         .transform(_replace_in_text, in_files, r"^(\\+N)\z", r"\\$1")
         .write.partitionBy(*buckets)
         .options(maxRecordsPerFile=layout.max_chunk_length, **_CSV_OPTIONS)

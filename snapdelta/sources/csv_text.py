@@ -6,6 +6,7 @@ marked as having none; every other line is one record.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -15,18 +16,18 @@ from pyspark.sql import functions as F
 from snapdelta.columns import CONTENT, FILE_ID
 from snapdelta.functions.csv_fields import split_fields
 from snapdelta.operators.skew import fits_broadcast
-from snapdelta.scratch import pin, pin_and_count
-from snapdelta.sources.readers import read_landed_files
+from snapdelta.scratch import pin_and_count
+from snapdelta.sources.text_files import SCANNED_PATH, TextFiles, scan_text_files
 
 HEADER = "header"
 LINE_NO = "line_no"
 LINE = "line"
+N_RECORDS = "n_records"
 
 CSV_SUFFIX = ".csv"
 CSV_NAMES = f"*{CSV_SUFFIX}"
 
-# A file up to this size is read as one value; a larger one is read in blocks by several tasks.
-WHOLE_FILE_BYTES = 16 * 2**20
+_BYTE_ORDER_MARK_BYTES = 3
 
 
 def is_csv_file() -> Column:
@@ -48,14 +49,19 @@ def _header(first_line: Column) -> Column:
     return F.when(F.col("has_header"), split_fields(first_line, F.col("delimiter")))
 
 
+def _records_among(filled_lines: Column) -> Column:
+    return F.greatest(filled_lines - F.col("has_header").cast("int"), F.lit(0)).cast("bigint").alias(N_RECORDS)
+
+
 @dataclass(frozen=True)
-class _WholeFiles:
-    """Small files: `described` has one row per file, with its content."""
+class _FilesInTable:
+    """Files that are values of a table: `described` has one row per file, with its content."""
 
     described: DataFrame
 
     def files(self) -> DataFrame:
-        return self.described.drop(CONTENT)
+        filled = F.size(F.array_remove(lines_of(F.col(CONTENT)), ""))
+        return self.described.select("*", _records_among(filled)).drop(CONTENT)
 
     def records(self) -> DataFrame:
         about_the_file = [name for name in self.described.columns if name != CONTENT]
@@ -69,63 +75,79 @@ class _WholeFiles:
 
 
 @dataclass(frozen=True)
-class _FileBlocks:
-    """Large files: `described` has one row for each of their `num_blocks` blocks, and `lines` one per line."""
+class _FilesAtPaths:
+    """Files read in blocks: `described` has a row for each of `num_blocks` blocks, and `lines` one per line.
+
+    A first scan counts each block's lines and finds the headers. No line is stored or sorted across blocks.
+    """
 
     described: DataFrame
     num_blocks: int
     lines: DataFrame
 
+    _INDEX = (SCANNED_PATH, "_block", "_shift", "_first_record", "_unended", "_filled")
+
     @classmethod
-    def of(cls, text: DataFrame, dialect: dict[str, Column]) -> _FileBlocks:
-        """Index the lines of a text scan. They are pinned, since another scan might cut the files elsewhere."""
-        without_return = F.expr("if(endswith(value, char(13)), left(value, length(value) - 1), value)")
-        lines = pin(
-            text.select(
-                F.col("_metadata.file_path").alias(FILE_ID),
-                F.col("_metadata.file_block_start").alias("_block"),
-                F.monotonically_increasing_id().alias("_id"),
-                without_return.alias(LINE),
-            )
+    def of(cls, text: TextFiles, dialect: dict[str, Column]) -> _FilesAtPaths:
+        is_filled = ~F.col("value").isin("", "\r")
+        blocks = text.lines.groupBy(SCANNED_PATH, "_block").agg(
+            F.count("*").alias("_lines"),
+            F.count_if(is_filled).alias("_filled"),
+            F.sum(F.octet_length("value") + 1).alias("_bytes"),
+            F.min("_id").alias("_start"),
+            F.min(F.when(is_filled, F.struct("_id", "value"))).alias("_opening"),
+            (F.max(F.when(F.col("value") == "\r", F.col("_id"))) == F.max("_id")).alias("_ends_in_return"),
         )
-        # Ids are consecutive within a block, so one shift per block turns them into line numbers.
         file = Window.partitionBy(FILE_ID)
+        # Ids are consecutive within a block, so one shift per block turns them into line numbers.
         shift = F.sum("_lines").over(file.orderBy("_block")) - F.col("_lines") - F.col("_start") + 1
-        opening = F.struct((F.col("_opening._id") + F.col("_shift")).alias(LINE_NO), F.col(f"_opening.{LINE}"))
-        first_record = F.col("_first")[LINE_NO] + F.col("has_header").cast("int")
-        blocks = (
-            lines.groupBy(FILE_ID, "_block")
-            .agg(
-                F.count("*").alias("_lines"),
-                F.min("_id").alias("_start"),
-                F.min(F.when(F.col(LINE) != "", F.struct("_id", LINE))).alias("_opening"),
-            )
-            .withColumns({"_shift": shift, **dialect})
-            .withColumn("_first", F.min(F.when(F.isnotnull("_opening"), opening)).over(file))
-            .withColumns({HEADER: _header(F.col("_first")[LINE]), "_first_record": first_record})
-            .select(FILE_ID, *dialect, HEADER, "_block", "_shift", "_first_record")
+        # The scan drops line feeds and a byte order mark. If one line feed too many was counted, the last line has
+        # none, and then a carriage return at its end is part of it.
+        lacks_ending = (F.sum("_bytes").over(file) - F.col("size_bytes")).isin(1, 1 - _BYTE_ORDER_MARK_BYTES)
+        lone_return = F.col("_ends_in_return") & F.expr("_unended = _start + _shift + _lines - 1")
+        opening = F.coalesce(
+            F.when(F.isnotnull("_opening"), F.col("_opening").withField("_id", F.expr("_opening._id + _shift"))),
+            F.when(lone_return, F.struct(F.col("_unended").alias("_id"), F.lit("\r").alias("value"))),
+        )
+        segments, first = F.split(FILE_ID, "/"), F.col("_first")
+        described = (
+            text.listing.join(blocks, SCANNED_PATH, "left")
+            .withColumns({"_shift": shift, "_unended": F.when(lacks_ending, F.sum("_lines").over(file)), **dialect})
+            .withColumn("_filled", F.sum(F.col("_filled") + F.when(lone_return, 1).otherwise(0)).over(file))
+            .withColumn("_first", F.min(opening).over(file))
+            .withColumn(HEADER, _header(_without_ending(first["value"], first["_id"])))
+            .withColumn("_first_record", first["_id"] + F.col("has_header").cast("int"))
+            .withColumns({"folder": F.element_at(segments, -2), "file_name": F.element_at(segments, -1)})
+            .select(FILE_ID, "folder", "file_name", *dialect, HEADER, *cls._INDEX)
         )
-        return cls(*pin_and_count(blocks), lines)
+        return cls(*pin_and_count(described), text.lines)
 
     def files(self) -> DataFrame:
-        return self.described.where("_block = 0").drop("_block", "_shift", "_first_record")
+        once_each = self.described.where("coalesce(_block, 0) = 0")
+        return once_each.select("*", _records_among(F.col("_filled"))).drop(*self._INDEX)
 
     def records(self) -> DataFrame:
         # A block's row carries the header, which makes it about ten times as long as a row of keys.
         blocks = F.broadcast(self.described) if fits_broadcast(10 * self.num_blocks) else self.described
         return (
-            self.lines.join(blocks, [FILE_ID, "_block"])
+            blocks.join(self.lines, [SCANNED_PATH, "_block"])
             .withColumn(LINE_NO, F.col("_id") + F.col("_shift"))
+            .withColumn(LINE, _without_ending(F.col("value"), F.col(LINE_NO)))
             .where(f"{LINE_NO} >= _first_record AND {LINE} <> ''")
-            .select(*self.files().columns, LINE_NO, LINE)
+            .drop(*self._INDEX, "_id", "value")
         )
 
 
+def _without_ending(value: Column, line_no: Column) -> Column:
+    has_return = value.endswith("\r") & ~line_no.eqNullSafe(F.col("_unended"))
+    return F.when(has_return, F.left(value, F.length(value) - 1)).otherwise(value)
+
+
 @dataclass(frozen=True)
 class CsvText:
     """A set of CSV files, to be seen as `files` or as `records`."""
 
-    _parts: tuple[_WholeFiles | _FileBlocks, ...]
+    _parts: tuple[_FilesInTable | _FilesAtPaths, ...]
 
     @classmethod
     def from_contents(cls, landed: DataFrame) -> CsvText:
@@ -135,37 +157,31 @@ class CsvText:
         """
         defaults = {"delimiter": F.lit(","), "has_header": F.lit(True)}
         dialect = {name: value for name, value in defaults.items() if name not in landed.columns}
-        return cls((_whole_files(landed.where(is_csv_file()), dialect),))
+        files = landed.where(is_csv_file()).withColumns(dialect)
+        return cls((_FilesInTable(files.withColumn(HEADER, _header(first_line_of(F.col(CONTENT))))),))
 
     @classmethod
     def from_path(
-        cls,
-        spark: SparkSession,
-        path: str,
-        delimiter: str = ",",
-        has_header: bool = True,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        cls, spark: SparkSession, paths: str | Sequence[str], delimiter: str = ",", has_header: bool = True
     ) -> CsvText:
-        """Take the *.csv files, of any size, of a folder or glob and its subfolders. `file_id` is the path."""
-        dialect = {"delimiter": F.lit(delimiter), "has_header": F.lit(has_header)}
-        landed, is_small = read_landed_files(spark, path, CSV_NAMES), F.col("size_bytes") <= whole_file_bytes
-        small = _whole_files(landed.where(is_small).select(FILE_ID, CONTENT), dialect)
-        if landed.where(~is_small).isEmpty():
-            return cls((small,))
-        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=CSV_NAMES)
-        return cls((small, _FileBlocks.of(text.where(F.col("_metadata.file_size") > whole_file_bytes), dialect)))
+        """Take every *.csv file of some files, folders or globs and their subfolders, whatever its size or name.
+
+        `file_id` is the path, `file_name` its last segment and `folder` the one before.
+        """
+        text = scan_text_files(spark, [paths] if isinstance(paths, str) else paths, CSV_SUFFIX)
+        return cls((_FilesAtPaths.of(text, {"delimiter": F.lit(delimiter), "has_header": F.lit(has_header)}),))
 
     @property
     def files(self) -> DataFrame:
-        """One row per file: `file_id`, `delimiter`, `has_header`, the names in its `header` and what else is known.
+        """One row per file: `file_id`, `delimiter`, `has_header`, `header`, `n_records` and what else is known.
 
-        The header is null if the file has none.
+        The header is the list of its names, or null if the file has none.
         """
         return reduce(DataFrame.unionByName, [part.files() for part in self._parts])
 
     @property
     def records(self) -> DataFrame:
-        """One row per record: the columns of its file, its `line_no` and the `line`."""
+        """One row per record: the columns that describe its file, its `line_no` and the `line`."""
         return reduce(DataFrame.unionByName, [part.records() for part in self._parts])
 
     def with_columns(self, **values: Column) -> CsvText:
@@ -175,7 +191,3 @@ class CsvText:
     def union(self, other: CsvText) -> CsvText:
         """The files of both sets, which must be described by the same columns."""
         return CsvText(self._parts + other._parts)
-
-
-def _whole_files(landed: DataFrame, dialect: dict[str, Column]) -> _WholeFiles:
-    return _WholeFiles(landed.withColumns(dialect).withColumn(HEADER, _header(first_line_of(F.col(CONTENT)))))

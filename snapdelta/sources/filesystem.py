@@ -6,6 +6,7 @@ Only small records pass through here. Table data is always read and written by S
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from functools import cached_property
@@ -17,6 +18,8 @@ from snapdelta.errors import StoreError
 
 MAX_RECORD_BYTES = 64 << 20
 
+_FILE_LENGTH = re.compile(r"isDirectory=false; length=(\d+)")
+
 
 class StoragePath:
     """A path resolved through the session's Hadoop configuration."""
@@ -83,27 +86,68 @@ class StoragePath:
             stream.close()
 
     def move_to(self, target: StoragePath) -> None:
-        """Rename a file to a path that must not exist yet."""
+        """Rename a file or folder to a path that must not exist yet."""
         self.filesystem.mkdirs(target.hadoop_path.getParent())
         if target.exists() or not self.filesystem.rename(self.hadoop_path, target.hadoop_path):
             raise StoreError(f"cannot create {target}: it exists already or is out of reach")
 
-    def is_mounted(self) -> bool:
-        """Tell whether tasks can open the path like any file, as on a shared mount."""
-        return self.filesystem.getUri().getScheme() == "file"
-
-    def mounted_path(self) -> str:
-        """The path as the operating system knows it."""
-        return self.hadoop_path.toUri().getPath()
-
-    def can_concat(self) -> bool:
-        """Tell whether the file system joins files by itself, as HDFS does by relinking blocks."""
-        return self.filesystem.hasPathCapability(self.hadoop_path, "fs.capability.paths.concat")
-
-    def concat(self, parts: Sequence[StoragePath]) -> None:
-        """Create this file out of `parts`, which lie in the same folder."""
-        paths = self.spark.sparkContext._gateway.new_array(self._path_class, len(parts))
-        for index, part in enumerate(parts):
-            paths[index] = part.hadoop_path
-        self.create()
-        self.filesystem.concat(self.hadoop_path, paths)
+    def qualified(self) -> StoragePath:
+        """The same path as an absolute URI with its scheme."""
+        return StoragePath(self.spark, self.filesystem.makeQualified(self.hadoop_path).toString())
+
+
+class RecordLog:
+    """Small JSON records, numbered from 0 in a folder. The newest are found by probing, without listing them all."""
+
+    def __init__(self, folder: StoragePath):
+        self._folder = folder
+        self._known = 0
+
+    def last(self, count: int = 1) -> list[Any]:
+        """The newest `count` records, or as many as there are, oldest first."""
+        length = self._length()
+        return [self._file(number).read_record() for number in range(max(length - count, 0), length)]
+
+    def append(self, record: Any) -> None:
+        self._file(self._length()).write_record(record)
+
+    def _length(self) -> int:
+        stride = 1
+        while stride:
+            if self._file(self._known + stride - 1).exists():
+                self._known, stride = self._known + stride, 2 * stride
+            else:
+                stride //= 2
+        return self._known
+
+    def _file(self, number: int) -> StoragePath:
+        return self._folder / f"{number:010d}.json"
+
+
+def find_files(spark: SparkSession, patterns: Sequence[str], suffix: str) -> dict[str, int]:
+    """The size of every file with the suffix at some paths or globs or in their subfolders, hidden ones included.
+
+    Only folders called `_temporary` are left out, since they hold writes that are not finished.
+    """
+    jvm, sizes = spark._jvm, {}
+    as_sequence = getattr(jvm, "scala.Predef").genericWrapArray
+    paths_of = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+
+    def as_texts(array) -> list[str]:
+        # A whole folder comes over from the JVM at once, since a call per file would be slow.
+        return as_sequence(array).mkString("\0\0").split("\0\0")
+
+    def visit(statuses) -> None:
+        if statuses:
+            for path, status in zip(as_texts(paths_of(statuses)), as_texts(statuses)):
+                length = _FILE_LENGTH.search(status, status.index(path) + len(path))
+                if length and path.endswith(suffix):
+                    sizes[path] = int(length[1])
+                elif not length and not path.endswith("/_temporary"):
+                    visit(storage.listStatus(StoragePath(spark, path).hadoop_path))
+
+    for pattern in patterns:
+        root = StoragePath(spark, pattern)
+        storage = root.filesystem
+        visit(storage.globStatus(root.hadoop_path))
+    return sizes

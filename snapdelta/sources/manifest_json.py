@@ -1,23 +1,26 @@
 """The JSON manifest that tells readers a dataset's sources, tables, layouts and chunks.
 
 A layout can have millions of chunks, too many for one document. The manifest is therefore JSON Lines: every
-line is a complete dataset > sources > layouts > chunks tree that holds one numbered page of a layout's chunks.
+line is a complete dataset > sources > layouts > chunks tree that holds one numbered page of one file's chunks.
+A chunk is the `num_rows` rows from `row_offset` on in `filename`, which is relative to the store's root. The
+layout's `buckets` say which kind of key function applies to each label column, so a reader can work out tags.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapdelta.columns import CHUNK_SEQ, FILENAME, FIRST_LABEL, LAST_LABEL, NUM_ROWS, SOURCE, TAG, VERSION
+from snapdelta.columns import FILENAME, FIRST_LABEL, LAST_LABEL, NUM_ROWS, ROW_OFFSET, SOURCE, TAG, VERSION
 from snapdelta.layout import Layout
-from snapdelta.operators.ordering import POSITION, number_rows
+from snapdelta.sources.readers import literal_path
 from snapdelta.spec import Table
 
 CHUNKS_PER_PAGE = 2_000
 
-DOCUMENT_SCHEMA = """
+_BUCKETS_TYPE = "array<struct<column: string, kind: string>>"
+DOCUMENT_SCHEMA = f"""
     name string, version_ts string, page bigint,
     sources array<struct<
         name: string,
@@ -25,54 +28,63 @@ DOCUMENT_SCHEMA = """
         layouts: array<struct<
             name: string,
             label_columns: array<string>,
+            buckets: {_BUCKETS_TYPE},
             chunks: array<struct<
-                filename: string, tag: string, first_label: array<string>, last_label: array<string>,
-                num_rows: bigint>>>>>>
+                row_offset: bigint, num_rows: bigint, filename: string, tag: string,
+                first_label: array<string>, last_label: array<string>>>>>>>
 """
 
 
 def manifest_documents(
     manifest: DataFrame, table: Table, layout: Layout, chunks_per_page: int = CHUNKS_PER_PAGE
 ) -> DataFrame:
-    """Nest one layout's flat manifest into documents, with the chunks in the layout's order."""
+    """Nest one layout's flat manifest into documents, with each file's chunks in the order in which it holds them."""
 
     def label(name: str) -> Column:
         return F.array(*[F.col(name)[key].cast("string") for key in layout.keys]).alias(name)
 
-    chunk = F.struct(FILENAME, TAG, label(FIRST_LABEL), label(LAST_LABEL), NUM_ROWS).alias("chunk")
-    order = [*layout.ordered(*layout.bucket_names), F.asc(CHUNK_SEQ)]
+    chunk = F.struct(ROW_OFFSET, NUM_ROWS, FILENAME, TAG, label(FIRST_LABEL), label(LAST_LABEL))
+    place = F.row_number().over(Window.partitionBy(VERSION, FILENAME).orderBy(ROW_OFFSET)) - 1
     pages = (
-        number_rows(manifest, [VERSION, SOURCE], order)
-        .groupBy(VERSION, SOURCE, F.expr(f"{POSITION} div {chunks_per_page}").alias("page"))
-        .agg(F.sort_array(F.collect_list(F.struct(POSITION, chunk)))["chunk"].alias("chunks"))
+        manifest.withColumn("page", F.floor(place / chunks_per_page))
+        .groupBy(VERSION, SOURCE, FILENAME, "page")
+        .agg(F.sort_array(F.collect_list(chunk)).alias("chunks"))
     )
     tables = F.array(F.struct(F.lit(table.name).alias("name"), F.lit(table.columns).alias("columns")))
-    layouts = F.array(
-        F.struct(F.lit(layout.name).alias("name"), F.lit(list(layout.keys)).alias("label_columns"), "chunks")
+    buckets = F.array(*[F.struct(F.lit(bucket.key), F.lit(bucket.kind)) for bucket in layout.buckets])
+    described = F.struct(
+        F.lit(layout.name).alias("name"),
+        F.lit(list(layout.keys)).alias("label_columns"),
+        buckets.cast(_BUCKETS_TYPE).alias("buckets"),
+        "chunks",
     )
-    sources = F.array(F.struct(F.col(SOURCE).alias("name"), tables.alias("tables"), layouts.alias("layouts")))
-    return pages.select(F.lit(table.dataset).alias("name"), VERSION, "page", sources.alias("sources"))
+    source = F.struct(F.col(SOURCE).alias("name"), tables.alias("tables"), F.array(described).alias("layouts"))
+    return pages.select(F.lit(table.dataset).alias("name"), VERSION, "page", F.array(source).alias("sources"))
 
 
-def write_manifest_json(documents: Sequence[DataFrame], folder: str) -> None:
-    """Write the documents of any number of layouts and datasets to a new folder."""
-    reduce(DataFrame.union, documents).write.json(folder)
+def write_manifest_json(documents: Sequence[DataFrame], folder: str, by_version: bool = False) -> None:
+    """Write the documents of any number of layouts to a new folder, if wanted with a subfolder `stamp=...` each."""
+    pages = reduce(DataFrame.union, documents)
+    (pages.withColumn("stamp", F.col(VERSION)).write.partitionBy("stamp") if by_version else pages.write).json(folder)
 
 
-def read_manifest_json(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per chunk of a JSON manifest, with its dataset, source, table columns, layout and label columns."""
+def _layout_pages(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spark.read.schema(DOCUMENT_SCHEMA)
-        .json(folder, mode="FAILFAST")
+        .json(literal_path(folder), mode="FAILFAST")
         .select(F.col("name").alias("dataset"), VERSION, F.inline("sources").alias(SOURCE, "tables", "layouts"))
-        .select("*", F.inline("layouts").alias("layout", "label_columns", "chunks"))
-        .select(
-            "dataset",
-            VERSION,
-            SOURCE,
-            F.flatten("tables.columns").alias("table_columns"),
-            "layout",
-            "label_columns",
-            F.inline("chunks"),
-        )
+        .select("*", F.inline("layouts").alias("layout", "label_columns", "buckets", "chunks"))
     )
+
+
+def read_manifest_json(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per chunk of a JSON manifest, with its dataset, source, table columns and what its layout states."""
+    table_columns = F.flatten("tables.columns").alias("table_columns")
+    about = ["dataset", VERSION, SOURCE, table_columns, "layout", "label_columns", "buckets"]
+    return _layout_pages(spark, folder).select(*about, F.inline("chunks"))
+
+
+def read_bucket_kinds(spark: SparkSession, folder: str, layout_name: str) -> list[tuple[str, str]]:
+    """The column and kind of each bucket of a layout, as a JSON manifest states them."""
+    page = _layout_pages(spark, folder).where(F.col("layout") == layout_name).select("buckets").first()
+    return [tuple(bucket) for bucket in page.buckets] if page else []

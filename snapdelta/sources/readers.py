@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from snapdelta.columns import CONTENT, FILE_ID
 from snapdelta.functions.csv_fields import spark_type
 from snapdelta.functions.names import quoted
-from snapdelta.functions.stamps import in_utc
+from snapdelta.session import with_state_on_disk
 from snapdelta.sources.filesystem import StoragePath
 from snapdelta.spec import Field
 
@@ -20,7 +19,6 @@ from snapdelta.spec import Field
 CSV_QUOTING = {"quote": '"', "escape": '"'}
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_BYTE_ORDER_MARK = "\ufeff"
 
 
 def literal_path(path: str) -> str:
@@ -58,33 +56,15 @@ def read_source(
     return reader.load(paths if isinstance(paths, str) else list(paths), schema=schema)
 
 
-def read_landed_files(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
-    """The text files of a folder or glob and its subfolders as a table of landed files.
-
-    One row per file: `file_id` (its path), `folder` (the name of its parent), `file_name`, `landed_at` (UTC),
-    `size_bytes` and the whole `content`. Spark does not list files of zero bytes.
-    """
-    return _as_landed(spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern))
-
-
-def stream_landed_files(
+def stream_landed_paths(
     spark: SparkSession, path: str, name_pattern: str = "*", max_files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The same table as a stream, which picks up files as they land."""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": name_pattern, "maxFilesPerTrigger": max_files_per_batch}
-    return _as_landed(spark.readStream.load(path, "binaryFile", _BINARY_FILE_SCHEMA, **options))
-
+    """The `path` of each file of a folder or glob and its subfolders, as a stream that opens none of them.
 
-def _as_landed(files: DataFrame) -> DataFrame:
-    segments = F.split("path", "/")
-    return files.select(
-        F.col("_metadata.file_path").alias(FILE_ID),
-        F.element_at(segments, -2).alias("folder"),
-        F.element_at(segments, -1).alias("file_name"),
-        F.expr(in_utc("modificationTime")).alias("landed_at"),
-        F.col("length").alias("size_bytes"),
-        F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias(CONTENT),
-    )
+    Spark's file streams do not see empty files, nor names that start with `_` or `.`.
+    """
+    options = {"recursiveFileLookup": True, "pathGlobFilter": name_pattern, "maxFilesPerTrigger": max_files_per_batch}
+    return spark.readStream.load(path, "binaryFile", _BINARY_FILE_SCHEMA, **options).select("path")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,8 +78,8 @@ def table_glob(data_dir: str, name: str) -> str:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = 10_000) -> DataFrame:
-    """Read the same table as a stream, which picks up the files that are added to it."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    """Read the same table as a stream, which picks up added files and keeps any state on disk."""
+    reader = with_state_on_disk(spark).readStream.schema(read_table(spark, data_dir, name).schema)
     return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(table_glob(data_dir, name))
 
 

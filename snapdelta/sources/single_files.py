@@ -1,87 +1,47 @@
-"""Text files of a given name, each of which may be far too large for one task to write.
+"""Text files of a given name, each of which may be far too large for one task to sort.
 
-Spark writes a file's text as ordered parts, in parallel, and the parts are then joined. HDFS does that by
-relinking blocks. On a mounted file system, one task per part copies it to its offset in the whole. Only where
-neither is possible, as on most object stores, does a file have to come from a single task.
+Spark sorts a file's text and writes it as ordered parts, in parallel. One task per file then streams the parts
+into the whole and checks its length. On an object store that is a multipart upload.
 """
 
-import os
-import shutil
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from itertools import accumulate
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from snapdelta.functions.tags import partition_id_of
-from snapdelta.scratch import temporary_folder
-from snapdelta.session import collect_metadata
+from snapdelta.errors import StoreError
+from snapdelta.scratch import pin_and_count, temporary_folder
+from snapdelta.sources import task_files
 from snapdelta.sources.filesystem import StoragePath
-from snapdelta.sources.readers import list_data_files, small_table
 
 TARGET = "target"
 TEXT = "text"
 
-MAX_PARTS = 2_000_000
-
-
-class _Part(NamedTuple):
-    path: StoragePath
-    size_bytes: int
-
 
 def write_single_files(pieces: DataFrame, order: Sequence[Column], root: str) -> None:
-    """Write each row's `text` and a line break, in `order`, to the new file `target` below `root`."""
+    """Write each row's `text` and a line break, in `order`, to the file `target` below the new folder `root`."""
     spark = pieces.sparkSession
-    folder, in_order = StoragePath(spark, root), [F.asc(TARGET), *order]
-    can_join = folder.can_concat() or folder.is_mounted()
-    spread = pieces.repartitionByRange(*in_order) if can_join else pieces.repartition(TARGET)
-
-    with temporary_folder(spark, root) as workshop, ThreadPoolExecutor() as pool:
-        spread.sortWithinPartitions(*in_order).select(TARGET, TEXT).write.partitionBy(TARGET).text(str(workshop))
-        parts = _list_parts(pieces, workshop)
-        if unsafe := [target for target in parts if {"", ".", ".."} & set(target.split("/"))]:
-            raise ValueError(f"the names {unsafe} do not lead to a subfolder of {root}")
-
-        divided = [members for members in parts.values() if len(members) > 1]
-        if folder.can_concat():
-            list(pool.map(lambda members: _whole_of(members).concat([part.path for part in members]), divided))
-        elif divided:
-            _copy_to_offsets(spark, divided)
-        list(pool.map(lambda target: _whole_of(parts[target]).move_to(folder / target), parts))
-
-
-def _list_parts(pieces: DataFrame, workshop: StoragePath) -> Mapping[str, list[_Part]]:
-    """Each target's parts, in the order of the tasks that wrote them."""
-    listing = list_data_files(workshop.spark, str(workshop), pieces.select(TARGET).schema)
-    numbered = listing.select(partition_id_of(F.col("filename")), "path", "size_bytes", TARGET)
-    parts = defaultdict(list)
-    for _, path, size_bytes, target in sorted(collect_metadata(numbered, MAX_PARTS, "file parts")):
-        parts[target].append(_Part(StoragePath(workshop.spark, path), size_bytes))
-    return parts
-
-
-def _whole_of(parts: Sequence[_Part]) -> StoragePath:
-    """Where the joined file lies until it gets its name. A single part is whole as it is."""
-    first = parts[0].path
-    return first if len(parts) == 1 else StoragePath(first.spark, f"{first}.whole")
-
-
-def _copy_to_offsets(spark: SparkSession, divided: Sequence[Sequence[_Part]]) -> None:
-    """Join parts on a mounted file system. A task that runs again writes the same bytes to the same place."""
-    copies = [
-        (part.path.mounted_path(), _whole_of(parts).mounted_path(), offset)
-        for parts in divided
-        for part, offset in zip(parts, accumulate((part.size_bytes for part in parts), initial=0))
-    ]
-
-    def copy(job: Row) -> None:
-        with open(job.part, "rb") as part, open(os.open(job.whole, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as whole:
-            whole.seek(job.offset)
-            shutil.copyfileobj(part, whole)
-
-    num_tasks = min(len(copies), spark.sparkContext.defaultParallelism)
-    small_table(spark, copies, "part string, whole string, offset bigint").repartition(num_tasks).foreach(copy)
+    folder, in_order = StoragePath(spark, root).qualified(), [F.asc("slot"), *order]
+    if folder.names():
+        raise StoreError(f"{root} exists already and is not empty")
+    slotted = pieces.withColumn("slot", F.md5(TARGET))
+    targets, num_targets = pin_and_count(
+        slotted.groupBy(TARGET, "slot").agg(F.sum(F.octet_length(TEXT) + 1).alias("size_bytes"))
+    )
+    if unsafe := targets.where(F.arrays_overlap(F.split(TARGET, "/"), F.lit(["", ".", ".."]))).first():
+        raise ValueError(f"the name {unsafe[TARGET]!r} does not lead to a subfolder of {root}")
+    if not num_targets:
+        return
+
+    with temporary_folder(spark, str(folder)) as workshop:
+        ordered = slotted.repartitionByRange(*in_order).sortWithinPartitions(*in_order)
+        ordered.select("slot", TEXT).write.partitionBy("slot").text(str(workshop))
+        parts_root, output_root = str(workshop), str(folder)
+
+        def finish(file: Row) -> None:
+            parts_folder = f"{parts_root}/slot={file.slot}"
+            names = sorted(task_files.data_files_in(parts_folder), key=lambda name: (int(name.split("-")[1]), name))
+            parts = [f"{parts_folder}/{name}" for name in names]
+            task_files.join_files(parts, f"{output_root}/{file.target}", file.size_bytes)
+
+        targets.repartition(min(num_targets, spark.sparkContext.defaultParallelism)).foreach(finish)

@@ -3,7 +3,8 @@
     <root>/chunks/<dataset>/<table>/<layout>/<write id>/version_ts=<stamp>/source=<source>/*.parquet
     <root>/diffs/<dataset>/<table>/<layout>/<write id>/version_ts=<stamp>/source=<source>/*.parquet
     <root>/manifests/<dataset>/<table>/<layout>/<write id>/*.parquet
-    <root>/progress/<dataset>/<table>/<stamp>/<step>.json
+    <root>/json/<dataset>/<table>/manifests/<write id>/stamp=<stamp>/*.json
+    <root>/progress/<dataset>/<table>/<stamp>/<step>/<attempt>.json
     <root>/versions/<dataset>/<table>/<stamp>.json
 
 Every write goes to a fresh folder, and nothing is ever moved or overwritten. A version exists from the moment
@@ -20,30 +21,35 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapdelta.columns import ACTION, FILENAME, SOURCE, VERSION
+from snapdelta.columns import ACTION, FILE_ROWS, FILENAME, NUM_ROWS, ROW_OFFSET, SOURCE, SUPERKEY, TAG, VERSION
 from snapdelta.errors import StoreError
 from snapdelta.functions.names import quoted
 from snapdelta.functions.stamps import check_stamp
+from snapdelta.layout import Layout
 from snapdelta.operators.chunks import place_rows
-from snapdelta.operators.skew import join_on
-from snapdelta.sources.filesystem import StoragePath
+from snapdelta.operators.skew import fits_broadcast, join_on
+from snapdelta.schema_change import SchemaChange
+from snapdelta.scratch import pin
+from snapdelta.sources.filesystem import RecordLog, StoragePath
 from snapdelta.sources.readers import literal_path, restore_empty_text, small_table
 from snapdelta.spec import Table
 
 # The name under which a version's rows are filed if they were stored as they came, without a layout.
 AS_DELIVERED = "as_delivered"
 
+_ROW_PLACE = {"_file": "_metadata.file_name", "_row": "_metadata.row_index"}
+
 
 @dataclass(frozen=True)
 class Part:
     """The stored rows of one layout or diff. Paths are relative to the store's root.
 
     `written_for` is the version whose rows these are; a rollback lends them to a later one. If `reuses_files`,
-    the folders also hold outdated chunks, and only those in the manifest count.
+    the manifest also lists chunks in the files of earlier versions, where outdated ones may lie beside them.
     """
 
     written_for: str
@@ -54,7 +60,10 @@ class Part:
 
 @dataclass(frozen=True)
 class Version:
-    """A published version. `diff` leads from the version `previous` to this one."""
+    """A published version. `diff` leads from the version `previous` to this one.
+
+    If a `schema_change` lies between the two, the diff has only the columns that both share.
+    """
 
     stamp: str
     previous: str | None
@@ -62,6 +71,8 @@ class Version:
     layouts: Mapping[str, Part]
     diff: Part | None = None
     restored_from: str | None = None
+    schema_change: SchemaChange | None = None
+    json_manifest: str | None = None
 
     def part(self, layout_name: str | None = None) -> Part:
         """The part that holds the given layout, or else the version's first."""
@@ -77,6 +88,11 @@ class Version:
             raise StoreError(f"version {self.stamp} was published without a diff")
         return self.diff
 
+    def diff_schema(self) -> StructType:
+        """The columns of the version's diff."""
+        unshared = [SUPERKEY, *self.schema_change.added] if self.schema_change else []
+        return StructType([column for column in self.schema if column.name not in unshared]).add(ACTION, "integer")
+
 
 def version_folder_of(filename: Column) -> Column:
     """The folder, as a Part lists it, of a file named in a manifest."""
@@ -109,26 +125,59 @@ class TableStore:
         record["schema"] = StructType.fromJson(record["schema"])
         record["layouts"] = {name: Part(**part) for name, part in record["layouts"].items()}
         record["diff"] = record["diff"] and Part(**record["diff"])
+        record["schema_change"] = record.get("schema_change") and SchemaChange(**record["schema_change"])
         return Version(**record)
 
+    def versions_after(self, stamp: str) -> list[Version]:
+        """The versions that follow one which the store must hold, oldest first."""
+        stamps = self.stamps()
+        if stamp not in stamps:
+            raise StoreError(f"table {self.table.name!r} has no version {stamp!r} in {self.root}")
+        return [self.version(later) for later in stamps if later > stamp]
+
     def read(self, stamp: str | None = None, layout_name: str | None = None) -> DataFrame:
         """A version's rows, from the given layout or else its first. Only that version's files are listed."""
         version = self.version(stamp)
         layout_name = layout_name or next(iter(version.layouts))
-        return self.read_files(version, layout_name, version.part(layout_name).folders)
-
-    def read_files(self, version: Version, layout_name: str, paths: Sequence[str]) -> DataFrame:
-        """The version's rows in some of a layout's folders or files, without the outdated chunks among them."""
-        part = version.part(layout_name)
-        stored = self._scan(paths, version.schema)
-        if not part.reuses_files:
-            return stored.drop(FILENAME)
-        layout = self.table.layout(layout_name)
+        return self.read_part(version.part(layout_name), layout_name, version.schema)
+
+    def read_part(self, part: Part, layout_name: str, schema: StructType) -> DataFrame:
+        """The rows of one layout of a version, published or not."""
+        if part.reuses_files:
+            return self.read_chunks(self.manifests({part.written_for: part}), self.table.layout(layout_name), schema)
+        return self._scan(part.folders, schema).drop(*_ROW_PLACE)
+
+    def read_files_of(self, chunks: DataFrame, version: Version, layout: Layout) -> DataFrame:
+        """All rows that a version has in the files of some of its chunks."""
+        in_those_files = self.manifest(version.stamp, layout.name).join(chunks.select(FILENAME), FILENAME, "left_semi")
+        return self.read_chunks(in_those_files, layout, version.schema)
+
+    def read_chunks(self, chunks: DataFrame, layout: Layout, schema: StructType) -> DataFrame:
+        """The rows of some rows of a manifest. Only the files that hold them are opened.
+
+        A file that is wanted whole is simply scanned. Just the rows of the others are matched with the manifest.
+        """
+        files = pin(chunks.groupBy(FILENAME).agg((F.sum(NUM_ROWS) == F.max(FILE_ROWS)).alias("whole")))
+        names = files.collect()
+        rows = self._scan([name for name, whole in names if whole], schema).drop(*_ROW_PLACE)
+        if all(whole for _, whole in names):
+            return rows
+        scattered = chunks.join(files.where("NOT whole").select(FILENAME), FILENAME, "left_semi")
+        return rows.union(self.read_tagged_chunks(scattered, layout, schema, "_tag").drop("_tag"))
+
+    def read_tagged_chunks(self, chunks: DataFrame, layout: Layout, schema: StructType, name: str = TAG) -> DataFrame:
+        """The same rows, each with the tag of its chunk in front, in the column `name`."""
+        chunks = pin(chunks)
+        chunks_per_file = dict(chunks.groupBy(FILENAME).count().collect())
         # The file is part of the join key, so a bucket of many chunks is spread over as many tasks.
-        place = [FILENAME, SOURCE, *layout.bucket_names]
-        manifest = self.manifests({version.stamp: part})
-        listed = manifest.withColumn(FILENAME, F.substring_index(FILENAME, "/", -1)).select(*place)
-        return join_on(place_rows(stored, layout), listed, place, "left_semi").drop(FILENAME, *layout.bucket_names)
+        place = ["_file", SOURCE, *layout.bucket_names]
+        listed = chunks.withColumn("_file", F.substring_index(FILENAME, "/", -1)).select(
+            *place, F.col(TAG).alias(name), F.col(ROW_OFFSET).alias("_first_row"), F.col(NUM_ROWS).alias("_length")
+        )
+        # A chunk's entry holds a file name and a tag, which makes it twice as long as a row of keys.
+        listed = F.broadcast(listed) if fits_broadcast(2 * sum(chunks_per_file.values())) else listed
+        matched = join_on(place_rows(self._scan(list(chunks_per_file), schema), layout), listed, place)
+        return matched.where("_row - _first_row BETWEEN 0 AND _length - 1").select(name, *map(quoted, schema.names))
 
     def read_diff(self, stamp: str | None = None) -> DataFrame:
         """The rows, with `action_code`, that lead to a version from the one before."""
@@ -136,12 +185,11 @@ class TableStore:
 
     def read_diffs(self, versions: Sequence[Version]) -> DataFrame:
         """The diffs of one or more versions as a chain of patches, with `action_code` and `version_ts`."""
-        schema = StructType(list(versions[0].schema)).add(ACTION, "integer").add(VERSION, "string")
         folders = [folder for version in versions for folder in version.diff_part().folders]
-        return self._scan(folders, schema).drop(FILENAME)
+        return self._scan(folders, versions[0].diff_schema().add(VERSION, "string")).drop(*_ROW_PLACE)
 
     def manifest(self, stamp: str | None = None, layout_name: str | None = None) -> DataFrame:
-        """One row per chunk of a version's layout: bucket, `chunk_seq`, `tag`, `num_rows`, labels, `filename`."""
+        """One row per chunk of a version's layout, with its `tag`; see `write_packed_chunks` for the other columns."""
         version = self.version(stamp)
         return self.manifests({version.stamp: version.part(layout_name)})
 
@@ -150,6 +198,13 @@ class TableStore:
         version = self.version(stamp)
         return self.manifests({version.stamp: version.diff_part()})
 
+    def json_manifest(self, stamp: str | None = None) -> str:
+        """The folder of the nested JSON manifest that was published with a version."""
+        version = self.version(stamp)
+        if version.json_manifest is None:
+            raise StoreError(f"version {version.stamp} was stored as delivered and has no manifest")
+        return str(self.root / version.json_manifest)
+
     def manifests(self, parts: Mapping[str, Part]) -> DataFrame:
         """The manifests of one or more parts, published or not, each with its key in `parts` as `version_ts`.
 
@@ -173,13 +228,12 @@ class TableStore:
         return f"{area}/{self.table.dataset}/{self.table.name}/{name}/{uuid.uuid4().hex}"
 
     def finished_step(self, stamp: str, step: str) -> Part | None:
-        """What a step of publishing `stamp` wrote, if an earlier run got that far."""
-        file = self._area("progress") / stamp / f"{step}.json"
-        return Part(**file.read_record()) if file.exists() else None
+        """What a step of publishing `stamp` wrote last, if an earlier run got that far."""
+        return next((Part(**last) for last in RecordLog(self._area("progress") / stamp / step).last()), None)
 
     def finish_step(self, stamp: str, step: str, part: Part) -> None:
         """Note that a step of publishing `stamp` is done, and what it wrote."""
-        (self._area("progress") / stamp / f"{step}.json").write_record(asdict(part))
+        RecordLog(self._area("progress") / stamp / step).append(asdict(part))
 
     def commit(self, version: Version) -> None:
         """Publish a version whose parts are all written."""
@@ -192,15 +246,15 @@ class TableStore:
         return self.root / area / self.table.dataset / self.table.name
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows at the paths, each with the `filename` that it was read from. Each write is scanned once."""
+        """The rows at the paths, each with its file's name and its place there. Each write is scanned once."""
         by_write = defaultdict(list)
         for path in paths:
             by_write[path.rpartition(f"/{VERSION}=")[0]].append(literal_path(str(self.root / path)))
-        columns = [*map(quoted, schema.names), F.col("_metadata.file_name").alias(FILENAME)]
+        columns = [*map(quoted, schema.names), *[F.col(origin).alias(name) for name, origin in _ROW_PLACE.items()]]
         scans = [
             self.spark.read.schema(schema).option("basePath", str(self.root / write)).parquet(*within).select(*columns)
             for write, within in by_write.items()
         ]
         if not scans:
-            return small_table(self.spark, [], schema).withColumn(FILENAME, F.lit(""))
+            return small_table(self.spark, [], schema).withColumns({"_file": F.lit(""), "_row": F.lit(0)})
         return restore_empty_text(reduce(DataFrame.union, scans), [SOURCE])

@@ -16,11 +16,13 @@ from snapdelta.errors import SpecError
 from snapdelta.functions.csv_fields import FIELD_TYPES
 from snapdelta.functions.transforms import TRANSFORMS, Transform
 from snapdelta.layout import DEFAULT_CHUNK_LENGTH, Bucket, Layout
+from snapdelta.schema_change import SchemaChange
 
 SORT_ORDERS = ("asc", "desc")
 CHUNK_LENGTH_PATTERN = "0*[1-9][0-9]*"
 
-ColumnMapping = Mapping[str, str | tuple[str, ...]]
+Names = str | tuple[str, ...]
+ColumnMapping = Mapping[Names, Names]
 
 
 @dataclass(frozen=True)
@@ -51,8 +53,9 @@ class Source:
 class Table:
     """What one or more sources have in common.
 
-    `mapping` takes field names to published names, in published order. A field that maps to a tuple
-    of names goes through `transform`.
+    `mapping` takes field names to published names, in published order. A field, or a tuple of fields,
+    that maps to a tuple of names goes through `transform`. `changes` declares how the published columns
+    differ from those of the spec before this one.
     """
 
     dataset: str
@@ -62,6 +65,7 @@ class Table:
     mapping: ColumnMapping
     layouts: tuple[Layout, ...]
     transform: Transform | None = None
+    changes: SchemaChange | None = None
 
     @property
     def header(self) -> list[str]:
@@ -108,15 +112,30 @@ class Dataset:
 
         return replace(self, tables=tuple(map(moved, self.tables)))
 
+    def with_only_sources(self, paths: Mapping[str, str]) -> Dataset:
+        """The same dataset with just the named sources. If it has one table, sources that it lacks join that."""
+        known = {source.name for source in self.sources}
+        added = tuple(Source(name) for name in paths if name not in known and len(self.tables) == 1)
+        tables = [
+            replace(table, sources=(*(source for source in table.sources if source.name in paths), *added))
+            for table in self.tables
+        ]
+        return replace(self, tables=tuple(table for table in tables if table.sources)).with_paths(paths)
+
     def require_paths(self) -> None:
         """Raise unless every source says where its files are."""
         if lost := [source.name for source in self.sources if not source.path]:
             raise SpecError(f"no path is given for the sources {lost}")
 
 
+def as_tuple(names: Names) -> tuple[str, ...]:
+    """One name or several, as a tuple."""
+    return (names,) if isinstance(names, str) else tuple(names)
+
+
 def published_names(mapping: ColumnMapping) -> list[str]:
     """All names that a mapping publishes, in order."""
-    return [name for names in mapping.values() for name in ([names] if isinstance(names, str) else names)]
+    return [name for names in mapping.values() for name in as_tuple(names)]
 
 
 def refuse_repeats(names: Iterable[str], what: str) -> None:
@@ -129,6 +148,7 @@ def read_spec(document: Mapping[str, Any]) -> Dataset:
     """Build a dataset from its JSON document, or raise a SpecError that names the first fault.
 
     A source with a `ref` joins the table that the named source defines, and keeps its own name and path.
+    `transform_columns` names lists of headers, which `columns` maps like one header and the transform gets together.
     """
     try:
         entries = document["sources"]
@@ -153,11 +173,14 @@ def _read_table(dataset: str, entries: list[Mapping[str, Any]]) -> Table:
     refuse_repeats((field.name for field in fields), "field names")
     field_names = {field.header: field.name for field in fields}
 
-    columns = owner["columns"]
-    if unknown := [header for header in columns if header not in field_names]:
+    columns, groups = owner["columns"], owner.get("transform_columns", {})
+    refuse_repeats([*field_names, *groups], "headers and names of transform columns")
+    used = [header for name in columns for header in groups.get(name, [name])]
+    if unknown := [header for header in used if header not in field_names]:
         raise SpecError(f"source {owner['name']!r} publishes {unknown}, which are not among its fields")
+    field_names |= {name: tuple(map(field_names.get, headers)) for name, headers in groups.items()}
     mapping = {
-        field_names[header]: names if isinstance(names, str) else tuple(names)
+        field_names[header]: names if isinstance(names, str) and header not in groups else as_tuple(names)
         for header, names in columns.items()
     }
     refuse_repeats(published_names(mapping), "published names")
@@ -173,7 +196,14 @@ def _read_table(dataset: str, entries: list[Mapping[str, Any]]) -> Table:
 
     options = Source.__dataclass_fields__
     sources = tuple(Source(**{key: entry[key] for key in options if key in entry}) for entry in entries)
-    return Table(dataset, owner.get("table", owner["name"]), sources, fields, mapping, layouts, transform)
+    changes = _read_changes(owner["changes"]) if "changes" in owner else None
+    return Table(dataset, owner.get("table", owner["name"]), sources, fields, mapping, layouts, transform, changes)
+
+
+def _read_changes(entry: Mapping[str, Any]) -> SchemaChange:
+    if unknown := sorted(set(entry) - set(SchemaChange.__dataclass_fields__)):
+        raise SpecError(f"the spec declares unknown kinds of change: {unknown}")
+    return SchemaChange(**entry)
 
 
 def _read_layout(entry: Mapping[str, Any], columns: Mapping[str, Any]) -> Layout:

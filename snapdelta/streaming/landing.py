@@ -1,4 +1,4 @@
-"""Jobs on CSV files as they land. The stream has one row per file, with the whole file in `content`."""
+"""Jobs on CSV files as they land. The stream has one row per file."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from snapdelta.columns import FILE_ID, SOURCE, VERSION
+from snapdelta.columns import CONTENT, FILE_ID, SOURCE, VERSION
 from snapdelta.functions.stamps import format_stamp
 from snapdelta.plans.loading import file_ledger, load_records
 from snapdelta.scratch import staged
@@ -15,6 +15,7 @@ from snapdelta.session import run_together
 from snapdelta.sources.batch_table import BatchTable
 from snapdelta.sources.csv_records import accepted, quarantined
 from snapdelta.sources.csv_text import CsvText, is_csv_file
+from snapdelta.sources.readers import literal_path
 from snapdelta.spec import Table
 from snapdelta.streaming.base import RunningAggregate, StreamingJob
 
@@ -35,7 +36,7 @@ class CsvLoader(StreamingJob):
         self._ledger = BatchTable(spark, f"{folder}/ledger")
 
     def writer(self, landed: DataFrame) -> DataStreamWriter:
-        """The streaming query for files with `file_name`, `content` and the columns `keep`."""
+        """The streaming query for files with `file_name`, `content` and the columns `keep`, or with just a `path`."""
         return self._for_each_batch(landed, self._load)
 
     def read(self) -> DataFrame:
@@ -45,7 +46,10 @@ class CsvLoader(StreamingJob):
     def _load(self, landed: DataFrame, batch_id: int) -> None:
         if self._ledger.holds(batch_id):
             return
-        text = CsvText.from_contents(landed)
+        if CONTENT in landed.columns:
+            text = CsvText.from_contents(landed)
+        else:
+            text = CsvText.from_path(self.spark, [literal_path(path) for (path,) in landed.select("path").collect()])
         with staged(load_records(text, self.table, self.keep)) as records:
             outputs = [(self.rows, accepted(records)), (self.quarantine, quarantined(records))]
             run_together(landed.sparkSession, [partial(table.merge, batch_id, rows) for table, rows in outputs])

@@ -2,13 +2,16 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from functools import partial
 from itertools import batched, groupby
 
 import pyarrow.parquet as pq
 import pytest
 
-from snapdelta.operators import placement, skew
-from snapdelta.operators.chunks import label_chunks, position_in_bucket
+from snapdelta import Layout
+from snapdelta.operators import cuts, placement, skew
+from snapdelta.operators.chunks import assign_chunks, label_chunks, position_in_bucket
+from snapdelta.operators.ordering import number_rows
 from snapdelta.sources import chunk_files
 from tests.support import NAN, bag, frame, month_layout, place_layout, random_readings, tuples
 
@@ -59,6 +62,23 @@ def test_buckets_are_cut_into_exact_lengths(spark, monkeypatch, length, descendi
     assert bag(described(labels)) == bag(expected)
 
 
+@pytest.mark.parametrize("descending", [True, False])
+def test_cutting_a_long_bucket_moves_only_the_rows_whose_key_straddles_a_cut(spark, monkeypatch, descending):
+    ranked = []
+
+    def count_and_rank(rows, *arguments):
+        ranked.append(rows.count())
+        return number_rows(rows, *arguments)
+
+    monkeypatch.setattr(cuts, "number_rows", count_and_rank)
+    rows = frame(spark, [("a", float(number // 3), 0.0, date(2019, 1, 1), 1.0, "") for number in range(90)])
+    layout = Layout("ranges", ("latitude",), descending=descending, max_chunk_length=10)
+    chunks = assign_chunks(rows, layout, ["source"]).rows.select("chunk_seq", "latitude")
+    in_order = sorted((float(number // 3) for number in range(90)), reverse=descending)
+    assert bag(chunks) == bag((place // 10, latitude) for place, latitude in enumerate(in_order))
+    assert ranked == [18]
+
+
 @pytest.mark.parametrize("length", [7, 100, 1000], ids=["most buckets long", "one bucket long", "none long"])
 def test_rows_are_numbered_alike_in_short_and_long_buckets(spark, length):
     numbered = position_in_bucket(frame(spark, ROWS + UNPLACEABLE), place_layout(length), ["source"])
@@ -86,16 +106,15 @@ def test_every_chunk_lies_whole_and_sorted_in_the_file_that_its_manifest_names(s
     assert len({row[-1] for row in placed if row[:4] == ("a", 10.0, 20, "2019_01")}) > 1
 
 
-@pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0], ids=["by bands", "too many bands"])
-def test_tasks_are_evenly_filled_and_keep_bands_together_if_they_can(spark, tmp_path, monkeypatch, broadcast_rows):
+@pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0], ids=["few bands", "too many to broadcast"])
+def test_tasks_are_evenly_filled_and_keep_bands_together(spark, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     rows = [("a", float(lat), float(lng), date(2019, 1, 1), 1.0, "") for lat in range(40) for lng in range(50)]
     chunk_files.write_packed_chunks(frame(spark, rows), place_layout(), ["source"], str(tmp_path / "out"))
     files = [rows_in(file) for file in sorted(tmp_path.rglob("*.parquet"))]
     assert bag(row for members in files for row in members) == bag(rows)
     assert len(files) == 10 and all(150 <= len(members) <= 250 for members in files)
-    if broadcast_rows:
-        assert [{row[1] for row in members} for members in files] == list(map(set, batched(range(39, -1, -1), 4)))
+    assert [{row[1] for row in members} for members in files] == list(map(set, batched(range(39, -1, -1), 4)))
 
 
 @pytest.mark.parametrize("length", [20, 100])
@@ -110,6 +129,21 @@ def test_a_bucket_lies_in_at_most_one_file_that_is_not_full(spark, tmp_path, len
     assert set(in_short_files.values()) == {1}
 
 
+def test_a_smaller_write_replaces_all_source_folders_and_a_failed_one_none(spark, tmp_path):
+    def replace_with(rows):
+        write = partial(chunk_files.write_grouped_files, rows, place_layout(), ["source"])
+        chunk_files.replace_subfolders(spark, str(tmp_path), "source", write)
+
+    fewer, columns = [row for row in ROWS if row[0] == "b"][:10], frame(spark, []).columns
+    replace_with(frame(spark, ROWS))
+    replace_with(frame(spark, fewer))
+    with pytest.raises(Exception, match="on purpose"):
+        replace_with(frame(spark, ROWS).selectExpr("*", "string(raise_error('on purpose')) AS broken"))
+    assert bag(spark.read.parquet(str(tmp_path)).select(columns)) == bag(fewer)
+    assert [folder.name for folder in tmp_path.glob("[!_.]*")] == ["source=b"]
+    assert bag(row for file in tmp_path.glob("_replaced/*/*/*.parquet") for row in rows_in(file)) == bag(ROWS)
+
+
 def test_files_are_filled_in_turn_and_labelled_by_their_content(spark, tmp_path):
     folder = tmp_path / "out"
     labels = chunk_files.write_file_per_chunk(frame(spark, ROWS), month_layout(40), ["source"], str(folder))

@@ -2,18 +2,22 @@
 
 import hashlib
 import json
+from contextlib import nullcontext
 from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
-from snapdelta import SpecError, StoreError, TableStore, find_dataset, publish_dataset
+from snapdelta import SpecError, StoreError, TableStore, find_dataset, publish_dataset, publish_paths
 from snapdelta.cli import main
+from snapdelta.plans.datasets import read_ledger
 from snapdelta.plans.folder_merge import merge_folders
-from snapdelta.plans.loading import set_aside_null_keys, write_with_quarantine
+from snapdelta.plans.loading import count_files_and_rows, set_aside_null_keys, write_with_quarantine
 from snapdelta.plans.onboarding import NewSource, onboard_source
+from snapdelta.sources import single_files, task_files
 from snapdelta.sources.csv_records import check_records
 from snapdelta.sources.csv_text import CsvText
 from snapdelta.sources.filesystem import StoragePath
@@ -67,21 +71,28 @@ def test_sources_are_read_by_glob_with_inferred_or_pinned_types(spark, tmp_path)
         read_source(spark, f"{root}/b", schema=pinned_schema(READING_FIELDS)).collect()
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 100, 10**6], ids=["all in blocks", "some in blocks", "all whole"])
-def test_files_read_in_blocks_give_the_same_lines_as_whole_files(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("block_bytes", ["512", "128m"])
+def test_files_at_paths_give_the_same_lines_as_files_in_a_table(spark, tmp_path, block_bytes):
     contents = {
-        "long.csv": "\n" * 700 + HEADER + "".join(f"\r\n{n},2,,,x" + "\n" * (n % 3) for n in range(300)),
+        "long.csv": "\n" * 700 + HEADER + "".join(f"\r\n{n},2,,,x" + "\n" * (n % 3) for n in range(300)) + "y\r",
         "sub/other.csv": f'A,"B,C"\n1,2\n3,4\r5\n{HEADER}',
         "sub/blank.csv": "\r\n",
         "half.csv.tmp": HEADER,
+        "empty.csv": "",
+        "_underscore.csv": "A\n1\r\n",
+        ".dot.csv": "A\n\r",
+        "_folder/inside.csv": "A\r",
+        "return.csv": "\n\r",
+        "odd 100%+é[1]#?.csv": "A\n1",
+        "_odd 100%+é[1]#?.csv": "A\n2",
     }
     whole = CsvText.from_contents(landed(spark, contents))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
-        blocks = CsvText.from_path(spark, write_files(tmp_path, contents), whole_file_bytes=whole_file_bytes)
-    name, header = F.substring_index("file_id", "/", -1), F.array_join("header", "|")
-    assert bag(blocks.files.select(name, header)) == bag(whole.files.select("file_name", header))
-    line = [header, "line_no", "line"]
-    assert bag(blocks.records.select(name, *line)) == bag(whole.records.select("file_name", *line))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        blocks = CsvText.from_path(spark, write_files(tmp_path, contents))
+    file = ["file_name", F.array_join("header", "|")]
+    assert bag(blocks.files.select(*file, "n_records")) == bag(whole.files.select(*file, "n_records"))
+    assert bag(blocks.records.select(*file, "line_no", "line")) == bag(whole.records.select(*file, "line_no", "line"))
+    assert count_files_and_rows(blocks) == (10, whole.records.count())
 
 
 def test_every_record_is_either_accepted_or_quarantined(spark, tmp_path):
@@ -103,31 +114,22 @@ def test_rows_without_keys_are_written_apart(spark, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "out/outcome=dropped"))) == bag([(NAN, 1.0), (None, 2.0)])
 
 
-@pytest.fixture(params=["object store", "mounted", "joins files itself"])
-def file_system(request, spark, monkeypatch):
-    """Stand-ins for three kinds of storage. Hadoop's raw local file system can join files, as HDFS can."""
-    configuration = spark._jsc.hadoopConfiguration()
-    raw = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-    if request.param == "object store":
-        monkeypatch.setattr(StoragePath, "is_mounted", lambda _: False)
-    if request.param == "joins files itself":
-        for name, value in raw.items():
-            configuration.set(name, value)
-    yield request.param
-    for name in raw:
-        configuration.unset(name)
+def merge(spark, contents, output, report):
+    return merge_folders(CsvText.from_contents(landed(spark, contents)), HEADER.split(","), str(output), str(report))
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_each_folder_becomes_one_file_with_one_header(spark, tmp_path, file_system):
-    assert StoragePath(spark, str(tmp_path)).can_concat() == (file_system == "joins files itself")
+def test_each_folder_becomes_one_file_with_one_header_from_the_parts_of_several_tasks(spark, tmp_path, monkeypatch):
+    workshop = StoragePath(spark, str(tmp_path / "parts")).qualified()
+    monkeypatch.setattr(single_files, "temporary_folder", lambda *_: nullcontext(workshop))
     contents = {f"big/{n}.csv": f'{HEADER}\r\n {n},"é"\r\n\r\ncut {n}' for n in range(40)} | {
         "big/other.csv": "A,B\n1,2",
         "big/empty.csv": "",
         "01/bare.csv": HEADER,
         "none/other.csv": "A\n1",
     }
-    merged = merge_folders(landed(spark, contents), HEADER.split(","), str(tmp_path / "out"), str(tmp_path / "report"))
+    merged = merge(spark, contents, tmp_path / "out", tmp_path / "report")
+    assert max(len(list(folder.glob("part-*"))) for folder in tmp_path.glob("parts/slot=*")) >= 4
 
     records = [line for n in range(40) for line in (f' {n},"é"', f"cut {n}")]
     written = {str(file.relative_to(tmp_path / "out")): file.read_text() for file in tmp_path.glob("out/*/[!.]*")}
@@ -141,12 +143,46 @@ def test_each_folder_becomes_one_file_with_one_header(spark, tmp_path, file_syst
 def test_merging_neither_leaves_the_output_root_nor_replaces_a_file(spark, tmp_path):
     root = write_files(tmp_path / "out", {"a/a.csv": "precious"})
     with pytest.raises(ValueError, match="subfolder"):
-        merge_folders(landed(spark, {"../x.csv": HEADER}), HEADER.split(","), root, str(tmp_path / "first"))
+        merge(spark, {"../x.csv": HEADER}, tmp_path / "fresh", tmp_path / "first")
     with pytest.raises(StoreError, match="exists"):
-        merge_folders(landed(spark, {"a/x.csv": HEADER}), HEADER.split(","), root, str(tmp_path / "second"))
+        merge(spark, {"a/x.csv": HEADER}, root, tmp_path / "second")
     assert (tmp_path / "out/a/a.csv").read_text() == "precious"
 
 
+@pytest.mark.parametrize("can_rename", [True, False], ids=["file system", "object store"])
+def test_parts_are_joined_only_to_the_expected_length(tmp_path, monkeypatch, can_rename):
+    write_files(tmp_path, {"1": "ab", "2": "cde"})
+    if not can_rename:
+        stand_in = fs.SubTreeFileSystem("/", fs.LocalFileSystem())
+        monkeypatch.setattr(task_files, "resolve", lambda uri: (stand_in, uri.removeprefix("file:/")))
+    parts = [f"file:{tmp_path}/{name}" for name in "12"]
+    task_files.join_files(parts, f"file:{tmp_path}/whole", 5)
+    assert (tmp_path / "whole").read_text() == "abcde"
+    with pytest.raises(OSError, match="should have 6 bytes"):
+        task_files.join_files(parts, f"file:{tmp_path}/short", 6)
+    assert not (can_rename and (tmp_path / "short").exists())
+
+
+def test_paths_and_a_table_of_the_same_files_give_the_same_ledger_and_manifest(spark, tmp_path, spec_file):
+    contents = {
+        "a.csv": f"{HEADER}\n1.5,2,2019-01-01,3,a\n,2,2019-01-01,3,keyless\ncut",
+        "_b.csv": f"{HEADER}\n7,2,2019-03-01,3,b",
+        "e.csv": "",
+        "other.csv": "Other\n1",
+        "notes.txt": HEADER,
+    }
+    paths, roots = {"west": write_files(tmp_path / "in", contents)}, [str(tmp_path / name) for name in ("one", "two")]
+    assert tuples(publish_paths(spark, spec_file, paths, roots[0], V1)) == [
+        ("lab", "west", "by_month", 4, 1, 1, 1, 2, 2, date(2019, 1, 1), date(2019, 3, 1), 1.5, 7.0)
+    ]
+    files = landed(spark, contents).withColumn("source", F.lit("west"))
+    publish_dataset(spark, f"file://{spec_file}", roots[1], V1, files)
+    by_path, by_table = (TableStore(spark, root, find_dataset(spec_file).tables[0]) for root in roots)
+    assert bag(read_ledger(by_path, V1).drop("file_id")) == bag(read_ledger(by_table, V1).drop("file_id"))
+    chunk = ["tag", "num_rows", "row_offset", "first_label.*", "last_label.*"]
+    assert bag(by_path.manifest().select(chunk)) == bag(by_table.manifest().select(chunk))
+
+
 def test_a_dataset_is_published_from_its_paths_with_superkeys_and_a_report(spark, tmp_path, spec_file):
     with pytest.raises(SpecError, match="no path"):
         publish_dataset(spark, spec_file, str(tmp_path / "store"), V1)
@@ -221,6 +257,8 @@ def test_command_line(spark, tmp_path, spec_file, capsys, caplog, flags):
     assert main(["audit", spec_file, *store]) == 0
     assert main(["manifest", spec_file, *store, "--output", str(tmp_path / "json")]) == 0
     assert main(["export", spec_file, *store, "--output", str(tmp_path / "csv"), "--version", V2]) == 0
+    assert main(["cleanup", spec_file, *store, "--keep", "1", "--output", str(tmp_path / "unneeded")]) == 0
+    assert V2 in next(tmp_path.glob("unneeded/readings/*.csv")).read_text()
     assert main(["versions", spec_file, *store]) == 0
     assert f"|{V3}|{V2}" in capsys.readouterr().out
     assert main(["publish", spec_file, *store]) == 2

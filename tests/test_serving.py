@@ -3,13 +3,25 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from snapdelta import TableStore, publish_changed_chunks, publish_version, read_range
+from snapdelta import StoreError, TableStore, fetch_chunks, publish_changed_chunks, publish_version, read_range, tags_at
 from snapdelta.operators import placement
 from snapdelta.plans import serving
+from snapdelta.queries.tables import TIME_FIRST, store_with_current_air
 from snapdelta.sources import chunk_files
-from tests.support import bag, frame, month_layout, physical_plan, place_layout, random_readings, reading_table
+from tests.support import (
+    bag,
+    frame,
+    month_layout,
+    physical_plan,
+    place_layout,
+    random_readings,
+    reading_table,
+    sample_tables,
+    tuples,
+)
 
 V1, V2 = "20200101-000000", "20200102-000000"
 
@@ -52,15 +64,42 @@ def test_a_range_holds_what_a_scan_of_all_rows_finds(store, layout, low, high):
     assert bag(read_range(store, layout, low, high)) == bag(within(SECOND, low, high))
 
 
-def test_a_narrow_range_opens_few_files_and_a_wide_one_lists_none(store, monkeypatch):
+def test_a_range_opens_exactly_the_files_of_the_buckets_that_it_overlaps(store):
     cell = {"latitude": 10.2, "longitude": 21.0}
-    all_files = store.read(V1).inputFiles()
-    assert len(read_range(store, "by_place", cell, cell, V1).inputFiles()) <= 4 < len(all_files)
-
-    monkeypatch.setattr(serving, "MAX_LISTED_FILES", 1)
-    unlisted = read_range(store, "by_place", cell, cell, V1)
-    assert sorted(unlisted.inputFiles()) == sorted(all_files)
-    assert bag(unlisted) == bag(within(FIRST, cell, cell))
+    opened = read_range(store, "by_place", cell, cell, V1, source="b").inputFiles()
+    holders = store.manifest(V1).where("source = 'b' AND lat_bucket = 10.2 AND lng_bucket = 21").select("filename")
+    assert {file[file.index("chunks/") :] for file in opened} == {name for (name,) in tuples(holders)}
+    assert read_range(store, "by_place", {"latitude": 10.04}, {"latitude": 10.01}).inputFiles() == []
+
+
+def test_a_month_of_the_sample_delivery_is_read_from_a_part_of_the_files(spark):
+    sample = store_with_current_air(spark, str(sample_tables("sf0.1")), TIME_FIRST)
+    opened = read_range(sample, TIME_FIRST.name, {"date": date(2019, 7, 1)}, {"date": date(2019, 7, 31)}).inputFiles()
+    assert 0 < len(opened) <= 5
+    for file in opened:
+        days = pq.ParquetFile(file.removeprefix("file:")).read(["date"])["date"].to_pylist()
+        months = sorted({12 * day.year + day.month for day in days})
+        assert 12 * 2019 + 7 in months and months == list(range(months[0], months[-1] + 1))
+
+
+def test_chunks_are_fetched_by_tags_worked_out_from_the_manifest(spark, store):
+    points = [("a", 0.0, 0.0, date(2019, 1, 31)), ("a", 1.0, 1.0, date(2019, 1, 2)), ("c", 0.0, 0.0, date(2019, 1, 2))]
+    tags = tags_at(store, "by_month", frame(spark, points))
+    fetched = fetch_chunks(store, "by_month", tags)
+    assert bag(fetched.rows.drop("tag")) == bag(row for row in SECOND if row[0] == "a" and row[3].month == 1)
+    assert [tag[-15:] for (tag,) in tuples(fetched.unknown_tags)] == [V2]
+
+    second = store.manifest(layout_name="by_month").where("source = 'a' AND chunk_seq = 1").first()
+    rows = fetch_chunks(store, "by_month", second.tag).rows
+    assert second.tag.endswith(V1) and bag(rows.select("tag")) == bag([(second.tag,)] * 100)
+    assert [file[file.index("chunks/") :] for file in rows.inputFiles()] == [second.filename]
+
+
+def test_a_chunk_that_differs_from_its_manifest_is_refused(store, monkeypatch):
+    manifest = store.manifest(V1, "by_place")
+    monkeypatch.setattr(store, "manifest", lambda *_: manifest.withColumn("row_offset", manifest.row_offset + 1))
+    with pytest.raises(StoreError, match="does not match"):
+        fetch_chunks(store, "by_place", [manifest.first().tag], V1)
 
 
 def test_a_filter_on_the_source_prunes_folders(store):

@@ -1,11 +1,12 @@
 """Specs, column mappings and name cleaning."""
 
 import json
+from datetime import date, datetime
 
 import pytest
 
 from snapdelta import TRANSFORMS, SpecError, find_dataset
-from snapdelta.operators.projection import sanitize_columns, select_and_rename
+from snapdelta.operators.projection import sanitize_columns, select_and_rename, to_published
 from snapdelta.spec import read_spec
 from tests.support import frame, tuples
 
@@ -94,3 +95,23 @@ def test_columns_are_sanitized_unless_they_would_clash(spark):
     assert sanitize_columns(frame(spark, [], "`Depth (km)` int, `A;B` int")).columns == ["depth_km", "ab"]
     with pytest.raises(SpecError, match="'a b', 'A_B'.*'a_b'"):
         sanitize_columns(frame(spark, [], "`a b` int, A_B int"))
+
+
+def test_a_transform_gets_several_columns_together(spark):
+    fields = [*OWNER["fields"], {"header": "Hour", "name": "hour", "type": "int"}]
+    grouped = {"transform": "id_and_hour", "transform_columns": {"Peak": ["Code", "Hour", "Day", "Hour"]}}
+    owner = OWNER | grouped | {"fields": fields, "columns": {"Peak": ["id", "at"], "Day": "date"}}
+    (table,) = read_spec(spec_of(owner)).tables
+
+    # Two o'clock of this day does not exist in the session's time zone.
+    day = date(2019, 3, 10)
+    rows = frame(spark, [(day, " 07", 2), (day, None, 0), (day, "", 24)], "day date, code string, hour int")
+    assert tuples(to_published(rows, table)) == [
+        (" 07-2", datetime(2019, 3, 10, 2), day),
+        (None, datetime(2019, 3, 10), day),
+        ("-24", None, day),
+    ]
+    with pytest.raises(SpecError, match="lack the columns"):
+        to_published(rows.drop("hour"), table)
+    with pytest.raises(SpecError, match="not among its fields"):
+        read_spec(spec_of(owner | {"fields": OWNER["fields"]}))

@@ -1,7 +1,10 @@
 """Publishing to the store: versions, diffs, restarts, chunk reuse and rollbacks."""
 
 import json
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,12 +15,14 @@ from snapdelta import (
     SchemaMismatchError,
     StoreError,
     TableStore,
+    plan_cleanup,
     publish_backlog,
     publish_changed_chunks,
     publish_patched,
     publish_version,
     roll_back,
 )
+from snapdelta.operators import skew
 from snapdelta.operators.projection import with_superkey
 from snapdelta.plans.inspection import audit_version, file_inventory, version_history
 from snapdelta.plans.publish import archive_deliveries
@@ -29,6 +34,7 @@ from tests.support import (
     files_below,
     frame,
     month_layout,
+    physical_plan,
     place_layout,
     random_readings,
     reading_table,
@@ -54,6 +60,21 @@ def stamped(spark, versions):
     return frame(spark, rows, f"version_ts string, {READING_SCHEMA}")
 
 
+@contextmanager
+def stopping_at(store, step_name):
+    """Make publishing fail just before it notes the step with this text in its name."""
+    finish_step = store.finish_step
+
+    def finish_or_fail(stamp, step, part):
+        if step_name in step:
+            raise ConnectionError("stopped on purpose")
+        finish_step(stamp, step, part)
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(store, "finish_step", finish_or_fail)
+        yield
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path), reading_table(place_layout()))
@@ -94,19 +115,12 @@ def test_repeated_old_and_misshapen_deliveries_change_nothing(spark, store, tmp_
     assert files_below(tmp_path) == before
 
 
-def test_a_stopped_run_is_invisible_and_is_resumed_without_redoing_finished_work(spark, tmp_path, monkeypatch):
+def test_a_stopped_run_is_invisible_and_is_resumed_without_redoing_finished_work(spark, tmp_path):
     store = TableStore(spark, str(tmp_path), reading_table(place_layout(), month_layout()))
     publish_version(store, frame(spark, FIRST), V1)
-    finish_step = store.finish_step
-
-    def fail_for_one_layout(stamp, step, part):
-        if "by_month" in step:
-            raise ConnectionError("stopped on purpose")
-        finish_step(stamp, step, part)
-
-    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(store, "finish_step", fail_for_one_layout)
+    with stopping_at(store, "by_month"):
         publish_version(store, frame(spark, SECOND), V2)
+    assert plan_cleanup(store, 1).isEmpty()
     assert store.stamps() == [V1]
     finished = files_below(tmp_path / "chunks/lab/readings/by_place")
     unfinished = {
@@ -119,7 +133,40 @@ def test_a_stopped_run_is_invisible_and_is_resumed_without_redoing_finished_work
     assert files_below(tmp_path / "chunks/lab/readings/by_place") == finished
     assert bag(store.read(layout_name="by_place")) == bag(store.read(layout_name="by_month")) == bag(SECOND)
     assert bag(store.read_diff()) == changes(FIRST, SECOND)
-    assert unfinished and {name for name, _, in_use in tuples(file_inventory(store)) if not in_use} == unfinished
+    assert unfinished and {name for name, _, user in tuples(file_inventory(store)) if not user} == unfinished
+    assert {(name, reason) for name, _, reason in tuples(plan_cleanup(store, 2))} == {
+        (name, "abandoned") for name in unfinished
+    }
+
+
+def test_a_restart_with_more_rows_redoes_what_the_stopped_run_had_finished(spark, tmp_path, monkeypatch):
+    def fail(version):
+        raise ConnectionError("stopped on purpose")
+
+    store = TableStore(spark, str(tmp_path), reading_table(place_layout(), month_layout()))
+    publish_version(store, frame(spark, FIRST), V1)
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(store, "commit", fail)
+        publish_version(store, frame(spark, SECOND[:100]), V2)
+
+    version = publish_version(store, frame(spark, SECOND), V2)
+    assert bag(store.read(layout_name="by_place")) == bag(store.read(layout_name="by_month")) == bag(SECOND)
+    assert bag(store.read_diff()) == changes(FIRST, SECOND) and audit_version(store, "by_month").isEmpty()
+
+    mixed = {**version.layouts, "by_month": store.version(V1).part("by_month")}
+    store.commit(replace(version, stamp=V3, previous=V2, layouts=mixed))
+    assert set(tuples(audit_version(store, "by_month").select("problem"))) == {("layouts_differ",)}
+
+
+def test_a_stopped_run_with_chunk_reuse_keeps_its_finished_layout(spark, store, tmp_path):
+    publish_version(store, frame(spark, FIRST), V1)
+    with stopping_at(store, "diff"):
+        publish_changed_chunks(store, frame(spark, SECOND), V2)
+    finished = files_below(tmp_path / "chunks")
+
+    publish_changed_chunks(store, frame(spark, SECOND), V2)
+    assert files_below(tmp_path / "chunks") == finished
+    assert (bag(store.read()), bag(store.read_diff())) == (bag(SECOND), changes(FIRST, SECOND))
 
 
 def test_tasks_that_fail_and_run_again_lose_and_repeat_nothing(spark, tmp_path):
@@ -151,7 +198,11 @@ def test_a_backlog_skips_published_versions_and_its_diffs_replay(spark, store):
     assert publish_backlog(store, stamped(spark, versions)) == []
 
     assert store.read(V3).isEmpty()
-    assert bag(catch_up(store, frame(spark, []), "")) == bag(bag(FIRST).keys())
+    assert bag(store.read_diff(V1)) == changes([], FIRST)
+    assert bag(catch_up(store, frame(spark, SECOND), V2)) == bag(catch_up(store)) == bag(bag(FIRST).keys())
+    for unknown in ("", "20200101-120000", "20300101-000000"):
+        with pytest.raises(StoreError, match="no version"):
+            catch_up(store, frame(spark, FIRST), unknown)
     history = tuples(version_history(store).select("version_ts", "previous_version", "num_rows", "n_deletions"))
     withdrawn = len(bag(FIRST).keys() - bag(SECOND).keys())
     assert sorted(history) == [
@@ -168,7 +219,7 @@ def test_only_changed_chunks_are_rewritten_version_after_version(spark, tmp_path
     before = files_below(tmp_path)
 
     for stamp, old, new in [(V2, FIRST, SECOND), (V3, SECOND, FIRST), (V4, FIRST, FIRST)]:
-        report = publish_changed_chunks(store, frame(spark, new), stamp)["by_place"]
+        report = publish_changed_chunks(store, frame(spark, new), stamp, min_live_share=0)["by_place"]
         rewritten = sum(size for status, size in tuples(report.select("status", "num_rows")) if status != "unchanged")
         written = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob(f"chunks/**/*{stamp}/*/*.parquet"))
         assert written == rewritten < len(new) / 4
@@ -178,6 +229,30 @@ def test_only_changed_chunks_are_rewritten_version_after_version(spark, tmp_path
     assert audit_version(store, "by_place").isEmpty()
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_sparse_files_are_given_up_so_that_a_read_scans_at_most_twice_its_rows(spark, store, tmp_path, monkeypatch):
+    def version(revised_cells):
+        cells = [("a", cell, float(cell < revised_cells)) for cell in range(10)] + [("b", 0, 0.0)]
+        return [(source, float(cell), 0.0, date(2019, 1, 1), value, "") for source, cell, value in cells]
+
+    def scanned_rows():
+        return sum(pq.read_metadata(file.removeprefix("file:")).num_rows for file in store.read().inputFiles())
+
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
+    publish_version(store, frame(spark, version(0)), V1)
+    publish_changed_chunks(store, frame(spark, version(5)), V2)
+    assert (bag(store.read()), scanned_rows()) == (bag(version(5)), 16)
+    publish_changed_chunks(store, frame(spark, version(6)), V3)
+    assert scanned_rows() == 11 and "Join" not in physical_plan(store.read())
+
+    assert plan_cleanup(store, 2).isEmpty()
+    expired = [name for name, _, reason in tuples(plan_cleanup(store, 1)) if reason == "expired"]
+    outdated = [*tmp_path.glob(f"chunks/**/*{V1}/source=a/*.parquet"), *tmp_path.glob(f"diffs/**/*{V2}/*/*.parquet")]
+    assert sorted(expired) == [str(file.relative_to(tmp_path)) for file in outdated]
+    assert not any(file.endswith(tuple(expired)) for file in store.read().inputFiles())
+    assert bag(store.read()) == bag(version(6))
+
+
 def test_patching_and_rolling_back(spark, store, tmp_path):
     publish_version(store, frame(spark, FIRST), V1)
     feed = frame(spark, changes(FIRST, SECOND), f"{READING_SCHEMA}, action_code int")
@@ -210,7 +285,7 @@ def test_the_current_delivery_is_read_from_its_own_files_only(spark, store):
 
 def test_the_json_manifest_comes_in_bounded_pages(spark, store, tmp_path):
     publish_version(store, frame(spark, FIRST), V1)
-    folder = tmp_path / "json"
+    folder = tmp_path / "pages"
     pages = manifest_documents(store.manifest(), store.table, place_layout(), chunks_per_page=5)
     write_manifest_json([pages], str(folder))
 
@@ -220,3 +295,21 @@ def test_the_json_manifest_comes_in_bounded_pages(spark, store, tmp_path):
         assert 1 <= len(source["layouts"][0]["chunks"]) <= 5
     listed = ["source", "filename", "tag", "num_rows"]
     assert bag(read_manifest_json(spark, str(folder)).select(*listed)) == bag(store.manifest().select(*listed))
+
+
+@pytest.mark.parametrize("length", [40, 1000])
+def test_the_published_json_manifest_leads_a_plain_reader_to_every_chunk(spark, tmp_path, length):
+    store = TableStore(spark, str(tmp_path), reading_table(place_layout(length)))
+    # Unlike a local table, stored rows leave the version's stamp a constant that the optimizer can fold.
+    publish_version(store, frame(spark, FIRST).checkpoint(), V1)
+    found = []
+    for line in [line for file in Path(store.json_manifest()).glob("*.json") for line in file.read_text().splitlines()]:
+        ((source, (layout,)),) = [(entry["name"], entry["layouts"]) for entry in json.loads(line)["sources"]]
+        assert [bucket["kind"] for bucket in layout["buckets"]] == ["lat", "lng", "yyyy_mm"]
+        for chunk in layout["chunks"]:
+            file = pq.ParquetFile(tmp_path / chunk["filename"]).read()
+            rows = file.slice(chunk["row_offset"], chunk["num_rows"]).to_pylist()
+            labels = [[str(row[key]) for key in layout["label_columns"]] for row in (rows[0], rows[-1])]
+            assert labels == [chunk["first_label"], chunk["last_label"]]
+            found += [(source, *row.values()) for row in rows]
+    assert bag(found) == bag(FIRST)
