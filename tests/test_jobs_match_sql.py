@@ -7,10 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import snapdelta.queries
+from tests.result_types import assert_stated_types
 from tests.support import bag, physical_plan, tuples
 
 # Sums of doubles depend on the order of adding, so averages are compared to ten digits.
-AVERAGING_JOBS = {"join_air_weather_by_bucket"}
+AVERAGING_JOBS = {"join_air_weather_by_bucket", "refresh_summary_from_diff"}
 
 
 def jobs_with_sql():
@@ -44,6 +45,7 @@ def test_job_matches_its_sql(outcomes, duck, job, statement):
     result, actual = outcomes[job].result()
     stated = duck.sql(statement)
     assert result.columns == stated.columns
+    assert_stated_types(job, result)
 
     plan = physical_plan(result)
     assert not any(slow in plan for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))

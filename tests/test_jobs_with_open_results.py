@@ -9,8 +9,9 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from snapdelta.queries import chunk_files, estimates, history, layouts, learned, preparation
+from snapdelta.queries import chunk_files, estimates, history, layouts, learned, preparation, store_upkeep
 from snapdelta.queries import sql_parts as sql
+from tests.result_types import run_job
 from tests.support import bag, tuples
 
 PLACED_AIR = sql.placed(sql.AIR_DELIVERY)
@@ -25,7 +26,7 @@ def grouped(rows, width=1):
 
 
 def test_safe_row_keys_tell_all_distinct_rows_apart(spark, duck, data_dir):
-    rows = tuples(preparation.safe_row_keys(spark, data_dir))
+    rows = tuples(run_job(preparation.safe_row_keys, spark, data_dir))
     expected = duck.sql(f"SELECT *, count(*) FROM {sql.AIR_DELIVERY} GROUP BY ALL").fetchall()
     assert bag(row[:-1] for row in rows) == bag(expected)
     assert len({row[-1] for row in rows}) == len(rows)
@@ -33,7 +34,7 @@ def test_safe_row_keys_tell_all_distinct_rows_apart(spark, duck, data_dir):
 
 
 def test_rows_are_numbered_in_key_order_without_gaps(spark, duck, data_dir):
-    rows = tuples(layouts.chunk_row_order(spark, data_dir))
+    rows = tuples(run_job(layouts.chunk_row_order, spark, data_dir))
     expected = duck.sql(f"SELECT source, {sql.BUCKET}, {sql.SPACE_KEYS}, site_num, mean_value FROM {PLACED_AIR}")
     assert bag(row[:4] + row[5:] for row in rows) == bag(expected.fetchall())
     for members in grouped(rows, 4).values():
@@ -43,7 +44,7 @@ def test_rows_are_numbered_in_key_order_without_gaps(spark, duck, data_dir):
 
 
 def test_small_buckets_are_packed_into_few_files(spark, duck, data_dir):
-    rows = tuples(layouts.pack_small_chunks(spark, data_dir))
+    rows = tuples(run_job(layouts.pack_small_chunks, spark, data_dir))
     expected = duck.sql(f"SELECT source, {sql.BUCKET}, count(*) FROM {PLACED_AIR} GROUP BY ALL").fetchall()
     assert bag(row[:-1] for row in rows) == bag(expected)
     for buckets in grouped(rows).values():
@@ -55,14 +56,14 @@ def test_small_buckets_are_packed_into_few_files(spark, duck, data_dir):
 
 
 def test_parquet_chunks_hold_the_delivery_and_replace_an_earlier_write(spark, duck, data_dir, tmp_path):
-    chunk_files.write_parquet_chunks(spark, data_dir, str(tmp_path))
-    rows = tuples(chunk_files.write_parquet_chunks(spark, data_dir, str(tmp_path)))
+    run_job(chunk_files.write_parquet_chunks, spark, data_dir, str(tmp_path))
+    rows = tuples(run_job(chunk_files.write_parquet_chunks, spark, data_dir, str(tmp_path)))
     assert bag(row[:-1] for row in rows) == bag(duck.sql(f"FROM {sql.AIR_NEXT}").fetchall())
     assert all(row[-1].endswith(".parquet") for row in rows)
 
 
 def test_file_labels_describe_each_month(spark, duck, data_dir):
-    files = chunk_files.label_chunk_files(spark, data_dir)
+    files = run_job(chunk_files.label_chunk_files, spark, data_dir)
     expected = duck.sql(f"SELECT source, month, 0, {sql.labels(sql.TIME_KEYS)} FROM {PLACED_AIR} GROUP BY 1, 2")
     assert bag(files.drop("filename", "size_bytes")) == bag(expected.fetchall())
     assert all(name.startswith("part-") and size > 0 for name, size in tuples(files.select("filename", "size_bytes")))
@@ -73,7 +74,7 @@ def test_fingerprints_are_equal_exactly_for_equal_content(spark, duck, data_dir)
     contents = {chunk: frozenset(bag(rows).items()) for chunk, rows in grouped(stated.fetchall(), 4).items()}
     previous = dict(duck.sql(f"SELECT version_ts, previous_version FROM {sql.VERSION_CHAIN}").fetchall())
 
-    rows = tuples(history.chunk_fingerprints(spark, data_dir))
+    rows = tuples(run_job(history.chunk_fingerprints, spark, data_dir))
     assert sorted(row[:4] for row in rows) == sorted(contents)
     pairs = {(row[5], contents[row[:4]]) for row in rows}
     assert len(pairs) == len({row[5] for row in rows}) == len(set(contents.values()))
@@ -83,9 +84,32 @@ def test_fingerprints_are_equal_exactly_for_equal_content(spark, duck, data_dir)
         assert same_as_previous == (contents.get((previous[stamp], *bucket)) == content)
 
 
+def test_unchanged_chunks_keep_their_file_while_half_of_it_is_in_use(spark, duck, data_dir):
+    stated = duck.sql(f"SELECT version_ts, {sql.BUCKET}, {sql.WEATHER_COLUMNS} FROM {PLACED_WEATHER}")
+    contents = {chunk: bag(rows) for chunk, rows in grouped(stated.fetchall(), 4).items()}
+    previous = dict(duck.sql(f"SELECT version_ts, previous_version FROM {sql.VERSION_CHAIN}").fetchall())
+    rows = run_job(store_upkeep.maintain_chunk_store, spark, data_dir).collect()
+    assert sorted(row[:4] for row in rows) == sorted(contents)
+
+    home, written_for, used, live = {row[:4]: row.filename for row in rows}, {}, Counter(), Counter()
+    for row in sorted(rows):
+        written_for.setdefault(row.filename, row.version_ts)
+        used[row.version_ts, row.filename] += row.num_rows
+        if row.unchanged:
+            live[row.version_ts, home[previous[row.version_ts], *row[1:4]]] += row.num_rows
+    sizes = {name: used[stamp, name] for name, stamp in written_for.items()}
+    needed = {row.filename for row in rows if row.version_ts in sorted(previous)[-3:]}
+    for row in rows:
+        before = (previous[row.version_ts], *row[1:4])
+        assert (row.num_rows, row.unchanged) == (contents[row[:4]].total(), contents.get(before) == contents[row[:4]])
+        assert (row.file_rows, row.expired) == (sizes[row.filename], row.filename not in needed)
+        keeps_file = row.unchanged and 2 * live[row.version_ts, home[before]] >= sizes[home[before]]
+        assert row.filename == home[before] if keeps_file else written_for[row.filename] == row.version_ts
+
+
 def test_version_profile_is_close(spark, duck, data_dir):
     versions, seen = grouped(duck.sql("FROM weather_daily").fetchall()), set()
-    profile = sorted(tuples(estimates.approx_version_profile(spark, data_dir)))
+    profile = sorted(tuples(run_job(estimates.approx_version_profile, spark, data_dir)))
     assert [row[0] for row in profile] == sorted(versions)
     for stamp, num_rows, *estimated in profile:
         distinct = set(bag(versions[stamp]))
@@ -101,13 +125,13 @@ def test_version_similarity_is_close(spark, duck, data_dir):
         (a, b): len(versions[a] & versions[b]) / len(versions[a] | versions[b])
         for a, b in combinations(sorted(versions), 2)
     }
-    estimated = {(a, b): value for a, b, value in tuples(estimates.approx_version_similarity(spark, data_dir))}
+    estimated = {(a, b): value for a, b, value in tuples(run_job(estimates.approx_version_similarity, spark, data_dir))}
     assert estimated == pytest.approx(expected, abs=0.02)
 
 
 def test_boundaries_cut_nearly_equal_ranges(spark, duck, data_dir):
     keys = grouped(duck.sql(f"SELECT source, {sql.SPACE_KEYS} FROM {sql.AIR_NEXT} ORDER BY ALL").fetchall())
-    boundaries = grouped(sorted(tuples(estimates.approx_chunk_boundaries(spark, data_dir))))
+    boundaries = grouped(sorted(tuples(run_job(estimates.approx_chunk_boundaries, spark, data_dir))))
     assert boundaries.keys() == keys.keys()
     for source, cuts in boundaries.items():
         assert [cut[0] for cut in cuts] == list(range(1, 16))
@@ -119,7 +143,7 @@ def test_boundaries_cut_nearly_equal_ranges(spark, duck, data_dir):
 def test_hot_cells_are_all_found(spark, duck, data_dir):
     cells = Counter(duck.sql(f"SELECT source, lat_bucket, lng_bucket FROM {PLACED_AIR}").fetchall())
     totals = Counter(source for source, *_ in cells.elements())
-    reported = {row[:3]: row[3] for row in tuples(estimates.approx_hot_cells(spark, data_dir))}
+    reported = {row[:3]: row[3] for row in tuples(run_job(estimates.approx_hot_cells, spark, data_dir))}
     assert {cell for cell, size in cells.items() if size >= 0.01 * totals[cell[0]]} <= reported.keys()
     for cell, estimate in reported.items():
         assert abs(estimate - cells[cell]) <= 0.005 * totals[cell[0]] <= cells[cell]
@@ -127,13 +151,13 @@ def test_hot_cells_are_all_found(spark, duck, data_dir):
 
 def test_previewed_additions_are_true_and_nearly_complete(spark, duck, data_dir):
     true = bag(duck.sql(f"FROM {sql.AIR_NEXT} EXCEPT FROM air_canon").fetchall())
-    previewed = bag(estimates.approx_additions(spark, data_dir))
+    previewed = bag(run_job(estimates.approx_additions, spark, data_dir))
     assert previewed <= true
     assert previewed.total() >= 0.99 * true.total()
 
 
 def test_learned_centres_are_near_their_rows(spark, duck, data_dir):
-    rows = tuples(learned.learn_spatial_buckets(spark, data_dir))
+    rows = tuples(run_job(learned.learn_spatial_buckets, spark, data_dir))
     located = "SELECT latitude, longitude, count(*) FROM air_daily WHERE NOT isnan(latitude + longitude) GROUP BY ALL"
     assert bag(row[:3] for row in rows) == bag(duck.sql(located).fetchall())
 
@@ -153,7 +177,7 @@ def test_learned_centres_are_near_their_rows(spark, duck, data_dir):
 
 
 def test_change_forecast_is_accurate_and_blind_to_the_held_out_version(spark, duck, data_dir, tmp_path):
-    rows = tuples(learned.predict_chunk_changes(spark, data_dir))
+    rows = tuples(run_job(learned.predict_chunk_changes, spark, data_dir))
     month = "strftime(date, '%Y_%m')"
     stated = duck.sql(f"SELECT version_ts, station, {month}, {sql.WEATHER_COLUMNS} FROM {sql.WEATHER_DELIVERIES}")
     chunks = {chunk: set(bag(members)) for chunk, members in grouped(stated.fetchall(), 3).items() if chunk[2]}
@@ -173,7 +197,7 @@ def test_change_forecast_is_accurate_and_blind_to_the_held_out_version(spark, du
 
 
 def test_learned_layout_halves_what_later_requests_read(spark, duck, data_dir):
-    boxes = grouped(row[:1] + row[2:] for row in tuples(learned.learn_layout_from_requests(spark, data_dir)))
+    boxes = grouped(row[:1] + row[2:] for row in tuples(run_job(learned.learn_layout_from_requests, spark, data_dir)))
 
     def overlaps(box, bounds):
         spans = zip(box[1::2], box[2::2], bounds[::2], bounds[1::2])
