@@ -1,7 +1,7 @@
 """Multiple-instance learning with gated attention (Ilse, Tomczak and Welling, 2018).
 
-A bag is a run of rows of `instances`, given by `bounds`, and is never empty. Each instance is encoded, a
-gated network weighs the encodings of a bag against each other, and their weighted mean is classified.
+Each instance is encoded from its features and from learned embeddings of its tokens. A gated network weighs the
+encodings of a bag against each other, and their weighted mean is classified.
 """
 
 from typing import NamedTuple
@@ -11,10 +11,33 @@ import numpy as np
 from snapdelta.llm.adam import Parameters, minimise
 from snapdelta.llm.batches import bounds_of, owners, ranges
 
+VOCABULARY = 1 << 15
+
+_EMBEDDING_WIDTH = 2
+_EMBEDDING_SCALE = 0.03
+
+
+class Bags(NamedTuple):
+    """Instances with a row of `features` and a run of `tokens` each. A bag is a run of them and is never empty."""
+
+    features: np.ndarray
+    tokens: np.ndarray
+    token_bounds: np.ndarray
+    bounds: np.ndarray
+
+    def take(self, bags: np.ndarray) -> "Bags":
+        """The bags of these numbers."""
+        sizes = self.bounds[bags + 1] - self.bounds[bags]
+        instances = ranges(self.bounds[bags], sizes)
+        lengths = self.token_bounds[instances + 1] - self.token_bounds[instances]
+        tokens = self.tokens[ranges(self.token_bounds[instances], lengths)]
+        return Bags(self.features[instances], tokens, bounds_of(lengths), bounds_of(sizes))
+
 
 class Activations(NamedTuple):
     """The layers of one forward pass. `pooled` and `scores` have a row per bag, the others one per instance."""
 
+    inputs: np.ndarray
     encoded: np.ndarray
     signal: np.ndarray
     gate: np.ndarray
@@ -28,13 +51,14 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def untrained_network(num_features: int, random: np.random.Generator, width: int = 16) -> Parameters:
-    """Random layers below an output layer of zeros, which scores every bag 0.5."""
+    """Random layers between embeddings and an output layer of zeros, which scores every bag 0.5."""
 
     def layer(*shape: int) -> np.ndarray:
         return random.normal(0, shape[0] ** -0.5, shape)
 
     return {
-        "encoder": layer(num_features, width),
+        "embeddings": np.zeros((_EMBEDDING_WIDTH, VOCABULARY)),
+        "encoder": layer(num_features + _EMBEDDING_WIDTH, width),
         "encoder_bias": np.zeros(width),
         "signal": layer(width, width // 2),
         "gate": layer(width, width // 2),
@@ -44,31 +68,35 @@ def untrained_network(num_features: int, random: np.random.Generator, width: int
     }
 
 
-def forward(network: Parameters, instances: np.ndarray, bounds: np.ndarray) -> Activations:
+def forward(network: Parameters, bags: Bags) -> Activations:
     """Score every bag."""
-    starts, bag = bounds[:-1], owners(bounds)
-    encoded = np.tanh(instances @ network["encoder"] + network["encoder_bias"])
+    starts, bag, instance = bags.bounds[:-1], owners(bags.bounds), owners(bags.token_bounds)
+    embedded = [_EMBEDDING_SCALE * np.bincount(instance, row[bags.tokens], len(bag)) for row in network["embeddings"]]
+    inputs = np.column_stack([bags.features, *embedded])
+    encoded = np.tanh(inputs @ network["encoder"] + network["encoder_bias"])
     signal, gate = np.tanh(encoded @ network["signal"]), _sigmoid(encoded @ network["gate"])
     relevance = (signal * gate) @ network["relevance"]
     weights = np.exp(relevance - np.maximum.reduceat(relevance, starts)[bag])
     attention = weights / np.add.reduceat(weights, starts)[bag]
     pooled = np.add.reduceat(attention[:, None] * encoded, starts)
     scores = _sigmoid(pooled @ network["output"] + network["output_bias"])
-    return Activations(encoded, signal, gate, attention, pooled, scores)
+    return Activations(inputs, encoded, signal, gate, attention, pooled, scores)
 
 
-def loss_gradient(network: Parameters, instances: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Parameters:
+def loss_gradient(network: Parameters, bags: Bags, labels: np.ndarray) -> Parameters:
     """The gradient of the bags' mean cross-entropy."""
-    encoded, signal, gate, attention, pooled, scores = forward(network, instances, bounds)
-    bag = owners(bounds)
+    inputs, encoded, signal, gate, attention, pooled, scores = forward(network, bags)
+    bag, instance = owners(bags.bounds), owners(bags.token_bounds)
     by_output = (scores - labels) / len(labels)
     by_relevance = attention * by_output[bag] * ((encoded - pooled[bag]) @ network["output"])
     by_product = np.outer(by_relevance, network["relevance"])
     by_signal, by_gate = by_product * gate * (1 - signal**2), by_product * signal * gate * (1 - gate)
     through_attention = by_signal @ network["signal"].T + by_gate @ network["gate"].T
     by_encoder = (np.outer(attention * by_output[bag], network["output"]) + through_attention) * (1 - encoded**2)
+    by_embedded = _EMBEDDING_SCALE * network["encoder"][-_EMBEDDING_WIDTH:] @ by_encoder.T
     return {
-        "encoder": instances.T @ by_encoder,
+        "embeddings": np.array([np.bincount(bags.tokens, row[instance], VOCABULARY) for row in by_embedded]),
+        "encoder": inputs.T @ by_encoder,
         "encoder_bias": by_encoder.sum(axis=0),
         "signal": encoded.T @ by_signal,
         "gate": encoded.T @ by_gate,
@@ -78,25 +106,22 @@ def loss_gradient(network: Parameters, instances: np.ndarray, bounds: np.ndarray
     }
 
 
-def train_network(
-    instances: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int, seed: int, bags_per_step: int = 96
-) -> Parameters:
+def train_network(bags: Bags, labels: np.ndarray, steps: int, seed: int, bags_per_step: int = 96) -> Parameters:
     """Fit a network to the bags' labels by minibatch descent with a little weight decay."""
     random = np.random.default_rng(seed)
-    network = untrained_network(instances.shape[1], random)
+    network = untrained_network(bags.features.shape[1], random)
     if not len(labels):
         return network
-    centre, spread = instances.mean(axis=0), instances.std(axis=0) + 0.1
-    standard, sizes = (instances - centre) / spread, np.diff(bounds)
+    centre, spread = bags.features.mean(axis=0), bags.features.std(axis=0) + 0.1
+    standard = bags._replace(features=(bags.features - centre) / spread)
 
     def gradient(values: Parameters) -> Parameters:
-        bags = random.integers(len(labels), size=bags_per_step)
-        drawn = standard[ranges(bounds[bags], sizes[bags])]
-        slopes = loss_gradient(values, drawn, bounds_of(sizes[bags]), labels[bags])
+        drawn = random.integers(len(labels), size=bags_per_step)
+        slopes = loss_gradient(values, standard.take(drawn), labels[drawn])
         return {name: slope + 1e-4 * values[name] for name, slope in slopes.items()}
 
     network = minimise(network, gradient, steps, rate=0.03)
-    # The standardisation is folded into the first layer, so that the network takes instances as they are.
-    network["encoder"] /= spread[:, None]
-    network["encoder_bias"] -= centre @ network["encoder"]
+    # The standardisation is folded into the first layer, so that the network takes features as they are.
+    network["encoder"][: len(spread)] /= spread[:, None]
+    network["encoder_bias"] -= centre @ network["encoder"][: len(centre)]
     return network

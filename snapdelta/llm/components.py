@@ -1,7 +1,7 @@
 """Connected components of a graph of 64-bit nodes, by local contraction.
 
 Every task reduces a bounded share of the edges to stars around the nodes of least random priority. Each node
-then merges into the best centre that any task offers it, and the contracted graph goes round again. Edges are
+then merges into the best centre that any task offers it, and the contracted graph is treated alike. Edges are
 dealt out evenly, so neither a hub nor a large component ever gathers in one task.
 """
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdelta.llm.adam import Parameters
-from snapdelta.llm.attention import forward, train_network
+from snapdelta.llm.attention import VOCABULARY, Bags, forward, train_network
 from snapdelta.llm.batches import bounds_of, nested, over_texts, owners
 from snapdelta.llm.documents import DOC_ID, LABEL, TEXT, labelled_sample
 from snapdelta.llm.surface import SURFACE_FEATURES, TextBatch
@@ -25,8 +25,8 @@ class QualityModel(NamedTuple):
     passage_words: int
 
 
-def _passages(texts: list[bytes], passage_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cut texts into equal passages of at most `passage_words`. Return their features and each text's bounds."""
+def _passages(texts: list[bytes], passage_words: int) -> Bags:
+    """Cut each text into equally long passages of at most `passage_words`, with surface features and hashed words."""
     batch = TextBatch(texts)
     word_bounds = batch.word_bounds(batch.text_bounds)
     words = np.diff(word_bounds)
@@ -38,7 +38,9 @@ def _passages(texts: list[bytes], passage_words: int) -> tuple[np.ndarray, np.nd
 
     starts = batch.text_bounds[text]
     starts[place > 0] = batch.word_starts[first_word[place > 0]]
-    return batch.features(np.append(starts, batch.text_bounds[-1])), bags
+    tokens = (batch.word_hashes() % VOCABULARY).astype(np.int16)
+    features = batch.features(np.append(starts, batch.text_bounds[-1]))
+    return Bags(features, tokens, np.append(first_word, len(tokens)), bags)
 
 
 def fit_quality_model(
@@ -58,15 +60,21 @@ def fit_quality_model(
     width = len(SURFACE_FEATURES)
 
     def describe(texts: list[bytes]) -> list:
-        features, bags = _passages(texts, passage_words)
-        return [nested(bags * width, features.ravel())]
-
-    described = over_texts(F.col(TEXT), lambda: describe, "bag array<float>")["bag"].alias("bag")
-    sample = labelled_sample(docs, labels, max_documents, max_bytes).select(DOC_ID, LABEL, described)
-    table = sample.toArrow().sort_by(DOC_ID)
-    instances = pc.list_flatten(table["bag"]).to_numpy().reshape(-1, width)
-    bags = bounds_of(pc.list_value_length(table["bag"]).to_numpy() // width)
-    return QualityModel(train_network(instances, bags, table[LABEL].to_numpy(), steps, seed), passage_words)
+        bags = _passages(texts, passage_words)
+        return [
+            nested(bags.bounds * width, bags.features.ravel()),
+            nested(bags.token_bounds[bags.bounds], bags.tokens),
+            nested(bags.bounds, np.diff(bags.token_bounds)),
+        ]
+
+    fields = {"features": "array<float>", "tokens": "array<smallint>", "lengths": "array<bigint>"}
+    described = over_texts(F.col(TEXT), lambda: describe, ", ".join(map(" ".join, fields.items())))
+    sample = labelled_sample(docs, labels, max_documents, max_bytes).select(DOC_ID, LABEL, described.alias("bag"))
+    table = sample.select(DOC_ID, LABEL, "bag.*").toArrow().sort_by(DOC_ID)
+    features, tokens, lengths = (pc.list_flatten(table[name]).to_numpy() for name in fields)
+    bag_bounds = bounds_of(pc.list_value_length(table["lengths"]).to_numpy())
+    training = Bags(features.reshape(-1, width), tokens, bounds_of(lengths), bag_bounds)
+    return QualityModel(train_network(training, table[LABEL].to_numpy(), steps, seed), passage_words)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -76,9 +84,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
 
     def score(texts: list[bytes]) -> list:
-        features, bags = _passages(texts, model.passage_words)
-        layers = forward(model.network, features, bags)
-        return [layers.scores, nested(bags, layers.attention.astype(np.float32))]
+        bags = _passages(texts, model.passage_words)
+        layers = forward(model.network, bags)
+        return [layers.scores, nested(bags.bounds, layers.attention.astype(np.float32))]
 
     scored = over_texts(F.col(TEXT), lambda: score, "score double, attention array<float>")
     return docs.select(DOC_ID, scored.alias("scored")).select(DOC_ID, "scored.*")

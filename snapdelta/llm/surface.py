@@ -1,6 +1,7 @@
 """Words and character classes of a batch of texts, and the language-independent features made from them."""
 
 import string
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ _MEMBERS = {
     SHOUT: b"!",
 }
 _CLASS_OF_BYTE = bytes(next((kind for kind in _MEMBERS if byte in _MEMBERS[kind]), OTHER) for byte in range(256))
+_PUNCTUATION = string.punctuation.encode()
 _PAIR_WINDOW_WORDS = 64
 
 SURFACE_FEATURES = (
@@ -55,7 +57,13 @@ class TextBatch:
         in_word = self.classes != SPACE
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         self.word_starts, self.word_ends = edges[::2].copy(), edges[1::2].copy()
-        self.word_ids = value_ids(as_binary(self.data[in_word], bounds_of(self.word_ends - self.word_starts)))
+        self._words = as_binary(self.data[in_word], bounds_of(self.word_ends - self.word_starts)).dictionary_encode()
+        self.word_ids = self._words.indices.to_numpy().astype(np.int64)
+
+    def word_hashes(self) -> np.ndarray:
+        """For each word, a 32-bit hash that ignores the case of A-Z and outer punctuation, and holds across batches."""
+        distinct = self._words.dictionary.to_numpy(zero_copy_only=False)
+        return np.array([zlib.crc32(word.lower().strip(_PUNCTUATION)) for word in distinct], np.uint32)[self.word_ids]
 
     def word_bounds(self, bounds: np.ndarray) -> np.ndarray:
         """The same spans in words instead of bytes."""

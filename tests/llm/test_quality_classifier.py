@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from snapdelta.llm import queries
-from snapdelta.llm.attention import forward, loss_gradient, untrained_network
+from snapdelta.llm.attention import Bags, forward, loss_gradient, untrained_network
 from snapdelta.llm.quality_classifier import fit_quality_model, score_quality
 from tests.llm.corpora import documents, odd_texts, prose
 from tests.support import bag, frame
@@ -24,13 +24,14 @@ def is_held_out(doc_id):
 def test_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     network = {name: random.normal(size=value.shape) for name, value in untrained_network(3, random, 4).items()}
-    instances, bounds, truth = random.normal(size=(8, 3)), np.array([0, 1, 5, 8]), np.array([1, 0, 1])
+    bags = Bags(random.normal(size=(8, 3)), random.integers(9, size=24), np.arange(9) * 3, np.array([0, 1, 5, 8]))
+    truth = np.array([1, 0, 1])
 
     def loss(name, change):
-        scores = forward({**network, name: network[name] + change}, instances, bounds).scores
+        scores = forward({**network, name: network[name] + change}, bags).scores
         return -np.log(np.where(truth, scores, 1 - scores)).mean()
 
-    for name, slope in loss_gradient(network, instances, bounds, truth).items():
+    for name, slope in loss_gradient(network, bags, truth).items():
         change = random.normal(size=slope.shape) * 1e-6
         assert (loss(name, change) - loss(name, -change)) / 2 == pytest.approx((slope * change).sum(), rel=1e-4)
 
@@ -50,6 +51,15 @@ def test_attention_finds_the_one_poor_passage_wherever_it_is(spark):
     assert all(np.argmax(row.attention) == spoiled[row.doc_id] for row in unseen if row.doc_id in spoiled)
 
 
+def test_the_choice_of_words_can_decide(spark):
+    random = Random(0)
+    texts = [f"{prose(random, 90)} {('jackpot', 'harvest')[key % 2]} {prose(random, 70)}" for key in range(700)]
+    docs = documents(spark, enumerate(texts))
+    model = fit_quality_model(docs, labels(spark, [(key, key % 2) for key in range(600)]))
+    unseen = score_quality(docs, model).where("doc_id >= 600").collect()
+    assert np.mean([round(row.score) == row.doc_id % 2 for row in unseen]) >= 0.95
+
+
 def test_odd_texts_and_labels(spark):
     docs = documents(spark, odd_texts())
     model = fit_quality_model(docs, labels(spark, [(-2, 0), (-1, 0), (19, 1), (19, 1), (3, None), (None, 1), (4, 7)]))
