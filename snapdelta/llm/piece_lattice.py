@@ -8,7 +8,7 @@ edge gains nothing if it may follow the piece before it, and minus infinity othe
 
 import numpy as np
 
-from snapdelta.llm.batches import owners
+from snapdelta.llm.batches import bounds_of, ranges
 from snapdelta.llm.piece_model import BPE, NORMAL, PieceModel
 from snapdelta.llm.suffix_array import occurrences
 
@@ -108,21 +108,25 @@ class PieceLattice:
     def segment(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best path's piece ids and the positions at which they end. A character outside all pieces is unknown."""
         starts, pieces = self._edges(characters)
-        ends = starts + self._lengths[pieces]
+        ends, size = starts + self._lengths[pieces], len(characters) + 1
+        degrees = np.bincount(starts)
+        edge_bounds = bounds_of(degrees)
         # Every path passes the positions that no edge crosses, so the stretches between them relax side by side.
-        size = len(characters) + 1
-        cuts = np.cumsum(np.bincount(starts + 1, minlength=size) - np.bincount(ends, minlength=size)) == 0
+        cuts = np.append(0, np.maximum.accumulate(ends))[edge_bounds] == np.arange(size)
         stretches = np.flatnonzero(cuts)
-        offsets = np.arange(len(characters)) - stretches[owners(stretches)]
-        offsets = offsets.astype(np.min_scalar_type(offsets.max(initial=0)))[starts]
-        by_offset = np.split(np.argsort(offsets, kind="stable"), np.cumsum(np.bincount(offsets))[:-1])
-
-        best, last = np.full(size, -np.inf), np.full(size, self._unknown, np.int32)
-        for offset, edges in enumerate(by_offset):
-            start, end, piece = starts[edges], ends[edges], pieces[edges]
-            score = self._gains(last[start], piece) + (best[start] if offset else 0.0)
-            better = score > best[end]
+
+        best, last = np.full(size, -np.inf), np.full(size, self._unknown)
+        positions = stretches[:-1]
+        reached = np.zeros(len(positions))
+        while len(positions):
+            counts = degrees[positions]
+            edges = ranges(edge_bounds[positions], counts)
+            end, piece = ends[edges], pieces[edges]
+            score = np.repeat(reached, counts) + self._gains(np.repeat(last[positions], counts), piece)
+            better = np.flatnonzero(score > best[end])
             best[end[better]], last[end[better]] = score[better], piece[better]
+            positions = positions[~cuts[positions + 1]] + 1
+            reached = best[positions]
 
         on_path, walkers = np.zeros(size, bool), stretches[1:]
         while len(walkers):
@@ -132,8 +136,10 @@ class PieceLattice:
         return last[on_path], np.flatnonzero(on_path)
 
     def _edges(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and piece of every edge, sorted by start. Each character has an edge of its own."""
         starts, pieces = occurrences(characters, self._patterns, self._pattern_lengths)
         unknown = np.ones(len(characters), bool)
         unknown[starts[self._lengths[pieces] == 1]] = False
-        gaps = np.flatnonzero(unknown).astype(np.int32)
-        return np.concatenate([starts, gaps]), np.concatenate([pieces, np.full_like(gaps, self._unknown)])
+        gaps = np.flatnonzero(unknown)
+        places = np.searchsorted(starts, gaps)
+        return np.insert(starts, places, gaps), np.insert(pieces, places, self._unknown)

@@ -6,15 +6,29 @@ from snapdelta.llm.batches import ranges
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """All positions, ordered by at least the first `depth` symbols of their suffixes, by prefix doubling."""
-    ranks, known = symbols.astype(np.int64) + 1, 1
+    """All positions, ordered by at least the first `depth` symbols of their suffixes.
+
+    This is prefix doubling, except that a pass chains as many ranks as fit into a 64-bit key beside the position.
+    """
+    position_bits = len(symbols).bit_length()
+    ranks, known = np.cumsum(np.bincount(symbols) > 0)[symbols], 1
     while True:
-        keys = ranks << 32
-        keys[:-known] |= ranks[known:]
-        order, known = np.argsort(keys), 2 * known
-        if known >= depth:
+        rank_bits = int(ranks.max(initial=1)).bit_length()
+        chained = max((63 - position_bits) // rank_bits, 2)
+        keys = ranks.copy()
+        for shift in range(known, chained * known, known):
+            keys <<= rank_bits
+            keys[:-shift] |= ranks[shift:]
+        if chained * rank_bits + position_bits <= 63:
+            # Sorting values is several times faster than sorting their indices.
+            keys = np.sort(keys << position_bits | np.arange(len(keys)))
+            order, keys = keys & (1 << position_bits) - 1, keys >> position_bits
+        else:
+            order = np.argsort(keys)
+            keys = keys[order]
+        if (known := chained * known) >= depth:
             return order
-        ranks[order] = np.cumsum(np.diff(keys[order], prepend=0) != 0)
+        ranks[order] = np.cumsum(np.diff(keys, prepend=0) != 0)
 
 
 def _first_at_least(
@@ -33,17 +47,22 @@ def _first_at_least(
 
 
 def occurrences(symbols: np.ndarray, patterns: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence of every pattern, as positions and pattern numbers. Symbols are not negative.
+    """Every occurrence of every pattern, as sorted positions and their pattern numbers. Symbols are not negative.
 
     Pattern i is the first `lengths[i]` symbols of row i. Empty patterns do not occur.
     """
     depth = patterns.shape[1]
-    order = suffix_array(symbols, depth).astype(np.int32)
+    order = suffix_array(symbols, depth)
     padded = np.concatenate([symbols, np.full(depth, -1, symbols.dtype)])
     low, high = np.zeros(len(patterns), np.int64), np.where(lengths > 0, len(symbols), 0)
     for place in range(depth):
         alive = np.flatnonzero((lengths > place) & (low < high))
+        # Patterns that begin alike share one search.
         wanted = patterns[alive, place]
-        low[alive] = _first_at_least(padded[place:], order, low[alive], high[alive], wanted)
-        high[alive] = _first_at_least(padded[place:], order, low[alive], high[alive], wanted + 1)
-    return order[ranges(low, high - low)], np.repeat(np.arange(len(patterns), dtype=np.int32), high - low)
+        _, first, shared = np.unique(low[alive] << 32 | wanted, return_index=True, return_inverse=True)
+        starts = _first_at_least(padded[place:], order, low[alive[first]], high[alive[first]], wanted[first])
+        ends = _first_at_least(padded[place:], order, starts, high[alive[first]], wanted[first] + 1)
+        low[alive], high[alive] = starts[shared], ends[shared]
+    found = order[ranges(low, high - low)] << 32 | np.repeat(np.arange(len(patterns)), high - low)
+    found.sort()
+    return found >> 32, found & 0xFFFFFFFF

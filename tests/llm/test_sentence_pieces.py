@@ -10,7 +10,7 @@ from snapdelta.llm import queries
 from snapdelta.llm.piece_lattice import PieceLattice
 from snapdelta.llm.piece_model import BPE, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
 from snapdelta.llm.sentence_pieces import PieceEncoder, decode_pieces, encode_pieces
-from snapdelta.llm.suffix_array import occurrences
+from snapdelta.llm.suffix_array import occurrences, suffix_array
 from snapdelta.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpora import documents, odd_texts
 from tests.support import bag, frame, physical_plan, tuples
@@ -56,7 +56,15 @@ def test_binary_search_finds_every_occurrence():
         for start in range(300)
         if length and symbols[start : start + length].tolist() == patterns[number, :length].tolist()
     ]
-    assert sorted(zip(*occurrences(symbols, patterns, lengths))) == sorted(expected)
+    assert list(zip(*occurrences(symbols, patterns, lengths))) == sorted(expected)
+
+
+def test_suffixes_are_sorted_where_ranks_and_positions_overflow_one_key():
+    symbols = np.random.default_rng(0).integers(8, size=2_200_000)
+    padded = np.append(symbols + 1, [0] * 15)
+    order = suffix_array(symbols, 30)
+    prefixes = sum(padded[order + place] << 4 * (14 - place) for place in range(15))
+    assert (np.bincount(order) == 1).all() and (np.diff(prefixes) >= 0).all()
 
 
 def test_random_strings_of_pieces_and_spaces(model_path, library):
