@@ -1,11 +1,12 @@
 """Fuzzy line deduplication across a corpus: of each group of similar lines, only the first occurrence stays.
 
 Equal normalised lines become one node. Its 256-bit SimHash is cut into 8 blocks, and nodes that share a block
-are candidates: by the pigeonhole principle all that differ in up to 7 bits, and most that differ in twice as
-many. Candidates link if their edit similarity is high enough. Lines travel as fingerprints; only the candidates'
+are candidates: by the pigeonhole principle all that differ in up to 7 bits, and all whose differences miss a
+block. Candidates link if their edit similarity is high enough. Lines travel as fingerprints; only the candidates'
 texts are fetched.
 """
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -112,7 +113,7 @@ def _similar_pairs(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity
         return pin(both.where(F.arrow_udf(similarity.holds, "boolean")(TEXT, "other_text")).select(NODE, OTHER))
 
 
-def _with_lines(use) -> Column:
+def _with_lines(use: Callable[[Column], Column]) -> Column:
     """Apply `use` to the text's array of lines, splitting the text once however often that array is read."""
     return F.transform(F.array(F.split(TEXT, "\n")), use)[0]
 
@@ -146,9 +147,8 @@ def drop_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilar
     are one document and get the same result.
     """
     keyed = docs.select(row_key().alias(_KEY), TEXT)
-    surplus = _surplus_lines(keyed, similarity)
-    (num_removed,) = surplus.agg(F.sum(F.size("removed_lines"))).first()
-
+    # Most documents lose a line, so this list grows with the corpus and is joined by a shuffle at every size.
+    surplus = _surplus_lines(keyed, similarity).hint("shuffle_hash")
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
 
     def remaining(split: Column) -> Column:
@@ -156,7 +156,7 @@ def drop_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilar
         return F.array_join(F.transform(numbers, lambda number: split[number]), "\n")
 
     line_breaks = F.octet_length(TEXT) - F.octet_length(F.replace(TEXT, F.lit("\n")))
-    return keyed.join(narrow_side(surplus, num_removed or 0), _KEY, "left").select(
+    return keyed.join(surplus, _KEY, "left").select(
         F.col(_KEY)[DOC_ID].alias(DOC_ID),
         F.when(F.isnull("removed_lines"), F.col(TEXT)).otherwise(_with_lines(remaining)).alias(TEXT),
         F.coalesce(line_breaks + 1, F.lit(0)).cast("bigint").alias("n_lines"),
