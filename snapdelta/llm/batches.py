@@ -6,13 +6,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 1 << 20
 
+# Spark's default of 64 MB is buffered several times over, outside the executor's heap and again in Python.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * BATCH_BYTES
+
 # Takes UTF-8 texts and returns one column of results for each field of a schema.
 TextWorker = Callable[[list[bytes]], Sequence]
 
@@ -45,8 +48,14 @@ def slices(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
         yield values[start:end]
 
 
-def over_texts(text: Column, start: Callable[[], TextWorker], schema: str, batch_bytes: int = BATCH_BYTES) -> Column:
-    """A struct of `schema` for each whole text, null being empty. `start` makes a task's worker when first needed."""
+def over_texts(text: Column, start: Callable[[], TextWorker], schema: str) -> Column:
+    """A struct of `schema` for each whole text, null being empty. `start` makes a task's worker when first needed.
+
+    Unless the session sets a size for the batches that travel to Python, this sets a small one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_TRANSFER_SETTING, None) is None:
+        settings.set(_TRANSFER_SETTING, str(_TRANSFER_BYTES))
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
@@ -55,7 +64,7 @@ def over_texts(text: Column, start: Callable[[], TextWorker], schema: str, batch
         worker = None
         for batch in batches:
             worker = worker or start()
-            for texts in slices(batch, pc.binary_length(batch), batch_bytes):
+            for texts in slices(batch, pc.binary_length(batch), BATCH_BYTES):
                 columns = worker(texts.fill_null(b"").to_pylist())
                 typed = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
                 yield pa.StructArray.from_arrays(typed, fields=fields)

@@ -131,7 +131,6 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         F.col(TEXT),
         lambda: partial(_encode_batch, PieceEncoder(model, lattice), PieceDecoder(model)),
         f"{TOKEN_IDS} array<int>, n_tokens bigint, lossless boolean",
-        batch_bytes=2 * BATCH_BYTES,
     )
     return docs.select(DOC_ID, encoded.alias("encoded")).select(DOC_ID, "encoded.*")
 
