@@ -145,7 +145,10 @@ class ExactDeduplicator:
             self._groups.merge(batch_id, checked)
 
     def _files_of(self, rows: DataFrame) -> DataFrame | None:
-        """A scan of just the files that the rows' locators name, or None if there are no rows."""
+        """A scan of just the files that the rows' locators name, or None if there are no rows.
+
+        Only the distinct file names are fetched, which Spark has to hold for any scan.
+        """
         names = rows.select(F.col(_LOCATOR)["file"]).distinct().collect()
         paths = [literal_path(unquote(name)) for (name,) in names]
         return rows.sparkSession.read.schema(self._schema).parquet(*paths) if paths else None
