@@ -139,6 +139,7 @@ class ChunkedRows:
     rows: DataFrame
     num_rows: int
     bucket_sizes: DataFrame
+    num_buckets: int
 
 
 def assign_chunks(rows: DataFrame, layout: Layout, scope: Sequence[str], sizes: DataFrame | None = None) -> ChunkedRows:
@@ -158,7 +159,7 @@ def assign_chunks(rows: DataFrame, layout: Layout, scope: Sequence[str], sizes:
         ranked = number_rows(placed, group, layout.sort_order(), census.num_buckets)
         cut = {CHUNK_SEQ: f"{POSITION} div {length}", BUCKET_CHUNKS: f"({GROUP_SIZE} - 1) div {length} + 1"}
         chunked = ranked.withColumns({name: F.expr(value) for name, value in cut.items()}).drop(POSITION, GROUP_SIZE)
-    return ChunkedRows(chunked, census.num_rows, sizes)
+    return ChunkedRows(chunked, census.num_rows, sizes, census.num_buckets)
 
 
 def assign_and_label_chunks(

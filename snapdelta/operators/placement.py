@@ -17,7 +17,7 @@ from snapdelta.columns import CHUNK_SEQ, NUM_ROWS
 from snapdelta.layout import Layout
 from snapdelta.operators.chunks import ChunkedRows
 from snapdelta.operators.ordering import with_preceding
-from snapdelta.operators.skew import Measure, look_up
+from snapdelta.operators.skew import Measure, fits_broadcast, look_up
 from snapdelta.scratch import pin
 
 TASK = "_task"
@@ -35,7 +35,7 @@ class Placement:
         self._layout, self._scope, self._num_rows = layout, list(scope), max(chunked.num_rows, 1)
         self.num_tasks = max(self._num_rows // ROWS_PER_TASK, min(self._num_rows // MIN_ROWS_PER_TASK, cores), 1)
         self._band = [*scope, *layout.bucket_names[:1]]
-        self._bucket_sizes = chunked.bucket_sizes
+        self._bucket_sizes, self._num_buckets = chunked.bucket_sizes, chunked.num_buckets
 
     def with_task(self, chunks: DataFrame) -> DataFrame:
         """Add the TASK to rows, or to descriptions of chunks, that have their bucket and `chunk_seq`."""
@@ -55,8 +55,9 @@ class Placement:
 
     @cached_property
     def _bands(self) -> tuple[DataFrame, int]:
-        """Each band's start and length, and the number of bands."""
+        """Each band's start and length, and a bound on the number of bands."""
         bands = self._bucket_sizes.groupBy(*self._band).agg(F.sum(NUM_ROWS).alias("_band_rows"))
-        num_bands, order = bands.count(), self._layout.ordered(*self._band)
+        num_bands = self._num_buckets if fits_broadcast(self._num_buckets) else bands.count()
+        order = self._layout.ordered(*self._band)
         laid_out = with_preceding(bands, [], order, num_bands, _band_start=Measure(F.sum, F.col("_band_rows")))
         return pin(laid_out.fillna(0, ["_band_start"])), num_bands

@@ -119,5 +119,8 @@ def _write_changes(
     chain = without_null_keys(rows, layout.keys)
     if current:
         chain = chain.unionByName(store.read(current, layout.name).withColumn(VERSION, F.lit(current)))
-    changes = change_feed(chain, [current, *stamps] if current else stamps, from_empty=not current)
-    return steps.write_diff_chunks(store, changes.where(F.col(VERSION).isin(wanted)))
+    # The superkey follows from the other columns, so it is made anew for the changed rows instead of being shuffled.
+    derived = [SUPERKEY] if {SUPERKEY, *store.table.columns} <= set(rows.columns) else []
+    feed = change_feed(chain.drop(*derived), [current, *stamps] if current else stamps, from_empty=not current)
+    changes = feed.where(F.col(VERSION).isin(wanted))
+    return steps.write_diff_chunks(store, with_superkey(changes, store.table.columns) if derived else changes)

@@ -19,7 +19,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +106,8 @@ class TableStore:
         self.spark = spark
         self.root = StoragePath(spark, root)
         self.table = table
+        # Manifests never change, so each is listed and examined only once.
+        self._read_manifest = cache(lambda folder: spark.read.parquet(literal_path(f"{self.root}/{folder}")))
 
     def stamps(self) -> list[str]:
         """The published versions, oldest first."""
@@ -218,7 +220,7 @@ class TableStore:
 
         def scan(folder: str, new_stamps: Mapping[str, list[str]]) -> DataFrame:
             lookup = F.from_json(F.lit(json.dumps(new_stamps)), "map<string, array<string>>")
-            chunks = self.spark.read.parquet(str(self.root / folder)).where(F.col(VERSION).isin(list(new_stamps)))
+            chunks = self._read_manifest(folder).where(F.col(VERSION).isin(list(new_stamps)))
             return chunks.withColumn(VERSION, F.explode(lookup[F.col(VERSION)]))
 
         return reduce(DataFrame.unionByName, [scan(*entry) for entry in wanted.items()])

@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from snapdelta.queries import chunk_files, csv_loading, history, learned, patches, publishing, reading
+from snapdelta.queries import chunk_files, csv_loading, history, learned, patches, publishing, reading, store_upkeep
 from tests.support import tuples
 
 
@@ -30,6 +30,10 @@ def empty_dir(data_dir, tmp_path_factory):
         (history.row_validity_history, 26),
         (patches.apply_patches, 26),
         (reading.serve_range_requests, 5),
+        (reading.read_stored_range, 27),
+        (reading.fetch_chunks_by_tag, 27),
+        (store_upkeep.maintain_chunk_store, 9),
+        (store_upkeep.refresh_summary_from_diff, 8),
         (learned.learn_spatial_buckets, 6),
     ],
 )

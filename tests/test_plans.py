@@ -1,11 +1,14 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from snapdelta.queries import csv_loading, diffs, history, layouts, preparation
-from tests.support import physical_plan, settings
+from snapdelta.sources.chunk_files import write_file_per_chunk, write_grouped_files, write_packed_chunks
+from tests.support import frame, month_layout, physical_plan, settings
 
 # The JVM interprets methods of more bytes than this instead of compiling them.
 COMPILED_METHOD_BYTES = 8000
@@ -50,3 +53,25 @@ def test_wide_rows_are_parsed_and_hashed_in_place_by_compiled_code(spark, data_d
         rows.explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < COMPILED_METHOD_BYTES
+
+
+@pytest.mark.parametrize("write", [write_packed_chunks, write_grouped_files, write_file_per_chunk])
+@pytest.mark.parametrize("chunk_length", [70, 10_000], ids=["long buckets", "short buckets"])
+def test_a_layout_shuffles_whole_rows_once_and_checkpoints_none(spark, tmp_path, monkeypatch, write, chunk_length):
+    rows = frame(spark, [("a", float(number), 0.0, date(2019, 1, 1), 1.0, "") for number in range(300)]).checkpoint()
+    checkpoint, parquet, pinned, plans = type(rows).checkpoint, DataFrameWriter.parquet, [], []
+
+    def count_whole_rows(table):
+        pinned.append(table.count() if "note" in table.columns else 0)
+        return checkpoint(table)
+
+    def keep_plan(writer, path):
+        plans.append(physical_plan(writer._df))
+        parquet(writer, path)
+
+    monkeypatch.setattr(type(rows), "checkpoint", count_whole_rows)
+    monkeypatch.setattr(DataFrameWriter, "parquet", keep_plan)
+    write(rows, month_layout(chunk_length), ["source"], str(tmp_path / "out"))
+    # Apart from the rows, only the cuts and the totals of rows that straddle one are exchanged.
+    shuffles = re.findall(r"\bExchange (?!SinglePartition, ENSURE|.*_cut#).*", plans[0])
+    assert len(shuffles) == 1 and not any(pinned)
