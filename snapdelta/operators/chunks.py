@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from snapdelta.columns import CHUNK_SEQ, FIRST_LABEL, LAST_LABEL, NUM_ROWS
 from snapdelta.functions.names import quoted
 from snapdelta.layout import Layout
-from snapdelta.operators.cuts import BUCKET_CHUNKS, cut_into_chunks
+from snapdelta.operators.cuts import BUCKET_CHUNKS, chunk_edges, cut_into_chunks, find_cuts
 from snapdelta.operators.ordering import GROUP_SIZE, POSITION, number_rows
 from snapdelta.operators.skew import fits_broadcast, join_on
 from snapdelta.scratch import pin
@@ -140,6 +140,7 @@ class ChunkedRows:
     num_rows: int
     bucket_sizes: DataFrame
     num_buckets: int
+    cuts: DataFrame | None
 
 
 def assign_chunks(rows: DataFrame, layout: Layout, scope: Sequence[str], sizes: DataFrame | None = None) -> ChunkedRows:
@@ -149,17 +150,18 @@ def assign_chunks(rows: DataFrame, layout: Layout, scope: Sequence[str], sizes:
     """
     length, group, placed = layout.max_chunk_length, [*scope, *layout.bucket_names], place_rows(rows, layout)
     sizes = pin(bucket_sizes(rows, layout, scope)) if sizes is None else sizes
-    census = _take_census(sizes, layout)
+    census, cuts = _take_census(sizes, layout), None
     if not census.num_long:
         chunked = placed.withColumns({CHUNK_SEQ: F.lit(0).cast("bigint"), BUCKET_CHUNKS: F.lit(1)})
-    elif fits_broadcast(census.rows_in_long // length + census.num_long):
-        chunked = cut_into_chunks(placed, layout, group, sizes.where(F.col(NUM_ROWS) > length))
+    elif fits_broadcast(2 * (census.rows_in_long // length + census.num_long)):
+        cuts = find_cuts(placed, layout, group, sizes.where(F.col(NUM_ROWS) > length))
+        chunked = cut_into_chunks(placed, layout, group, cuts)
     else:
         # With too many cuts to send to every task, the rows themselves are ranked. The chunks are the same.
         ranked = number_rows(placed, group, layout.sort_order(), census.num_buckets)
         cut = {CHUNK_SEQ: f"{POSITION} div {length}", BUCKET_CHUNKS: f"({GROUP_SIZE} - 1) div {length} + 1"}
         chunked = ranked.withColumns({name: F.expr(value) for name, value in cut.items()}).drop(POSITION, GROUP_SIZE)
-    return ChunkedRows(chunked, census.num_rows, sizes, census.num_buckets)
+    return ChunkedRows(chunked, census.num_rows, sizes, census.num_buckets, cuts)
 
 
 def assign_and_label_chunks(
@@ -172,8 +174,12 @@ def assign_and_label_chunks(
     buckets = pin(label_buckets(rows, layout, scope))
     chunked = assign_chunks(rows, layout, scope, buckets)
     whole = buckets.where(F.col(NUM_ROWS) <= layout.max_chunk_length).withColumn(CHUNK_SEQ, F.lit(0))
-    in_cut_buckets = chunked.rows.where(F.col(BUCKET_CHUNKS) > 1)
-    pieces = label_groups(in_cut_buckets, layout, [*scope, *layout.bucket_names, CHUNK_SEQ])
+    chunk = [*scope, *layout.bucket_names, CHUNK_SEQ]
+    if chunked.cuts is None:
+        pieces = label_groups(chunked.rows.where(F.col(BUCKET_CHUNKS) > 1), layout, chunk)
+    else:
+        labels = label_aggregates(layout, F.col("_label"), F.col("_label"))
+        pieces = chunk_edges(chunked.cuts, layout).groupBy(*chunk, NUM_ROWS).agg(*labels)
     return chunked, pieces.unionByName(whole)
 
 

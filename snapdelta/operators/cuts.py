@@ -14,13 +14,18 @@ from snapdelta.functions.names import quoted
 from snapdelta.layout import Layout
 from snapdelta.operators.ordering import GROUP_SIZE, POSITION, number_rows, with_preceding
 from snapdelta.operators.skew import Measure, join_on
-from snapdelta.scratch import pin, pin_and_count
+from snapdelta.scratch import pin
 
 BUCKET_CHUNKS = "bucket_chunks"
 
 
-def _find_cuts(placed: DataFrame, layout: Layout, group: Sequence[str], long_buckets: DataFrame) -> DataFrame:
-    """One `_cut` for each key that opens a chunk: its place, the rows `before` it and the `last` chunk it reaches."""
+def find_cuts(placed: DataFrame, layout: Layout, group: Sequence[str], long_buckets: DataFrame) -> DataFrame:
+    """A pinned table with one `_cut` for each key that opens or closes a chunk of a long bucket.
+
+    `long_buckets` lists those buckets, identified by the columns `group`, with their `num_rows`. A cut has the key's
+    `place`, the rows `before` it in its bucket, the `last` chunk that it reaches, and the `bucket_rows`. The cuts are
+    sent to every task, so the caller must have found the chunks few enough to broadcast.
+    """
     length, sizes = layout.max_chunk_length, F.broadcast(long_buckets.select(*group, NUM_ROWS))
     counts = (
         join_on(placed.select(*group, *map(quoted, layout.keys)), sizes, group)
@@ -28,43 +33,47 @@ def _find_cuts(placed: DataFrame, layout: Layout, group: Sequence[str], long_buc
         .agg(F.count("*").alias("_copies"))
     )
     ranked = with_preceding(counts, group, layout.sort_order(), _before=Measure(F.sum, F.col("_copies")))
-    last = F.expr(f"(_before + _copies - 1) div {length}")
+    before = F.coalesce("_before", F.lit(0))
+    end, last = before + F.col("_copies"), F.expr(f"(coalesce(_before, 0) + _copies - 1) div {length}")
     cut = F.struct(
         _place(layout, group).alias("place"),
-        F.col("_before").alias("before"),
+        before.alias("before"),
         last.alias("last"),
-        F.expr(f"({NUM_ROWS} - 1) div {length} + 1").alias(BUCKET_CHUNKS),
+        F.col(NUM_ROWS).alias("bucket_rows"),
     )
-    return ranked.fillna(0, ["_before"]).where(last * length >= F.col("_before")).select(cut.alias("_cut"))
+    at_an_edge = (last * length >= before) | (end % length == 0) | (end == F.col(NUM_ROWS))
+    return pin(ranked.where(at_an_edge).select(cut.alias("_cut")))
 
 
 def _place(layout: Layout, group: Sequence[str]) -> Column:
     return F.struct(F.struct(*group).alias("bucket"), F.struct(*map(quoted, layout.keys)).alias("keys"))
 
 
-def cut_into_chunks(placed: DataFrame, layout: Layout, group: Sequence[str], long_buckets: DataFrame) -> DataFrame:
-    """Add each row's `chunk_seq` and the number of chunks in its bucket, which the columns `group` identify.
+def chunk_edges(cuts: DataFrame, layout: Layout) -> DataFrame:
+    """The first and the last `_label` of every chunk, each with the bucket, `chunk_seq` and `num_rows`."""
+    length = layout.max_chunk_length
+    reached = cuts.withColumn(CHUNK_SEQ, F.explode(F.expr(f"sequence(_cut.before div {length}, _cut.last)")))
+    size = F.expr(f"least({length}, _cut.bucket_rows - {CHUNK_SEQ} * {length})").alias(NUM_ROWS)
+    return reached.select("_cut.place.bucket.*", CHUNK_SEQ, size, F.col("_cut.place.keys").alias("_label"))
 
-    `long_buckets` lists the buckets that exceed one chunk, with their `num_rows`. Every task receives one entry
-    for each of their chunks, so the caller must have found those few enough to broadcast.
-    """
-    cuts, num_cuts = pin_and_count(_find_cuts(placed, layout, group, long_buckets))
-    in_order = cuts.agg(F.sort_array(F.collect_list("_cut"), asc=not layout.descending)).scalar()
-    place, length = _place(layout, group), layout.max_chunk_length
 
-    searched, index = placed.withColumn("_index", F.lit(0)), F.col("_index")
+def cut_into_chunks(placed: DataFrame, layout: Layout, group: Sequence[str], cuts: DataFrame) -> DataFrame:
+    """Add each row's `chunk_seq` and the number of chunks in its bucket. A bucket without cuts is one chunk."""
+    num_cuts, place, length = cuts.count(), _place(layout, group), layout.max_chunk_length
+    in_order = pin(cuts.agg(F.sort_array(F.collect_list("_cut"), asc=not layout.descending))).scalar()
+    searched, index = placed.withColumns({"_place": place, "_index": F.lit(0)}), F.col("_index")
     for stride in [1 << power for power in reversed(range(num_cuts.bit_length()))]:
         probe = F.get(in_order, index + stride)["place"]
-        is_passed = probe >= place if layout.descending else probe <= place
+        is_passed = probe >= F.col("_place") if layout.descending else probe <= F.col("_place")
         searched = searched.withColumn("_index", F.when(is_passed, index + stride).otherwise(index))
     # The generator keeps later filters from repeating the search.
-    found = searched.withColumn("_index", F.explode(F.array(index)))
+    found = searched.drop("_place").withColumn("_index", F.explode(F.array(index)))
     located = found.withColumn("_cut", F.get(in_order, index)).drop("_index")
     cut = F.when(F.col("_cut.place.bucket") == place["bucket"], F.col("_cut"))
     straddles = (F.col("_cut.place") == place) & (F.col("_cut.before") < F.col("_cut.last") * length)
 
-    ranked = number_rows(pin(located.where(straddles)), ["_cut"], [F.col("_cut.last")], num_cuts)
+    ranked = number_rows(pin(placed.join(F.broadcast(cuts), straddles)), ["_cut"], [F.col("_cut.last")], num_cuts)
     divided = ranked.withColumn(CHUNK_SEQ, F.expr(f"(_cut.before + {POSITION}) div {length}"))
     whole = located.where(~straddles).withColumn(CHUNK_SEQ, F.coalesce(cut["last"], F.lit(0)))
     both = whole.unionByName(divided.drop(POSITION, GROUP_SIZE))
-    return both.withColumn(BUCKET_CHUNKS, F.coalesce(cut[BUCKET_CHUNKS], F.lit(1))).drop("_cut")
+    return both.withColumn(BUCKET_CHUNKS, F.coalesce(F.ceil(cut["bucket_rows"] / length), F.lit(1))).drop("_cut")

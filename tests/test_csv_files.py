@@ -258,7 +258,7 @@ def test_command_line(spark, tmp_path, spec_file, capsys, caplog, flags):
     assert main(["manifest", spec_file, *store, "--output", str(tmp_path / "json")]) == 0
     assert main(["export", spec_file, *store, "--output", str(tmp_path / "csv"), "--version", V2]) == 0
     assert main(["cleanup", spec_file, *store, "--keep", "1", "--output", str(tmp_path / "unneeded")]) == 0
-    assert V2 in next(tmp_path.glob("unneeded/readings/*.csv")).read_text()
+    assert V2 in "".join(file.read_text() for file in tmp_path.glob("unneeded/readings/*.csv"))
     assert main(["versions", spec_file, *store]) == 0
     assert f"|{V3}|{V2}" in capsys.readouterr().out
     assert main(["publish", spec_file, *store]) == 2
