@@ -9,8 +9,10 @@ compared. A digest that two different texts share is flagged, and its rows are g
 
 import string
 from collections.abc import Callable
-from urllib.parse import unquote
+from contextlib import suppress
+from urllib.parse import unquote, urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -168,11 +170,32 @@ def _grouped_by(entries: DataFrame, key: str) -> DataFrame:
     return with_group_totals(entries, [key], [_LOCATOR], **totals)
 
 
+def _scanned_folder(docs: DataFrame) -> str | None:
+    """The folder of Parquet files of which `docs` is a plain and complete scan, if Spark can prove that it is one."""
+    files = set(docs.inputFiles())
+    parents = {name.rpartition("/")[0] for name in files}
+    if len(parents) == 1:
+        # Spark compares paths as they were spelled, which may have been with or without their file system.
+        for spelling in (*parents, urlsplit(*parents).path):
+            folder = literal_path(unquote(spelling))
+            with suppress(AnalysisException):
+                scan = docs.sparkSession.read.schema(docs.schema).parquet(folder)
+                if scan.sameSemantics(docs) and set(scan.inputFiles()) == files:
+                    return folder
+    return None
+
+
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` that an `ExactDeduplicator` keeps. They first land in the shared folder, to be streamed."""
+    """The rows of `docs` that an `ExactDeduplicator` keeps.
+
+    A plain scan of a Parquet folder is streamed where it lies. Any other rows first land in the shared folder.
+    """
     spark = docs.sparkSession
     folder = new_folder(spark, "exact-dedup")
-    docs.write.parquet(f"{folder}/landed")
-    deduplicator = ExactDeduplicator(spark, f"{folder}/landed", docs.schema, folder)
+    source = _scanned_folder(docs)
+    if source is None:
+        source = f"{folder}/landed"
+        docs.write.parquet(source)
+    deduplicator = ExactDeduplicator(spark, source, docs.schema, folder)
     deduplicator.ingest()
     return deduplicator.kept_documents()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from snapdelta.llm import queries
 from snapdelta.llm.exact_dedup import ExactDeduplicator, drop_exact_copies
 from snapdelta.sources.batch_table import BatchTable
+from snapdelta.sources.readers import literal_path
 from tests.llm.corpora import documents, odd_texts
 from tests.support import bag, connect, settings
 
@@ -79,6 +80,30 @@ def test_exactly_one_whole_row_of_each_text_stays(spark):
     assert bag(kept.select("doc_id")) == bag((doc_id,) for doc_id, *_, stays in brute_force(odd_texts()) if stays)
 
 
+def test_a_stored_table_is_streamed_where_it_lies(spark, tmp_path):
+    folder = f"{tmp_path}/stored [100%]"
+    documents(spark, odd_texts()).write.parquet(folder)
+    docs = spark.read.parquet(literal_path(folder))
+    kept = drop_exact_copies(docs)
+    assert set(kept.inputFiles()) <= set(docs.inputFiles())
+    assert kept.dtypes == docs.dtypes and bag(kept) <= bag(docs)
+    assert bag(kept.select("doc_id")) == bag((doc_id,) for doc_id, *_, stays in brute_force(odd_texts()) if stays)
+
+
+@pytest.mark.parametrize("difference", ["filter", "changed text", "later file"])
+def test_files_do_not_stand_in_for_rows_that_differ_from_them(spark, tmp_path, difference):
+    folder = f"{tmp_path}/stored"
+    documents(spark, [(1, "a"), (2, "A"), (3, "b")]).write.parquet(folder)
+    docs, expected = spark.read.parquet(folder), [2, 3]
+    if difference == "filter":
+        docs, expected = docs.where("doc_id != 2"), [1, 3]
+    elif difference == "changed text":
+        docs, expected = docs.withColumn("text", F.lit("same")), [3]
+    else:
+        documents(spark, [(4, "a")]).write.mode("append").parquet(folder)
+    assert sorted(row.doc_id for row in drop_exact_copies(docs).collect()) == expected
+
+
 def test_empty_table(spark, tmp_path):
     docs = documents(spark, [])
     kept = drop_exact_copies(docs)
