@@ -4,6 +4,7 @@ The versions are compared in a single shuffle: every distinct row collects one b
 it. Diffs and validity ranges are then read off the bits, row by row.
 """
 
+import json
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -36,8 +37,8 @@ def latest_version(rows: DataFrame) -> DataFrame:
 
 
 def stamp_array(stamps: Sequence[str]) -> Column:
-    """The stamps as one array value."""
-    return F.lit(list(stamps)).cast("array<string>")
+    """The stamps as one array value. They enter the plan as a single literal, however many they are."""
+    return F.from_json(F.lit(json.dumps(list(stamps))), "array<string>")
 
 
 def version_number(stamps: Sequence[str]) -> Column:
@@ -58,25 +59,48 @@ def _words(stamps: Sequence[str]) -> range:
     return range((len(stamps) + 1) // _WORD_BITS + 1)
 
 
-def transitions(rows: DataFrame, stamps: Sequence[str]) -> DataFrame:
+def _numbered(rows: DataFrame, stamps: Sequence[str]) -> DataFrame:
+    """Add the `_number` of each row's version, found by binary search in the sorted `stamps`; null if it is absent."""
+    table, number = stamp_array(stamps), F.col("_number")
+    rows = rows.withColumn("_number", F.lit(0))
+    for stride in [1 << power for power in reversed(range(len(stamps).bit_length()))]:
+        is_reached = F.get(table, number + (stride - 1)) <= F.col(VERSION)
+        rows = rows.withColumn("_number", F.when(is_reached, number + stride).otherwise(number))
+    return rows.withColumn("_number", F.when(F.get(table, number - 1) == F.col(VERSION), number))
+
+
+def _with_version_bits(rows: DataFrame, stamps: Sequence[str]) -> DataFrame:
+    """Every distinct row with `_bits`, in which the numbers of the versions that hold it are set."""
+    words = [
+        F.expr(f"bit_or(if(_number div {_WORD_BITS} = {index}, shiftleft(1L, _number % {_WORD_BITS}), 0))")
+        for index in _words(stamps)
+    ]
+    return _numbered(rows, stamps).groupBy(*_value_columns(rows)).agg(F.array(*words).alias("_bits"))
+
+
+def transitions(rows: DataFrame, stamps: Sequence[str], changes_only: bool = False) -> DataFrame:
     """Every distinct row once for each version that has it or that follows one that has it.
 
     Beside the row stand `version_ts`, whether the row `is_present` in it, and whether it `was_present` before.
+    With `changes_only`, just the versions in which these two differ are given. Words of 64 versions with
+    nothing to give are skipped at once.
     """
+    now, earlier = F.col("_now"), F.col("_earlier")
+    carry = F.shiftrightunsigned(F.coalesce(F.get("_bits", F.col("_word") - 1), F.lit(0)), _WORD_BITS - 1)
+    wanted = now.bitwiseXOR(earlier) if changes_only else now.bitwiseOR(earlier)
 
-    def word(index: int) -> Column:
-        return F.expr(f"bit_or(if(_number div {_WORD_BITS} = {index}, shiftleft(1L, _number % {_WORD_BITS}), 0))")
-
-    def is_present(number: str) -> Column:
-        return F.expr(f"getbit(_bits[({number}) div {_WORD_BITS}], ({number}) % {_WORD_BITS}) = 1")
+    def is_set(word: Column) -> Column:
+        return F.getbit(word, F.col("_bit")) == 1
 
     return (
-        rows.withColumn("_number", version_number(stamps))
-        .groupBy(*_value_columns(rows))
-        .agg(F.array(*map(word, _words(stamps))).alias("_bits"))
-        .withColumn("_number", F.explode(F.sequence(F.lit(1), F.lit(max(len(stamps), 1)))))
-        .withColumns({IS_PRESENT: is_present("_number"), WAS_PRESENT: is_present("_number - 1")})
-        .where(F.col(IS_PRESENT) | F.col(WAS_PRESENT))
+        _with_version_bits(rows, stamps)
+        .select("*", F.posexplode("_bits").alias("_word", "_now"))
+        .withColumn("_earlier", F.shiftleft(now, 1).bitwiseOR(carry))
+        .where(wanted != 0)
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(min(len(stamps), _WORD_BITS - 1)))))
+        .withColumn("_number", F.col("_word") * _WORD_BITS + F.col("_bit"))
+        .where(is_set(wanted) & (F.col("_number") <= len(stamps)))
+        .withColumns({IS_PRESENT: is_set(now), WAS_PRESENT: is_set(earlier)})
         .withColumn(VERSION, _stamp_numbered(stamps, F.col("_number")))
     )
 
@@ -87,7 +111,7 @@ def change_feed(rows: DataFrame, stamps: Sequence[str], from_empty: bool = False
     `stamps` lists all versions in order, empty ones too. With `from_empty`, the rows of the first version
     count as its additions; otherwise that version has no diff.
     """
-    changes = transitions(rows, stamps).where(F.col(IS_PRESENT) != F.col(WAS_PRESENT))
+    changes = transitions(rows, stamps, changes_only=True)
     wanted = changes.where(F.col("_number") >= (1 if from_empty else 2))
     return wanted.select(VERSION, *_value_columns(rows), action_code(F.col(IS_PRESENT)))
 
@@ -99,7 +123,7 @@ def validity_history(rows: DataFrame, stamps: Sequence[str]) -> DataFrame:
     """
     digits = [F.reverse(F.lpad(F.bin(F.get("_bits", index)), _WORD_BITS, "0")) for index in _words(stamps)]
     next_unset_bit = F.position(F.lit("0"), F.concat(*digits), F.col("_number") + 1) - 1
-    run_starts = transitions(rows, stamps).where(~F.col(WAS_PRESENT))
+    run_starts = transitions(rows, stamps, changes_only=True).where(IS_PRESENT)
     valid_to = _stamp_numbered(stamps, next_unset_bit).alias("valid_to")
     return run_starts.select(*_value_columns(rows), F.col(VERSION).alias("valid_from"), valid_to)
 

@@ -41,7 +41,7 @@ def test_a_drifted_type_is_refused_rather_than_widened(spark):
         diff.diff(frame(spark, [(1,)], "n int"), frame(spark, [(1.0,)], "n double"))
 
 
-@pytest.mark.parametrize("count", [1, 63, 130])
+@pytest.mark.parametrize("count", [1, 63, 64, 130])
 def test_histories_of_any_length(spark, count):
     random, chain = Random(count), stamps(count)
     versions = {stamp: set(random.sample(UNIVERSE, 0 if n == 5 else 14)) for n, stamp in enumerate(chain)}
