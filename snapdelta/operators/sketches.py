@@ -84,20 +84,36 @@ def range_boundaries(rows: DataFrame, keys: Sequence[str], scope: Sequence[str],
     )
 
 
+def _hot_items(rows: DataFrame, item: Column, scope: Sequence[str], share: float) -> DataFrame:
+    """Each `_item`, a number or text, that at least `share` of its scope's rows have, with `est_rows`."""
+    tracked, reported = int(32 / share), int(2 / share)
+    sketch = F.call_function("approx_top_k", item, F.lit(reported), F.lit(tracked))
+    return (
+        rows.groupBy(*scope)
+        .agg(sketch.alias("_frequent"), F.count("*").alias(NUM_ROWS))
+        .select(*scope, NUM_ROWS, F.inline("_frequent").alias("_item", "est_rows"))
+        .where(F.col("est_rows") >= 0.75 * share * F.col(NUM_ROWS))
+    )
+
+
 def hot_buckets(rows: DataFrame, layout: Layout, scope: Sequence[str], share: float) -> DataFrame:
-    """The buckets that hold at least `share` of their scope's rows, with `est_rows`.
+    """The buckets of any layout that hold at least `share` of their scope's rows, with `est_rows`.
 
     A frequent-items sketch keeps the error below a quarter of that share, so no hot bucket is missed and
     none with less than half the share is reported.
     """
-    tracked, reported = int(32 / share), int(2 / share)
     placed = place_rows(rows, layout).withColumn("_bucket", F.struct(*layout.bucket_names))
-    bucket_type = placed.schema["_bucket"].dataType
-    sketch = F.expr(f"approx_top_k(to_json(_bucket), {reported}, {tracked})")
-    return (
-        placed.groupBy(*scope)
-        .agg(sketch.alias("_frequent"), F.count("*").alias(NUM_ROWS))
-        .select(*scope, NUM_ROWS, F.inline("_frequent").alias("_item", "est_rows"))
-        .where(F.col("est_rows") >= 0.75 * share * F.col(NUM_ROWS))
-        .select(*scope, F.inline(F.array(F.from_json("_item", bucket_type))), "est_rows")
+    bucket = F.from_json("_item", placed.schema["_bucket"].dataType)
+    return _hot_items(placed, F.to_json("_bucket"), scope, share).select(*scope, F.inline(F.array(bucket)), "est_rows")
+
+
+def hot_cells(placed: DataFrame, band: str, meridian: str, scope: Sequence[str], share: float) -> DataFrame:
+    """`hot_buckets` for rows that have a latitude `band` and a `meridian`. The sketch counts a cell as one number."""
+    tenths = F.rint(F.col(band) * 10).cast("bigint")
+    cell = F.shiftleft(tenths, 32).bitwiseOR(F.col(meridian).cast("bigint").bitwiseAND(0xFFFFFFFF))
+    return _hot_items(placed, cell, scope, share).select(
+        *scope,
+        (F.shiftright("_item", 32) / 10).alias(band),
+        F.shiftright(F.shiftleft("_item", 32), 32).cast("int").alias(meridian),
+        "est_rows",
     )

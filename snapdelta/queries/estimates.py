@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snapdelta.columns import SOURCE
 from snapdelta.operators import bloom, sketches
-from snapdelta.operators.chunks import without_null_keys
+from snapdelta.operators.chunks import place_rows, without_null_keys
 from snapdelta.operators.sampling import preview_buckets
 from snapdelta.queries import sql_parts as sql
 from snapdelta.queries.tables import (
@@ -51,7 +51,8 @@ def approx_hot_cells(spark: SparkSession, data_dir: str, share: float = 0.01) ->
 
     These are the places whose buckets will need cutting. `est_rows` may be off by a quarter of that share.
     """
-    return sketches.hot_buckets(air_delivery(spark, data_dir), BY_CELL, [SOURCE], share)
+    placed = place_rows(air_delivery(spark, data_dir), BY_CELL)
+    return sketches.hot_cells(placed, *BY_CELL.bucket_names, [SOURCE], share)
 
 
 def approx_additions(spark: SparkSession, data_dir: str) -> DataFrame:

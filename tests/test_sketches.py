@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snapdelta import Bucket, Layout
 from snapdelta.operators import bloom, sketches, skew
-from tests.support import tuples
+from tests.support import bag, frame, tuples
 
 
 def versions(spark):
@@ -39,6 +39,12 @@ def test_hot_buckets_among_many_cold_ones(spark):
     assert {bucket: size for _, bucket, size in tuples(hot)} == pytest.approx({-1: 150_000, -2: 5_000}, abs=1_250)
 
 
+def test_hot_cells_keep_their_place_in_every_quarter_of_the_map(spark):
+    cells = [(band, meridian) for band in (-90.0, -0.1, 0.0, 33.3, 90.0) for meridian in (-180, -1, 0, 180)]
+    rows = frame(spark, [("s", *cell) for cell in cells * 20 + [(1.1, 1)]], "source string, band double, meridian int")
+    assert bag(sketches.hot_cells(rows, "band", "meridian", ["source"], 0.01)) == bag(("s", *at, 20) for at in cells)
+
+
 @pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0])
 def test_bloom_filter_is_small_and_misses_few_new_rows(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
