@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from snapdelta.llm.documents import DOC_ID, filter_by_keys, whole_text
 from snapdelta.operators.skew import Measure, look_up, with_group_totals
 from snapdelta.scratch import new_folder, pin_and_count, staged
-from snapdelta.session import with_state_on_disk
+from snapdelta.session import STATE_ON_DISK, derived_session
 from snapdelta.sources.batch_table import BatchTable
 from snapdelta.sources.readers import literal_path
 from snapdelta.streaming.base import drain
@@ -33,6 +33,9 @@ _SIZE = "group_size"
 _AMBIGUOUS = "ambiguous"
 _CONTENT = "content"
 
+# An ingest folds the ledger in one batch. Stores left open after it would only hold memory outside the heap.
+_STATE_SETTINGS = {**STATE_ON_DISK, "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 
 def normalised_text() -> Column:
     """The text with A-Z in lower case and nothing else changed."""
@@ -82,7 +85,7 @@ class ExactDeduplicator:
 
     def ingest(self, max_files_per_batch: int = 10_000) -> None:
         """Take in the files that have landed since the last call. After a failure, call it again."""
-        session = with_state_on_disk(self._spark)
+        session = derived_session(self._spark, _STATE_SETTINGS)
         entries = self._entries(session, max_files_per_batch)
         drain(entries.writeStream.format("parquet").options(**self._checkpoint("ledger"), path=self._ledger_folder))
 
