@@ -22,6 +22,7 @@ from snapdelta.operators.skew import Measure, look_up, with_group_totals
 from snapdelta.scratch import new_folder, pin_and_count, staged
 from snapdelta.session import STATE_ON_DISK, derived_session
 from snapdelta.sources.batch_table import BatchTable
+from snapdelta.sources.filesystem import StoragePath
 from snapdelta.sources.readers import literal_path
 from snapdelta.streaming.base import drain
 
@@ -175,16 +176,19 @@ def _grouped_by(entries: DataFrame, key: str) -> DataFrame:
 
 def _scanned_folder(docs: DataFrame) -> str | None:
     """The folder of Parquet files of which `docs` is a plain and complete scan, if Spark can prove that it is one."""
-    files = set(docs.inputFiles())
-    parents = {name.rpartition("/")[0] for name in files}
-    if len(parents) == 1:
-        # Spark compares paths as they were spelled, which may have been with or without their file system.
-        for spelling in (*parents, urlsplit(*parents).path):
-            folder = literal_path(unquote(spelling))
-            with suppress(AnalysisException):
-                scan = docs.sparkSession.read.schema(docs.schema).parquet(folder)
-                if scan.sameSemantics(docs) and set(scan.inputFiles()) == files:
-                    return folder
+    spark, files = docs.sparkSession, [name.rpartition("/") for name in docs.inputFiles()]
+    parents = {parent for parent, _, _ in files}
+    if len(parents) != 1:
+        return None
+    visible = {name for name in StoragePath(spark, unquote(*parents)).names() if not name.startswith(("_", "."))}
+    if visible != {unquote(name) for _, _, name in files}:
+        return None
+    # Spark compares paths as they were spelled, which may have been with or without their file system.
+    for spelling in (*parents, urlsplit(*parents).path):
+        folder = literal_path(unquote(spelling))
+        with suppress(AnalysisException):
+            if spark.read.schema(docs.schema).parquet(folder).sameSemantics(docs):
+                return folder
     return None
 
 

@@ -1,5 +1,7 @@
 from collections import defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -104,6 +106,14 @@ def test_files_do_not_stand_in_for_rows_that_differ_from_them(spark, tmp_path, d
     assert sorted(row.doc_id for row in drop_exact_copies(docs).collect()) == expected
 
 
+def test_one_file_among_other_tables_is_read_alone(spark, tmp_path):
+    for name in ("documents.parquet", "sales/year=1/part.parquet", "stock/shelf=1/part.parquet"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table({"doc_id": [1, 2], "text": [name, name]}), tmp_path / name)
+    kept = drop_exact_copies(spark.read.parquet(f"{tmp_path}/documents.parquet"))
+    assert bag(kept) == bag([(2, "documents.parquet")])
+
+
 def test_empty_table(spark, tmp_path):
     docs = documents(spark, [])
     kept = drop_exact_copies(docs)
