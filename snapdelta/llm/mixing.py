@@ -5,128 +5,125 @@ floor(j / w) and due before slot ceil((j + 1) / w), and each slot takes the rele
 any number of slots, every source is then less than one block away from its share.
 
 Whole-number weights make the schedule repeat with their sum as its period. So only one period is worked out
-slot by slot, and every block finds its own slot by arithmetic, in parallel.
+slot by slot, and every block finds its own slot by arithmetic. Under quotas, a source's weight is its number of
+blocks, and the mixture is exactly one period.
 """
 
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdelta.llm.documents import DOC_ID, SOURCE, narrow_side, shuffle_partitions, unused_name
-from snapdelta.operators.ordering import POSITION, number_rows
+from snapdelta.llm.timetable import LANE, Lane, floor_div, one_period, period_of, window
+from snapdelta.operators.ordering import GROUP_SIZE, POSITION, number_rows
+from snapdelta.operators.skew import look_up
 from snapdelta.scratch import pin, pin_and_count
 
 BLOCK_SIZE = 4
+# The most that weights given by name may add up to. Quotas have no such bound.
 MAX_PERIOD = 10_000
 
 # Whole-number weights by source. The key None stands for all sources that are not named, null included, as one.
 Weights = Mapping[str | None, int]
 
-_LANE = "lane"
 
+def capped_weights(docs: DataFrame, max_ratio: float = 1.0) -> DataFrame:
+    """Each `source`, null included, with its `quota`: all its documents, up to `max_ratio` average sources.
 
-def _floor_div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend.cast("bigint"), F.lit(divisor).cast("bigint"))
-
-
-def capped_weights(docs: DataFrame, max_ratio: float = 1.0, block_size: int = BLOCK_SIZE) -> Weights:
-    """Weights that follow the sources' sizes, except that none counts for more than `max_ratio` average sources.
-
-    Sources too small for a slot of their own in a period share the weight of None.
+    That cap is rounded up to a whole document.
     """
     sizes = pin(docs.select(SOURCE, DOC_ID).distinct().groupBy(SOURCE).count())
-    (total,) = sizes.agg(F.coalesce(F.sum("count"), F.lit(0))).first()
-    blocks_per_weight = max(math.ceil(2 * total / (block_size * MAX_PERIOD)), 1)
-    # At most MAX_PERIOD / 2 sources can be this large, which also leaves room to round each one up to whole blocks.
-    large = sizes.where(F.col(SOURCE).isNotNull() & (F.col("count") >= blocks_per_weight * block_size))
-    counts = dict(large.collect())
-    if pooled := total - sum(counts.values()):
-        counts[None] = pooled
-    return {
-        source: math.ceil(min(count, max_ratio * total / len(counts)) / block_size) // blocks_per_weight
-        for source, count in counts.items()
-    }
-
-
-def _one_period(spark: SparkSession, weights: list[int]) -> DataFrame:
-    """The earliest-deadline-first schedule of one period: the `phase` at which each `lane` takes each `turn`."""
-    period, weight = sum(weights), F.lit(weights)
-
-    def claim(taken: Column, lane: Column, now: Column) -> Column:
-        release, deadline = _window(F.size(taken), F.when(weight[lane] > 0, weight[lane]), period)
-        return F.when(release <= now, F.struct(deadline.alias("deadline"), lane.alias(_LANE)))
-
-    def fill(phases: Column, now: Column) -> Column:
-        def award(winner: Column) -> Column:
-            return F.transform(
-                phases, lambda taken, lane: F.when(lane == winner[_LANE], F.array_append(taken, now)).otherwise(taken)
-            )
-
-        claims = F.transform(phases, lambda taken, lane: claim(taken, lane, now))
-        return F.transform(F.array(F.array_min(claims)), award)[0]
-
-    nothing_taken = F.array_repeat(F.array(), len(weights)).cast("array<array<int>>")
-    phases = F.aggregate(F.sequence(F.lit(0), F.col("id").cast("int")), nothing_taken, fill)
-    lanes = spark.range(period - 1, period, numPartitions=1).select(F.posexplode(phases).alias(_LANE, "phases"))
-    return pin(lanes.select(_LANE, F.posexplode("phases").alias("turn", "phase")))
-
-
-def _window(block: Column, weight: Column, period: int) -> tuple[Column, Column]:
-    """A block's release time and deadline."""
-    start = block.cast("bigint") * period
-    return _floor_div(start, weight), _floor_div(start + period + weight - 1, weight)
+    total, num_sources = sizes.agg(F.sum("count"), F.count("*")).first()
+    cap = math.ceil(max_ratio * total / num_sources) if num_sources else 0
+    return sizes.select(SOURCE, F.least("count", F.lit(cap)).alias("quota"))
+
+
+def _place_by_quotas(ids: DataFrame, quotas: DataFrame, block_size: int, seed: int) -> tuple[DataFrame, int]:
+    """The documents with their `weight`, `position`, `block`, `slot` and `selected`, and the period."""
+    weight, block = F.col("weight"), F.col("block")
+    weighted = quotas.where("quota > 0").withColumn("weight", floor_div(F.col("quota") + block_size - 1, block_size))
+    sources, num_sources = pin_and_count(
+        number_rows(weighted, ["weight"], [F.col(SOURCE)]).select(
+            SOURCE, "quota", "weight", F.col(POSITION).alias("member"), F.col(GROUP_SIZE).alias("members")
+        )
+    )
+    # However many sources there are, n blocks allow fewer than sqrt(2n) different weights.
+    lanes = sorted((Lane(*row) for row in sources.select("weight", "members").distinct().collect()), reverse=True)
+    period, lanes = period_of(lanes), lanes or [Lane(1)]
 
+    ranked = number_rows(ids, [SOURCE], [F.xxhash64(F.lit(seed), DOC_ID), F.col(DOC_ID)], num_groups=quotas.count())
+    blocks = look_up(ranked, sources, [SOURCE], [DOC_ID], num_facts=num_sources).withColumn(
+        "block", floor_div(F.col(POSITION), block_size)
+    )
+    turns = blocks.withColumn("turn", block % weight * F.col("members") + F.col("member"))
+    lane_weight = F.lit([lane.weight for lane in lanes])[F.col(LANE)].cast("bigint")
+    timetable = one_period(ids.sparkSession, lanes).select(lane_weight.alias("weight"), "turn", "phase")
+    placed = look_up(turns, timetable, ["weight", "turn"], [DOC_ID], num_facts=period)
+    slot = floor_div(block, weight) * period + F.col("phase")
+    return placed.withColumns({"slot": slot, "selected": F.col(POSITION) < F.col("quota")}), period
 
-def schedule_mixture(docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
-    """One row per distinct `doc_id` and `source`, with the document's place in the mixture.
 
-    `rank` is its place in its source's shuffled order and `block` is `rank // block_size`. The block has a `release`,
-    a `deadline` and a `slot` from the first up to but not including the second. The mixture ends at the first slot
-    whose source has run out, so nothing is repeated; `selected` marks the documents before it, whose slots are gapless
-    from 0. A source without weight has `target_share` 0, null times and nothing selected.
-    """
+def _place_by_weights(ids: DataFrame, weights: Weights, block_size: int, seed: int) -> tuple[DataFrame, int]:
+    """The documents with their `weight`, `position`, `block`, `slot` and `selected`, and the period."""
     if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
         raise ValueError("weights must be whole numbers that are not negative")
     if (period := sum(weights.values())) > MAX_PERIOD:
         raise ValueError(f"weights may add up to {MAX_PERIOD} at most")
     names = sorted(source for source in weights if source is not None)
     lane_weights = [*(weights[name] for name in names), weights.get(None, 0)]
-    spark = docs.sparkSession
+    spark = ids.sparkSession
 
-    lanes = F.posexplode(F.lit(names).cast("array<string>")).alias(_LANE, SOURCE)
+    lanes = F.posexplode(F.lit(names).cast("array<string>")).alias(LANE, SOURCE)
     named = spark.range(1, numPartitions=1).select(lanes)
-    laned = docs.select(DOC_ID, SOURCE).distinct().join(F.broadcast(named), SOURCE, "left").fillna(len(names), _LANE)
+    laned = ids.join(F.broadcast(named), SOURCE, "left").fillna(len(names), LANE)
     order = [F.xxhash64(F.lit(seed), DOC_ID), F.col(DOC_ID), F.col(SOURCE)]
-    ranked = number_rows(laned, [_LANE], order, num_groups=len(lane_weights))
+    ranked = number_rows(laned, [LANE], order, num_groups=len(lane_weights))
 
-    weight = F.nullif(F.lit(lane_weights)[F.col(_LANE)], F.lit(0))
-    timetable = F.broadcast(_one_period(spark, lane_weights if period else [1]))
+    weight = F.nullif(F.lit(lane_weights)[F.col(LANE)], F.lit(0))
+    timetable = F.broadcast(one_period(spark, [*map(Lane, lane_weights if period else [1])]))
 
     def with_slot(blocks: DataFrame) -> DataFrame:
-        found = blocks.withColumn("turn", F.col("block") % weight).join(timetable, [_LANE, "turn"], "left")
-        return found.withColumn("slot", _floor_div(F.col("block"), weight) * period + F.col("phase"))
+        found = blocks.withColumn("turn", F.col("block") % weight).join(timetable, [LANE, "turn"], "left")
+        return found.withColumn("slot", floor_div(F.col("block"), weight) * period + F.col("phase"))
 
-    first_missing = ranked.groupBy(_LANE).agg(_floor_div(F.count("*") + block_size - 1, block_size).alias("block"))
-    every_lane = spark.range(len(lane_weights), numPartitions=1).toDF(_LANE).join(first_missing, _LANE, "left")
+    first_missing = ranked.groupBy(LANE).agg(floor_div(F.count("*") + block_size - 1, block_size).alias("block"))
+    every_lane = spark.range(len(lane_weights), numPartitions=1).toDF(LANE).join(first_missing, LANE, "left")
     (end,) = with_slot(every_lane.fillna(0)).agg(F.min("slot")).first()
 
-    release, deadline = _window(F.col("block"), weight, period)
-    return with_slot(ranked.withColumn("block", _floor_div(F.col(POSITION), block_size))).select(
+    placed = with_slot(ranked.withColumn("block", floor_div(F.col(POSITION), block_size)))
+    return placed.withColumns({"weight": weight, "selected": F.col("slot") < F.lit(end)}), period
+
+
+def schedule_mixture(
+    docs: DataFrame, weights: Weights | DataFrame, block_size: int = BLOCK_SIZE, seed: int = 0
+) -> DataFrame:
+    """One row per distinct `doc_id` and `source`, with the document's place in the mixture.
+
+    `rank` is its place in its source's shuffled order and `block` is `rank // block_size`. The block has a `release`,
+    a `deadline` and a `slot` from the first up to but not including the second. `selected` marks the documents of the
+    mixture, whose slots are gapless from 0. With the quotas that `capped_weights` gives for `docs`, those are the ones
+    ranked below their source's quota. With weights by name, the mixture ends at the first slot whose source has run
+    out, so nothing is repeated. A source without weight has `target_share` 0, null times and nothing selected.
+    """
+    place = _place_by_quotas if isinstance(weights, DataFrame) else _place_by_weights
+    placed, period = place(docs.select(DOC_ID, SOURCE).distinct(), weights, block_size, seed)
+    release, deadline = window(F.col("block"), F.col("weight"), period)
+    return placed.select(
         DOC_ID,
         SOURCE,
-        F.coalesce(weight / max(period, 1), F.lit(0.0)).alias("target_share"),
+        F.coalesce(F.col("weight") / max(period, 1), F.lit(0.0)).alias("target_share"),
         F.col(POSITION).alias("rank"),
         "block",
         release.alias("release"),
         deadline.alias("deadline"),
         "slot",
-        F.coalesce(F.col("slot") < F.lit(end), F.lit(False)).alias("selected"),
+        F.coalesce("selected", F.lit(False)).alias("selected"),
     )
 
 
-def mix_sources(docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Weights | DataFrame, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
     """The rows of `docs` that `schedule_mixture` selects, unchanged, in slot order within and across partitions.
 
     Rows that agree in id and source count as one document and stay together.
@@ -139,5 +136,5 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE,
     slot, partitions = F.col(place)["slot"], shuffle_partitions(docs)
     (last_slot,) = places.agg(F.coalesce(F.max(slot), F.lit(0))).first()
     placed = docs.join(narrow_side(places, num_places), F.struct(DOC_ID, SOURCE) == F.col(key)).drop(key)
-    in_order = placed.repartitionById(partitions, _floor_div(slot * partitions, last_slot + 1).cast("int"))
+    in_order = placed.repartitionById(partitions, floor_div(slot * partitions, last_slot + 1).cast("int"))
     return in_order.sortWithinPartitions(place).drop(place)

@@ -3,7 +3,7 @@ from fractions import Fraction
 
 import pytest
 
-from snapdelta.llm import mixing, queries
+from snapdelta.llm import queries
 from snapdelta.llm.mixing import capped_weights, mix_sources, schedule_mixture
 from tests.llm.corpora import documents, odd_texts
 from tests.support import bag
@@ -61,11 +61,23 @@ def test_odd_rows_get_one_place_per_id_and_source(spark):
     assert bag(mix_sources(docs, capped_weights(docs))) == bag(docs)
 
 
-def test_capped_weights_cut_a_hot_source_and_pool_tiny_ones(spark, monkeypatch):
-    docs = sourced(spark, {"hot": 600, "a": 100, "b": 60, **{f"tiny{number}": 1 for number in range(40)}})
-    assert capped_weights(docs) == {"hot": 50, "a": 25, "b": 15, None: 10}
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 80)
-    assert capped_weights(docs) == {"hot": 10, "a": 5, "b": 3, None: 2}
+def selected_in_fair_order(docs):
+    """The number of selected documents by source, once their slots are found to go to the earliest deadline."""
+    rows = schedule_mixture(docs, capped_weights(docs)).collect()
+    assert len(rows) == docs.count() and all(row.release <= row.slot < row.deadline for row in rows)
+    chosen = [row for row in rows if row.selected]
+    blocks = Counter(source for source, _ in {(row.source, row.block) for row in chosen})
+    weights = dict(sorted(blocks.items(), key=lambda item: (-item[1], item[0] or "")))
+    assert {(row.slot, row.source) for row in chosen} == set(enumerate(earliest_deadline_first(weights, blocks)))
+    shares = {name: weight / blocks.total() for name, weight in weights.items()}
+    assert {row.source: row.target_share for row in rows} == shares
+    return Counter(row.source for row in chosen)
+
+
+def test_capped_weights_cut_a_hot_source_and_keep_a_long_tail(spark, without_broadcasts):
+    tail = {None: 2, **{f"tiny{number}": 3 for number in range(200)}}
+    # 1,212 documents in 202 sources make an average of six.
+    assert selected_in_fair_order(sourced(spark, {"hot": 610, **tail})) == {"hot": 6, **tail}
 
 
 def test_empty_table(spark):

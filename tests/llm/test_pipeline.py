@@ -37,8 +37,9 @@ def test_every_stage_takes_effect_and_keeps_whole_rows(spark, tmp_path):
 
     assert [gone[name] for name in ("quality_rules", "exact_dedup", "simhash_near_dedup")] == [{901}, {100}, {904}]
     sizes = Counter(row.source for row in docs.collect())
-    # An average source has seven blocks of four, and the hot one also opens the period in which the others run out.
-    assert all(key % 2 for key in gone["source_mixing"]) and (sizes["small2"], sizes["hot"]) == (20, 32)
+    # The hot source is cut to the average size, rounded up to a whole document.
+    assert sizes["hot"] == -(-before.count() // before.select("source").distinct().count())
+    assert all(key % 2 for key in gone["source_mixing"]) and (sizes["small2"], sizes["hot"]) == (20, 25)
     assert corpus_pipeline.encode_documents(spark, docs, str(tmp_path)).where("lossless").count() == docs.count()
 
 
