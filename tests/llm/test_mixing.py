@@ -1,5 +1,6 @@
 from collections import Counter
 from fractions import Fraction
+from random import Random
 
 import pytest
 
@@ -80,6 +81,20 @@ def test_capped_weights_cut_a_hot_source_and_keep_a_long_tail(spark, without_bro
     assert selected_in_fair_order(sourced(spark, {"hot": 610, **tail})) == {"hot": 6, **tail}
 
 
+def test_sources_below_the_average_stay_whole_in_a_large_corpus(spark):
+    sizes = {"hot": 40_000, "a": 9_999, "b": 9_001, "c": 9_002, "d": 7_013, "e": 4_954, "f": 16, "g": 15}
+    assert selected_in_fair_order(sourced(spark, sizes)) == {**sizes, "hot": 10_000}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_short_spans_give_the_same_schedule_as_one_pass(spark, monkeypatch, seed):
+    monkeypatch.setattr("snapdelta.llm.timetable.MIN_SPAN", 1)
+    random = Random(seed)
+    weights = {f"source{number:02}": random.choice([1, 2, 3, 7, random.randint(1, 200)]) for number in range(25)}
+    rows = schedule_mixture(sourced(spark, weights), weights, block_size=1).collect()
+    assert sorted((row.slot, row.source) for row in rows) == list(enumerate(earliest_deadline_first(weights, weights)))
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert mix_sources(docs, capped_weights(docs)).collect() == []
