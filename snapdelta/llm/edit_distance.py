@@ -48,4 +48,10 @@ def within_distance(left: str, right: str, limit: int) -> bool:
     """Whether the distance is at most `limit`. It is computed in full only if a quick alignment does not prove it."""
     if abs(len(left) - len(right)) > limit:
         return False
-    return _aligned_within(left, right, limit) or edit_distance(left, right) <= limit
+    if _aligned_within(left, right, limit):
+        return True
+    # Cutting equally much off both ends never raises the distance, so the heads alone rule out most unlike pairs.
+    cut = min(len(left), len(right)) - 2 * limit
+    if cut > 0 and edit_distance(left[:-cut], right[:-cut]) > limit:
+        return False
+    return edit_distance(left, right) <= limit

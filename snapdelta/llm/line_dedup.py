@@ -2,8 +2,9 @@
 
 Equal normalised lines become one node. Its 256-bit SimHash is cut into 8 blocks, and nodes that share a block
 are candidates: by the pigeonhole principle all that differ in up to 7 bits, and all whose differences miss a
-block. Candidates link if their edit similarity is high enough. Lines travel as fingerprints; only the candidates'
-texts are fetched.
+block. One changed word often touches every block, so nodes that share a passage key are candidates too: all whose
+edits lie within one third of the shorter line, and most whose edits are scattered. Candidates link if their edit
+similarity is high enough. Only short lines travel whole; of the others, only the candidates' texts are fetched.
 """
 
 from collections.abc import Callable
@@ -21,6 +22,7 @@ from snapdelta.llm.batches import bounds_of, nested, over_texts, owners
 from snapdelta.llm.components import COMPONENT, NODE, OTHER
 from snapdelta.llm.documents import DOC_ID, TEXT, narrow_side, row_key
 from snapdelta.llm.edit_distance import within_distance
+from snapdelta.llm.line_passages import passage_keys
 from snapdelta.llm.line_sketches import FINGERPRINT_BITS, LineHasher, normalised_lines
 from snapdelta.llm.linking import SKETCH, link_similar
 from snapdelta.operators.skew import Measure, look_up, with_group_totals
@@ -29,22 +31,31 @@ from snapdelta.scratch import pin, pin_and_count, staged
 _WORDS = tuple(f"bits_{index}" for index in range(FINGERPRINT_BITS // 64))
 # Lines count as equal if a 64-bit digest and 64 bits of their fingerprints agree.
 _IDENTITY = ("digest", _WORDS[0])
-_LINE_FIELDS = {"line": "int", "length": "int", "digest": "bigint", **dict.fromkeys(_WORDS, "bigint")}
+_LINE_FIELDS = {
+    "line": "int",
+    "length": "int",
+    "digest": "bigint",
+    **dict.fromkeys(_WORDS, "bigint"),
+    "passages": "array<bigint>",
+    "short_text": "string",
+}
+# Lines up to this length often share a passage by chance. They carry their text, to be told apart without a fetch.
+_SHORT_LENGTH = 80
 _KEY = "key"
 _FIRST = "first"
 
 
 class LineSimilarity(NamedTuple):
-    """Lines link if `1 - edit distance / longer length` reaches `min_percent`, within `max_bits` fingerprint bits."""
+    """Lines link if `1 - edit distance / longer length` reaches `min_percent`."""
 
     min_percent: int = 80
-    max_bits: int = 64
 
     def may_hold(self, left: Column, right: Column) -> Column:
-        """What the sketches of two lines can tell."""
-        differing = sum(F.bit_count(left[word].bitwiseXOR(right[word])) for word in _WORDS)
+        """What the sketches of two lines can tell. It never rules out a similar pair."""
         lengths = [left["length"].cast("bigint"), right["length"].cast("bigint")]
-        return (differing <= self.max_bits) & (100 * F.least(*lengths) >= self.min_percent * F.greatest(*lengths))
+        limit = F.floor(F.greatest(*lengths) * (100 - self.min_percent) / 100).cast("int")
+        distance = F.call_function("levenshtein", left["short_text"], right["short_text"], limit)
+        return (F.abs(lengths[0] - lengths[1]) <= limit) & F.coalesce(distance >= 0, F.lit(True))
 
     def holds(self, lefts: pa.Array, rights: pa.Array) -> pa.Array:
         """The verdict on pairs of lines as they stand in their texts."""
@@ -55,30 +66,35 @@ class LineSimilarity(NamedTuple):
         return pa.array(verdicts, pa.bool_())
 
 
-def _sketch_lines(hasher: LineHasher, texts: list[bytes]) -> list:
+def _sketch_lines(hasher: LineHasher, min_percent: int, texts: list[bytes]) -> list:
     split = [normalised_lines(text) for text in texts]
     bounds = bounds_of([len(lines) for lines in split])
     filled = np.flatnonzero([bool(line) for lines in split for line in lines])
     lines = [line for lines in split for line in lines if line]
+    decoded = [line.decode() for line in lines]
     columns = [
         (filled - bounds[owners(bounds)[filled]]).astype(np.int32),
         pc.utf8_length(pa.array(lines, pa.string())),
         np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64).view(np.int64),
         *np.ascontiguousarray(hasher(lines).T),
+        passage_keys(decoded, min_percent),
+        pa.array([line if len(line) <= _SHORT_LENGTH else None for line in decoded], pa.string()),
     ]
     return [nested(np.searchsorted(filled, bounds), pa.StructArray.from_arrays(columns, list(_LINE_FIELDS)))]
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
+def _occurrences(docs: DataFrame, min_percent: int) -> DataFrame:
     """One row for each line that is not empty once normalised: its document's `key`, its number and its sketch."""
     fields = ", ".join(f"{name}: {kind}" for name, kind in _LINE_FIELDS.items())
-    sketched = over_texts(F.col(TEXT), lambda: partial(_sketch_lines, LineHasher()), f"lines array<struct<{fields}>>")
+    sketched = over_texts(
+        F.col(TEXT), lambda: partial(_sketch_lines, LineHasher(), min_percent), f"lines array<struct<{fields}>>"
+    )
     return docs.select(_KEY, sketched["lines"].alias("lines")).select(_KEY, F.inline("lines"))
 
 
 def _distinct_lines(occurrences: DataFrame) -> DataFrame:
     """One numbered `node` for each distinct line, with its sketch, its `first` place and its number of `copies`."""
-    sketch = [F.min(name).alias(name) for name in ("length", *_WORDS[1:])]
+    sketch = [F.first(name).alias(name) for name in ("length", *_WORDS[1:], "passages", "short_text")]
     lines = occurrences.groupBy(*_IDENTITY).agg(*sketch, F.min(_place()).alias(_FIRST), F.count("*").alias("copies"))
     return lines.withColumn(NODE, F.monotonically_increasing_id())
 
@@ -88,8 +104,8 @@ def _place() -> Column:
 
 
 def _blocks() -> Column:
-    """The 32-bit blocks of a sketch's fingerprint, each tagged with its position."""
-    halves = [F.shiftright(F.col(SKETCH)[word], shift).bitwiseAND(0xFFFFFFFF) for word in _WORDS for shift in (0, 32)]
+    """The 32-bit blocks of a line's fingerprint, each tagged with its position."""
+    halves = [F.shiftright(word, shift).bitwiseAND(0xFFFFFFFF) for word in _WORDS for shift in (0, 32)]
     return F.array(*[half + (position << 32) for position, half in enumerate(halves)])
 
 
@@ -120,10 +136,13 @@ def _with_lines(use: Callable[[Column], Column]) -> Column:
 
 def _surplus_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each document `key` that loses any, the sorted numbers of its `removed_lines`."""
-    with staged(_occurrences(docs)) as occurrences, staged(_distinct_lines(occurrences)) as lines:
-        nodes = lines.select(NODE, F.struct("length", *_WORDS).alias(SKETCH))
+    with (
+        staged(_occurrences(docs, similarity.min_percent)) as occurrences,
+        staged(_distinct_lines(occurrences)) as lines,
+    ):
+        nodes = lines.select(NODE, *_WORDS, "passages", F.struct("length", "short_text").alias(SKETCH))
         components = link_similar(
-            nodes, _blocks(), similarity.may_hold, partial(_similar_pairs, docs, lines, similarity)
+            nodes, F.concat(_blocks(), "passages"), similarity.may_hold, partial(_similar_pairs, docs, lines, similarity)
         )
         grouped, num_grouped = pin_and_count(
             lines.join(narrow_side(*components), NODE, "left")

@@ -1,3 +1,4 @@
+from collections import defaultdict
 from itertools import combinations
 from random import Random
 
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from snapdelta.llm import queries
 from snapdelta.llm.edit_distance import edit_distance, within_distance
 from snapdelta.llm.line_dedup import drop_similar_lines
+from snapdelta.llm.line_passages import passage_keys
 from snapdelta.llm.line_sketches import LineHasher, normalised_lines
 from tests.llm.corpora import documents, least_connected, odd_texts, prose, retouched
 from tests.support import bag, tuples
@@ -37,7 +39,16 @@ def similar(left, right):
     return 5 * edit_distance(left, right) <= max(len(left), len(right))
 
 
-def brute_force(rows):
+def keyed_pairs(lines):
+    """All pairs of lines that share a block of their fingerprints or a passage key."""
+    buckets = defaultdict(list)
+    for line, blocks, keys in zip(lines, LineHasher()(lines), passage_keys([line.decode() for line in lines], 80)):
+        for bucket in [*enumerate(blocks.view(np.uint32)), *keys.as_py()]:
+            buckets[bucket].append(line)
+    return {pair for members in buckets.values() for pair in combinations(members, 2)}
+
+
+def brute_force(rows, compared=keyed_pairs):
     """(doc_id, text, n_lines, n_removed) of rows whose ids decide which line is first."""
     first = {}
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0)):
@@ -45,7 +56,7 @@ def brute_force(rows):
             first.setdefault(line, (doc_id, text, number))
     lines = [line for line in first if line]
     order = {line: number for number, line in enumerate(lines)}
-    links = ((order[left], order[right]) for left, right in candidate_pairs(lines) if similar(left, right))
+    links = ((order[left], order[right]) for left, right in compared(lines) if similar(left, right))
     keepers = {first[lines[root]] for root in least_connected(order.values(), links).values()}
     for doc_id, text in rows:
         pairs = list(zip(text.split("\n"), normalised_lines(text.encode()))) if text is not None else []
@@ -81,6 +92,26 @@ def test_lines_with_a_slip_are_candidates_and_unrelated_ones_are_not(num_words,
     assert found <= set(zip(originals, slipped)) and len(found) >= recall * len(originals)
 
 
+@given(st.text("abcdé😀", min_size=5, max_size=150), st.data())
+@settings(max_examples=300, deadline=None, database=None)
+def test_edits_within_a_third_of_a_line_leave_a_shared_key(line, data):
+    cut = data.draw(st.integers(0, len(line) // 3))
+    start = data.draw(st.integers(0, len(line) - cut))
+    edited = line[:start] + "x" * (cut + data.draw(st.integers(0, len(line) // 4))) + line[start + cut :]
+    own, other = (passage_keys(batch, 80)[-1].as_py() for batch in ([line], ["y" * len(line), edited]))
+    assert set(own) & set(other)
+
+
+def test_lines_a_word_apart_link_as_among_all_pairs(spark):
+    random = Random(0)
+    lines = [prose(random, size, size) for size in (1, 2, 3, 5, 9, 18, 36) for _ in range(16)]
+    shortened = [line.replace(f" {random.choice(line.split())} ", " ", 1) for line in lines[::2]]
+    rows = list(enumerate([*lines, *shortened, *(retouched(random, line, 1) for line in lines[1::2])]))
+    expected = list(brute_force(rows, lambda lines: combinations(lines, 2)))
+    assert sum(removed for *_, removed in expected) > len(lines) / 3
+    assert cleaned(spark, rows) == bag(expected)
+
+
 def test_first_occurrence_stays(spark):
     rows = [(2, "Sign in!\nOwn line\n\n---\nown   LINE."), (1, "sign in\n\n---"), (3, "SIGN IN"), (4, None)]
     assert sorted(tuples(drop_similar_lines(documents(spark, rows)))) == [
