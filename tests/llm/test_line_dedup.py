@@ -1,14 +1,17 @@
 from collections import defaultdict
 from itertools import combinations
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter, GroupedData
 
-from snapdelta.llm import queries
-from snapdelta.llm.edit_distance import edit_distance, within_distance
+from snapdelta.llm import line_dedup, queries
+from snapdelta.llm.edit_distance import each_within_distance, edit_distance, edit_distances, within_distance
 from snapdelta.llm.line_dedup import drop_similar_lines
 from snapdelta.llm.line_passages import passage_keys
 from snapdelta.llm.line_sketches import LineHasher, normalised_lines
@@ -77,6 +80,15 @@ def test_edit_distance_equals_the_full_table(left, right, shared):
     assert within_distance(left, right, distance) and not within_distance(left, right, distance - 1)
 
 
+@given(st.text("ab é😀", max_size=40), st.lists(st.text("ab é😀", max_size=40), max_size=6), st.integers(0, 20))
+@settings(max_examples=200, deadline=None, database=None)
+def test_distances_to_several_lines_at_once_equal_the_full_tables(text, others, limit):
+    others += [text[1:], text + "ab"]
+    distances = [table_distance(text, other) for other in others]
+    assert edit_distances(text, others) == distances
+    assert each_within_distance(text, others, [limit] * len(others)) == [distance <= limit for distance in distances]
+
+
 def test_fingerprints_do_not_depend_on_the_batch():
     random = Random(0)
     lines = [prose(random, random.randint(1, 9)).encode() for _ in range(1100)]
@@ -140,6 +152,30 @@ def test_odd_texts_families_chains_and_floods(spark, without_broadcasts):
     assert cleaned(spark, rows) == bag(brute_force(rows))
 
 
+def test_keys_are_stored_once_and_lines_do_not_travel_once_per_pair(spark, monkeypatch):
+    random = Random(0)
+    quote = prose(random, 10, 10)
+    lines = [f"{quote} {prose(random, 40, 40)}" for _ in range(60)]
+    rows = list(enumerate([*lines, *(retouched(random, line, 1) for line in lines[:10])]))
+    parquet, cogroup, key_tables, sent = DataFrameWriter.parquet, GroupedData.cogroup, [], []
+
+    def note_keys(writer, path):
+        key_tables.extend([Path(urlparse(path).path)] * ("passages" in writer._df.columns))
+        parquet(writer, path)
+
+    def count_sides(pairs, texts):
+        assert not any(table.exists() for table in key_tables)
+        sent.append((pairs._df.count(), texts._df.count()))
+        return cogroup(pairs, texts)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_keys)
+    monkeypatch.setattr(GroupedData, "cogroup", count_sides)
+    monkeypatch.setattr(line_dedup, "_BATCH_LENGTH", 400_000)
+    assert cleaned(spark, rows) == bag(brute_force(rows))
+    num_pairs, num_texts = max(sent)
+    assert len(key_tables) == 1 and num_pairs > 1000 and num_texts < num_pairs / 4
+
+
 def test_tables_without_lines(spark):
     assert cleaned(spark, []) == bag([])
     assert cleaned(spark, [(1, "")]) == bag([(1, "", 1, 0)])
