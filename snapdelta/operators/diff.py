@@ -1,8 +1,8 @@
 """Differences between two versions of a table.
 
 Rows compare on all their columns, with null equal to null and NaN equal to NaN. Both versions go through
-one grouping, where two set subtractions would shuffle each version twice. Copies of a row collapse on the
-map side, so no number of them can overload a task.
+one grouping, where two set subtractions would shuffle each version twice. Its tasks are of bounded size,
+however large the versions are and however many copies a row has.
 """
 
 from collections.abc import Sequence
@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 from snapdelta.columns import ACTION, ADDITION, DELETION, SUPERKEY
 from snapdelta.errors import SchemaMismatchError
 from snapdelta.functions.hashing import ROW_FINGERPRINT, row_fingerprint
-from snapdelta.functions.names import quoted
+from snapdelta.operators.grouping import group_rows
 from snapdelta.operators.projection import with_superkey
+from snapdelta.operators.skew import Measure
 
 OLD_COPIES = "old_copies"
 NEW_COPIES = "new_copies"
@@ -60,11 +61,8 @@ def count_copies(**sides: DataFrame) -> DataFrame:
     marked = [
         rows.withColumns({name: F.lit(int(name == side)) for name in sides}) for side, rows in sides.items()
     ]
-    return (
-        reduce(DataFrame.unionByName, marked)
-        .groupBy(*map(quoted, first.columns))
-        .agg(*[F.sum(name).alias(name) for name in sides])
-    )
+    copies = {name: Measure(F.sum, F.col(name)) for name in sides}
+    return group_rows(reduce(DataFrame.unionByName, marked), first.columns, **copies)
 
 
 def diff(old: DataFrame, new: DataFrame) -> DataFrame:
