@@ -12,40 +12,61 @@ from pyspark.sql import functions as F
 
 from snapdelta.functions.hashing import row_hash
 from snapdelta.functions.names import quoted
-from snapdelta.operators.skew import fits_broadcast
+from snapdelta.operators.grouping import distinct_rows
+from snapdelta.scratch import pin, staged
 
 ROWS_PER_BLOCK = 32
+# The sieve is broadcast. Once it has this many blocks, it lets more rows through instead of growing.
+MAX_SIEVE_BLOCKS = 500_000
 
 _WORDS = tuple(f"word_{index}" for index in range(8))
 
 
-def _hashed(rows: DataFrame, num_blocks: int) -> DataFrame:
+def _hashed(rows: DataFrame) -> DataFrame:
     columns = sorted(rows.columns)
-    return rows.withColumns({"block": F.pmod(row_hash(columns, 0), F.lit(num_blocks)), "_bits": row_hash(columns, 1)})
+    return rows.withColumns({"_place": row_hash(columns, 0), "_bits": row_hash(columns, 1)})
+
+
+def _with_block(hashed: DataFrame, num_blocks: int) -> DataFrame:
+    return hashed.withColumn("block", F.pmod("_place", F.lit(num_blocks)))
 
 
 def _bit_for_word(index: int) -> Column:
     return F.expr(f"shiftleft(1L, cast(shiftright(_bits, {6 * index}) & 63 as int))")
 
 
+def _blocks_of(hashed: DataFrame, num_blocks: int) -> DataFrame:
+    words = [F.bit_or(_bit_for_word(index)).alias(word) for index, word in enumerate(_WORDS)]
+    return _with_block(hashed, num_blocks).groupBy("block").agg(*words)
+
+
+def _probed(hashed: DataFrame, blocks: DataFrame, num_blocks: int) -> DataFrame:
+    """Add whether the filter has `_found` each row."""
+    all_set = reduce(and_, [F.col(word).bitwiseAND(_bit_for_word(index)) != 0 for index, word in enumerate(_WORDS)])
+    looked_up = _with_block(hashed, num_blocks).join(blocks, "block", "left")
+    return looked_up.withColumn("_found", F.coalesce(all_set, F.lit(False)))
+
+
 def build_filter(rows: DataFrame) -> DataFrame:
     """Summarise rows as a table of blocks, each with its number, its words and the filter's `num_blocks`."""
     num_blocks = rows.count() // ROWS_PER_BLOCK + 1
-    words = [F.bit_or(_bit_for_word(index)).alias(word) for index, word in enumerate(_WORDS)]
-    blocks = _hashed(rows, num_blocks).groupBy("block").agg(*words)
-    return blocks.withColumn("num_blocks", F.lit(num_blocks).cast("bigint"))
+    return _blocks_of(_hashed(rows), num_blocks).withColumn("num_blocks", F.lit(num_blocks).cast("bigint"))
 
 
 def certainly_absent(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The distinct rows that the summarised version certainly lacks."""
+    """The distinct rows that the summarised version certainly lacks.
+
+    At first only the rows' hashes travel to the blocks. Those that are missing there make a small filter of their
+    own, the sieve, and only the rows that pass it are shuffled whole, to be looked up for good.
+    """
     (num_blocks,) = blocks.select("num_blocks").first() or (1,)
-    all_set = reduce(and_, [F.col(word).bitwiseAND(_bit_for_word(index)) != 0 for index, word in enumerate(_WORDS)])
+    columns = [quoted(name) for name in rows.columns]
 
-    def absent(probes: DataFrame, summary: DataFrame) -> DataFrame:
-        looked_up = _hashed(probes, num_blocks).join(summary, "block", "left")
-        return looked_up.where(~F.coalesce(all_set, F.lit(False))).select(*map(quoted, rows.columns))
+    def absent(hashed: DataFrame) -> DataFrame:
+        return _probed(hashed, blocks.hint("shuffle_hash"), num_blocks).where("NOT _found")
 
-    if fits_broadcast(num_blocks):
-        return absent(rows, F.broadcast(blocks)).distinct()
-    # All copies of a row would meet at its block, so they are removed before the join shuffles them.
-    return absent(rows.distinct(), blocks)
+    with staged(absent(_hashed(rows)).select("_place", "_bits")) as missing:
+        sieve_blocks = min(missing.count() // ROWS_PER_BLOCK + 1, MAX_SIEVE_BLOCKS)
+        sieve = pin(_blocks_of(missing, sieve_blocks))
+    likely = _probed(_hashed(rows), F.broadcast(sieve), sieve_blocks).where("_found").select(*columns)
+    return absent(_hashed(distinct_rows(likely))).select(*columns)

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from snapdelta.operators import diff, grouping
+from snapdelta.operators import bloom, diff, grouping, skew
 from tests.support import bag, physical_plan
 
 V1, V2 = "20200101-000000", "20200201-000000"
@@ -45,3 +45,28 @@ def test_common_texts_are_spread_and_floods_of_copies_collapse_before_the_shuffl
     assert bag(counted) == bag([("same", 0.0, 60_001), *[("same", float(number), 1) for number in range(1, 60_000)]])
     sizes = bag(counted.select(F.spark_partition_id()))
     assert max(sizes.values()) < 1.5 * 60_000 / spark.sparkContext.defaultParallelism
+
+
+def shuffled_bytes(spark, action):
+    """The bytes that Spark writes to shuffles during an action."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
+def test_known_rows_are_not_shuffled_to_a_large_filter(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    filler = F.concat(*[F.sha2(F.concat("value", F.lit(f"/{part}")), 512) for part in range(4)])
+    old, new = (readings(spark, count).withColumn("note", filler) for count in (5000, 5100))
+    blocks, found = bloom.build_filter(old).checkpoint(), []
+    moved = shuffled_bytes(spark, lambda: found.append(bag(bloom.certainly_absent(new, blocks))))
+    assert 0 < moved < 5100 * 512 / 4 and 98 <= found[0].total() <= 100
+
+    monkeypatch.setattr(bloom, "MAX_SIEVE_BLOCKS", 1)
+    assert bag(bloom.certainly_absent(new, blocks)) == found[0]
