@@ -70,3 +70,9 @@ def test_known_rows_are_not_shuffled_to_a_large_filter(spark, many_tasks, monkey
 
     monkeypatch.setattr(bloom, "MAX_SIEVE_BLOCKS", 1)
     assert bag(bloom.certainly_absent(new, blocks)) == found[0]
+
+
+def test_a_diff_holds_no_whole_split(spark):
+    result = diff.diff(readings(spark, 300), readings(spark, 300, 1))
+    assert not holds_a_whole_split(physical_plan(result))
+    assert bag(result.select("value", "action_code")) == bag([(0.0, 0), (300.0, 1)])
