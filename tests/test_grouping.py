@@ -1,11 +1,14 @@
 """Whole rows are grouped in tasks of bounded size, and are not shuffled where something smaller will do."""
 
 import re
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
+from snapdelta import SchemaChange, TableStore, publish_schema_change, publish_version
 from snapdelta.operators import bloom, diff, grouping, skew
-from tests.support import bag, physical_plan
+from tests.support import bag, month_layout, physical_plan, reading_table
 
 V1, V2 = "20200101-000000", "20200201-000000"
 
@@ -76,3 +79,31 @@ def test_a_diff_holds_no_whole_split(spark):
     result = diff.diff(readings(spark, 300), readings(spark, 300, 1))
     assert not holds_a_whole_split(physical_plan(result))
     assert bag(result.select("value", "action_code")) == bag([(0.0, 0), (300.0, 1)])
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"), reading_table(month_layout()))
+    publish_version(store, readings(spark, 3000), V1)
+    return store
+
+
+@pytest.fixture
+def pinned_plans(spark, monkeypatch):
+    """The plans of everything that is pinned from now on, as diffs are before they are written."""
+    kind, plans = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def keep_plan(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", keep_plan)
+    return plans
+
+
+def test_a_change_of_schema_holds_no_whole_split(spark, store, pinned_plans):
+    changed = TableStore(spark, str(store.root), replace(store.table, changes=SchemaChange(added={"extra": "int"})))
+    publish_schema_change(changed, readings(spark, 3001).withColumn("extra", F.lit(1)), V2)
+    assert pinned_plans and not any(map(holds_a_whole_split, pinned_plans))
+    assert bag(changed.read_diff().select("value", "action_code")) == bag([(3000.0, 1)])
