@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from snapdelta.columns import SOURCE
 from snapdelta.errors import StoreError
 from snapdelta.operators.chunks import place_rows
+from snapdelta.operators.grouping import distinct_rows
 from snapdelta.operators.skew import join_on
 from snapdelta.sources.filesystem import RecordLog, StoragePath
 from snapdelta.sources.store import TableStore
@@ -60,5 +61,5 @@ class StoredSummary:
         self._commits.append({"stamp": current.stamp, "folder": folder})
 
     def _summarise(self, rows: DataFrame) -> DataFrame:
-        summary = place_rows(rows.distinct(), self._layout).groupBy(*self._bucket).agg(*self._aggregates)
+        summary = place_rows(distinct_rows(rows), self._layout).groupBy(*self._bucket).agg(*self._aggregates)
         return summary.withColumn(REFRESHED, F.lit(True))

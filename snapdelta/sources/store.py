@@ -33,7 +33,7 @@ from snapdelta.layout import Layout
 from snapdelta.operators.chunks import place_rows
 from snapdelta.operators.skew import fits_broadcast, join_on
 from snapdelta.schema_change import SchemaChange
-from snapdelta.scratch import pin
+from snapdelta.scratch import pin, pin_and_count
 from snapdelta.sources.filesystem import RecordLog, StoragePath
 from snapdelta.sources.readers import literal_path, restore_empty_text, small_table
 from snapdelta.spec import Table
@@ -41,6 +41,7 @@ from snapdelta.spec import Table
 # The name under which a version's rows are filed if they were stored as they came, without a layout.
 AS_DELIVERED = "as_delivered"
 
+_MASK_WORDS = 16
 _ROW_PLACE = {"_file": "_metadata.file_name", "_row": "_metadata.row_index"}
 
 
@@ -157,7 +158,7 @@ class TableStore:
     def read_chunks(self, chunks: DataFrame, layout: Layout, schema: StructType) -> DataFrame:
         """The rows of some rows of a manifest. Only the files that hold them are opened.
 
-        A file that is wanted whole is simply scanned. Just the rows of the others are matched with the manifest.
+        A file that is wanted whole is simply scanned. From the others, a mask of one bit per row picks the chunks.
         """
         files = pin(chunks.groupBy(FILENAME).agg((F.sum(NUM_ROWS) == F.max(FILE_ROWS)).alias("whole")))
         names = files.collect()
@@ -165,7 +166,14 @@ class TableStore:
         if all(whole for _, whole in names):
             return rows
         scattered = chunks.join(files.where("NOT whole").select(FILENAME), FILENAME, "left_semi")
-        return rows.union(self.read_tagged_chunks(scattered, layout, schema, "_tag").drop("_tag"))
+        masks, num_masks = pin_and_count(_row_masks(scattered))
+        # A mask with its file's name is twice as long as a row of keys.
+        masks = F.broadcast(masks) if fits_broadcast(2 * num_masks) else masks.hint("shuffle_hash")
+        stored = self._scan([name for name, whole in names if not whole], schema)
+        in_spans = stored.withColumn("_span", F.expr(f"_row div {64 * _MASK_WORDS}"))
+        is_listed = f"getbit(_mask[int(_row div 64 % {_MASK_WORDS})], int(_row % 64)) = 1"
+        listed = join_on(in_spans, masks, ["_file", SOURCE, "_span"]).where(is_listed)
+        return rows.union(listed.select(*map(quoted, schema.names)))
 
     def read_tagged_chunks(self, chunks: DataFrame, layout: Layout, schema: StructType, name: str = TAG) -> DataFrame:
         """The same rows, each with the tag of its chunk in front, in the column `name`."""
@@ -260,3 +268,18 @@ class TableStore:
         if not scans:
             return small_table(self.spark, [], schema).withColumns({"_file": F.lit(""), "_row": F.lit(0)})
         return restore_empty_text(reduce(DataFrame.union, scans), [SOURCE])
+
+
+def _row_masks(chunks: DataFrame) -> DataFrame:
+    """For each `_span` of consecutive rows in a file, a `_mask` of 64-bit words that marks the rows of these chunks."""
+    end = f"({ROW_OFFSET} + {NUM_ROWS})"
+    low, high = f"greatest({ROW_OFFSET} - 64 * _word, 0)", f"least({end} - 64 * _word, 64)"
+    bits = f"shiftleft(-1L, int({low})) & shiftrightunsigned(-1L, int(64 - {high}))"
+    words = [F.expr(f"bit_or(if(_word % {_MASK_WORDS} = {index}, _bits, 0))") for index in range(_MASK_WORDS)]
+    file, span = F.substring_index(FILENAME, "/", -1), F.expr(f"_word div {_MASK_WORDS}")
+    return (
+        chunks.withColumn("_word", F.explode(F.expr(f"sequence({ROW_OFFSET} div 64, ({end} - 1) div 64)")))
+        .withColumn("_bits", F.expr(bits))
+        .groupBy(file.alias("_file"), SOURCE, span.alias("_span"))
+        .agg(F.array(*words).alias("_mask"))
+    )

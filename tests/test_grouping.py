@@ -4,9 +4,10 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from snapdelta import SchemaChange, TableStore, publish_schema_change, publish_version
+from snapdelta import SchemaChange, StoredSummary, TableStore, publish_schema_change, publish_version
 from snapdelta.operators import bloom, diff, grouping, skew
 from tests.support import bag, month_layout, physical_plan, reading_table
 
@@ -107,3 +108,22 @@ def test_a_change_of_schema_holds_no_whole_split(spark, store, pinned_plans):
     publish_schema_change(changed, readings(spark, 3001).withColumn("extra", F.lit(1)), V2)
     assert pinned_plans and not any(map(holds_a_whole_split, pinned_plans))
     assert bag(changed.read_diff().select("value", "action_code")) == bag([(3000.0, 1)])
+
+
+@pytest.mark.parametrize("broadcast_rows", [50, 0])
+def test_many_chunks_are_picked_from_a_file_by_few_masks(spark, tmp_path, many_tasks, monkeypatch, broadcast_rows):
+    layout = month_layout(25)
+    store = TableStore(spark, str(tmp_path / "store"), reading_table(layout))
+    schema = publish_version(store, readings(spark, 3000), V1).schema
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    chunks = store.manifest().where("chunk_seq % 5 > 0")
+    picked = store.read_chunks(chunks, layout, schema)
+    assert ("Exchange hashpartitioning" in physical_plan(picked)) == (broadcast_rows == 0)
+    assert bag(picked) == bag(store.read_tagged_chunks(chunks, layout, schema, "_tag").drop("_tag"))
+
+
+def test_a_summary_holds_no_whole_split(store, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: plans.append(physical_plan(writer._df)))
+    StoredSummary(store, str(tmp_path / "summary"), [F.count("*").alias("num_rows")]).refresh()
+    assert plans and not any(map(holds_a_whole_split, plans))
