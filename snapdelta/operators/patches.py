@@ -15,6 +15,7 @@ from snapdelta.functions.hashing import ROW_FINGERPRINT, row_fingerprint
 from snapdelta.functions.names import quoted
 from snapdelta.functions.stamps import number_to_stamp, stamp_to_number
 from snapdelta.operators.diff import abridged, require_same_schema
+from snapdelta.operators.grouping import distinct_rows, group_rows
 from snapdelta.operators.ordering import with_preceding
 from snapdelta.operators.skew import Measure, with_group_totals
 
@@ -29,11 +30,12 @@ def _overlay(patches: DataFrame, columns: Sequence[str], **versions: DataFrame)
     for flag, rows in versions.items():
         require_same_schema(rows.schema, patches.select(*row).schema)
         marked = marked.unionByName(rows.withColumn(flag, F.lit(True)), allowMissingColumns=True)
-    last_turn = F.max("_turn")
-    return marked.groupBy(*row).agg(
+    last_turn, greatest = F.col("_turn"), {name: Measure(F.max, F.col(name)) for name in ("_turn", *versions)}
+    return group_rows(marked, columns, **greatest).select(
+        *row,
         (last_turn % 2).cast("int").alias(ACTION),
         number_to_stamp(F.shiftright(last_turn, 1)).alias(VERSION),
-        *[F.max(flag).isNotNull().alias(flag) for flag in versions],
+        *[F.col(flag).isNotNull().alias(flag) for flag in versions],
     )
 
 
@@ -70,7 +72,8 @@ def _patched_rows_in(base: DataFrame, patches: DataFrame) -> DataFrame:
     """The fingerprints of those rows of the base that some patch is about, once each."""
     patched = patches.select(*map(quoted, base.columns))
     require_same_schema(base.schema, patched.schema)
-    return abridged(base, []).distinct().join(abridged(patched, []).distinct(), list(ROW_FINGERPRINT), "left_semi")
+    in_base, in_patches = (distinct_rows(abridged(rows, [])) for rows in (base, patched))
+    return in_base.join(in_patches, list(ROW_FINGERPRINT), "left_semi")
 
 
 def misfit_patches(base: DataFrame, patches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from snapdelta import SchemaChange, StoredSummary, TableStore, publish_schema_change, publish_version
-from snapdelta.operators import bloom, diff, grouping, skew
+from snapdelta.operators import bloom, diff, grouping, patches, skew
 from tests.support import bag, month_layout, physical_plan, reading_table
 
 V1, V2 = "20200101-000000", "20200201-000000"
@@ -127,3 +127,10 @@ def test_a_summary_holds_no_whole_split(store, tmp_path, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: plans.append(physical_plan(writer._df)))
     StoredSummary(store, str(tmp_path / "summary"), [F.count("*").alias("num_rows")]).refresh()
     assert plans and not any(map(holds_a_whole_split, plans))
+
+
+def test_patching_holds_no_whole_split(spark):
+    chain = readings(spark, 298, 2).withColumns({"version_ts": F.lit(V2), "action_code": F.lit(0)})
+    result = patches.apply_chain(readings(spark, 300), chain)
+    assert not holds_a_whole_split(physical_plan(result))
+    assert bag(result.select("value", "patched_in")) == bag([(0.0, None), (1.0, None)])
