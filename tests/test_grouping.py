@@ -134,3 +134,9 @@ def test_patching_holds_no_whole_split(spark):
     result = patches.apply_chain(readings(spark, 300), chain)
     assert not holds_a_whole_split(physical_plan(result))
     assert bag(result.select("value", "patched_in")) == bag([(0.0, None), (1.0, None)])
+
+
+def test_additions_hold_no_whole_split(spark):
+    result = diff.additions(readings(spark, 300), readings(spark, 300, 1))
+    assert not holds_a_whole_split(physical_plan(result))
+    assert bag(result) == bag(readings(spark, 1, 300))
