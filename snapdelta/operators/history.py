@@ -15,6 +15,8 @@ from snapdelta.columns import VERSION
 from snapdelta.functions.names import quoted
 from snapdelta.functions.stamps import stamp_at
 from snapdelta.operators.diff import action_code
+from snapdelta.operators.grouping import group_rows
+from snapdelta.operators.skew import Measure
 from snapdelta.session import collect_metadata
 
 IS_PRESENT = "is_present"
@@ -71,11 +73,13 @@ def _numbered(rows: DataFrame, stamps: Sequence[str]) -> DataFrame:
 
 def _with_version_bits(rows: DataFrame, stamps: Sequence[str]) -> DataFrame:
     """Every distinct row with `_bits`, in which the numbers of the versions that hold it are set."""
-    words = [
-        F.expr(f"bit_or(if(_number div {_WORD_BITS} = {index}, shiftleft(1L, _number % {_WORD_BITS}), 0))")
+    own_bit = f"shiftleft(1L, _number % {_WORD_BITS})"
+    words = {
+        f"_bits_{index}": Measure(F.bit_or, F.expr(f"if(_number div {_WORD_BITS} = {index}, {own_bit}, 0)"))
         for index in _words(stamps)
-    ]
-    return _numbered(rows, stamps).groupBy(*_value_columns(rows)).agg(F.array(*words).alias("_bits"))
+    }
+    grouped = group_rows(_numbered(rows, stamps), [name for name in rows.columns if name != VERSION], **words)
+    return grouped.select(*_value_columns(rows), F.array(*words).alias("_bits"))
 
 
 def transitions(rows: DataFrame, stamps: Sequence[str], changes_only: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from snapdelta import SchemaChange, StoredSummary, TableStore, publish_schema_change, publish_version
-from snapdelta.operators import bloom, diff, grouping, patches, skew
+from snapdelta.operators import bloom, diff, grouping, history, patches, skew
 from tests.support import bag, month_layout, physical_plan, reading_table
 
 V1, V2 = "20200101-000000", "20200201-000000"
@@ -140,3 +140,11 @@ def test_additions_hold_no_whole_split(spark):
     result = diff.additions(readings(spark, 300), readings(spark, 300, 1))
     assert not holds_a_whole_split(physical_plan(result))
     assert bag(result) == bag(readings(spark, 1, 300))
+
+
+def test_a_change_feed_holds_no_whole_split(spark):
+    old = readings(spark, 300).withColumn("version_ts", F.lit(V1))
+    new = readings(spark, 300, 1).withColumn("version_ts", F.lit(V2))
+    result = history.change_feed(old.union(new), [V1, V2])
+    assert not holds_a_whole_split(physical_plan(result))
+    assert bag(result.select("version_ts", "value", "action_code")) == bag([(V2, 0.0, 0), (V2, 300.0, 1)])
