@@ -148,3 +148,9 @@ def test_a_change_feed_holds_no_whole_split(spark):
     result = history.change_feed(old.union(new), [V1, V2])
     assert not holds_a_whole_split(physical_plan(result))
     assert bag(result.select("version_ts", "value", "action_code")) == bag([(V2, 0.0, 0), (V2, 300.0, 1)])
+
+
+def test_deletions_hold_no_whole_split(spark):
+    result = diff.deletions(readings(spark, 300), readings(spark, 300, 1))
+    assert not holds_a_whole_split(physical_plan(result))
+    assert bag(result) == bag(readings(spark, 1))
