@@ -154,3 +154,9 @@ def test_deletions_hold_no_whole_split(spark):
     result = diff.deletions(readings(spark, 300), readings(spark, 300, 1))
     assert not holds_a_whole_split(physical_plan(result))
     assert bag(result) == bag(readings(spark, 1))
+
+
+def test_counting_copies_holds_no_whole_split(spark):
+    result = diff.count_copies(n_copies=readings(spark, 2).union(readings(spark, 2, 1)).repartition(2))
+    assert not holds_a_whole_split(physical_plan(result))
+    assert bag(result.select("value", "n_copies")) == bag([(0.0, 1), (1.0, 2), (2.0, 1)])
