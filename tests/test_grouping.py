@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snapdelta import SchemaChange, StoredSummary, TableStore, publish_schema_change, publish_version
 from snapdelta.operators import bloom, diff, grouping, history, patches, skew
+from snapdelta.streaming.patch_feed import PatchedMirror
 from tests.support import bag, month_layout, physical_plan, reading_table
 
 V1, V2 = "20200101-000000", "20200201-000000"
@@ -160,3 +161,12 @@ def test_counting_copies_holds_no_whole_split(spark):
     result = diff.count_copies(n_copies=readings(spark, 2).union(readings(spark, 2, 1)).repartition(2))
     assert not holds_a_whole_split(physical_plan(result))
     assert bag(result.select("value", "n_copies")) == bag([(0.0, 1), (1.0, 2), (2.0, 1)])
+
+
+def test_reading_a_mirror_holds_no_whole_split(spark, tmp_path):
+    base = readings(spark, 300)
+    mirror = PatchedMirror(spark, str(tmp_path), base.columns)
+    mirror.start_from(base.union(base))
+    result = mirror.read()
+    assert not holds_a_whole_split(physical_plan(result))
+    assert bag(result.drop("patched_in")) == bag(base)
