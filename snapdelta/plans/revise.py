@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from snapdelta.columns import ACTION, FILE_ROWS, FILENAME, NUM_ROWS, SOURCE, SUPERKEY, VERSION
 from snapdelta.functions.names import quoted
 from snapdelta.layout import Layout
-from snapdelta.operators.chunks import place_rows
+from snapdelta.operators.chunks import place_rows, without_null_keys
 from snapdelta.operators.diff import diff
 from snapdelta.operators.fingerprints import STATUS, compare_buckets
 from snapdelta.operators.manifests import tag_chunks
 from snapdelta.operators.patches import PATCHED_IN, apply_chain, squash_chain
-from snapdelta.operators.skew import join_on, look_up
+from snapdelta.operators.skew import fits_broadcast, join_on, look_up
 from snapdelta.plans import steps
 from snapdelta.plans.publish import conform, unpublished
 from snapdelta.scratch import pin, pin_and_count
@@ -37,6 +37,10 @@ class _Buckets:
         found = look_up(placed, self._buckets, self._names, list(map(quoted, rows.columns)), "left_semi", self._count)
         return found.drop(*self._layout.bucket_names)
 
+    def rows_around(self, rows: DataFrame) -> DataFrame:
+        """The rows of these buckets, or those of all buckets if picking them out would shuffle every row."""
+        return self.rows_in(rows) if fits_broadcast(self._count) else without_null_keys(rows, self._layout.keys)
+
     def chunks_outside(self, manifest: DataFrame) -> DataFrame:
         return join_on(manifest, self._buckets, self._names, "left_anti")
 
@@ -47,8 +51,9 @@ def publish_changed_chunks(
     """Publish a full delivery by writing only its new and changed buckets and reusing all other chunks.
 
     Buckets are compared by fingerprint, so unchanged rows are not written again, and the diff looks at the
-    changed buckets alone. But a file in which the unchanged chunks make up less than `min_live_share` of the rows
-    is given up, and its buckets are written anew. That bounds how much more a reader scans than it gets.
+    changed buckets alone unless they are too many to broadcast. But a file in which the unchanged chunks make up
+    less than `min_live_share` of the rows is given up, and its buckets are written anew. That bounds how much more
+    a reader scans than it gets.
     Returns each layout's `compare_buckets` report; there is none if the stamp is published already.
     """
     if not unpublished(store, [stamp]):
@@ -65,7 +70,7 @@ def publish_changed_chunks(
         return step.complete(lambda _: {stamp: rewrite()})
 
     changed = _Buckets(touched[layouts[0].name], layouts[0])
-    changes = diff(changed.rows_in(current[layouts[0].name]), changed.rows_in(rows))
+    changes = diff(changed.rows_around(current[layouts[0].name]), changed.rows_around(rows))
     steps.commit_versions(store, [follow_current(store, stamp, changes, write)])
     return reports
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snapdelta import SchemaChange, StoredSummary, TableStore, publish_schema_change, publish_version
 from snapdelta.operators import bloom, diff, grouping, history, patches, skew
+from snapdelta.plans.revise import publish_changed_chunks
 from snapdelta.streaming.patch_feed import PatchedMirror
 from tests.support import bag, month_layout, physical_plan, reading_table
 
@@ -170,3 +171,11 @@ def test_reading_a_mirror_holds_no_whole_split(spark, tmp_path):
     result = mirror.read()
     assert not holds_a_whole_split(physical_plan(result))
     assert bag(result.drop("patched_in")) == bag(base)
+
+
+def test_many_changed_buckets_are_compared_in_one_shuffle(spark, store, pinned_plans, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    publish_changed_chunks(store, readings(spark, 3001), V2, min_live_share=0)
+    plan = next(plan for plan in pinned_plans if "old_copies" in plan)
+    assert plan.count("Exchange") == 1 and not holds_a_whole_split(plan)
+    assert bag(store.read_diff().select("value", "action_code")) == bag([(3000.0, 1)])
