@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snapdelta.columns import SUPERKEY
 from snapdelta.layout import Layout
 from snapdelta.operators.chunks import place_rows
+from snapdelta.operators.grouping import distinct_rows
 from snapdelta.operators.projection import with_superkey
 
 
@@ -18,13 +19,10 @@ def preview_buckets(rows: DataFrame, layout: Layout, scope: Sequence[str], size:
     """
     bucket = [*scope, *layout.bucket_names]
     columns = [name for name in rows.columns if name not in scope]
-
-    def smallest(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
-        rank = F.dense_rank().over(Window.partitionBy(*group).orderBy(SUPERKEY))
-        return candidates.withColumn("sample_no", rank).where(F.col("sample_no") <= size)
-
-    # Spark applies a rank limit before the shuffle, but lets all copies of a winning row through. So each input
-    # partition first picks its own winners, and their copies are removed before a bucket meets in one task.
-    keyed = with_superkey(place_rows(rows, layout), columns).withColumn("_origin", F.spark_partition_id())
-    finalists = smallest(keyed, [*bucket, "_origin"]).drop("_origin", "sample_no").distinct()
-    return smallest(finalists, bucket).select(*bucket, "sample_no", *columns)
+    # As bytes, superkeys sort as their digits do and take half the room.
+    keyed = with_superkey(place_rows(rows, layout), columns).withColumn(SUPERKEY, F.unhex(SUPERKEY))
+    # Spark applies a rank limit before a bucket meets in one task, but lets all copies of a winning row through and
+    # sorts each whole partition for it. So copies are removed first, which also leaves partitions of bounded size.
+    rank = F.dense_rank().over(Window.partitionBy(*bucket).orderBy(SUPERKEY))
+    ranked = distinct_rows(keyed).withColumn("sample_no", rank)
+    return ranked.where(F.col("sample_no") <= size).select(*bucket, "sample_no", *columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from snapdelta import SchemaChange, StoredSummary, TableStore, publish_schema_change, publish_version
-from snapdelta.operators import bloom, diff, grouping, history, patches, skew
+from snapdelta.operators import bloom, diff, grouping, history, patches, sampling, skew
 from snapdelta.plans.revise import publish_changed_chunks
 from snapdelta.streaming.patch_feed import PatchedMirror
 from tests.support import bag, month_layout, physical_plan, reading_table
@@ -179,3 +179,11 @@ def test_many_changed_buckets_are_compared_in_one_shuffle(spark, store, pinned_p
     plan = next(plan for plan in pinned_plans if "old_copies" in plan)
     assert plan.count("Exchange") == 1 and not holds_a_whole_split(plan)
     assert bag(store.read_diff().select("value", "action_code")) == bag([(3000.0, 1)])
+
+
+def test_previews_sort_no_whole_split(spark):
+    rows = readings(spark, 300)
+    result = sampling.preview_buckets(rows.union(rows), month_layout(), ["source"], 2)
+    assert not holds_a_whole_split(physical_plan(result))
+    assert re.search("WindowGroupLimit .* Partial", physical_plan(result))
+    assert bag(result.select("sample_no")) == bag([(1,), (2,)] * 4)
