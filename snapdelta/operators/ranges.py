@@ -17,7 +17,7 @@ from snapdelta.functions.geogrid import grid_column, grid_row
 from snapdelta.layout import Layout
 from snapdelta.operators.ordering import with_preceding
 from snapdelta.operators.skew import Measure, fits_broadcast, look_up
-from snapdelta.scratch import pin
+from snapdelta.scratch import pin, pin_and_count
 from snapdelta.session import collect_metadata
 
 REQUEST_ID = "request_id"
@@ -32,6 +32,12 @@ _ABOVE_THE_ROOT = ""
 # Ranges meet the days of a node in periods of this length, so that a short range reads only a few of them.
 _PERIOD_DAYS = 32
 
+# A node with at most this many positions is not opened. A range that cuts it tests them where they lie.
+_LEAF_POSITIONS = 256
+# A node's days are copied once for every so many ranges that visit it.
+_VISITS_PER_COPY = 2_000
+_STOP = (SOURCE, "_node", "_inside")
+
 
 def axis_value(axis: str, value: Column) -> Column:
     """A latitude, longitude or date as a double, dates counting days, so that bounds can be infinite."""
@@ -102,24 +108,32 @@ def chunks_needed(requests: DataFrame, labels: DataFrame, layout: Layout) -> Dat
 def answer_requests(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """Per request: the `num_rows` and `n_positions` that match, and their `first_date` and `last_date`.
 
-    Rows are summarised per day for every node of a tree of map boxes, whose leaves are single positions.
-    Each distinct range then adds up the largest nodes that lie wholly inside it, so its cost follows the
-    length of its outline and not the number of positions within.
+    Positions lie in a tree of map boxes. Each distinct range adds up the daily sums of the largest nodes that lie
+    wholly inside it, and tests the few positions of the leaves that it cuts. So its cost follows the length of its
+    outline and not the number of positions within, and no pair of a range and a position is ever shuffled.
     """
-    days = pin(_position_days(rows))
+    spells = pin(_position_spells(rows))
     valid = satisfiable_requests(requests)
     range_key = [SOURCE, *BOUNDS]
-    covers = _covering_nodes(valid.select(*range_key).distinct(), pin(_node_extents(days)))
+    covers = pin(_covering_nodes(valid.select(*range_key).distinct(), pin(_node_extents(spells))))
+    # Many ranges share the root or a busy place, so those are spread over several copies of its days.
+    num_copies = F.ceil(F.count("*") / _VISITS_PER_COPY).alias("_copies")
+    stops, num_stops = pin_and_count(covers.groupBy(*_STOP).agg(num_copies))
 
     periods = F.sequence(
         _period(F.greatest("min_date", "_extent.min_date")), _period(F.least("max_date", "_extent.max_date"))
     )
+    visits = look_up(covers, stops, _STOP, BOUNDS, "inner", num_stops).select(
+        *_STOP, *BOUNDS, F.pmod(F.xxhash64(*BOUNDS), "_copies").alias("_copy"), F.explode(periods).alias("_period")
+    )
+    copies = _stop_days(spells, stops, num_stops).withColumn("_copy", F.explode(F.expr("sequence(0, _copies - 1)")))
+    is_within = reduce(and_, [F.col(axis).between(F.col(f"min_{axis}"), F.col(f"max_{axis}")) for axis in AXES[:2]])
     # A position counts on its first day within the range, the one whose previous day lies before it.
     is_first_day = F.coalesce(F.col("_previous_day") < F.col("min_date"), F.lit(True))
-    # Many ranges share the root or a busy place, so they are spread over tasks by range.
-    visits = pin(covers.select(*range_key, "_node", F.explode(periods).alias("_period")))
-    answers = (
-        look_up(visits, _node_days(days), [SOURCE, "_node", "_period"], spread_by=BOUNDS, how="inner")
+    answers, num_answers = pin_and_count(
+        visits.join(copies.hint("merge"), [*_STOP, "_period", "_copy"])
+        .where(F.col("_inside") | is_within)
+        .select(*range_key, F.inline("_days"))
         .where(F.col("date").between(F.col("min_date"), F.col("max_date")))
         .groupBy(*range_key)
         .agg(
@@ -129,7 +143,7 @@ def answer_requests(requests: DataFrame, rows: DataFrame) -> DataFrame:
             F.date_from_unix_date(F.max("date")).alias("last_date"),
         )
     )
-    answered = look_up(valid.select(REQUEST_ID, *range_key), answers, range_key, [REQUEST_ID], "inner")
+    answered = look_up(valid.select(REQUEST_ID, *range_key), answers, range_key, [REQUEST_ID], "inner", num_answers)
     return (
         requests.select(REQUEST_ID)
         .join(answered.drop(*range_key), REQUEST_ID, "left")
@@ -141,11 +155,23 @@ def _period(day: Column) -> Column:
     return F.floor(day / _PERIOD_DAYS)
 
 
-def _position_days(rows: DataFrame) -> DataFrame:
-    """Row counts per position and day. The calendar bounds the window that finds the previous day."""
+def _day(positions: Column) -> Column:
+    return F.struct("date", "_previous_day", NUM_ROWS, positions.cast("bigint").alias("_positions"))
+
+
+def _position_spells(rows: DataFrame) -> DataFrame:
+    """Per position and period, its `_days` with their row counts. The calendar bounds the window over them."""
     position = [SOURCE, "latitude", "longitude"]
     days = rows.groupBy(*position, F.unix_date("date").alias("date")).agg(F.count("*").alias(NUM_ROWS))
-    return days.withColumn("_previous_day", F.lag("date").over(Window.partitionBy(*position).orderBy("date")))
+    # Spark would shuffle anew for each grouping by doubles. One shuffle by their hash serves both.
+    return (
+        days.withColumn("_place", F.hash(*position))
+        .repartition("_place")
+        .withColumn("_previous_day", F.lag("date").over(Window.partitionBy("_place", *position).orderBy("date")))
+        .groupBy("_place", *position, _period(F.col("date")).alias("_period"))
+        .agg(F.collect_list(_day(F.lit(1))).alias("_days"))
+        .drop("_place")
+    )
 
 
 def _node(level: int, north: Column, east: Column) -> Column:
@@ -163,10 +189,10 @@ def _with_path(rows: DataFrame) -> DataFrame:
     return in_grid.withColumn("_path", F.array(*boxes, _node(len(boxes), latitude, longitude)))
 
 
-def _node_extents(days: DataFrame) -> DataFrame:
-    """Every node as `_child` of its `_parent`, with its `_level` and `_box`, the tight bounds of the rows below it."""
-    positions = days.groupBy(SOURCE, "latitude", "longitude").agg(
-        F.min("date").alias("_first_day"), F.max("date").alias("_last_day")
+def _node_extents(spells: DataFrame) -> DataFrame:
+    """Every node as `_child` of its `_parent`: its `_level`, whether it `_is_leaf`, and its rows' tight `_box`."""
+    positions = spells.groupBy(SOURCE, "latitude", "longitude").agg(
+        F.min(F.array_min("_days.date")).alias("_first_day"), F.max(F.array_max("_days.date")).alias("_last_day")
     )
     extremes = [
         *[extreme(axis) for axis in ("latitude", "longitude") for extreme in (F.min, F.max)],
@@ -178,40 +204,52 @@ def _node_extents(days: DataFrame) -> DataFrame:
         _with_path(positions)
         .select("*", F.posexplode("_path").alias("_level", "_child"))
         .groupBy(SOURCE, "_level", parent.alias("_parent"), "_child")
-        .agg(F.struct(*[value.alias(name) for value, name in zip(extremes, BOUNDS)]).alias("_box"))
+        .agg(
+            F.struct(*[value.alias(name) for value, name in zip(extremes, BOUNDS)]).alias("_box"),
+            (F.count("*") <= _LEAF_POSITIONS).alias("_is_leaf"),
+        )
     )
 
 
-def _node_days(days: DataFrame) -> DataFrame:
-    """Per node, day and previous day: the rows, and the positions that they come from."""
-    return (
-        _with_path(days)
-        .withColumn("_node", F.explode("_path"))
-        .groupBy(SOURCE, "_node", "date", "_previous_day")
-        .agg(F.sum(NUM_ROWS).alias(NUM_ROWS), F.count("*").alias("_positions"))
-        .withColumn("_period", _period(F.col("date")))
+def _stop_days(spells: DataFrame, stops: DataFrame, num_stops: int) -> DataFrame:
+    """The `_days` of the nodes at which ranges stop: summed for those `_inside` a range, else position by position."""
+    below = _with_path(spells).select(*spells.columns, F.explode("_path").alias("_node"))
+
+    def at_stops(condition: str) -> DataFrame:
+        return look_up(below, stops.where(condition), [SOURCE, "_node"], AXES[:2], "inner", num_stops)
+
+    place = [*_STOP, "_copies", "_period"]
+    sums = (
+        at_stops("_inside")
+        .select(*place, F.inline("_days"))
+        .groupBy(*place, "date", "_previous_day")
+        .agg(F.sum(NUM_ROWS).alias(NUM_ROWS), F.sum("_positions").alias("_positions"))
+        .select(*place, F.array(_day(F.col("_positions"))).alias("_days"))
     )
+    return at_stops("NOT _inside").unionByName(sums, allowMissingColumns=True)
 
 
 def _covering_nodes(ranges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Walk every range down the tree, opening only the nodes that its outline cuts through.
+    """Walk every range down the tree, opening only the nodes that its outline cuts through and that are no leaves.
 
     All ranges meet at the few upper nodes, so those levels are broadcast. The lower ones spread by themselves.
     """
     level_sizes = dict(collect_metadata(nodes.groupBy("_level").count(), _LEVELS, "levels"))
     overlaps = " AND ".join(f"_box.min_{axis} <= max_{axis} AND _box.max_{axis} >= min_{axis}" for axis in AXES)
     is_inside = " AND ".join(f"_box.min_{axis} >= min_{axis} AND _box.max_{axis} <= max_{axis}" for axis in AXES[:2])
-    opens = F.expr(f"{SOURCE} = _source AND _node = _parent AND NOT _inside AND {overlaps}")
+    opens = F.expr(f"{SOURCE} = _source AND _node = _parent AND NOT _stopped AND {overlaps}")
     one_level_down = [
         "coalesce(_child, _node) AS _node",
         "coalesce(_box, _extent) AS _extent",
-        f"_inside OR ({is_inside}) AS _inside",
+        f"if(_stopped, _inside, coalesce({is_inside}, false)) AS _inside",
+        f"_stopped OR _is_leaf OR ({is_inside}) AS _stopped",
     ]
-    frontier = ranges.withColumns({"_node": F.lit(_ABOVE_THE_ROOT), "_extent": F.lit(None), "_inside": F.lit(False)})
+    start = {"_node": _ABOVE_THE_ROOT, "_extent": None, "_inside": False, "_stopped": False}
+    frontier = ranges.withColumns({name: F.lit(value) for name, value in start.items()})
     for level in range(_LEVELS):
         children = nodes.where(f"_level = {level}").withColumnRenamed(SOURCE, "_source")
         if fits_broadcast(level_sizes.get(level)):
             children = F.broadcast(children)
-        reached = frontier.join(children, opens, "left").where("_inside OR _child IS NOT NULL")
+        reached = frontier.join(children, opens, "left").where("_stopped OR _child IS NOT NULL")
         frontier = reached.selectExpr(*ranges.columns, *one_level_down)
     return frontier

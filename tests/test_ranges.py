@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from snapdelta import Layout
+from snapdelta.operators import ranges, skew
 from snapdelta.operators.chunks import label_chunks
 from snapdelta.operators.ranges import AXES, answer_requests, chunks_needed
 from tests.support import NAN, REQUEST_SCHEMA, bag, frame
@@ -70,3 +71,28 @@ def test_needed_chunks_match_a_comparison_with_every_label(spark, order, descend
     layout = Layout("ranges", tuple(AXES[axis] for axis in order), descending=descending, max_chunk_length=9)
     labels = label_chunks(frame(spark, ROWS, ROW_SCHEMA), layout, ["source"])
     assert bag(chunks_needed(frame(spark, REQUESTS, REQUEST_SCHEMA), labels, layout)) == bag(expected)
+
+
+@pytest.mark.parametrize(("leaf_positions", "broadcast_rows"), [(1, skew.BROADCAST_ROWS), (10, 0)])
+def test_answers_do_not_depend_on_leaves_or_copies(spark, monkeypatch, leaf_positions, broadcast_rows):
+    monkeypatch.setattr(ranges, "_LEAF_POSITIONS", leaf_positions)
+    monkeypatch.setattr(ranges, "_VISITS_PER_COPY", 7)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    test_answers_match_a_scan_of_all_rows(spark)
+
+
+def test_ranges_are_not_paired_with_the_positions_along_their_outline(spark, monkeypatch):
+    places = [(10.0 + north / 20, 20.0 + east / 10) for north in range(10) for east in range(10)]
+    rows = frame(spark, [("a", *place, date(2019, 1, 1)) for place in places], ROW_SCHEMA)
+    requests = [(number, "a", 9.0 - number / 100, 10.42, *[None] * 4) for number in range(50)]
+    checkpoint, sizes = type(rows).checkpoint, []
+
+    def note_size(table):
+        pinned = checkpoint(table)
+        sizes.append(pinned.count())
+        return pinned
+
+    monkeypatch.setattr(type(rows), "checkpoint", note_size)
+    answers = answer_requests(frame(spark, requests, REQUEST_SCHEMA), rows)
+    assert bag(answers.select("num_rows", "n_positions")) == bag([(90, 90)] * 50)
+    assert max(sizes) <= 3 * len(places)
