@@ -2,16 +2,25 @@ from collections import defaultdict
 from itertools import combinations
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter, GroupedData
 
 from snapdelta.llm import line_dedup, queries
-from snapdelta.llm.edit_distance import each_within_distance, edit_distance, edit_distances, within_distance
+from snapdelta.llm.edit_distance import (
+    _last_column,
+    each_within_distance,
+    edit_distance,
+    edit_distances,
+    pairs_within_distance,
+    within_distance,
+)
 from snapdelta.llm.line_dedup import drop_similar_lines
 from snapdelta.llm.line_passages import passage_keys
 from snapdelta.llm.line_sketches import LineHasher, normalised_lines
@@ -89,6 +98,34 @@ def test_distances_to_several_lines_at_once_equal_the_full_tables(text, others,
     assert each_within_distance(text, others, [limit] * len(others)) == [distance <= limit for distance in distances]
 
 
+@pytest.mark.parametrize("letters", ["ab", "abcdefghijklmnopqrstuvwxyz é", "0İа😀"])
+def test_pairs_at_their_limit_are_never_ruled_out(letters):
+    random, lines = Random(0), []
+    for size in [0, 1, 63, 64, 65, 128, 129, 9000, 9000, *(random.randrange(700) for _ in range(600))]:
+        line = edited = "".join(random.choices(letters, k=size))
+        for _ in range(random.randrange(5)):
+            start, change = random.choice([0, random.randint(0, size), size]), random.randint(0, size // 4 + 1)
+            added, removed = random.choice([(change, 0), (0, change), (change, change)])
+            edited = edited[:start] + "".join(random.choices(letters, k=added)) + edited[start + removed :]
+        lines += [line, edited]
+    left = np.arange(len(lines))
+    distances = np.array([edit_distance(lines[number], lines[number ^ 1]) for number in left])
+    assert pairs_within_distance(lines, left, left ^ 1, distances).all()
+    assert not pairs_within_distance(lines, left, left ^ 1, distances - 1).any()
+
+
+def test_unlike_lines_with_a_common_quote_need_no_table_of_their_own(monkeypatch):
+    random = Random(0)
+    quote = prose(random, 10, 10)
+    lines = [f"{prose(random, size, size)} {quote} {prose(random, 61 - size, 61 - size)}" for size in range(1, 61)]
+    lines = [line.encode() for line in [*lines, *(retouched(random, line, 1) for line in lines[:10])]]
+    pairs = pa.table(dict(zip(["node", "other"], zip(*combinations(range(len(lines)), 2)))))
+    monkeypatch.setattr("snapdelta.llm.edit_distance._last_column", tables := Mock(wraps=_last_column))
+    links = line_dedup.LineSimilarity().links(pairs, pa.table({"node": range(len(lines)), "text": lines}))
+    assert links.to_pydict() == {"node": list(range(10)), "other": list(range(60, 70))}
+    assert not tables.called
+
+
 def test_fingerprints_do_not_depend_on_the_batch():
     random = Random(0)
     lines = [prose(random, random.randint(1, 9)).encode() for _ in range(1100)]
