@@ -1,3 +1,4 @@
+import string
 from collections import defaultdict
 from itertools import combinations
 from pathlib import Path
@@ -209,8 +210,48 @@ def test_keys_are_stored_once_and_lines_do_not_travel_once_per_pair(spark, monke
     monkeypatch.setattr(GroupedData, "cogroup", count_sides)
     monkeypatch.setattr(line_dedup, "_BATCH_LENGTH", 400_000)
     assert cleaned(spark, rows) == bag(brute_force(rows))
-    num_pairs, num_texts = max(sent)
-    assert len(key_tables) == 1 and num_pairs > 1000 and num_texts < num_pairs / 4
+    num_seats, num_texts = max(sent)
+    assert len(key_tables) == 1 and num_seats == 447 and num_texts == len(rows)
+
+
+def test_rows_sent_for_a_common_quote_grow_with_its_lines_and_not_with_their_pairs(spark, monkeypatch):
+    random = Random(0)
+    quote = prose(random, 10, 10)
+    rows = [(doc_id, f"{quote} {prose(random, 40, 40)}") for doc_id in range(400)]
+    cogroup, sent = GroupedData.cogroup, []
+
+    def count_rows(left, right):
+        sent[-1] += left._df.count() + right._df.count()
+        return cogroup(left, right)
+
+    monkeypatch.setattr(GroupedData, "cogroup", count_rows)
+    for size in (80, 400):
+        sent.append(0)
+        assert cleaned(spark, rows[:size]) == bag((*row, 1, 0) for row in rows[:size])
+    assert 0 < sent[1] < 7 * sent[0]
+
+
+def test_no_link_is_lost_between_the_parts_of_a_crowded_bucket(spark, monkeypatch, without_broadcasts):
+    monkeypatch.setattr("snapdelta.llm.line_buckets._LINES_PER_RANGE", 20)
+    monkeypatch.setattr("snapdelta.llm.line_tiles._PART_LENGTH", 15_000)
+    monkeypatch.setattr(line_dedup, "_BATCH_LENGTH", 400_000)
+    random = Random(0)
+    quote, pattern = prose(random, 10, 10), prose(random, 30, 30)
+    # A slip in every eighth place leaves two lines no common key but those of the quote.
+    endings = [prose(random, size, size) for size in random.choices(range(20, 60), k=60)]
+    slipped = ["".join("x" + ending[start + 1 : start + 8] for start in range(0, len(ending), 8)) for ending in endings]
+    family = [retouched(random, pattern, 1) for _ in range(60)]
+    rows = list(enumerate(f"{quote} {ending}" for ending in [*endings, *slipped, *family]))
+    expected = list(brute_force(rows, lambda lines: combinations(lines, 2)))
+    assert sum(removed for *_, removed in expected) == len(slipped) + len(family) - 1
+    assert bag(drop_similar_lines(documents(spark, rows).coalesce(1)).drop("removed_lines")) == bag(expected)
+
+
+@given(st.text("aZΣİé .-\t\r\v\f\n\x1c\xa0", max_size=30).map(str.encode) | st.binary(max_size=30))
+@settings(max_examples=500, deadline=None, database=None)
+def test_normalised_lines_are_their_lower_case_words(text):
+    plain = text.decode(errors="replace").lower().translate(dict.fromkeys(string.punctuation.encode(), " "))
+    assert normalised_lines(text) == [b" ".join(line.split()) for line in plain.encode().split(b"\n")]
 
 
 def test_tables_without_lines(spark):
