@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter, GroupedData
 
 from snapdelta.llm import line_dedup, queries
+from snapdelta.llm.edit_bounds import Bands, _next_columns
 from snapdelta.llm.edit_distance import (
     _last_column,
     each_within_distance,
@@ -23,8 +24,9 @@ from snapdelta.llm.edit_distance import (
     within_distance,
 )
 from snapdelta.llm.line_dedup import drop_similar_lines
-from snapdelta.llm.line_passages import passage_keys
+from snapdelta.llm.line_passages import _passage_hashes, passage_keys
 from snapdelta.llm.line_sketches import LineHasher, normalised_lines
+from snapdelta.llm.line_tiles import across_parts, with_partners, with_parts
 from tests.llm.corpora import documents, least_connected, odd_texts, prose, retouched
 from tests.support import bag, tuples
 
@@ -127,6 +129,39 @@ def test_unlike_lines_with_a_common_quote_need_no_table_of_their_own(monkeypatch
     assert not tables.called
 
 
+@given(st.text("ab!A é😀\0", max_size=40), st.text("ab!A é😀\0", max_size=40))
+@settings(max_examples=300, deadline=None, database=None)
+def test_unmatched_characters_never_exceed_the_distance(left, right):
+    forth, back = Bands([left, right]).unmatched(np.array([0, 1]), np.array([1, 0]))
+    assert abs(len(left) - len(right)) <= forth == back <= table_distance(left, right)
+
+
+def test_lines_of_different_characters_need_no_table(monkeypatch):
+    # Made-up lines that repeat a common word and then one of their own.
+    lines = ["the " * 100 + f"{letter * 3} " * 100 for letter in string.ascii_lowercase]
+    left, right = np.triu_indices(len(lines), 1)
+    monkeypatch.setattr("snapdelta.llm.edit_bounds._next_columns", bands := Mock(wraps=_next_columns))
+    monkeypatch.setattr("snapdelta.llm.edit_distance._last_column", tables := Mock(wraps=_last_column))
+    assert not pairs_within_distance(lines, left, right, np.full(len(left), 160)).any()
+    assert not bands.called and not tables.called
+
+
+def test_near_copies_of_a_line_that_repeats_itself_need_no_table(monkeypatch):
+    # A made-up line, and a copy with a slip in every tenth word.
+    line, slipped = "the " * 100, ("thx " + "the " * 9) * 10
+    monkeypatch.setattr("snapdelta.llm.edit_distance._last_column", tables := Mock(wraps=_last_column))
+    assert within_distance(line, slipped, len(line) // 5) and not tables.called
+
+
+@given(st.lists(st.tuples(st.text("abcé😀", min_size=1, max_size=200), st.integers(120, 600)), min_size=1, max_size=5))
+@settings(max_examples=200, deadline=None, database=None)
+def test_passage_keys_are_the_ends_and_the_least_hashes(patterns):
+    lines = [(pattern * length)[:length] for pattern, length in patterns]
+    for line, keys in zip(lines, passage_keys(lines, 80).to_pylist(), strict=True):
+        hashes = _passage_hashes(line, 32)[: len(line) - 31].tolist()
+        assert keys == sorted({hashes[0], hashes[-1], *sorted(set(hashes))[:16]})
+
+
 def test_fingerprints_do_not_depend_on_the_batch():
     random = Random(0)
     lines = [prose(random, random.randint(1, 9)).encode() for _ in range(1100)]
@@ -247,6 +282,64 @@ def test_no_link_is_lost_between_the_parts_of_a_crowded_bucket(spark, monkeypatc
     assert bag(drop_similar_lines(documents(spark, rows).coalesce(1)).drop("removed_lines")) == bag(expected)
 
 
+def test_lines_are_not_sent_to_parts_that_their_length_rules_out(spark, monkeypatch):
+    monkeypatch.setattr("snapdelta.llm.line_tiles._PART_LENGTH", 20_000)
+    random = Random(0)
+    quote = prose(random, 10, 10)
+    sizes = [int(30 * 2 ** random.uniform(0, 5)) for _ in range(200)]
+    rows = [(doc_id, f"{quote} {prose(random, size, size)}") for doc_id, size in enumerate(sizes)]
+    cogroup, seats = GroupedData.cogroup, []
+
+    def count_seats(left, right):
+        seats.append(left._df.groupBy("bucket", "digest_0").count().agg({"count": "avg"}).first()[0])
+        return cogroup(left, right)
+
+    monkeypatch.setattr(GroupedData, "cogroup", count_seats)
+    assert cleaned(spark, rows) == bag((*row, 1, 0) for row in rows)
+    num_parts = sum(len(text) for _, text in rows) / 20_000
+    assert len(seats) == 2 and max(seats) < num_parts / 4
+
+
+@pytest.mark.parametrize("min_percent", [0, 50, 80, 100])
+def test_members_of_similar_length_meet_in_exactly_one_tile(spark, monkeypatch, min_percent):
+    monkeypatch.setattr("snapdelta.llm.line_tiles._PART_LENGTH", 2_000)
+    random = Random(0)
+    lengths = [1, 4, 5, *[400, 500, 800, 1000] * 10, 8000, 10_000, *(random.randint(1, 1200) for _ in range(80))]
+    members = [(7, random.getrandbits(64) - 2**63, length, random.random() < 0.6) for length in lengths]
+    table = spark.createDataFrame(members, "bucket bigint, digest_0 bigint, length int, outside boolean")
+    sides = defaultdict(dict)
+    for seat in across_parts(with_parts(table.coalesce(1)), min_percent).collect():
+        sides[seat.digest_0][seat.tile] = seat.side
+    for (_, one, length, outside), (_, other, other_length, other_outside) in combinations(members, 2):
+        meetings = sum(sides[other].get(tile) == -side for tile, side in sides[one].items())
+        if not (outside or other_outside):
+            assert meetings == 0
+        elif 100 * min(length, other_length) >= min_percent * max(length, other_length):
+            assert meetings == 1
+
+
+def test_members_of_a_bucket_that_fits_one_part_take_one_seat_each(spark):
+    members = [(7, tag, 100 + tag, tag > 5) for tag in range(50)]
+    table = spark.createDataFrame(members, "bucket bigint, digest_0 bigint, length int, outside boolean")
+    seats = across_parts(with_parts(table.coalesce(1)), 80).collect()
+    assert sorted((seat.digest_0, seat.side) for seat in seats) == [(tag, 0) for tag in range(50)]
+    assert len({seat.tile for seat in seats}) == 1
+
+
+def test_lines_without_a_partner_of_similar_length_are_left_out():
+    lines = pa.table({"digest_0": range(6), "length": [100, 80, 63, 126, 100, 79]})
+    seats = pa.table({"tile": [1, 1, 1, 1, 2, 2, 3], "digest_0": [0, 1, 2, 3, 4, 5, 0]})
+    assert with_partners(seats, lines, 80)["digest_0"].to_pylist() == [0, 1]
+    assert with_partners(seats, lines, 0) == lines
+
+
+def test_lines_that_share_a_bucket_but_differ_in_length_all_stay(spark):
+    random = Random(0)
+    start = prose(random, 40, 40)
+    rows = [(1, start), (2, f"{start} {prose(random, 40, 40)}")]
+    assert cleaned(spark, rows) == bag((*row, 1, 0) for row in rows)
+
+
 @given(st.text("aZΣİé .-\t\r\v\f\n\x1c\xa0", max_size=30).map(str.encode) | st.binary(max_size=30))
 @settings(max_examples=500, deadline=None, database=None)
 def test_normalised_lines_are_their_lower_case_words(text):
